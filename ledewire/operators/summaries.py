@@ -29,7 +29,7 @@ WAITING_MESSAGE = "Waiting for headlines: there is nothing to summarise so far."
 KEYWORD_SENTENCE = "Current coverage centres on %s."
 SETUP_HINT = f" To get a written summary, set up a language model with {URL_SETTING}."
 
-_REPLY_FIELDS = "choices array<struct<message: struct<content: variant>>>"
+_CONTENT_PATH = "$[0].message.content"
 _FIRST_ERROR_STATUS = 400
 
 
@@ -72,11 +72,11 @@ def summary_requests(lists: DataFrame, model: str = DEFAULT_MODEL) -> DataFrame:
 
 def with_completion(replies: DataFrame) -> DataFrame:
     """Add ``completion``, the stripped text of the first choice in ``body``; null without one."""
-    reply = parse_json_object("body", _REPLY_FIELDS)
+    choices = parse_json_object("body", "choices variant")["choices"]
     content = F.col("reply_content")
     text = F.when(F.schema_of_variant(content) == "STRING", content.cast("string"))
     return (
-        replies.withColumn("reply_content", F.get(reply["choices"], 0)["message"]["content"])
+        replies.withColumn("reply_content", F.try_variant_get(choices, _CONTENT_PATH, "variant"))
         .withColumn("completion", strip(text))
         .drop("reply_content")
     )

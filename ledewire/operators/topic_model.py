@@ -44,6 +44,8 @@ def fit_topic_model(headlines: DataFrame, k: int = TOPICS, seed: int = SEED) ->
             tol=TOLERANCE,
             weightCol="headlines",
             predictionCol="topic",
+            # The block solver fails when there are fewer distinct vectors than topics.
+            solver="row",
         )
         return PipelineModel([*terms.term_stages(), weigh, k_means.fit(weigh.transform(vectors))])
 

@@ -17,6 +17,7 @@ _ASIDES = r"(?:\s++|<\?.*?\?>|<!--.*?-->)*+"
 _DOCTYPE = r"(?:<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*)?>)?"
 _ROOT_START = rf"(?s)^\uFEFF?{_ASIDES}{_DOCTYPE}{_ASIDES}<(rss|feed)[\s/>]"
 _ROOT_END = rf"(?s)<(?:/(?:rss|feed)\s*|(?:rss|feed)(?:\s[^>]*)?/)>{_ASIDES}\z"
+_SECOND_ROOT = rf"(?s)</(?:rss|feed)\s*>{_ASIDES}<(?:rss|feed)[\s/>]"
 
 _CDATA = r"<!\[CDATA\[.*?\]\]>"
 _ENTRY_CONTENT = (
@@ -39,10 +40,11 @@ def with_entries(polls: DataFrame) -> DataFrame:
     stripped; an absent or empty one is null.
     """
     others = [column for column in polls.columns if column != "body"]
+    body = F.col("body")
     documents = polls.select(
         *others,
-        F.when(F.col("body").rlike(_ROOT_END), _root("body")).alias("root"),
-        _parse_document(F.col("body")).alias("document"),
+        F.when(body.rlike(_ROOT_END) & ~body.rlike(_SECOND_ROOT), _root("body")).alias("root"),
+        _parse_document(body).alias("document"),
     )
     return documents.select(*others, _entries(F.col("root"), F.col("document")).alias("entries"))
 

@@ -1,16 +1,17 @@
 """Counts over a stream of headlines: running totals, closed hours, and a fixed-size top list."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledewire.functions.times import EPOCH, HOUR, floor_time, micros
 from ledewire.operators.keywords import TOP_KEYWORDS, keyword_counts
 from ledewire.operators.ranking import top
-from ledewire.operators.volume import count_by_source_and_hour, count_by_window, window_start
+from ledewire.operators.volume import ALLOWED_DELAY, count_by_source_and_hour
 from ledewire.sources.stored import BatchTable
 from ledewire.streaming.sinks import Running, append_sink, batch_sink, upsert_sink
 
-WINDOW = "1 hour"
-DELAY = "2 hours"
 TRACKED_WORDS = 10_000
 
 
@@ -25,22 +26,45 @@ def stream_top_words(headlines: DataFrame, path: str, **trigger) -> Running:
 
 
 def stream_drop_late(
-    headlines: DataFrame, path: str, size: str = WINDOW, delay: str = DELAY, **trigger
+    headlines: DataFrame,
+    path: str,
+    size: timedelta = HOUR,
+    delay: timedelta = ALLOWED_DELAY,
+    **trigger,
 ) -> Running:
     """Append each window's final ``(hour, count)`` once the stream is ``delay`` past its end.
 
     Its state is then released, and rows that still arrive for it are dropped.
     """
-    counts = count_by_window(headlines.withWatermark("ts", delay), size)
-    return append_sink(window_start(counts), path, **trigger)
+    counts = _in_closing_windows(headlines, size, delay).groupBy("window", "hour").count()
+    return append_sink(counts.drop("window"), path, **trigger)
 
 
 def stream_windowed_keywords(
-    headlines: DataFrame, path: str, size: str = WINDOW, delay: str = DELAY, **trigger
+    headlines: DataFrame,
+    path: str,
+    size: timedelta = HOUR,
+    delay: timedelta = ALLOWED_DELAY,
+    **trigger,
 ) -> Running:
     """Append ``(hour, word, count)`` as windows close, keeping state only for open ones."""
-    windowed = headlines.withWatermark("ts", delay).select(F.window("ts", size), "title")
-    return append_sink(window_start(keyword_counts(windowed, ["window"])), path, **trigger)
+    counts = keyword_counts(_in_closing_windows(headlines, size, delay), ["window", "hour"])
+    return append_sink(counts.drop("window"), path, **trigger)
+
+
+def _in_closing_windows(headlines: DataFrame, size: timedelta, delay: timedelta) -> DataFrame:
+    """Add ``hour``, the start of a row's window, and the watermarked ``window`` that closes it.
+
+    Spark's watermark starts at the epoch. Earlier times share the epoch's ``window``, so that they
+    too are only dropped once the stream has really passed them.
+    """
+    window = F.window("clock", f"{micros(size)} microseconds")
+    return (
+        headlines.dropna(subset="ts")
+        .withColumn("clock", F.greatest("ts", F.lit(EPOCH)))
+        .withWatermark("clock", f"{micros(delay)} microseconds")
+        .select(*headlines.columns, window, floor_time("ts", size).alias("hour"))
+    )
 
 
 def stream_approx_top_words(

@@ -1,9 +1,10 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 
 import duckdb
@@ -74,6 +75,14 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
+def executed_plan(result: DataFrame) -> str:
+    """Run a query and return the plan that adaptive execution settled on."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for one block."""
