@@ -1,156 +1,79 @@
 """Monitor news feeds and world events with Spark."""
 
 import argparse
-import time
 from collections.abc import Sequence
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
-
-from ledewire.operators import entities, events, topic_model
-from ledewire.operators.ingest import ingest
-from ledewire.operators.maintenance import CompactedLog
+from ledewire import commands
+from ledewire.operators.topic_model import TOPICS
 from ledewire.plans.catalog import JOBS
-from ledewire.schemas import TABLE_SCHEMAS
 from ledewire.session import build_session
-from ledewire.sources import exports, headline_log
-from ledewire.sources.fetchers import Fetcher, live_fetcher, recorded_fetcher
-from ledewire.sources.model_clients import configured_client
-from ledewire.streaming import briefing, live_tables
-from ledewire.workspace import new_folder
+from ledewire.sources.headline_log import MAX_FILES_PER_BATCH
+
+# A file of the log is dated when written but visible only once its whole append is done.
+SETTLING_TIME = timedelta(minutes=15)
 
 _OPTIONS = {
     "job": {"choices": list(JOBS), "metavar": "JOB", "help": "one of the names that 'jobs' lists"},
+    "stream": {"choices": list(commands.LOG_STREAMS), "help": "the streaming job"},
     "--data": {"required": True, "help": "folder of Parquet tables"},
     "--out": {"help": "write the result to this new Parquet folder instead of printing it"},
     "--registry": {"required": True, "help": "CSV file with a header, or Parquet: source, url"},
     "--polls": {"help": "take the feeds from this Parquet table of polls instead of the network"},
     "--tick": {"type": int, "help": "number of this poll, which lands once; default: Unix time"},
+    "--salvage": {"action": "store_true", "help": "also land what is readable in damaged feeds"},
     "--log": {"required": True, "help": "folder of the JSON-lines headline log"},
     "--reports": {"help": "folder that keeps the outcome of every feed and tick"},
-    "--state": {"required": True, "help": "folder of the live tables and their checkpoints"},
-    "--max-files": {"type": int, "default": headline_log.MAX_FILES_PER_BATCH, "help": "per batch"},
+    "--state": {"required": True, "help": "folder of the streams' output and checkpoints"},
+    "--max-files": {"type": int, "default": MAX_FILES_PER_BATCH, "help": "files per batch"},
+    "--once": {"action": "store_true", "help": "stop when caught up, and print the output"},
     "--manifest-url": {"required": True, "help": "address of the list of newest event files"},
-    "--topics": {"type": int, "default": topic_model.TOPICS, "help": "number of topics"},
-    "--store": {"required": True, "help": "folder of the compacted log"},
+    "--history": {"help": "folder of the event history to merge the download into"},
+    "--topics": {"type": int, "default": TOPICS, "help": "number of topics"},
+    "--save-model": {"help": "save the fitted model to this new folder"},
+    "--store": {"required": True, "help": "folder of the tables that are kept from the log"},
+    "--until": {
+        "type": lambda text: datetime.fromisoformat(text).astimezone(UTC),
+        "help": "take the files written up to this ISO-8601 time; default: 15 minutes ago",
+    },
+    "--rows": {"type": int, "default": 50, "help": "rows to print per table"},
+    "--conf": {"action": "append", "metavar": "KEY=VALUE", "help": "a Spark setting"},
 }
 
-
-def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Poll every registered feed once and append the headlines to the log."""
-    reports, batch = args.reports or new_folder(spark, "report"), f"tick-{args.tick}"
-    ingest(_registry(spark, args), _fetcher(spark, args), args.log, reports, batch)
-    _show(spark.read.parquet(f"{reports}/batch={batch}").orderBy("tick", "source"), args)
-
-
-def _live(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep the live tables up to date from the log until stopped."""
-    live_tables.run_live_tables(spark, args.log, args.state, args.max_files)
-
-
-def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print sources, hours, top keywords and a summary from the stored live tables."""
-    live_tables.open_live_tables(spark, args.state)
-    panels = live_tables.dashboard_panels(spark).orderBy("position")
-    for name in ("sources", "hours", "keywords"):
-        _show(panels.where(panels["panel"] == name), args)
-    _show(briefing.current_summary(spark, configured_client(spark)).select("summary"), args)
-
-
-def _brief(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Poll the feeds, update the live counts and print a summary of the news."""
-    registry, fetch, client = _registry(spark, args), _fetcher(spark, args), configured_client(spark)
-    summary = briefing.brief(registry, fetch, args.log, args.state, client)
-    _show(summary.select("headlines", "kind", "summary"), args)
-
-
-def _events(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Download the newest world events; print top countries and the headlines that match."""
-    urls = spark.createDataFrame([(args.manifest_url,)], "url string")
-    manifests, archives = exports.download_exports(urls)
-    failure = manifests.select("error").union(archives.select("error")).dropna().first()
-    if failure:
-        raise SystemExit(f"Could not download the events: {failure.error}")
-    newest = exports.load_event_exports(manifests, archives)
-    _show(events.export_load_report(manifests, archives, new_folder(spark, "quarantine")), args)
-    _show(events.top_countries(events.country_summary(newest)), args)
-    matches = entities.match_headlines(headline_log.scan_headlines(spark, args.log), newest)
-    _show(entities.match_preview(matches), args)
-
-
-def _topics(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Cluster the log and print each topic's size and ten of its headlines."""
-    assigned = topic_model.cluster_topics(headline_log.scan_headlines(spark, args.log), args.topics)
-    _show(topic_model.topic_overview(assigned).orderBy("topic", "position"), args)
-
-
-def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite the log's new files as a table by day, and quarantine bad lines."""
-    compacted = CompactedLog(spark, args.store)
-    compacted.compact(headline_log.scan_lines(spark, args.log))
-    _show(compacted.verdict_counts().orderBy("verdict", "day"), args)
-
-
-def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a ready-made job over a folder of tables."""
-    result = JOBS[args.job].run(spark, args.data)
-    if args.out:
-        result.write.parquet(args.out)
-    else:
-        _show(result, args)
-
-
 _COMMANDS = {
-    "ingest": (_ingest, ["--registry", "--log", "--reports", "--polls", "--tick"]),
-    "live": (_live, ["--log", "--state", "--max-files"]),
-    "dashboard": (_dashboard, ["--state"]),
-    "brief": (_brief, ["--registry", "--log", "--state", "--polls"]),
-    "events": (_events, ["--manifest-url", "--log"]),
-    "topics": (_topics, ["--log", "--topics"]),
-    "compact": (_compact, ["--log", "--store"]),
-    "run": (_run, ["job", "--data", "--out"]),
+    commands.ingest: ["--registry", "--log", "--reports", "--polls", "--tick", "--salvage"],
+    commands.live: ["--log", "--state", "--max-files"],
+    commands.dashboard: ["--state"],
+    commands.brief: ["--registry", "--log", "--state", "--polls"],
+    commands.stream: ["stream", "--log", "--state", "--max-files", "--once"],
+    commands.events: ["--manifest-url", "--log", "--history"],
+    commands.topics: ["--log", "--topics", "--save-model"],
+    commands.compact: ["--log", "--store"],
+    commands.maintain: ["--log", "--store", "--until"],
+    commands.run: ["job", "--data", "--out"],
 }
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     args = _parser().parse_args(argv)
-    if args.command == "jobs":
+    if args.name == "jobs":
         for name, job in JOBS.items():
             print(f"{name:28}{job.purpose}")
         return
-    settings = dict(setting.split("=", 1) for setting in args.conf)
-    command, _ = _COMMANDS[args.command]
-    command(build_session(settings), args)
+    settings = dict(setting.split("=", 1) for setting in args.conf or [])
+    args.command(build_session(settings), args)
 
 
 def _parser() -> argparse.ArgumentParser:
+    now = datetime.now(UTC)
     parser = argparse.ArgumentParser(prog="ledewire", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("jobs", help="List the ready-made jobs.")
-    for name, (command, options) in _COMMANDS.items():
-        child = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        for option in options:
+    children = parser.add_subparsers(dest="name", required=True)
+    children.add_parser("jobs", help="List the ready-made jobs.")
+    for command, options in _COMMANDS.items():
+        purpose = command.__doc__
+        child = children.add_parser(command.__name__, help=purpose, description=purpose)
+        for option in [*options, "--rows", "--conf"]:
             child.add_argument(option, **_OPTIONS[option])
-        child.add_argument("--rows", type=int, default=50, help="rows to print per table")
-        child.add_argument(
-            "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
-        )
-        child.set_defaults(tick=int(time.time()))
+        child.set_defaults(command=command, tick=int(now.timestamp()), until=now - SETTLING_TIME)
     return parser
-
-
-def _registry(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    reader = spark.read.schema(TABLE_SCHEMAS["feed_registry"])
-    if args.registry.endswith(".csv"):
-        return reader.csv(args.registry, header=True, enforceSchema=False)
-    return reader.parquet(args.registry)
-
-
-def _fetcher(spark: SparkSession, args: argparse.Namespace) -> Fetcher:
-    if args.polls:
-        return recorded_fetcher(spark.read.schema(TABLE_SCHEMAS["feed_polls"]).parquet(args.polls))
-    return live_fetcher(args.tick)
-
-
-def _show(result: DataFrame, args: argparse.Namespace) -> None:
-    result.show(args.rows, truncate=False)

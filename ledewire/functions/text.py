@@ -9,6 +9,7 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+_EDGE = "\x00"
 _DECIMAL = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -28,6 +29,19 @@ def wording(title: Column | str) -> Column:
     return empty_to_null(F.lower(strip(title)))
 
 
+def contains_word(text: Column, phrase: Column) -> Column:
+    """Tell whether ``phrase`` occurs in ``text`` with no letter or digit touching either end.
+
+    Word edges are marked in both, which avoids compiling a pattern for every phrase.
+    """
+
+    def marked(value: Column) -> Column:
+        edges = F.regexp_replace(value, r"[^\p{L}\p{N}]", f"{_EDGE}$0{_EDGE}")
+        return F.concat(F.lit(_EDGE), edges, F.lit(_EDGE))
+
+    return F.contains(marked(text), marked(phrase))
+
+
 def join_first(items: Column | str, n: int) -> Column:
     """Join the first ``n`` items of an array with commas."""
     return F.array_join(F.slice(items, 1, n), ", ")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledewire.functions.text import join_first, strip
+from ledewire.functions.text import contains_word, join_first, strip
 from ledewire.operators.events import coerce_event_numbers, located_events, timed_events
 from ledewire.operators.graphs import page_rank
 from ledewire.operators.ranking import top
@@ -87,6 +87,20 @@ def entity_coverage(headlines: DataFrame, events: DataFrame) -> DataFrame:
     return in_events.join(in_headlines, "name", "left").fillna(0)
 
 
+def entity_match_precision(headlines: DataFrame, events: DataFrame) -> DataFrame:
+    """Give for every matched name its ``headlines``, and those that have it ``as_word``.
+
+    A name with a low ``precision`` mostly hides inside other words and makes false matches.
+    """
+    as_word = contains_word(F.lower("title"), F.col("name"))
+    return (
+        entity_mentions(headlines.select("title"), events)
+        .groupBy("name")
+        .agg(F.count("*").alias("headlines"), F.count_if(as_word).alias("as_word"))
+        .withColumn("precision", F.col("as_word") / F.col("headlines"))
+    )
+
+
 def country_coverage(headlines: DataFrame, events: DataFrame) -> DataFrame:
     """Give for every country its ``events`` and the ``headlines`` that name one of its places."""
     places = materialize(
@@ -116,7 +130,9 @@ def source_entity_tone(headlines: DataFrame, events: DataFrame) -> DataFrame:
     ``avg_tone`` the mean over the source's ``toned`` headlines.
     """
     toned_events = coerce_event_numbers(events).dropna(subset="avgtone")
-    tones = materialize(event_names(toned_events).groupBy("name").agg(F.avg("avgtone").alias("tone")))
+    tones = materialize(
+        event_names(toned_events).groupBy("name").agg(F.avg("avgtone").alias("tone"))
+    )
     titles = headlines.groupBy("source", "title").agg(F.count("*").alias("rows"))
     toned_rows = F.when(F.col("tone").isNotNull(), F.col("rows"))
     return (

@@ -5,7 +5,6 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from ledewire.functions.text import to_number
 from ledewire.functions.times import (
@@ -30,8 +29,8 @@ QUARANTINE_SCHEMA = "url string, line_no int, line string"
 
 def coerce_event_numbers(events: DataFrame) -> DataFrame:
     """Convert the numeric columns that are present as text; junk becomes null."""
-    textual = [field.name for field in events.schema if isinstance(field.dataType, StringType)]
-    return events.withColumns({name: to_number(name) for name in NUMERIC_COLUMNS if name in textual})
+    textual = [name for name in NUMERIC_COLUMNS if (name, "string") in events.dtypes]
+    return events.withColumns({name: to_number(name) for name in textual})
 
 
 def located_events(events: DataFrame) -> DataFrame:
@@ -98,25 +97,28 @@ def export_load_report(manifests: DataFrame, archives: DataFrame, quarantine_dir
     named = exports.named_archives(manifests, archives)
     fields = F.when(exports.is_event_line("line"), F.size(exports.split_fields(F.col("line"))))
     surplus = F.col("surplus")
-    lines = materialize(
+    # Good lines collapse to a few counts per archive; only a skipped line keeps a row of its own.
+    tallies = materialize(
         exports.unzip_first_member(named)
         .withColumn("surplus", fields - len(EVENT_COLUMNS))
-        .withColumn("line", F.when(surplus > 0, F.col("line")))
-        .drop("error")
+        .withColumn("skipped", F.when(surplus > 0, F.struct("line_no", "line")))
+        .groupBy("url", "failed", "surplus", "skipped")
+        .count()
     )
 
     quarantine = BatchTable(manifests.sparkSession, quarantine_dir, QUARANTINE_SCHEMA)
-    unseen = lines.where(surplus > 0).join(quarantine.read(), ["url", "line_no"], "left_anti")
+    skipped = tallies.where(surplus > 0).select("url", "skipped.*")
+    unseen = skipped.join(quarantine.read(), ["url", "line_no"], "left_anti")
     quarantine.append(unseen, (quarantine.latest() or 0) + 1)
 
     tests = {"events": surplus <= 0, "padded_lines": surplus < 0, "skipped_lines": surplus > 0}
     # An empty member has no lines, so each archive also contributes a row of its own.
     loads = (
-        lines.unionByName(named.select("url"), allowMissingColumns=True)
+        tallies.unionByName(named.select("url"), allowMissingColumns=True)
         .groupBy(F.col("url").alias("export_url"))
         .agg(
             F.when(F.bool_or("failed"), "unreadable").otherwise("loaded").alias("status"),
-            *(F.count_if(test).alias(name) for name, test in tests.items()),
+            *(F.sum(F.when(test, F.col("count"))).alias(name) for name, test in tests.items()),
         )
     )
     not_loaded = F.when(F.col("export_url").isNull(), "no_export").otherwise("missing")

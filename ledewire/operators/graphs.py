@@ -7,7 +7,7 @@ from ledewire.workspace import (
     as_lookup,
     broadcast_if_small,
     cached,
-    materialize,
+    materialize_as_table,
     materialize_with_sum,
     row_bytes,
 )
@@ -19,21 +19,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Give ``(node, component)`` for every node on an edge ``(a, b)`` between different nodes.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each step every node is
-    renamed after the first of itself and its neighbours in a fresh hash order. That shrinks the
+    renamed after the first of itself and its neighbours in a hash order. A fresh order shrinks the
     graph by a constant factor in expectation, so even a long chain takes logarithmically many
-    steps. ``component`` is some node of the component.
+    steps. Each order is used twice: the second step then collapses a star of any size.
+    ``component`` is some node of the component.
     """
     renamings = []
-    edges, remaining = materialize_with_sum(_proper_edges(edges), F.lit(1))
+    edges, remaining = _store_proper_edges(edges)
     while remaining:
-        renaming = as_lookup(_leaders(edges, seed=len(renamings)))
+        renaming = as_lookup(_leaders(edges, seed=len(renamings) // 2))
         renamings.append(renaming)
-        contracted = (
+        edges, remaining = _store_proper_edges(
             edges.join(renaming.toDF("a", "new_a"), "a")
             .join(renaming.toDF("b", "new_b"), "b")
             .select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
         )
-        edges, remaining = materialize_with_sum(_proper_edges(contracted), F.lit(1))
 
     components = (renamings.pop() if renamings else edges).toDF("node", "component")
     for renaming in reversed(renamings):
@@ -43,9 +43,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _proper_edges(edges: DataFrame) -> DataFrame:
+def _store_proper_edges(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Store each edge between different nodes once, and count them."""
     ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
+    proper = edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
+    return materialize_with_sum(proper, F.lit(1), store=materialize_as_table)
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -69,37 +71,54 @@ def page_rank(
     the score of nodes without outgoing edges, is shared equally. The edges are partitioned once,
     with a hub's edges cut into parts, so each iteration moves only the scores.
     """
-    edges = materialize(edges)
-    ends = edges.select("node", "weight").unionByName(
-        edges.select(F.col("target").alias("node")), allowMissingColumns=True
-    )
-    parts = F.greatest(F.ceil(F.count("weight") / links_per_task), F.lit(1))
-    nodes = ends.groupBy("node").agg(F.sum("weight").alias("outgoing"), parts.alias("parts"))
-    nodes, node_bytes = materialize_with_sum(nodes, row_bytes(nodes))
+    edges, edge_count = materialize_with_sum(edges, F.lit(1))
+    if not edge_count:
+        return edges.select("node", F.lit(0.0).alias("score"))
+    nodes = _nodes(edges, links_per_task)
+    nodes, node_bytes = materialize_with_sum(nodes, row_bytes(nodes) * F.col("parts"))
     node_count = nodes.count()
-    if not node_count:
-        return nodes.select("node", F.lit(0.0).alias("score"))
-
-    links = edges.join(broadcast_if_small(nodes, node_bytes), "node").select(
-        "node",
-        F.pmod(F.xxhash64("target"), "parts").alias("part"),
-        "target",
-        (damping * F.col("weight") / F.col("outgoing")).alias("share"),
+
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    links = (
+        edges.join(broadcast_if_small(nodes, node_bytes), "node")
+        .select(
+            "node",
+            F.pmod(F.xxhash64("target"), "parts").alias("part"),
+            "target",
+            (damping * F.col("weight") / F.col("outgoing")).alias("share"),
+        )
+        .repartition(max(cores, edge_count // links_per_task), "node", "part")
+        .sortWithinPartitions("node", "part")
     )
-    nothing_received = nodes.select("node", "parts", F.lit(0.0).alias("received"))
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     scores = nodes.select("node", "parts", F.lit(1 / node_count).alias("score"))
-    with cached(links.repartition("node", "part").sortWithinPartitions("node", "part")) as links:
+    with cached(links):
         for _ in range(iterations):
-            senders = scores.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-            sent = links.join(broadcast_if_small(senders, node_bytes), ["node", "part"]).select(
-                F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("received")
-            )
+            senders = broadcast_if_small(scores.withColumn("part", every_part), node_bytes)
             received, travelled = materialize_with_sum(
-                nothing_received.unionByName(sent, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(F.max("parts").alias("parts"), F.sum("received").alias("received")),
-                F.col("received"),
+                _received(nodes, links, senders), F.col("score")
             )
-            score = F.col("received") + (1 - travelled) / node_count
-            scores = received.select("node", "parts", score.alias("score"))
+            scores = received.withColumn("score", F.col("score") + (1 - travelled) / node_count)
     return scores.drop("parts")
+
+
+def _nodes(edges: DataFrame, links_per_task: int) -> DataFrame:
+    """Give every node its ``outgoing`` weight and the number of ``parts`` its edges need."""
+    ends = edges.select("node", "weight").unionByName(
+        edges.select(F.col("target").alias("node")), allowMissingColumns=True
+    )
+    parts = F.greatest(F.ceil(F.count("weight") / links_per_task), F.lit(1))
+    return ends.groupBy("node").agg(F.sum("weight").alias("outgoing"), parts.alias("parts"))
+
+
+def _received(nodes: DataFrame, links: DataFrame, senders: DataFrame) -> DataFrame:
+    """Give every node, also one that no edge leads to, the ``score`` that reaches it."""
+    sent = links.join(senders, ["node", "part"]).select(
+        F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("score")
+    )
+    return (
+        nodes.select("node", "parts", F.lit(0.0).alias("score"))
+        .unionByName(sent, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.max("parts").alias("parts"), F.sum("score").alias("score"))
+    )

@@ -1,20 +1,46 @@
-"""From the feed registry to the headline log, and how the feeds behave."""
+"""From the feed registry to the headline log."""
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledewire.operators.running import MIN, Total, with_running
 from ledewire.schemas import HEADLINE_COLUMNS
 from ledewire.sources import folders
-from ledewire.sources.feeds import explode_entries, normalize_entries, with_entries
+from ledewire.sources.feeds import explode_entries, normalize_entries, salvage_entries, with_entries
 from ledewire.sources.fetchers import Fetcher
 from ledewire.sources.headline_log import write_headlines
 from ledewire.workspace import as_lookup, materialize
 
 NOT_A_FEED = "The document is not a well-formed RSS or Atom feed"
-POLL_ORDER = ("fetched_at", "poll_id")
+
+
+def ingest(
+    registry: DataFrame,
+    fetch: Fetcher,
+    log_dir: str,
+    report_dir: str | None = None,
+    batch: str | None = None,
+    salvage: bool = False,
+) -> DataFrame:
+    """Poll the registered feeds, append their headlines to the log and return those headlines.
+
+    A feed that fails never stops the others; with ``salvage``, the readable entries of a damaged
+    one land too. With ``report_dir`` the :func:`ingest_report` is appended there as Parquet. A run
+    that names its ``batch`` can be repeated without landing twice.
+    """
+    batch = batch or uuid.uuid4().hex
+    polls = fetch(registry.select("url"))
+    polled = materialize(_per_source(_outcomes(polls), registry))
+    headlines = polled_headlines(polled)
+    if salvage:
+        recovered = salvage_entries(polls.where(F.col("error").isNull()))
+        headlines = headlines.unionByName(_as_headlines(_per_source(recovered, registry)))
+    write_headlines(headlines, log_dir, batch)
+    if report_dir is not None:
+        write_report = ingest_report(polled).write.parquet
+        folders.publish(registry.sparkSession, report_dir, f"batch={batch}", write_report)
+    return headlines
 
 
 def poll_feeds(registry: DataFrame, fetch: Fetcher) -> DataFrame:
@@ -22,20 +48,12 @@ def poll_feeds(registry: DataFrame, fetch: Fetcher) -> DataFrame:
 
     An address that several sources share is fetched and parsed once.
     """
-    parsed = with_entries(fetch(registry.select("url").distinct()))
-    outcomes = parsed.withColumns(
-        {
-            "entries": F.when(F.col("error").isNull(), F.col("entries")),
-            "error": F.coalesce("error", F.when(F.col("entries").isNull(), NOT_A_FEED)),
-        }
-    )
-    return outcomes.join(registry.select("source", "url"), "url").drop("url")
+    return _per_source(_outcomes(fetch(registry.select("url"))), registry)
 
 
 def polled_headlines(polled: DataFrame) -> DataFrame:
-    """Give ``(tick, source, title, url, ts)`` for every entry of :func:`poll_feeds`, repeats kept."""
-    entries = explode_entries(polled.select("tick", "source", "fetched_at", "entries"))
-    return normalize_entries(entries, now="fetched_at").select("tick", *HEADLINE_COLUMNS)
+    """Give ``(tick, source, title, url, ts)`` for all entries of :func:`poll_feeds`."""
+    return _as_headlines(explode_entries(polled.select("tick", "source", "fetched_at", "entries")))
 
 
 def ingest_report(polled: DataFrame) -> DataFrame:
@@ -54,72 +72,18 @@ def ingest_report(polled: DataFrame) -> DataFrame:
     return counted.join(as_lookup(totals), "tick").select(*counted.columns, "batch_total")
 
 
-def ingest(
-    registry: DataFrame,
-    fetch: Fetcher,
-    log_dir: str,
-    report_dir: str | None = None,
-    batch: str | None = None,
-) -> DataFrame:
-    """Poll the registered feeds, append their headlines to the log and return those headlines.
-
-    A feed that fails never stops the others. With ``report_dir`` the :func:`ingest_report` is
-    appended there as Parquet. A run that names its ``batch`` can be repeated without landing twice.
-    """
-    batch = batch or uuid.uuid4().hex
-    polled = materialize(poll_feeds(registry, fetch))
-    headlines = polled_headlines(polled)
-    write_headlines(headlines, log_dir, batch)
-    if report_dir is not None:
-        write_report = ingest_report(polled).write.parquet
-        folders.publish(registry.sparkSession, report_dir, f"batch={batch}", write_report)
-    return headlines
-
-
-def fetch_failed() -> Column:
-    """Tell whether a poll brought no document; what the document says doesn't matter."""
-    return F.col("error").isNotNull() | F.col("body").isNull()
-
-
-def poll_outcomes(polls: DataFrame) -> DataFrame:
-    """Reduce polls to ``(url, fetched_at, poll_id, failed)``."""
-    return polls.select("url", *POLL_ORDER, fetch_failed().alias("failed"))
-
+def _outcomes(polls: DataFrame) -> DataFrame:
+    return with_entries(polls).withColumns(
+        {
+            "entries": F.when(F.col("error").isNull(), F.col("entries")),
+            "error": F.coalesce("error", F.when(F.col("entries").isNull(), NOT_A_FEED)),
+        }
+    )
 
-def feed_outages(polls: DataFrame) -> DataFrame:
-    """Give one row per run of failed polls of a url: its start, its length and the recovery.
 
-    The failures of one outage are exactly those that have the same next success.
-    """
-    poll = F.struct(*POLL_ORDER)
-    next_success = Total(MIN, F.when(~F.col("failed"), poll), ahead=True)
-    return (
-        with_running(poll_outcomes(polls), POLL_ORDER, key="url", recovery=next_success)
-        .where("failed")
-        .groupBy("url", "recovery")
-        .agg(F.min(poll).alias("first"), F.count("*").alias("failed_polls"))
-        .select(
-            F.col("first.poll_id").alias("first_poll_id"),
-            "url",
-            F.col("first.fetched_at").alias("started_at"),
-            "failed_polls",
-            F.col("recovery.fetched_at").alias("recovered_at"),
-        )
-    )
+def _per_source(rows: DataFrame, registry: DataFrame) -> DataFrame:
+    return rows.join(registry.select("source", "url"), "url").drop("url")
 
 
-def feed_health(outcomes: DataFrame) -> DataFrame:
-    """Give each url's polls, failures, failures since its last success, and that success's time."""
-    poll = F.struct(*POLL_ORDER)
-    successes = outcomes.where("not failed").groupBy("url").agg(F.max(poll).alias("last_success"))
-    in_streak = F.col("last_success").isNull() | (poll > F.col("last_success"))
-    return (
-        outcomes.join(as_lookup(successes), "url", "left")
-        .groupBy("url")
-        .agg(
-            F.count("*").alias("polls"),
-            F.count_if("failed").alias("failures"),
-            F.count_if(in_streak).alias("failing_streak"),
-            F.max("last_success.fetched_at").alias("last_success_at"),
-        )
-    )
+def _as_headlines(entries: DataFrame) -> DataFrame:
+    return normalize_entries(entries, now="fetched_at").select("tick", *HEADLINE_COLUMNS)

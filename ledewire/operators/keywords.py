@@ -46,12 +46,9 @@ def keyword_occurrences(headlines: DataFrame) -> DataFrame:
 def keyword_counts(headlines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Give ``(*by, word, count)``, counting every occurrence. Works on streams too.
 
-    Each poll repeats the titles still in a feed, so a batch collapses them before it splits them.
+    Titles are split where they lie; only each task's counts are shuffled.
     """
-    if headlines.isStreaming:
-        return keyword_occurrences(headlines).groupBy(*by, "word").count()
-    titles = headlines.groupBy(*by, "title").agg(F.count("*").alias("headlines"))
-    return title_keyword_counts(titles, by)
+    return keyword_occurrences(headlines).groupBy(*by, "word").count()
 
 
 def title_keyword_counts(titles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -146,13 +143,17 @@ def keyword_episodes(headlines: DataFrame, gap: timedelta = EPISODE_GAP) -> Data
     row per slot, even if the word is in every headline.
     """
     span = [F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")]
-    titles = (
+    sightings = materialize(
         headlines.dropna(subset="ts")
-        .groupBy("title", "source", floor_time("ts", gap).alias("slot"))
-        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("rows"))
+        .withColumn("word", F.explode(F.array_distinct(extract_keywords("title"))))
+        .transform(drop_stop_words)
+        .groupBy("word", floor_time("ts", gap).alias("slot"), "source")
+        .agg(
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.count("*").alias("rows"),
+        )
     )
-    word_sets = materialize(titles.withColumn("words", distinct_keywords("title")).drop("title"))
-    sightings = word_sets.withColumn("word", F.explode("words"))
 
     in_time_order = Window.partitionBy("word").orderBy("slot")
     pause = micros_between(F.lag("last_ts").over(in_time_order), "first_ts")

@@ -8,7 +8,7 @@ Titles come as rows of ``(buckets, counts, headlines)``. With several models, th
 ``by`` says which one a row belongs to; without it, every model sees every row.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledewire.operators.terms import BUCKETS, inverse_document_frequency
+from ledewire.workspace import cached
 
 VECTOR_COLUMNS = ("buckets", "counts", "headlines")
 
@@ -95,10 +96,12 @@ class Centres(NamedTuple):
 
 
 Models = Mapping[int, Centres]
+# Gives, for a batch of titles, each model with its table from :meth:`Titles.tally`.
+Tallies = Callable[[pa.RecordBatch], Iterator[tuple[int, np.ndarray]]]
 
 
 def centres_of(vectors: DataFrame, k: int, by: str | None = None) -> Models:
-    """Give each model the centres of the topics in the ``topic`` column; model 0 without ``by``."""
+    """Give each model the centres of the topics in ``topic``; without ``by`` it is model 0."""
 
     def tallies(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         for model, rows in _by_model(batch, by, [0]):
@@ -112,19 +115,19 @@ def refine(vectors: DataFrame, models: Models, iterations: int, by: str | None =
 
     A model leaves the loop when a pass changes nothing, since no later pass could.
     """
-    vectors = vectors.select(*VECTOR_COLUMNS, *filter(None, [by]))
     models, moving = dict(models), models
-    for _ in range(iterations):
-        if not moving:
-            break
-        moved = _reassign(vectors, moving, by)
-        moving = {key: new for key, new in moved.items() if not new.same_as(models[key])}
-        models.update(moved)
+    with cached(vectors.select(*VECTOR_COLUMNS, *filter(None, [by]))) as vectors:
+        for _ in range(iterations):
+            if not moving:
+                break
+            moved = _reassign(vectors, moving, by)
+            moving = {key: new for key, new in moved.items() if not new.same_as(models[key])}
+            models.update(moved)
     return models
 
 
 def assign(vectors: DataFrame, models: Models, by: str | None = None) -> DataFrame:
-    """Replace the vectors by ``model``, the nearest ``topic`` and the squared ``distance`` to it."""
+    """Replace the vectors by ``model``, the nearest ``topic`` and its squared ``distance``."""
     kept = [field for field in vectors.schema if field.name not in ("buckets", "counts", by)]
     schema = StructType([*kept, *StructType.fromDDL("model bigint, topic int, distance double")])
     kept_names, names = [field.name for field in kept], schema.names
@@ -168,8 +171,8 @@ def _reassign(vectors: DataFrame, models: Models, by: str | None) -> Models:
     return _add_up(vectors, tallies)
 
 
-def _add_up(vectors: DataFrame, tallies) -> Models:
-    """Sum the tallies within each task, then across tasks; one fixed-size table per model is left."""
+def _add_up(vectors: DataFrame, tallies: Tallies) -> Models:
+    """Sum the tallies in each task, then across tasks, to one fixed-size table per model."""
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}

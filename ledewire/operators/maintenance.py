@@ -94,13 +94,20 @@ def _upsert_arrivals(
 
 
 def event_history(spark: SparkSession, path: str) -> KeyedTable:
-    """Open the table with the newest version of each event: its 61 columns and its ``origin``."""
-    return KeyedTable(spark, path, f"{EVENT_SCHEMA}, origin string", _newest_events)
+    """Open the table with the newest version of each event: its 61 columns and its ``origin``.
+
+    A stored ``fingerprint`` of the row settles the last ties, so readers can skip unused columns.
+    """
+    schema = f"{EVENT_SCHEMA}, origin string, fingerprint bigint"
+    return KeyedTable(spark, path, schema, _newest_events)
 
 
 def upsert_events(table: KeyedTable, events: DataFrame, origin: str = "export") -> None:
     """Merge events in. Neither the order of merges nor their repetition affects the result."""
-    identified = events.dropna(subset="globaleventid").withColumn("origin", F.lit(origin))
+    whole_row = F.array_join(F.array(*EVENT_COLUMNS), "\t", null_replacement="\n")
+    identified = events.dropna(subset="globaleventid").withColumns(
+        {"origin": F.lit(origin), "fingerprint": F.xxhash64(whole_row)}
+    )
     table.upsert(_newest_events(identified), (table.version() or 0) + 1)
 
 
@@ -110,7 +117,7 @@ def _newest_events(events: DataFrame) -> DataFrame:
         F.col("origin") == "export",
         to_number("avgtone"),
         F.col("actiongeo_countrycode"),
-        F.xxhash64(F.to_json(F.array(*EVENT_COLUMNS))),
+        F.col("fingerprint"),
     ]
     order = [criterion.desc_nulls_last() for criterion in precedence]
     return top(events, order, 1, by=["globaleventid"]).drop("position")

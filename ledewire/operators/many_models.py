@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledewire.operators import lloyd
 from ledewire.operators.lloyd import Titles, fit_in_task
-from ledewire.operators.terms import distinct_titles, hashed_term_frequency
+from ledewire.operators.terms import distinct_titles, title_vectors
 from ledewire.operators.topic_model import (
     MAX_ITERATIONS,
     MIN_ROWS_PER_TOPIC,
@@ -18,7 +18,7 @@ from ledewire.operators.topic_model import (
     corpus_ready,
 )
 from ledewire.sources.stored import BatchTable
-from ledewire.workspace import as_lookup, cached, materialize, new_folder, row_bytes
+from ledewire.workspace import as_lookup, materialize, new_folder, row_bytes
 
 SOURCE_BYTES_PER_TASK = 16 * 2**20
 MODELS_PER_PASS = 256
@@ -32,23 +32,22 @@ def topic_count_sweep(
 
     ``cost`` sums the squared distances of the topic's headlines to its ``centre``.
     """
-    titles = hashed_term_frequency(distinct_titles(headlines))
-    with cached(titles.select(*lloyd.VECTOR_COLUMNS)) as vectors:
-        starts = {
-            k: mean.split(k, seed)
-            for mean in lloyd.centres_of(vectors.withColumn("topic", F.lit(0)), 1).values()
-            for k in topic_counts
-            if corpus_ready(mean.rows, k)
-        }
-        models = lloyd.refine(vectors, starts, MAX_ITERATIONS)
-        fits = materialize(
-            lloyd.assign(vectors, models)
-            .groupBy(F.col("model").cast("int").alias("k"), "topic")
-            .agg(
-                F.sum("headlines").alias("headlines"),
-                F.sum(F.col("headlines") * F.col("distance")).alias("cost"),
-            )
+    vectors = title_vectors(distinct_titles(headlines)).drop("title")
+    starts = {
+        k: mean.split(k, seed)
+        for mean in lloyd.centres_of(vectors.withColumn("topic", F.lit(0)), 1).values()
+        for k in topic_counts
+        if corpus_ready(mean.rows, k)
+    }
+    models = lloyd.refine(vectors, starts, MAX_ITERATIONS)
+    fits = (
+        lloyd.assign(vectors, models)
+        .groupBy(F.col("model").cast("int").alias("k"), "topic")
+        .agg(
+            F.sum("headlines").alias("headlines"),
+            F.sum(F.col("headlines") * F.col("distance")).alias("cost"),
         )
+    )
     centres = headlines.sparkSession.createDataFrame(
         [(k, *pair) for k, model in models.items() for pair in enumerate(model.points.tolist())],
         "k int, topic int, centre array<double>",
@@ -67,8 +66,7 @@ def source_topics(
     Sources measured at up to ``bytes_per_task`` are fitted side by side, each inside one task.
     Larger ones are spread over the cluster and share their passes. Both ways give the same topics.
     """
-    titles = distinct_titles(headlines.dropna(subset="source"), "source")
-    vectors = materialize(hashed_term_frequency(titles).drop("frequencies"))
+    vectors = title_vectors(distinct_titles(headlines.dropna(subset="source"), "source"))
     sources = materialize(
         vectors.groupBy("source")
         .agg(F.sum("headlines").alias("rows"), F.sum(row_bytes(vectors)).alias("size"))
@@ -99,8 +97,7 @@ def _fit_across_tasks(vectors: DataFrame, sources: list[str], k: int, seed: int)
     numbered = vectors.where(F.col("source").isin(sources)).withColumn(
         "owner", F.array_position(F.lit(sources), F.col("source"))
     )
-    with cached(numbered):
-        means = lloyd.centres_of(numbered.withColumn("topic", F.lit(0)), 1, by="owner")
-        starts = {owner: mean.split(k, seed) for owner, mean in means.items()}
-        models = lloyd.refine(numbered, starts, MAX_ITERATIONS, by="owner")
-        return materialize(lloyd.assign(numbered, models, by="owner"))
+    means = lloyd.centres_of(numbered.withColumn("topic", F.lit(0)), 1, by="owner")
+    starts = {owner: mean.split(k, seed) for owner, mean in means.items()}
+    models = lloyd.refine(numbered, starts, MAX_ITERATIONS, by="owner")
+    return lloyd.assign(numbered, models, by="owner")

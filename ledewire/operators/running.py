@@ -1,6 +1,6 @@
 """Running totals over sequences that are too long for one task.
 
-A plain window sends a whole key, or without a key the whole table, through one task. Here the
+A plain window sends a whole key, or without a key the whole table, through one task. Here a long
 sequence is range-partitioned into blocks. Each block runs its own window and then takes over the
 total of the blocks before it.
 """
@@ -12,9 +12,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledewire.workspace import materialize
+from ledewire.workspace import broadcast_if_small, materialize, materialize_with_sum, row_bytes
 
 BLOCK = "block"
+WINDOW_SETTING = "spark.ledewire.windowRows"
+DEFAULT_WINDOW_ROWS = 500_000
+
+# The block of every key that is short enough to stay whole.
+_UNCUT = -1
+
+Order = Sequence[Column | str]
 
 
 class Fold(NamedTuple):
@@ -38,28 +45,52 @@ class Total(NamedTuple):
     ahead: bool = False
 
 
-def into_blocks(rows: DataFrame, order: Sequence[Column | str], key: str | None = None) -> DataFrame:
+def with_running(
+    rows: DataFrame, order: Order, key: str | None = None, **totals: Total
+) -> DataFrame:
+    """Add one column per :class:`Total`; it is null for a row with nothing to fold.
+
+    ``order`` must tell apart all rows of a key. ``key`` must not be null; a struct may have null
+    fields. Totals that look ``ahead`` need ``order`` as plain column names.
+    """
+    return totals_over_blocks(into_blocks(rows, order, key), order, key, **totals).drop(BLOCK)
+
+
+def into_blocks(rows: DataFrame, order: Order, key: str | None = None) -> DataFrame:
     """Add ``block``, which cuts the rows into even, consecutive ranges of ``(key, order)``.
 
-    Range bounds are sampled, so the result is materialized for all its readers to agree on them.
+    With a ``key``, only the keys counted at more than ``spark.ledewire.windowRows`` rows are cut.
+    All others cost no more than a plain window.
     """
-    ranges = rows.repartitionByRange(*([key] if key else []), *order)
-    return materialize(ranges.withColumn(BLOCK, F.spark_partition_id()))
+    if key is None:
+        return _cut(rows, order)
+    rows = materialize(rows)
+    limit = int(rows.sparkSession.conf.get(WINDOW_SETTING, str(DEFAULT_WINDOW_ROWS)))
+    long_keys = rows.groupBy(key).count().where(F.col("count") > limit).select(key)
+    long_keys, size = materialize_with_sum(long_keys, row_bytes(long_keys))
+    uncut = rows.withColumn(BLOCK, F.lit(_UNCUT))
+    if not size:
+        return uncut
+    long_keys = broadcast_if_small(long_keys, size)
+    cut = _cut(rows.join(long_keys, key, "left_semi"), [key, *order])
+    return uncut.join(long_keys, key, "left_anti").unionByName(cut)
 
 
 def totals_over_blocks(
-    blocks: DataFrame, order: Sequence[Column | str], key: str | None = None, **totals: Total
+    blocks: DataFrame, order: Order, key: str | None = None, **totals: Total
 ) -> DataFrame:
     """Add running totals to the result of :func:`into_blocks`, or to a subset of it."""
     keys = [key] if key else []
-    per_block = blocks.groupBy(BLOCK, *keys).agg(
-        *(total.fold.aggregate(total.value).alias(name) for name, total in totals.items())
+    per_block = (
+        blocks.where(F.col(BLOCK) != _UNCUT)
+        .groupBy(BLOCK, *keys)
+        .agg(*(total.fold.aggregate(total.value).alias(name) for name, total in totals.items()))
     )
     carried = {
         f"carried_{name}": _scan(total._replace(value=F.col(name)), keys, [BLOCK])
         for name, total in totals.items()
     }
-    # Only the keys at the two ends of a block carry anything, so this has two rows per block at most.
+    # Only the keys at the ends of a block carry anything: two rows per block at most.
     carries = per_block.withColumns(carried).drop(*totals).dropna("all", subset=list(carried))
     rows = blocks.withColumns(
         {name: _scan(total, [BLOCK, *keys], order) for name, total in totals.items()}
@@ -72,18 +103,12 @@ def totals_over_blocks(
     return rows.select(*blocks.columns, *(completed(name).alias(name) for name in totals))
 
 
-def with_running(
-    rows: DataFrame, order: Sequence[Column | str], key: str | None = None, **totals: Total
-) -> DataFrame:
-    """Add one column per :class:`Total`; it is null for a row with nothing to fold.
-
-    ``order`` must tell apart all rows of a key. ``key`` must not be null; a struct may have null
-    fields. Totals that look ``ahead`` need ``order`` as plain column names.
-    """
-    return totals_over_blocks(into_blocks(rows, order, key), order, key, **totals).drop(BLOCK)
+def _cut(rows: DataFrame, order: Order) -> DataFrame:
+    # Range bounds are sampled, so the result is materialized for all its readers to agree on them.
+    return materialize(rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
 
 
-def _scan(total: Total, partition: Sequence[str], order: Sequence[Column | str]) -> Column:
+def _scan(total: Total, partition: Sequence[str], order: Order) -> Column:
     direction = [F.desc(name) for name in order] if total.ahead else order
     window = Window.partitionBy(*partition).orderBy(*direction)
     before = window.rowsBetween(Window.unboundedPreceding, -1)

@@ -43,16 +43,12 @@ def roll_up_story_sketches(sketches: DataFrame) -> DataFrame:
 
 def vocabulary_growth(headlines: DataFrame) -> DataFrame:
     """Give, up to the end of each hour of arrival, all ``occurrences`` and the ``vocabulary``."""
-    titles = headlines.groupBy(utc_hour("polled_at").alias("hour"), "title").count()
     # Nulls stand in for missing and stop words, so that an hour without keywords keeps its row.
     word = F.when(~is_stop_word(F.col("token")), F.col("token"))
     hourly = (
-        titles.select("hour", "count", F.explode_outer(extract_keywords("title")).alias("token"))
-        .groupBy("hour")
-        .agg(
-            F.sum(F.when(word.isNotNull(), F.col("count")).otherwise(0)).alias("added"),
-            F.hll_sketch_agg(word, SKETCH_BITS).alias("sketch"),
-        )
+        headlines.withColumn("token", F.explode_outer(extract_keywords("title")))
+        .groupBy(utc_hour("polled_at").alias("hour"))
+        .agg(F.count(word).alias("added"), F.hll_sketch_agg(word, SKETCH_BITS).alias("sketch"))
     )
     running = with_running(
         hourly,

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from ledewire.functions.times import DAY, EPOCH, utc_hour
 from ledewire.operators import lloyd
 from ledewire.operators.keywords import TOP_KEYWORDS, signature_keywords, title_keyword_counts
-from ledewire.operators.terms import distinct_titles, hashed_term_frequency
+from ledewire.operators.terms import distinct_titles, title_vectors
 from ledewire.operators.topic_model import MAX_ITERATIONS, TOPICS, corpus_ready
 from ledewire.sources.stored import VERSION, BatchTable
-from ledewire.workspace import cached, materialize
 
 REFRESH_ITERATIONS = 5
 
@@ -21,9 +20,9 @@ def reproducible_topics(headlines: DataFrame, k: int = TOPICS) -> DataFrame:
 
     A title starts in the topic given by its lowest bucket, so no randomness is involved.
     """
-    with cached(_vectors(distinct_titles(headlines))) as vectors:
-        assigned = lloyd.assign(vectors, _fit(vectors, _first_topic(k), k, MAX_ITERATIONS))
-        return materialize(assigned.select("title", "topic", "headlines"))
+    vectors = title_vectors(distinct_titles(headlines))
+    assigned = lloyd.assign(vectors, _fit(vectors, _first_topic(k), k, MAX_ITERATIONS))
+    return assigned.select("title", "topic", "headlines")
 
 
 def topic_labels(titles: DataFrame, n: int = TOP_KEYWORDS) -> DataFrame:
@@ -33,11 +32,12 @@ def topic_labels(titles: DataFrame, n: int = TOP_KEYWORDS) -> DataFrame:
 
 def topic_hourly_volume(headlines: DataFrame, k: int = TOPICS) -> DataFrame:
     """Give each reproducible topic's ``count`` and ``share`` in every hour of publish time."""
-    with cached(_vectors(distinct_titles(headlines)).drop("title")) as vectors:
-        model = _fit(vectors, _first_topic(k), k, MAX_ITERATIONS)
-    timed = headlines.dropna(subset="ts").withColumn("hour", utc_hour("ts"))
+    # Rows without a time take part in the fit under a null hour.
+    hourly = headlines.withColumn("hour", utc_hour("ts"))
+    vectors = title_vectors(distinct_titles(hourly, "hour")).drop("title")
+    model = _fit(vectors, _first_topic(k), k, MAX_ITERATIONS)
     return (
-        lloyd.assign(_vectors(distinct_titles(timed, "hour")).drop("title"), model)
+        lloyd.assign(vectors.dropna(subset="hour"), model)
         .groupBy("hour", "topic")
         .agg(F.sum("headlines").alias("count"))
         .withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy("hour")))
@@ -71,9 +71,9 @@ class TopicHistory:
             .agg(F.sum("headlines").alias("headlines"), F.max("topic").alias("previous_topic"))
         )
         start = F.coalesce("previous_topic", _first_topic(self._k))
-        with cached(_vectors(titles)) as vectors:
-            model = _fit(vectors, start, self._k, REFRESH_ITERATIONS)
-            return bool(model) and self.refits.append(lloyd.assign(vectors, model), day_number)
+        vectors = title_vectors(titles)
+        model = _fit(vectors, start, self._k, REFRESH_ITERATIONS)
+        return bool(model) and self.refits.append(lloyd.assign(vectors, model), day_number)
 
     def movements(self) -> DataFrame:
         """Give per refit ``day`` and topic its ``headlines``, and those that ``moved`` into it."""
@@ -85,10 +85,6 @@ class TopicHistory:
         )
 
 
-def _vectors(titles: DataFrame) -> DataFrame:
-    return hashed_term_frequency(titles).drop("frequencies")
-
-
 def _first_topic(k: int) -> Column:
     return F.coalesce(F.array_min("buckets") % k, F.lit(0))
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledewire.functions.text import empty_to_null, wording
-from ledewire.functions.times import utc_date
+from ledewire.functions.times import SECOND, micros, micros_between, utc_date
+from ledewire.operators.events import timed_events
 from ledewire.operators.graphs import connected_components
 from ledewire.operators.running import MAX, MIN, SUM, Total, into_blocks, totals_over_blocks
 from ledewire.workspace import as_lookup, materialize
@@ -59,7 +60,7 @@ def story_title_history(headlines: DataFrame) -> DataFrame:
     )
     changes = compared.where(~F.col("title").eqNullSafe(F.col("previous.title"))).drop("previous")
     versions = totals_over_blocks(
-        materialize(changes),
+        changes,
         **sequence,
         earlier=Total(SUM, F.lit(1)),
         valid_to=Total(MIN, F.col("valid_from"), ahead=True),
@@ -71,17 +72,16 @@ def story_title_history(headlines: DataFrame) -> DataFrame:
 def first_to_publish(headlines: DataFrame) -> DataFrame:
     """For each wording that several sources carry, give each source's ``place`` and its lag."""
     carriers = (
-        headlines.dropna(subset=["source", "ts"])
-        .groupBy("source", "title")
-        .agg(F.min("ts").alias("ts"))
-        .groupBy(wording("title").alias("wording"), "source")
+        headlines.withColumn("wording", wording("title"))
+        .dropna(subset=["wording", "source", "ts"])
+        .groupBy("wording", "source")
         .agg(F.min("ts").alias("first_ts"))
     )
     # However often a wording is sighted, its window holds one row per source.
     rivals = Window.partitionBy("wording")
     ranked = carriers.withColumns(
         {
-            "sources": F.count("wording").over(rivals),
+            "sources": F.count("*").over(rivals),
             "earliest": F.min("first_ts").over(rivals),
             "place": F.rank().over(rivals.orderBy("first_ts")),
         }
@@ -92,32 +92,65 @@ def first_to_publish(headlines: DataFrame) -> DataFrame:
     )
 
 
+def source_citations(headlines: DataFrame, events: DataFrame) -> DataFrame:
+    """Show how many of each source's ``stories`` world events cite, and how much sooner it ran.
+
+    ``lead_seconds`` is the mean time from a cited story's first sighting to its first event.
+    Both sides are collapsed before the join, so a url costs one row however often it occurs.
+    """
+    citing = (
+        timed_events(events)
+        .groupBy(F.col("sourceurl").alias("url"))
+        .agg(F.count("*").alias("events"), F.min("added_at").alias("first_cited"))
+    )
+    lead = micros_between("first_seen", "first_cited") / micros(SECOND)
+    return (
+        story_sightings(headlines)
+        .groupBy(*STORY_KEY)
+        .agg(F.min("polled_at").alias("first_seen"))
+        .join(as_lookup(citing), "url", "left")
+        .groupBy("source")
+        .agg(
+            F.count("*").alias("stories"),
+            F.count("events").alias("cited_stories"),
+            F.coalesce(F.sum("events"), F.lit(0)).alias("events"),
+            F.avg(lead).alias("lead_seconds"),
+        )
+    )
+
+
 def story_families(headlines: DataFrame) -> DataFrame:
     """Give ``(url, family, family_size)``, where a chain of shared wordings makes a family.
 
-    Each url is linked only to the least url of each of its wordings, so a stock title with a
-    million urls adds a million edges and no more. A family is named after its least url.
+    A shared wording is represented by its least url, its hub, and a url joins the least of its
+    hubs, its home. Only urls with several hubs make edges, so a stock title under a million urls
+    adds none. A family is named after its least url.
     """
-    titled = story_sightings(headlines).select("url", "title").distinct()
-    worded = materialize(titled.select("url", wording("title").alias("wording")))
+    worded = materialize(
+        story_sightings(headlines).select("url", wording("title").alias("wording")).distinct()
+    )
     hubs = (
         worded.dropna(subset="wording")
         .groupBy("wording")
-        .agg(F.min("url").alias("hub"), F.max("url").alias("other"))
-        .where(F.col("hub") != F.col("other"))
-        .drop("other")
+        .agg(F.min("url").alias("hub"), F.count("*").alias("urls"))
+        .where(F.col("urls") > 1)
+        .drop("urls")
+    )
+    linked = materialize(worded.join(as_lookup(hubs), "wording").select("url", "hub"))
+    homes = as_lookup(linked.groupBy("url").agg(F.min("hub").alias("home")))
+    bridges = linked.join(homes, "url").select("hub", "home").toDF("a", "b")
+    members = materialize(
+        linked.join(connected_components(bridges).toDF("hub", "component"), "hub", "left")
+        .select("url", F.coalesce("component", "hub").alias("component"))
+        .distinct()
     )
-    edges = worded.join(as_lookup(hubs), "wording").select("url", "hub").toDF("a", "b")
-    members = connected_components(edges).withColumnRenamed("node", "url")
     families = members.groupBy("component").agg(
         F.min("url").alias("family"), F.count("*").alias("family_size")
     )
     return (
         worded.select("url")
         .distinct()
-        .join(members, "url", "left")
-        .withColumn("component", F.coalesce("component", "url"))
-        .join(as_lookup(families), "component", "left")
+        .join(members.join(as_lookup(families), "component"), "url", "left")
         .select(
             "url",
             F.coalesce("family", "url").alias("family"),

@@ -8,13 +8,12 @@ Two exact strategies give the same answer. The dictionary's measured size picks
   on one machine.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from ledewire.workspace import as_lookup, materialize_with_sum
 
@@ -44,22 +43,19 @@ def _automaton_matcher(names: DataFrame) -> Matcher:
     automaton.make_automaton()
     shared = names.sparkSession.sparkContext.broadcast(automaton)
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("array<string>")
+    def names_in(texts: pa.Array) -> pa.Array:
         occurrences = shared.value.iter
-        for batch in batches:
-            texts = batch[_TEXT].fill_null("").dictionary_encode()
-            found = [
-                sorted({name for _, name in occurrences(text)})
-                for text in texts.dictionary.to_pylist()
-            ]
-            hits = pa.array(found, pa.list_(pa.string())).take(texts.indices)
-            yield batch.drop_columns(_TEXT).append_column("hits", hits)
-
-    def match(rows: DataFrame, text: Column) -> DataFrame:
-        schema = StructType([*rows.schema, StructField("hits", ArrayType(StringType()))])
-        return rows.withColumn(_TEXT, text).mapInArrow(search, schema)
-
-    return match
+        distinct = texts.fill_null("").dictionary_encode()
+        found = [
+            sorted({name for _, name in occurrences(text)})
+            for text in distinct.dictionary.to_numpy(zero_copy_only=False)
+        ]
+        return pa.array(found, pa.list_(pa.string())).take(distinct.indices)
+
+    # Otherwise Spark would search once for a filter on the hits and again for their values.
+    search_once = names_in.asNondeterministic()
+    return lambda rows, text: rows.withColumn("hits", search_once(text))
 
 
 def _join_matcher(names: DataFrame) -> Matcher:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledewire.functions.text import WHITE_SPACE, join_first, parse_json_object, strip
-from ledewire.functions.times import utc_hour
+from ledewire.functions.times import utc_date, utc_hour
 from ledewire.operators.keywords import TOP_KEYWORDS, keyword_counts, top_keywords
 from ledewire.sources.model_clients import TIMEOUT_MS, URL_SETTING, ModelClient
 
@@ -44,16 +44,19 @@ def digest(keywords: Column | str) -> Column:
     return F.coalesce(join_first(F.array_compact(keywords), MAX_DIGEST_KEYWORDS), F.lit(""))
 
 
-def keyword_digest(headlines: DataFrame, k: int = TOP_KEYWORDS) -> DataFrame:
-    """Give each source and hour its number of ``headlines`` and a ``digest`` of its top words."""
+def hourly_keyword_lists(headlines: DataFrame, k: int = TOP_KEYWORDS) -> DataFrame:
+    """Give each source and hour its ``headlines`` and top ``keywords``, null if it has none."""
     by = ["source", "hour"]
     timed = headlines.dropna(subset="ts").withColumn("hour", utc_hour("ts"))
     group = F.struct(*by).alias("group")
     lists = keyword_lists(keyword_counts(timed, by), by, k).select(group, "keywords")
     sizes = timed.groupBy(*by).count().select(group, F.col("count").alias("headlines"))
-    return sizes.join(lists, "group", "left").select(
-        "group.*", "headlines", digest("keywords").alias("digest")
-    )
+    return sizes.join(lists, "group", "left").select("group.*", "headlines", "keywords")
+
+
+def keyword_digest(headlines: DataFrame, k: int = TOP_KEYWORDS) -> DataFrame:
+    """Give each source and hour its number of ``headlines`` and a ``digest`` of its top words."""
+    return _digested(hourly_keyword_lists(headlines, k))
 
 
 def summary_requests(lists: DataFrame, model: str = DEFAULT_MODEL) -> DataFrame:
@@ -92,10 +95,42 @@ def check_completions(completions: DataFrame) -> DataFrame:
             "bulleted": completion.rlike(r"(?:^|\n)[-*•] "),
         }
     )
-    obeys = F.col("words").between(1, MAX_SUMMARY_WORDS) & F.col("one_paragraph") & ~F.col("bulleted")
+    is_prose = F.col("one_paragraph") & ~F.col("bulleted")
+    obeys = is_prose & F.col("words").between(1, MAX_SUMMARY_WORDS)
     return measured.withColumn("follows_rules", F.coalesce(obeys, F.lit(False)))
 
 
+def ask_model(lists: DataFrame, client: ModelClient, model: str = DEFAULT_MODEL) -> DataFrame:
+    """Make one call per non-empty list, and add the reply, its ``outcome`` and the ``completion``.
+
+    ``outcome`` is ``no_reply``, ``refused``, ``too_slow``, ``unreadable`` or ``answered``. Only the
+    last has a completion.
+    """
+    failure = (
+        F.when(F.col("status").isNull(), "no_reply")
+        .when(F.col("status") >= _FIRST_ERROR_STATUS, "refused")
+        .when(F.col("elapsed_ms") > TIMEOUT_MS, "too_slow")
+    )
+    replies = client(summary_requests(lists, model))
+    accepted = replies.withColumn("body", F.when(failure.isNull(), F.col("body")))
+    reading = F.when(F.col("completion").isNull(), "unreadable").otherwise("answered")
+    return with_completion(accepted).withColumn("outcome", F.coalesce(failure, reading))
+
+
+def model_call_report(calls: DataFrame) -> DataFrame:
+    """Sum up the result of :func:`ask_model` per UTC ``day`` of ``asked_at`` and ``outcome``."""
+    return (
+        check_completions(calls)
+        .groupBy(utc_date("asked_at").alias("day"), "outcome")
+        .agg(
+            F.count("*").alias("calls"),
+            F.count_if("follows_rules").alias("following_rules"),
+            F.avg("elapsed_ms").alias("avg_ms"),
+            F.max("elapsed_ms").alias("max_ms"),
+        )
+    )
+
+
 def fallback_summary(lists: DataFrame) -> DataFrame:
     """Summarise without a model: ``digest``, ``kind`` and a ``summary`` with a hint on setup."""
     return summarize_digests(lists, client=None).drop("completion")
@@ -118,8 +153,10 @@ def summarize_digests(
         "completion", F.lit(None).cast("string")
     )
     if client is not None:
-        answered = _judge(client(summary_requests(lists, model))).select(outcomes.columns)
-        outcomes = outcomes.where(F.col("kind") == "waiting").unionByName(answered)
+        after_call = F.when(F.col("outcome") == "answered", "model").otherwise("fallback")
+        asked = ask_model(lists, client, model).withColumn("kind", after_call)
+        waiting = outcomes.where(F.col("kind") == "waiting")
+        outcomes = waiting.unionByName(asked.select(waiting.columns))
 
     sentence = F.format_string(KEYWORD_SENTENCE, "digest")
     summary = (
@@ -137,10 +174,3 @@ def _has_keywords() -> Column:
 
 def _digested(lists: DataFrame) -> DataFrame:
     return lists.withColumn("digest", digest("keywords")).drop("keywords")
-
-
-def _judge(replies: DataFrame) -> DataFrame:
-    usable = (F.col("status") < _FIRST_ERROR_STATUS) & (F.col("elapsed_ms") <= TIMEOUT_MS)
-    kind = F.when(F.col("completion").isNotNull(), "model").otherwise("fallback")
-    accepted = replies.withColumn("body", F.when(usable, F.col("body")))
-    return with_completion(accepted).withColumn("kind", kind)

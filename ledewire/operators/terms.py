@@ -27,7 +27,7 @@ def english_stop_words() -> list[str]:
 
 
 def term_stages() -> list[Transformer]:
-    """Return the steps from ``title_text`` through ``terms`` and ``kept_terms`` to ``frequencies``."""
+    """Return the steps from ``title_text`` through ``terms`` to ``frequencies``."""
     return [
         Tokenizer(inputCol=TEXT, outputCol="terms"),
         StopWordsRemover(inputCol="terms", outputCol="kept_terms", caseSensitive=True),
@@ -54,7 +54,7 @@ def title_terms(headlines: DataFrame) -> DataFrame:
 
 
 def hashed_term_frequency(titles: DataFrame) -> DataFrame:
-    """Add each title's ``frequencies`` vector, and the same as ``buckets`` and ``counts`` arrays."""
+    """Add each title's ``frequencies`` vector, also as ``buckets`` and ``counts`` arrays."""
     hashed = PipelineModel(term_stages()).transform(titles.withColumn(TEXT, title_text()))
     sparse = F.unwrap_udt("frequencies")
     return hashed.select(
@@ -65,6 +65,14 @@ def hashed_term_frequency(titles: DataFrame) -> DataFrame:
     )
 
 
+def title_vectors(titles: DataFrame) -> DataFrame:
+    """Add ``buckets`` and ``counts`` and materialize the result, for the many passes of a fit.
+
+    The stored partitions are sized by the data, and a lost executor costs only reading them again.
+    """
+    return materialize(hashed_term_frequency(titles).drop("frequencies"))
+
+
 def inverse_document_frequency(rows: int, rows_per_bucket: np.ndarray) -> np.ndarray:
     """Return each bucket's weight, given how many of all ``rows`` use it."""
     return np.log((rows + 1) / (rows_per_bucket + 1))
@@ -76,7 +84,7 @@ def fit_bucket_weights(vectors: DataFrame) -> tuple[int, np.ndarray]:
     MLlib's ``IDF`` cannot let one title stand for many rows, hence the plain aggregation.
     """
     # One extra bucket that every title uses counts the rows in the same pass.
-    used = vectors.select(F.explode(F.array_append("buckets", BUCKETS)).alias("bucket"), "headlines")
+    used = vectors.withColumn("bucket", F.explode(F.array_append("buckets", BUCKETS)))
     usage = np.zeros(BUCKETS + 1, np.int64)
     for bucket, rows in used.groupBy("bucket").sum("headlines").collect():
         usage[bucket] = rows
@@ -85,7 +93,7 @@ def fit_bucket_weights(vectors: DataFrame) -> tuple[int, np.ndarray]:
 
 def tf_idf(headlines: DataFrame) -> DataFrame:
     """Give ``(title, bucket, frequency, weight)`` for the buckets that each distinct title uses."""
-    vectors = materialize(hashed_term_frequency(distinct_titles(headlines)).drop("frequencies"))
+    vectors = title_vectors(distinct_titles(headlines))
     _, weights = fit_bucket_weights(vectors)
     cells = F.inline(F.arrays_zip("buckets", "counts")).alias("bucket", "frequency")
     weight = F.col("frequency") * F.get(F.lit(weights), "bucket")

@@ -24,30 +24,33 @@ def corpus_ready(rows: int, k: int = TOPICS) -> bool:
     return rows >= MIN_ROWS_PER_TOPIC * k
 
 
-def fit_topic_model(headlines: DataFrame, k: int = TOPICS, seed: int = SEED) -> PipelineModel | None:
+def fit_topic_model(
+    headlines: DataFrame, k: int = TOPICS, seed: int = SEED
+) -> PipelineModel | None:
     """Fit bucket weights and ``k`` centres on all headlines; None if there are too few.
 
     Each distinct title takes part once, weighted by its number of rows. The result is an ordinary
     ``PipelineModel``, with ``save`` and ``load``.
     """
-    with cached(terms.hashed_term_frequency(terms.distinct_titles(headlines))) as vectors:
-        rows, weights = terms.fit_bucket_weights(vectors)
-        if not corpus_ready(rows, k):
-            return None
-        weigh = ElementwiseProduct(
-            scalingVec=Vectors.dense(weights), inputCol="frequencies", outputCol="features"
-        )
-        k_means = KMeans(
-            k=k,
-            seed=seed,
-            maxIter=MAX_ITERATIONS,
-            tol=TOLERANCE,
-            weightCol="headlines",
-            predictionCol="topic",
-            # The block solver fails when there are fewer distinct vectors than topics.
-            solver="row",
-        )
-        return PipelineModel([*terms.term_stages(), weigh, k_means.fit(weigh.transform(vectors))])
+    titles = terms.distinct_titles(headlines)
+    vectors = materialize(terms.hashed_term_frequency(titles).drop("title"))
+    rows, weights = terms.fit_bucket_weights(vectors)
+    if not corpus_ready(rows, k):
+        return None
+    weigh = ElementwiseProduct(
+        scalingVec=Vectors.dense(weights), inputCol="frequencies", outputCol="features"
+    )
+    k_means = KMeans(
+        k=k,
+        seed=seed,
+        maxIter=MAX_ITERATIONS,
+        tol=TOLERANCE,
+        weightCol="headlines",
+        predictionCol="topic",
+        # The block solver fails when there are fewer distinct vectors than topics.
+        solver="row",
+    )
+    return PipelineModel([*terms.term_stages(), weigh, k_means.fit(weigh.transform(vectors))])
 
 
 def assign_topics(headlines: DataFrame, model: PipelineModel | None) -> DataFrame:
@@ -76,21 +79,29 @@ def topic_members(assigned: DataFrame, topic: int) -> DataFrame:
     return assigned.where(F.col("topic") == topic)
 
 
-def topic_sizes(assigned: DataFrame) -> DataFrame:
-    """Give ``(topic, headlines)`` for the topics that are not empty."""
-    return assigned.groupBy("topic").agg(F.count("*").alias("headlines"))
+def topic_sizes(counted: DataFrame) -> DataFrame:
+    """Give ``(topic, headlines)`` from rows that each stand for ``copies`` headlines."""
+    return counted.groupBy("topic").agg(F.sum("copies").alias("headlines"))
 
 
-def topic_samples(assigned: DataFrame, n: int = SAMPLES_PER_TOPIC) -> DataFrame:
-    """Keep each topic's first ``n`` headlines by source and title."""
-    return top(assigned, [F.asc_nulls_last("source"), F.asc_nulls_last("title")], n, ["topic"])
+def topic_samples(counted: DataFrame, n: int = SAMPLES_PER_TOPIC) -> DataFrame:
+    """Keep each topic's first ``n`` headlines by source and title; all ``copies`` take a place."""
+    places = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(n))))
+    candidates = counted.withColumn("copies", places).drop("copies")
+    return top(candidates, [F.asc_nulls_last("source"), F.asc_nulls_last("title")], n, ["topic"])
 
 
-def topic_overview(assigned: DataFrame, n: int = SAMPLES_PER_TOPIC) -> DataFrame:
-    """Give each topic's samples, with its full size in ``headlines``."""
-    assigned = materialize(assigned)
+def topic_overview(
+    headlines: DataFrame, model: PipelineModel | None, n: int = SAMPLES_PER_TOPIC
+) -> DataFrame:
+    """Give each topic's samples, with its full size in ``headlines``.
+
+    Repeated headlines are labelled once, and sizes and samples share those labels.
+    """
+    distinct = headlines.groupBy("source", "title").agg(F.count("*").alias("copies"))
+    counted = materialize(assign_topics(distinct, model))
     return (
-        topic_samples(assigned, n)
-        .join(topic_sizes(assigned), "topic")
+        topic_samples(counted, n)
+        .join(topic_sizes(counted), "topic")
         .select("topic", "position", "headlines", "source", "title")
     )

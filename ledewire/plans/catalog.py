@@ -1,7 +1,8 @@
 """Finding the ready-made jobs by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from types import ModuleType
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,9 +44,12 @@ class Job(NamedTuple):
     sql: str | None
 
 
-JOBS = {
-    name: Job(run, inspect.getdoc(run).splitlines()[0], getattr(module, f"{name.upper()}_SQL", None))
-    for module in _MODULES
-    for name, run in vars(module).items()
-    if inspect.isfunction(run) and run.__module__ == module.__name__ and not name.startswith("_")
-}
+def _jobs_in(module: ModuleType) -> Iterator[tuple[str, Job]]:
+    """Every public function that a plan module defines is a job."""
+    for name, run in vars(module).items():
+        if inspect.isfunction(run) and inspect.getmodule(run) is module and name[0] != "_":
+            purpose = inspect.getdoc(run).splitlines()[0]
+            yield name, Job(run, purpose, getattr(module, f"{name.upper()}_SQL", None))
+
+
+JOBS = {name: job for module in _MODULES for name, job in _jobs_in(module)}

@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ledewire.operators import entities
 from ledewire.plans import sql
 from ledewire.schemas import HEADLINE_COLUMNS
-from ledewire.sources.tables import read_table, spread
+from ledewire.sources.tables import read_table, read_tables, spread
 from ledewire.streaming import stories as streams
 from ledewire.streaming.replay import Replay, backfill
 from ledewire.workspace import new_folder
 
 
 def _headlines_and_events(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in ("headlines", "world_events")]
+    return read_tables(spark, data_dir, "headlines", "world_events")
 
 
 def entity_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,13 +96,28 @@ ENTITY_COVERAGE_SQL = f"""
 """
 
 
+def entity_match_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per name how many of its matches are whole words, exposing names that mislead."""
+    return entities.entity_match_precision(*_headlines_and_events(spark, data_dir))
+
+
+ENTITY_MATCH_PRECISION_SQL = rf"""
+    SELECT name, count(*) AS headlines,
+           count(*) FILTER (regexp_matches(
+               lower(title), '(^|[^\pL\pN])' || regexp_escape(name) || '($|[^\pL\pN])')) AS as_word,
+           as_word / count(*) AS "precision"
+    FROM {sql.MENTIONS} GROUP BY name
+"""
+
+
 def country_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each country's event volume against the headlines that mention its places."""
     return entities.country_coverage(*_headlines_and_events(spark, data_dir))
 
 
 COUNTRY_COVERAGE_SQL = f"""
-    WITH places AS (SELECT DISTINCT country, {sql.name("actiongeo_fullname")} AS name FROM {sql.EVENTS})
+    WITH places AS (
+        SELECT DISTINCT country, {sql.name("actiongeo_fullname")} AS name FROM {sql.EVENTS})
     SELECT country, events, count(DISTINCT id) AS headlines
     FROM (SELECT country, count(*) AS events FROM {sql.EVENTS} GROUP BY country)
     JOIN places USING (country) LEFT JOIN {sql.MENTIONS} USING (name)

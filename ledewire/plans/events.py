@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledewire.operators import events, sketches
 from ledewire.plans import sql
-from ledewire.sources.tables import read_table
+from ledewire.sources.tables import read_table, read_tables
 from ledewire.streaming import events as streams
 from ledewire.streaming.replay import Replay, backfill, cut_offs
 from ledewire.workspace import new_folder
@@ -75,7 +75,8 @@ EXPORT_SLICE_GAPS_SQL = f"""
         SELECT DISTINCT time_bucket(INTERVAL 15 MINUTE, added_at) AS slice
         FROM {sql.EVENTS} WHERE added_at IS NOT NULL)
     SELECT *, date_diff('minute', gap_start, gap_end) // 15 AS missing_slices
-    FROM (SELECT lag(slice) OVER (ORDER BY slice) + INTERVAL 15 MINUTE AS gap_start, slice AS gap_end
+    FROM (SELECT lag(slice) OVER (ORDER BY slice) + INTERVAL 15 MINUTE AS gap_start,
+                 slice AS gap_end
           FROM slices)
     WHERE gap_start < gap_end
 """
@@ -83,11 +84,10 @@ EXPORT_SLICE_GAPS_SQL = f"""
 
 def stream_event_story_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link arriving events to sightings of the articles they cite, within two hours."""
-    headlines = read_table(spark, data_dir, "headlines").select("source", "url", "polled_at")
-    stored = read_table(spark, data_dir, "world_events")
+    headlines, stored = read_tables(spark, data_dir, "headlines", "world_events")
     timed = events.timed_events(stored.select("globaleventid", "dateadded", "sourceurl"))
     ends = cut_offs(headlines, "polled_at")
-    sightings = Replay.in_periods(headlines, "polled_at", ends)
+    sightings = Replay.in_periods(headlines.select("source", "url", "polled_at"), "polled_at", ends)
     citations = Replay.in_periods(timed, "added_at", ends)
     folder = new_folder(spark, "citations")
     job = streams.stream_event_story_join(sightings.stream, citations.stream, folder)

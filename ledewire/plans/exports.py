@@ -8,14 +8,14 @@ from ledewire.functions.times import parse_compact_time
 from ledewire.operators import entities, events, maintenance
 from ledewire.sources import exports
 from ledewire.sources.headline_log import parse_headlines
-from ledewire.sources.tables import read_table, spread
+from ledewire.sources.tables import read_table, read_tables, spread
 from ledewire.streaming import events as streams
 from ledewire.streaming.replay import Replay, backfill
 from ledewire.workspace import new_folder
 
 
 def _manifests_and_archives(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in ("export_manifests", "export_archives")]
+    return read_tables(spark, data_dir, "export_manifests", "export_archives")
 
 
 def _exported_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,15 +28,17 @@ def select_export_url(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SELECT_EXPORT_URL_SQL = r"""
-    SELECT manifest_id, list_filter(
-               list_transform(string_split(body, chr(10)), lambda l: regexp_extract_all(l, '\S+')[3]),
-               lambda field: contains(lower(field), 'export'))[1] AS url
-    FROM export_manifests WHERE url IS NOT NULL
+    SELECT manifest_id, list_filter(third_fields, lambda f: contains(lower(f), 'export'))[1] AS url
+    FROM (SELECT manifest_id,
+                 [regexp_extract_all(line, '\S+')[3] FOR line IN string_split(body, chr(10))]
+                     AS third_fields
+          FROM export_manifests)
+    WHERE url IS NOT NULL
 """
 
 
 def unzip_first_member(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the archives into the lines of their first members, flagging those that can't be read."""
+    """Turn the archives into the lines of their first members, flagging unreadable ones."""
     return exports.unzip_first_member(read_table(spark, data_dir, "export_archives"))
 
 
@@ -64,7 +66,7 @@ def export_headline_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the event history and merge the exports into it, keeping each event's newest version."""
+    """Merge the exports into the stored event history, keeping each event's newest version."""
     history = maintenance.event_history(spark, new_folder(spark, "event-history"))
     maintenance.upsert_events(history, read_table(spark, data_dir, "world_events"), "history")
     maintenance.upsert_events(history, _exported_events(spark, data_dir), "export")

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledewire.operators import ingest
+from ledewire.operators import feed_health, ingest
 from ledewire.sources import feeds
 from ledewire.sources.fetchers import recorded_fetcher
-from ledewire.sources.tables import read_table, spread
+from ledewire.sources.tables import read_table, read_tables, spread
 from ledewire.streaming import briefing
 from ledewire.streaming import feeds as streams
 from ledewire.streaming.replay import Replay, backfill
@@ -45,7 +45,8 @@ def ingest_feed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each registered poll's entry count or failure, and the records of its tick."""
     registry = read_table(spark, data_dir, "feed_registry")
-    return ingest.ingest_report(ingest.poll_feeds(registry, recorded_fetcher(_polls(spark, data_dir))))
+    fetch = recorded_fetcher(_polls(spark, data_dir))
+    return ingest.ingest_report(ingest.poll_feeds(registry, fetch))
 
 
 def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,12 +78,13 @@ def feeds_to_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every run of failed polls of a feed, with its start, its length and the recovery."""
-    return ingest.feed_outages(read_table(spark, data_dir, "feed_polls"))
+    return feed_health.feed_outages(read_table(spark, data_dir, "feed_polls"))
 
 
 FEED_OUTAGES_SQL = f"""
     SELECT first(f.poll_id ORDER BY f.fetched_at, f.poll_id) AS first_poll_id, f.url,
-           min(f.fetched_at) AS started_at, count(*) AS failed_polls, min(r.fetched_at) AS recovered_at
+           min(f.fetched_at) AS started_at, count(*) AS failed_polls,
+           min(r.fetched_at) AS recovered_at
     FROM {_POLLS} f LEFT JOIN {_POLLS} r
       ON r.url = f.url AND NOT r.failed AND r.successes_so_far = f.successes_so_far + 1
     WHERE f.failed
@@ -91,7 +93,7 @@ FEED_OUTAGES_SQL = f"""
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each feed's polls, failures, current run of failures and last success as polls arrive."""
+    """Keep each feed's polls, failures, current run of failures and last success up to date."""
     polls = Replay.in_periods(read_table(spark, data_dir, "feed_polls"), "fetched_at")
     return backfill(streams.stream_feed_health(polls.stream, new_folder(spark, "health")), polls)
 
@@ -103,3 +105,32 @@ STREAM_FEED_HEALTH_SQL = f"""
     FROM (SELECT *, max(successes_so_far) OVER (PARTITION BY url) AS successes FROM {_POLLS})
     GROUP BY url
 """
+
+
+def feed_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per feed how many polls bring a new article, to choose how often to poll it."""
+    return feed_health.feed_yield(_polls(spark, data_dir))
+
+
+def feed_registry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the feeds that are unregistered, never polled, dead or registered twice."""
+    registry, polls = read_tables(spark, data_dir, "feed_registry", "feed_polls")
+    return feed_health.registry_audit(registry, polls)
+
+
+FEED_REGISTRY_AUDIT_SQL = f"""
+    SELECT url,
+           (SELECT count(*) FROM feed_registry r WHERE r.url = u.url) AS sources,
+           count(poll_id) AS polls, max(fetched_at) AS last_poll_at,
+           max(fetched_at) FILTER (NOT failed) AS last_success_at,
+           CASE WHEN url NOT IN (SELECT url FROM feed_registry) THEN 'unregistered'
+                WHEN polls = 0 THEN 'never_polled'
+                WHEN last_success_at IS NULL THEN 'dead'
+                WHEN last_success_at + INTERVAL 1 DAY <= last_poll_at THEN 'dead'
+                WHEN url IN (SELECT url FROM feed_registry GROUP BY url HAVING count(*) > 1)
+                    THEN 'shared'
+                ELSE 'ok' END AS finding
+    FROM (SELECT url FROM feed_registry UNION SELECT url FROM feed_polls) u
+    LEFT JOIN {_POLLS} USING (url)
+    GROUP BY url
+"""

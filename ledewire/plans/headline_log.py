@@ -16,7 +16,7 @@ _DECODED_LINES = rf"""(
            record->>'source' AS source, record->>'title' AS title, record->>'url' AS url,
            CASE WHEN regexp_full_match(record->>'ts', '\d{{4}}-.*T.*(Z|[+-]\d\d:\d\d)')
                 THEN timezone('UTC', try_cast(record->>'ts' AS TIMESTAMPTZ)) END AS ts
-    FROM (SELECT line, CASE WHEN json_type(try_cast(line AS JSON)) = 'OBJECT' THEN line END AS record
+    FROM (SELECT line, if(json_type(try_cast(line AS JSON)) = 'OBJECT', line, NULL) AS record
           FROM log_lines)
 )"""
 

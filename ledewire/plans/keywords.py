@@ -10,6 +10,10 @@ from ledewire.streaming.replay import Replay, backfill, cut_offs
 from ledewire.workspace import new_folder
 
 
+def _headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "headlines"))
+
+
 def _replay_titles(spark: SparkSession, data_dir: str, *also: str) -> Replay:
     headlines = read_table(spark, data_dir, "headlines").select("title", "polled_at", *also)
     return Replay.in_periods(spread(headlines), "polled_at")
@@ -17,7 +21,7 @@ def _replay_titles(spark: SparkSession, data_dir: str, *also: str) -> Replay:
 
 def keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every keyword over all titles."""
-    return keywords.keyword_counts(read_table(spark, data_dir, "headlines"))
+    return keywords.keyword_counts(_headlines(spark, data_dir))
 
 
 KEYWORD_COUNTS_SQL = f"SELECT word, count(*) AS count FROM {sql.KEYWORDS} GROUP BY word"
@@ -36,7 +40,7 @@ TOP_KEYWORDS_SQL = f"""
 
 def trending_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each hour's ten keywords that rise most above their level of the previous 24 hours."""
-    return keywords.trending_keywords(read_table(spark, data_dir, "headlines"))
+    return keywords.trending_keywords(_headlines(spark, data_dir))
 
 
 TRENDING_KEYWORDS_SQL = f"""
@@ -58,13 +62,14 @@ TRENDING_KEYWORDS_SQL = f"""
 
 def source_signature_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten keywords that most set each source apart from the others."""
-    per_source = keywords.keyword_counts(read_table(spark, data_dir, "headlines"), ["source"])
+    per_source = keywords.keyword_counts(_headlines(spark, data_dir), ["source"])
     return keywords.signature_keywords(per_source, "source")
 
 
 SOURCE_SIGNATURE_KEYWORDS_SQL = f"""
     WITH counted AS (
-        SELECT source, word, count(*) AS count, (sum(count(*)) OVER (PARTITION BY word))::BIGINT AS total
+        SELECT source, word, count(*) AS count,
+               (sum(count(*)) OVER (PARTITION BY word))::BIGINT AS total
         FROM {sql.KEYWORDS} GROUP BY source, word)
     SELECT source,
            (row_number() OVER (PARTITION BY source ORDER BY count * count / total DESC, word))::INT
@@ -92,13 +97,14 @@ KEYWORD_COOCCURRENCE_SQL = f"""
 
 def keyword_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each keyword's coverage into episodes, showing when it flared up and how widely."""
-    return keywords.keyword_episodes(read_table(spark, data_dir, "headlines"))
+    return keywords.keyword_episodes(_headlines(spark, data_dir))
 
 
 KEYWORD_EPISODES_SQL = f"""
     WITH marked AS (
-        SELECT *, coalesce(ts > lag(ts) OVER (PARTITION BY word ORDER BY ts) + INTERVAL 2 HOUR, true)
-                      AS opens
+        SELECT *,
+               coalesce(ts > lag(ts) OVER (PARTITION BY word ORDER BY ts) + INTERVAL 2 HOUR, true)
+                   AS opens
         FROM (SELECT DISTINCT id, word, source, ts FROM {sql.KEYWORDS} WHERE ts IS NOT NULL))
     SELECT word, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS headlines,
            count(DISTINCT source) AS sources
@@ -122,8 +128,8 @@ HOURLY_KEYWORD_MERGE_SQL = f"""
 
 
 def approx_vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate hour by hour how many distinct keywords were seen, to size the live table's state."""
-    return sketches.vocabulary_growth(read_table(spark, data_dir, "headlines"))
+    """Estimate hour by hour how many distinct keywords were seen, to size the live state."""
+    return sketches.vocabulary_growth(_headlines(spark, data_dir))
 
 
 def stream_top_words(spark: SparkSession, data_dir: str) -> DataFrame:

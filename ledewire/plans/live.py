@@ -14,7 +14,8 @@ from ledewire.workspace import new_folder
 
 
 def _replay_headlines(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay.in_periods(spread(read_table(spark, data_dir, "headlines").drop("url")), "polled_at")
+    headlines = read_table(spark, data_dir, "headlines").drop("url")
+    return Replay.in_periods(spread(headlines), "polled_at")
 
 
 def live_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ LIVE_TABLES_SQL = sql.live_counts_of(f"({SCAN_HEADLINE_LOG_SQL})")
 
 
 def live_tables_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the live tables part-way, let the rest arrive, and bring them back with counts intact."""
+    """Stop the live tables part-way, let the rest arrive, and restart them with counts intact."""
     replay, state_dir = _replay_headlines(spark, data_dir), new_folder(spark, "live")
     replay.release()
     feed(tables.start_live_tables(replay.stream, state_dir))
@@ -56,8 +57,8 @@ def dashboard_panels(spark: SparkSession, data_dir: str) -> DataFrame:
 DASHBOARD_PANELS_SQL = f"""
     SELECT CASE table_name WHEN 'by_source' THEN 'sources' WHEN 'by_window' THEN 'hours'
                 ELSE 'keywords' END AS panel,
-           (row_number() OVER (PARTITION BY table_name ORDER BY hour, count DESC, item NULLS LAST))::INT
-               AS position,
+           (row_number() OVER (PARTITION BY table_name
+                               ORDER BY hour, count DESC, item NULLS LAST))::INT AS position,
            item AS label, hour, count
     FROM ({LIVE_TABLES_RESTART_SQL})
     QUALIFY table_name <> 'top_words' OR position <= 10

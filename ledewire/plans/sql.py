@@ -25,7 +25,8 @@ def name(text: str) -> str:
 def keywords_of(table: str) -> str:
     """Repeat each row of ``table`` once per occurrence of a keyword, in ``word``."""
     return f"""(
-        FROM (SELECT *, unnest(regexp_extract_all(lower(title), '[a-z]{{3,}}')) AS word FROM {table})
+        FROM (SELECT *, unnest(regexp_extract_all(lower(title), '[a-z]{{3,}}')) AS word
+              FROM {table})
         WHERE word NOT IN {STOP_WORDS}
     )"""
 
@@ -45,7 +46,8 @@ def live_counts_of(table: str) -> str:
 
 # Headlines with plain UTC times, the hour of publishing, the day of arrival and a row id.
 HEADLINES = """(
-    SELECT source, title, url, timezone('UTC', h.ts) AS ts, timezone('UTC', h.polled_at) AS polled_at,
+    SELECT source, title, url, timezone('UTC', h.ts) AS ts,
+           timezone('UTC', h.polled_at) AS polled_at,
            date_trunc('hour', timezone('UTC', h.ts)) AS hour,
            timezone('UTC', h.polled_at)::DATE AS day, row_number() OVER () AS id
     FROM headlines h

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledewire.operators import maintenance, sketches, stories
 from ledewire.plans import sql
-from ledewire.sources.tables import read_table, spread
+from ledewire.sources.tables import read_table, read_tables, spread
 from ledewire.streaming import stories as streams
 from ledewire.streaming.replay import Replay, backfill, cut_offs
 from ledewire.workspace import new_folder
@@ -26,7 +26,7 @@ SOURCE_STORY_COUNTS_SQL = f"""
 
 
 def approx_distinct_stories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of urls per source and day, and roll the stored sketches up to coarser levels."""
+    """Store a sketch of urls per source and day, and roll the sketches up to coarser levels."""
     folder = new_folder(spark, "story-sketches")
     sketches.story_sketches(read_table(spark, data_dir, "headlines")).write.parquet(folder)
     stored = spark.read.schema(sketches.STORY_SKETCH_SCHEMA).parquet(folder)
@@ -34,7 +34,7 @@ def approx_distinct_stories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def story_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the stored table of stories and their current titles, one batch of sightings at a time."""
+    """Build the stored table of stories and their current titles, one batch at a time."""
     headlines = read_table(spark, data_dir, "headlines")
     table = maintenance.story_table(spark, new_folder(spark, "stories"))
     for until in cut_offs(headlines, "polled_at"):
@@ -62,7 +62,8 @@ STORY_TITLE_HISTORY_SQL = f"""
         FROM {sql.HEADLINES} WHERE url <> '' AND title IS NOT NULL GROUP BY ALL),
     changes AS (
         FROM shown
-        QUALIFY title IS DISTINCT FROM lag(title) OVER (PARTITION BY source, url ORDER BY polled_at))
+        QUALIFY title IS DISTINCT FROM
+                lag(title) OVER (PARTITION BY source, url ORDER BY polled_at))
     SELECT source, url, (row_number() OVER story)::INT AS version, title,
            polled_at AS valid_from, lead(polled_at) OVER story AS valid_to
     FROM changes WINDOW story AS (PARTITION BY source, url ORDER BY polled_at)
@@ -70,7 +71,7 @@ STORY_TITLE_HISTORY_SQL = f"""
 
 
 def first_to_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For headlines that several sources carry, show who was first and how far the others lagged."""
+    """For headlines that several sources carry, show who was first and how far others lagged."""
     return stories.first_to_publish(read_table(spark, data_dir, "headlines"))
 
 
@@ -84,13 +85,31 @@ FIRST_TO_PUBLISH_SQL = f"""
 """
 
 
+def source_citations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per source how many stories world events cite, and how much sooner the feed had them."""
+    return stories.source_citations(*read_tables(spark, data_dir, "headlines", "world_events"))
+
+
+SOURCE_CITATIONS_SQL = f"""
+    WITH stories AS (
+        SELECT source, url, count(DISTINCT e.id) AS citing,
+               (epoch_us(min(added_at)) - epoch_us(min(polled_at))) / 1e6 AS lead
+        FROM {sql.HEADLINES} LEFT JOIN {sql.EVENTS} e ON sourceurl = url AND added_at IS NOT NULL
+        WHERE url <> '' GROUP BY source, url)
+    SELECT source, count(*) AS stories, count(lead) AS cited_stories,
+           sum(citing)::BIGINT AS events, avg(lead) AS lead_seconds
+    FROM stories GROUP BY source
+"""
+
+
 def story_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group article urls into families linked by any chain of retitling and syndication."""
     return stories.story_families(read_table(spark, data_dir, "headlines"))
 
 
 STORY_FAMILIES_SQL = f"""
-    WITH RECURSIVE worded AS MATERIALIZED (SELECT DISTINCT url, wording FROM {_WORDED} WHERE url <> ''),
+    WITH RECURSIVE worded AS MATERIALIZED (
+        SELECT DISTINCT url, wording FROM {_WORDED} WHERE url <> ''),
     reach(url, relative) AS (
         SELECT url, url FROM worded
         UNION

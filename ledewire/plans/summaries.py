@@ -7,27 +7,29 @@ from ledewire.operators.keywords import keyword_counts
 from ledewire.operators.summaries import KEYWORD_SENTENCE, SETUP_HINT, WAITING_MESSAGE
 from ledewire.plans import sql
 from ledewire.sources.model_clients import configured_client, recorded_client
-from ledewire.sources.tables import read_table
+from ledewire.sources.tables import read_table, read_tables, spread
 
 _DIGESTS = """(
-    SELECT list_id, coalesce(array_to_string(kept[:15], ', '), '') AS digest,
+    SELECT list_id, asked_at, coalesce(array_to_string(kept[:15], ', '), '') AS digest,
            coalesce(len(kept), 0) = 0 AS waiting
     FROM (SELECT *, list_filter(keywords, lambda word: word IS NOT NULL) AS kept FROM keyword_lists)
 )"""
 _COMPLETIONS = f"""(
-    SELECT *, CASE WHEN json_type(content) = 'VARCHAR' THEN {sql.strip("content->>'$'")} END AS completion
-    FROM (SELECT *, try_cast(body AS JSON)->'$.choices[0].message.content' AS content FROM model_replies)
+    SELECT *, try_cast(body AS JSON)->'$.choices[0].message.content' AS content,
+           if(json_type(content) = 'VARCHAR', {sql.strip("content->>'$'")}, NULL) AS completion
+    FROM model_replies
 )"""
 
 
 def keyword_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each source and hour a digest of its ten top keywords, ready to be summarised."""
-    return summaries.keyword_digest(read_table(spark, data_dir, "headlines"))
+    return summaries.keyword_digest(spread(read_table(spark, data_dir, "headlines")))
 
 
 KEYWORD_DIGEST_SQL = f"""
     WITH counted AS (SELECT source, hour, word, count(*) AS count FROM {sql.KEYWORDS} GROUP BY ALL)
-    SELECT g.*, coalesce(array_to_string(list(word ORDER BY count DESC, word)[:10], ', '), '') AS digest
+    SELECT g.*,
+           coalesce(array_to_string(list(word ORDER BY count DESC, word)[:10], ', '), '') AS digest
     FROM (SELECT source, hour, count(*) AS headlines
           FROM {sql.HEADLINES} WHERE ts IS NOT NULL GROUP BY ALL) g
     LEFT JOIN counted c ON c.source IS NOT DISTINCT FROM g.source AND c.hour = g.hour
@@ -43,7 +45,8 @@ def fallback_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FALLBACK_SUMMARY_SQL = f"""
     SELECT list_id, digest, if(waiting, 'waiting', 'unconfigured') AS kind,
-           if(waiting, '{WAITING_MESSAGE}', printf('{KEYWORD_SENTENCE}{SETUP_HINT}', digest)) AS summary
+           if(waiting, '{WAITING_MESSAGE}', printf('{KEYWORD_SENTENCE}{SETUP_HINT}', digest))
+               AS summary
     FROM {_DIGESTS}
 """
 
@@ -65,13 +68,14 @@ CHECK_COMPLETIONS_SQL = f"""
            len(regexp_extract_all(completion, '[^{sql.WHITE_SPACE}]+'))::INT AS words,
            NOT contains(completion, chr(10)) AS one_paragraph,
            regexp_matches(completion, '(?m)^[-*•] ') AS bulleted,
-           coalesce(words BETWEEN 1 AND 80 AND one_paragraph AND NOT bulleted, false) AS follows_rules
+           coalesce(words BETWEEN 1 AND 80 AND one_paragraph AND NOT bulleted, false)
+               AS follows_rules
     FROM {_COMPLETIONS}
 """
 
 
 def summarize_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise every keyword list from the recorded replies, falling back where the call failed."""
+    """Summarise every keyword list from the recorded replies, falling back on a failed call."""
     lists = read_table(spark, data_dir, "keyword_lists").drop("asked_at")
     client = recorded_client(read_table(spark, data_dir, "model_replies"))
     return summaries.summarize_digests(lists, client)
@@ -82,18 +86,54 @@ SUMMARIZE_DIGESTS_SQL = f"""
            CASE WHEN waiting THEN 'waiting' WHEN completion IS NULL THEN 'fallback' ELSE 'model' END
                AS kind,
            completion,
-           if(waiting, '{WAITING_MESSAGE}', coalesce(completion, printf('{KEYWORD_SENTENCE}', digest)))
-               AS summary
+           if(waiting, '{WAITING_MESSAGE}',
+              coalesce(completion, printf('{KEYWORD_SENTENCE}', digest))) AS summary
     FROM {_DIGESTS} d LEFT JOIN {_COMPLETIONS} c
       ON c.list_id = d.list_id AND NOT waiting AND status < 400 AND elapsed_ms <= 15000
 """
 
 
+def model_call_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per day how model calls ended, how long they took and how many kept the rules."""
+    lists, replies = read_tables(spark, data_dir, "keyword_lists", "model_replies")
+    return summaries.model_call_report(summaries.ask_model(lists, recorded_client(replies)))
+
+
+MODEL_CALL_REPORT_SQL = f"""
+    SELECT timezone('UTC', asked_at)::DATE AS day,
+           CASE WHEN status IS NULL THEN 'no_reply' WHEN status >= 400 THEN 'refused'
+                WHEN elapsed_ms > 15000 THEN 'too_slow' WHEN completion IS NULL THEN 'unreadable'
+                ELSE 'answered' END AS outcome,
+           count(*) AS calls,
+           count(*) FILTER (follows_rules AND status < 400 AND elapsed_ms <= 15000)
+               AS following_rules,
+           avg(elapsed_ms) AS avg_ms, max(elapsed_ms) AS max_ms
+    FROM {_DIGESTS} LEFT JOIN model_replies USING (list_id)
+    LEFT JOIN ({CHECK_COMPLETIONS_SQL}) USING (list_id)
+    WHERE NOT waiting GROUP BY day, outcome
+"""
+
+
+def hourly_briefings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise every source and hour, by the configured language model or else by a sentence."""
+    lists = summaries.hourly_keyword_lists(spread(read_table(spark, data_dir, "headlines")))
+    return summaries.summarize_digests(lists, configured_client(spark)).drop("completion")
+
+
+HOURLY_BRIEFINGS_SQL = f"""
+    SELECT *, if(digest = '', 'waiting', 'unconfigured') AS kind,
+           if(digest = '', '{WAITING_MESSAGE}', printf('{KEYWORD_SENTENCE}{SETUP_HINT}', digest))
+               AS summary
+    FROM ({KEYWORD_DIGEST_SQL})
+"""
+
+
 def narrative_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Have the configured language model turn the top keywords into one checked paragraph.
 
     Without ``spark.ledewire.model.url``, or if the call fails, a sentence lists the keywords.
     """
-    keywords = summaries.keyword_lists(keyword_counts(read_table(spark, data_dir, "headlines")))
+    headlines = spread(read_table(spark, data_dir, "headlines"))
+    keywords = summaries.keyword_lists(keyword_counts(headlines))
     summary = summaries.summarize_digests(keywords, configured_client(spark))
     return summaries.check_completions(summary).select("digest", "kind", "summary", "follows_rules")

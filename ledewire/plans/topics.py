@@ -30,11 +30,12 @@ def cluster_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the dashboard's topic panel: each topic's size and ten of its headlines."""
-    return topic_model.topic_overview(cluster_topics(spark, data_dir))
+    headlines = read_table(spark, data_dir, "headlines")
+    return topic_model.topic_overview(headlines, topic_model.fit_topic_model(headlines))
 
 
 def topic_model_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save a model without the last day, then label all headlines with the reloaded model."""
+    """Fit and save a model without the last day, then reload it to label all headlines."""
     headlines = read_table(spark, data_dir, "headlines")
     last_day = headlines.agg(F.unix_micros(floor_time(F.max("polled_at"), DAY))).first()[0]
     held_out = F.col("polled_at") >= F.timestamp_micros(F.lit(last_day or 0))
@@ -53,10 +54,10 @@ def stream_topic_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     model = topic_model.fit_topic_model(headlines)
     if model is None:
         return topic_model.without_topics(headlines.drop("polled_at"))
-    folder = new_folder(spark, "topic-stream")
-    model.save(f"{folder}/model")
+    model_dir, output_dir = new_folder(spark, "topic-model"), new_folder(spark, "topics")
+    model.save(model_dir)
     replay = Replay.in_periods(spread(headlines), "polled_at")
-    job = streams.stream_topic_assign(replay.stream.drop("polled_at"), f"{folder}/model", f"{folder}/rows")
+    job = streams.stream_topic_assign(replay.stream.drop("polled_at"), model_dir, output_dir)
     return backfill(job, replay)
 
 

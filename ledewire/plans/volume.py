@@ -60,7 +60,9 @@ def stream_source_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill(counts.stream_source_volume(replay.stream, new_folder(spark, "volume")), replay)
 
 
-STREAM_SOURCE_VOLUME_SQL = f"SELECT source, hour, count(*) AS count FROM {sql.HEADLINES} GROUP BY ALL"
+STREAM_SOURCE_VOLUME_SQL = f"""
+    SELECT source, hour, count(*) AS count FROM {sql.HEADLINES} GROUP BY ALL
+"""
 
 
 def stream_drop_late(spark: SparkSession, data_dir: str) -> DataFrame:

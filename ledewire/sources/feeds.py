@@ -88,11 +88,9 @@ def salvage_entries(polls: DataFrame) -> DataFrame:
     others = [column for column in polls.columns if column != "body"]
     judged = with_entries(polls.withColumn("text", F.col("body")))
     rejected_text = F.when(F.col("entries").isNull(), F.col("text"))
-    pieces = judged.select(*others, rejected_text.alias("text"), _root("text").alias("root")).select(
-        *others,
-        "root",
-        F.posexplode(F.regexp_extract_all("text", F.lit(_ENTRY_CONTENT))).alias("index", "piece"),
-    )
+    rejected = judged.select(*others, rejected_text.alias("text"), _root("text").alias("root"))
+    contents = F.regexp_extract_all("text", F.lit(_ENTRY_CONTENT))
+    pieces = rejected.select(*others, "root", F.posexplode(contents).alias("index", "piece"))
     fields = F.array_join(F.regexp_extract_all("piece", F.lit(_WHOLE_FIELD), 0), "")
     repaired = F.regexp_replace(
         F.regexp_replace(fields, _CONTROL_CHARACTER, ""), _UP_TO_BARE_AMPERSAND, "$1&amp;"

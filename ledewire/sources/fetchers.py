@@ -1,6 +1,6 @@
 """Replaceable ways to get feed documents.
 
-A fetcher takes a table of distinct ``url`` values and returns their polls as
+A fetcher takes a table of ``url`` values and returns the polls of each distinct one as
 ``(poll_id, tick, url, fetched_at, error, body)``. A tick is one pass over the registry.
 """
 
@@ -28,7 +28,7 @@ def live_fetcher(tick: int, download: Download = http_get) -> Fetcher:
     """Download every feed once, from the executors, and label the polls with ``tick``."""
 
     def fetch(urls: DataFrame) -> DataFrame:
-        return fetch_payloads(urls, download).select(
+        return fetch_payloads(urls.distinct(), download).select(
             F.xxhash64("url", F.lit(tick)).alias("poll_id"),
             F.lit(tick).cast("bigint").alias("tick"),
             "url",

@@ -1,9 +1,12 @@
 """The headline log: a folder of JSON-lines files, with one subfolder per append.
 
-Files that other producers drop straight into the folder are read as well.
+Files that other producers drop straight into the folder are read as well. Lines are read as text
+and then parsed with the declared schema, because Spark's JSON source accepts a line with trailing
+junk and turns an array into several rows.
 """
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,9 +46,9 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_headlines(lines: DataFrame) -> DataFrame:
+def parse_headlines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Turn each ``line`` into a headline. Blank lines give none and broken ones give all nulls."""
-    return decode_lines(lines.where(strip("line") != "")).select(*HEADLINE_COLUMNS)
+    return decode_lines(lines.where(strip("line") != "")).select(*HEADLINE_COLUMNS, *keep)
 
 
 def scan_lines(spark: SparkSession, log_dir: str) -> DataFrame:
@@ -63,18 +66,33 @@ def scan_lines(spark: SparkSession, log_dir: str) -> DataFrame:
 
 def scan_headlines(spark: SparkSession, log_dir: str) -> DataFrame:
     """Read every headline that is in the log now."""
-    return parse_headlines(spark.read.options(**_READ_OPTIONS).text(log_dir).toDF("line"))
+    return scan_sightings(spark, log_dir).drop("polled_at")
 
 
 def stream_headlines(
     spark: SparkSession, log_dir: str, max_files: int | None = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """Watch the log, creating it if missing, and take at most ``max_files`` files per batch."""
+    return stream_sightings(spark, log_dir, max_files).drop("polled_at")
+
+
+def scan_sightings(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Read the headlines along with ``polled_at``, the time at which their file was written.
+
+    A filter on ``polled_at`` skips whole files, so a scheduled job reads only what is new.
+    """
+    return _sightings(spark.read.options(**_READ_OPTIONS).text(log_dir))
+
+
+def stream_sightings(
+    spark: SparkSession, log_dir: str, max_files: int | None = MAX_FILES_PER_BATCH
+) -> DataFrame:
+    """Watch the log as :func:`stream_headlines` does, and add ``polled_at``."""
     folders.ensure(spark, log_dir)
     reader = spark.readStream.options(**_READ_OPTIONS)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return parse_headlines(reader.text(log_dir).toDF("line"))
+    return _sightings(reader.text(log_dir))
 
 
 def write_lines(lines: DataFrame, log_dir: str, batch: str | None = None) -> bool:
@@ -89,3 +107,9 @@ def write_headlines(headlines: DataFrame, log_dir: str, batch: str | None = None
     An append that names its ``batch`` lands only once; a repeat returns false.
     """
     return write_lines(headlines.select(headline_json().alias("line")), log_dir, batch)
+
+
+def _sightings(files: DataFrame) -> DataFrame:
+    written_at = F.col("_metadata.file_modification_time")
+    lines = files.select(F.col("value").alias("line"), written_at.alias("polled_at"))
+    return parse_headlines(lines, keep=["polled_at"])

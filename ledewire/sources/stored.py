@@ -54,12 +54,14 @@ class BatchTable:
 
 
 class KeyedTable:
-    """A table with one row per key, kept up to date by upserts.
+    """A table with one row per key, kept up to date by upserts from one writer at a time.
 
     An upsert writes only the rows that change, so its cost follows the batch and not the table.
     Reading folds the changes into the last snapshot with ``merge``, which gets the stored rows and
     their ``version`` and returns one row per key. Every ``snapshot_every`` upserts the folded table
     is written as a new snapshot, which bounds the number of stored rows a reader meets per key.
+
+    Only the newest ``snapshots/version=<n>`` and ``changes/after=<n>`` are in use.
     """
 
     def __init__(
@@ -71,45 +73,47 @@ class KeyedTable:
         snapshot_every: int = 16,
     ):
         self.path = path
-        self._changes = BatchTable(spark, f"{path}/changes", schema)
         self._snapshots = BatchTable(spark, f"{path}/snapshots", schema)
         self._merge = merge
         self._snapshot_every = snapshot_every
 
     def version(self) -> int | None:
         """Return the version of the last upsert, if there was one."""
-        return max(self._snapshots.versions() + self._changes.versions(), default=None)
+        snapshot, changes = self._current_parts()
+        return max(snapshot + changes.versions(), default=None)
 
     def upsert(self, rows: DataFrame, version: int) -> bool:
         """Merge ``rows`` in. Return false, unwritten, if the table has reached ``version``."""
         snapshot, changes = self._current_parts()
-        if any(version <= stored for stored in snapshot + changes):
+        pending = changes.versions()
+        if any(version <= stored for stored in snapshot + pending):
             return False
-        self._changes.append(rows, version)
-        if len(changes) + 1 >= self._snapshot_every:
+        changes.append(rows, version)
+        if len(pending) + 1 >= self._snapshot_every:
             self.snapshot()
         return True
 
     def read(self) -> DataFrame:
         """Read the table as it is now; later upserts don't change the returned frame."""
         snapshot, changes = self._current_parts()
-        if not changes:
+        pending = changes.versions()
+        if not pending:
             return self._snapshots.read(snapshot)
-        rows = self._changes.read_with_version(changes)
+        rows = changes.read_with_version(pending)
         if snapshot:
             rows = rows.unionByName(self._snapshots.read_with_version(snapshot))
-        return self._merge(rows).select(self._changes.schema.names)
+        return self._merge(rows).select(changes.schema.names)
 
     def snapshot(self) -> None:
         """Write the table out as plain Parquet with one row per key."""
-        _, changes = self._current_parts()
-        if changes:
-            self._snapshots.append(self.read(), changes[-1])
+        if (version := self.version()) is not None:
+            self._snapshots.append(self.read(), version)
 
-    def _current_parts(self) -> tuple[list[int], list[int]]:
+    def _current_parts(self) -> tuple[list[int], BatchTable]:
+        """Return the newest snapshot's version, if there is one, and the changes since."""
         snapshot = self._snapshots.versions()[-1:]
-        changes = [v for v in self._changes.versions() if not snapshot or v > snapshot[0]]
-        return snapshot, changes
+        folder = f"{self.path}/changes/after={snapshot[0] if snapshot else 'start'}"
+        return snapshot, BatchTable(self._snapshots.spark, folder, self._snapshots.schema)
 
 
 def newest_per(*keys: str) -> Merge:

@@ -10,6 +10,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several tables of one folder."""
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
     """Give every core a share of a scan that has too few splits for the parsing that follows.
 

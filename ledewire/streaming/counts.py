@@ -101,7 +101,8 @@ def fold_into_summary(summary: DataFrame, counts: DataFrame, tracked: int) -> Da
     ``estimate`` counts a word's occurrences since it last entered, so it is exact for one that
     never left.
     """
-    arrived = counts.select("word", F.col("count").alias("credit"), F.col("count").alias("estimate"))
+    count = F.col("count")
+    arrived = counts.select("word", count.alias("credit"), count.alias("estimate"))
     merged = (
         arrived.unionByName(summary)
         .groupBy("word")

@@ -17,8 +17,9 @@ SALTS = 8
 def stream_country_summary(
     archives: DataFrame, path: str, name: str = "by_country", **trigger
 ) -> Running:
-    """Publish running ``(country, events, avg_tone)`` as zipped exports arrive; bad ones add nothing."""
-    return upsert_sink(country_summary(archive_events(archives)), ["country"], path, name, **trigger)
+    """Publish running ``(country, events, avg_tone)`` as exports arrive; bad ones add nothing."""
+    summary = country_summary(archive_events(archives))
+    return upsert_sink(summary, ["country"], path, name, **trigger)
 
 
 def stream_event_story_join(

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledewire.operators.ingest import feed_health, poll_feeds, poll_outcomes, polled_headlines
+from ledewire.operators.feed_health import feed_health, poll_outcomes
+from ledewire.operators.ingest import poll_feeds, polled_headlines
 from ledewire.sources import folders
 from ledewire.sources.fetchers import recorded_fetcher
 from ledewire.sources.headline_log import scan_headlines, write_headlines
@@ -55,8 +56,9 @@ def stream_feed_health(
 def _merge_health(summaries: DataFrame) -> DataFrame:
     succeeded_in = F.when(F.col("last_success_at").isNotNull(), F.col(VERSION))
     superseded = F.col(VERSION) < F.max(succeeded_in).over(Window.partitionBy("url"))
+    open_streak = F.when(superseded, 0).otherwise(F.col("failing_streak"))
     return (
-        summaries.withColumn("open_streak", F.when(superseded, 0).otherwise(F.col("failing_streak")))
+        summaries.withColumn("open_streak", open_streak)
         .groupBy("url")
         .agg(
             F.sum("polls").alias("polls"),

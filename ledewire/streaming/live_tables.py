@@ -20,6 +20,8 @@ from ledewire.sources.headline_log import MAX_FILES_PER_BATCH, stream_headlines
 from ledewire.sources.stored import KeyedTable, newest_per
 from ledewire.streaming.sinks import query_writing_to, stopping, upsert_sink
 
+INTERVAL = "1 second"
+
 
 class LiveTable(NamedTuple):
     """What a live table counts, and by which key."""
@@ -49,11 +51,12 @@ def start_live_tables(
 ) -> list[StreamingQuery]:
     """Start those of the tables that are not running, and return the queries that were launched."""
     running = live_queries(headlines.sparkSession, state_dir)
-    missing = {name: LIVE_TABLES[name] for name in names if name not in running}
-    return [
-        upsert_sink(table.count(headlines), [table.key], _path(state_dir, name), name, **trigger).query
-        for name, table in missing.items()
-    ]
+
+    def start(name: str) -> StreamingQuery:
+        table, path = LIVE_TABLES[name], _path(state_dir, name)
+        return upsert_sink(table.count(headlines), [table.key], path, name, **trigger).query
+
+    return [start(name) for name in names if name not in running]
 
 
 def run_live_tables(
@@ -61,7 +64,7 @@ def run_live_tables(
     log_dir: str,
     state_dir: str,
     max_files: int | None = MAX_FILES_PER_BATCH,
-    interval: str = "1 second",
+    interval: str = INTERVAL,
 ) -> None:
     """Keep the tables up to date from the headline log until one of them is stopped or fails."""
     headlines = stream_headlines(spark, log_dir, max_files)
@@ -105,11 +108,12 @@ def all_live_counts(spark: SparkSession) -> DataFrame:
 
 def dashboard_panels(spark: SparkSession) -> DataFrame:
     """Give the source ranking, the hourly series and the top keywords, named in ``panel``."""
+    by_source, by_window, top_words = (read_live_table(spark, name) for name in LIVE_TABLES)
     stacked = _stack(
         "panel",
-        sources=rank_sources(read_live_table(spark, "by_source")).withColumnRenamed("source", "label"),
-        hours=rank_all(window_start(read_live_table(spark, "by_window")), [F.asc("hour")]),
-        keywords=top_keywords(read_live_table(spark, "top_words")).withColumnRenamed("word", "label"),
+        sources=rank_sources(by_source).withColumnRenamed("source", "label"),
+        hours=rank_all(window_start(by_window), [F.asc("hour")]),
+        keywords=top_keywords(top_words).withColumnRenamed("word", "label"),
     )
     return stacked.select("panel", "position", "label", "hour", "count")
 

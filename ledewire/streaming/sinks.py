@@ -10,17 +10,19 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from ledewire.sources import folders
 from ledewire.sources.stored import KeyedTable, newest_per
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+_STATE_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
 # State lives on the executors' disks, so it may outgrow their memory.
 _STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_PROVIDER_SETTING: f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A join then keeps one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 # On a local disk Spark's usual checkpoint writer starts a shell command for every rename.
 _LOCAL_DISK_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
 
@@ -95,7 +97,9 @@ def stopping(queries: Iterable[StreamingQuery]) -> Iterator[list[StreamingQuery]
 def _start(
     spark: SparkSession, writer: DataStreamWriter, path: str, trigger: Mapping
 ) -> StreamingQuery:
-    defaults = dict(_STATE_DEFAULTS)
+    defaults = {}
+    if spark.conf.get(_STATE_PROVIDER_SETTING, None) is None:
+        defaults |= _STATE_DEFAULTS
     if folders.is_on_local_disk(spark, path):
         defaults |= _LOCAL_DISK_DEFAULTS
     if spark.sparkContext.master.startswith("local"):

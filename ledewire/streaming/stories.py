@@ -24,7 +24,7 @@ def stream_new_stories(headlines: DataFrame, path: str, **trigger) -> Running:
     earliest = F.struct("polled_at", F.col("ts").isNull(), "ts", F.col("title").isNull(), "title")
     stories = (
         story_sightings(headlines)
-        # In a stream this is the batch's time stamp, which stays the same if the batch is run again.
+        # In a stream this is the batch's time stamp, which is the same if the batch is run again.
         .withColumn("batch", F.current_timestamp())
         .groupBy(*STORY_KEY)
         .agg(F.min(earliest).alias("first"), (F.min("batch") == F.max("batch")).alias("new"))
@@ -35,8 +35,10 @@ def stream_new_stories(headlines: DataFrame, path: str, **trigger) -> Running:
     return batch_sink(stories, path, table.append, table.read, **trigger)
 
 
-def stream_match_headlines(headlines: DataFrame, events: DataFrame, path: str, **trigger) -> Running:
-    """Append the arriving headlines that mention a name of ``events``, as those were at the start."""
+def stream_match_headlines(
+    headlines: DataFrame, events: DataFrame, path: str, **trigger
+) -> Running:
+    """Append the arriving headlines that mention a name that ``events`` had at the start."""
     matcher = entity_matcher(events)
     table = BatchTable(headlines.sparkSession, path, _MATCH_SCHEMA)
 

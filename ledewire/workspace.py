@@ -5,7 +5,7 @@ They are written below the shared folder named in ``spark.checkpoint.dir``.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -42,10 +42,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_with_sum(rows: DataFrame, value: Column) -> tuple[DataFrame, float]:
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Materialize ``rows`` as Parquet, for a loop that joins a result with itself.
+
+    A checkpoint inherits the optimizer's size estimate. Every self-join squares that number, until
+    computing it takes longer than the query. A written table starts again from its real size.
+    """
+    folder = new_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_with_sum(
+    rows: DataFrame, value: Column, store: Callable[[DataFrame], DataFrame] = materialize
+) -> tuple[DataFrame, float]:
     """Materialize ``rows`` and add up ``value`` over them in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, F.sum(value).alias("total")))
+    stored = store(rows.observe(observation, F.sum(value).alias("total")))
     return stored, observation.get["total"] or 0
 
 

@@ -30,7 +30,8 @@ def hour_of(moment: datetime) -> datetime:
 
 
 def keywords(title: str | None) -> list[str]:
-    return [word for word in re.findall("[a-z]{3,}", (title or "").lower()) if word not in STOP_WORDS]
+    runs = re.findall("[a-z]{3,}", (title or "").lower())
+    return [word for word in runs if word not in STOP_WORDS]
 
 
 def number(text: str | None) -> float | None:
@@ -121,12 +122,12 @@ def line_fields(line: str) -> list[str]:
 
 def exported_events(data_dir: str, named_only: bool = True) -> list[dict]:
     named = {export_url(manifest["body"]) for manifest in records(data_dir, "export_manifests")}
-    events = []
+    missing, events = {"", *MISSING_MARKERS}, []
     for archive in records(data_dir, "export_archives"):
         if named_only and archive["url"] not in named:
             continue
         for line in archive_lines(archive["content"]) or []:
-            fields = [None if text in ("", *MISSING_MARKERS) else text for text in line_fields(line)]
+            fields = [None if text in missing else text for text in line_fields(line)]
             if line.strip(" ") and len(fields) <= len(EVENT_COLUMNS):
                 values = dict.fromkeys(EVENT_COLUMNS) | dict(zip(EVENT_COLUMNS, fields))
                 events.append({"export_url": archive["url"], **values})

@@ -49,6 +49,7 @@ def cluster_like(spark):
             "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
             "spark.ledewire.broadcastBytes": "0",
             "spark.ledewire.automatonCharacters": "0",
+            "spark.ledewire.windowRows": "2",
         },
     ):
         yield

@@ -35,7 +35,7 @@ def zipped(*members: str | bytes, method: int = zipfile.ZIP_DEFLATED) -> bytes:
 
 
 def reply(content) -> str:
-    return json.dumps({"choices": [{"message": {"content": content}}, {"message": {"content": "2"}}]})
+    return json.dumps({"choices": [{"message": {"content": text}} for text in (content, "2")]})
 
 
 def event(number, actor, target, place, country, tone, added="20240101100000", **more) -> dict:
@@ -53,6 +53,7 @@ def event(number, actor, target, place, country, tone, added="20240101100000", *
 
 
 LONG_TITLE = " ".join(a + b + c for a in "bcdfg" for b in "aeiou" for c in "klmnpr")
+_ACCENTED_TITLE = "Café in Zürich says COVID-19 is over, don't"
 
 HEADLINES = [
     ("alpha", "Storm hits Paris as storm season starts", "u1", at("10:05"), at("10:06")),
@@ -63,7 +64,7 @@ HEADLINES = [
     ("alpha", None, "u2", None, at("09:00", day=2)),
     ("beta", "Tirana hosts oil talks", "u3", at("12:59:59"), at("13:00")),
     ("beta", "\xa0OIL PRICES SOAR IN IRAN\t", "u3", at("14:59:59.000001"), at("15:00")),
-    ("beta", "Café in Zürich says COVID-19 is over, don't", "u4", at("11:30:00.123456"), at("15:00")),
+    ("beta", _ACCENTED_TITLE, "u4", at("11:30:00.123456"), at("15:00")),
     ("Beta", "Tirana hosts oil talks", "u10", at("12:59:59"), at("15:00")),
     ("gamma", "France, Iran, China and India sign oil deal", "u5", at("15:00"), at("15:01")),
     ("gamma", "", "", at("15:10"), at("15:10")),
@@ -149,7 +150,9 @@ _EXPORT = "\r\n".join(
     [
         event_line(globaleventid="1", actor1name="IRAN", avgtone="1", dateadded="20240101100000"),
         event_line(globaleventid="2", actiongeo_countrycode="FR", dateadded="20230101100000"),
-        event_line(globaleventid="20", actor1name='"A\tB"', actiongeo_countrycode="FR", avgtone="3"),
+        event_line(
+            globaleventid="20", actor1name='"A\tB"', actiongeo_countrycode="FR", avgtone="3"
+        ),
         event_line(globaleventid="20", actor2name='"""ONE"" BLOC"', actiongeo_countrycode='"NA"'),
         event_line(globaleventid="21", actor1name='12" CLUB', eventcode="010", avgtone="nan"),
         event_line(globaleventid="22", actor1name='"UNCLOSED', actiongeo_countrycode="IR"),

@@ -1,12 +1,16 @@
 """The command line, from a registry to the dashboard."""
 
+import json
+import os
+
 import pytest
 
 from ledewire import cli
+from ledewire.operators.maintenance import event_history, story_table
 from ledewire.plans.catalog import JOBS
 from ledewire.sources import exports
 from tests.odd_rows import event_line, zipped
-from tests.support import assert_same, run_sql
+from tests.support import assert_same, at, rows, run_sql
 
 
 @pytest.fixture
@@ -33,16 +37,49 @@ def test_from_the_registry_to_every_panel(run, odd_dir, tmp_path):
     assert "|ok " in run("compact", "--log", log, "--store", tmp_path / "store")
 
 
-def test_newest_events_are_ranked_and_matched(run, tmp_path, monkeypatch):
-    archive = zipped(event_line(actor1name="IRAN", actiongeo_countrycode="IR"))
+def land(log, day, *titles):
+    """Drop a file into the log as if it had been written at noon of ``day``."""
+    log.mkdir(exist_ok=True)
+    path, noon = log / f"{day}.json", at("12:00", day)
+    headlines = ({"title": title, "url": title, "ts": noon.isoformat()} for title in titles)
+    path.write_text("\n".join(map(json.dumps, headlines)))
+    os.utime(path, (noon.timestamp(),) * 2)
+
+
+def test_a_stream_carries_on_where_it_stopped(spark, run, tmp_path):
+    log, state = tmp_path / "log", tmp_path / "state"
+    for day, titles in enumerate([["oil"], ["oil", "gas"]], start=1):
+        land(log, day, *titles)
+        run("stream", "new-stories", "--log", log, "--state", state, "--once")
+    announced = spark.read.parquet(str(state)).select("title", "first_seen")
+    assert rows(announced) == [("gas", at("12:00", day=2)), ("oil", at("12:00"))]
+
+
+def test_maintenance_takes_each_file_once(spark, run, tmp_path):
+    log, store = tmp_path / "log", tmp_path / "store"
+    land(log, 1, *["oil"] * 9)
+    land(log, 2, "oil", "gas")
+
+    def maintain(day: int) -> str:
+        return run("maintain", "--log", log, "--store", store, "--until", at("00:00", day))
+
+    assert [maintain(day).count("updated") for day in (2, 2, 3)] == [3, 0, 3]
+    stories = story_table(spark, f"{store}/stories").read()
+    assert rows(stories.select("title", "sightings")) == [("gas", 1), ("oil", 10)]
+
+
+def test_newest_events_are_ranked_and_matched(spark, run, tmp_path, monkeypatch):
+    archive = zipped(event_line(globaleventid="1", actor1name="IRAN", actiongeo_countrycode="IR"))
     served = {"list": b"1 a export.zip", "export.zip": archive}
     monkeypatch.setattr(exports, "http_get", lambda url, timeout=None: served[url])
-    (tmp_path / "0.json").write_text('{"title": "Tirana talks"}')
+    log, history = tmp_path / "log", str(tmp_path / "history")
+    land(log, 1, "Tirana talks")
 
-    printed = run("events", "--manifest-url", "list", "--log", tmp_path)
+    printed = run("events", "--manifest-url", "list", "--log", log, "--history", history)
     assert "|IR " in printed and "Tirana talks" in printed
+    assert rows(event_history(spark, history).read().select("actor1name")) == [("IRAN",)]
     with pytest.raises(SystemExit, match="Could not download"):
-        run("events", "--manifest-url", "down", "--log", tmp_path)
+        run("events", "--manifest-url", "down", "--log", log)
 
 
 def test_jobs_are_listed_and_run_by_name(spark, run, odd_dir, tmp_path):

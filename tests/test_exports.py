@@ -34,7 +34,8 @@ def test_loaded_events_match_a_character_by_character_reader(spark, data_dir):
 
 
 def test_top_countries_of_each_export(spark, data_dir):
-    by_export = brute_force.grouped(brute_force.exported_events(data_dir), lambda e: e["export_url"])
+    exported = brute_force.exported_events(data_dir)
+    by_export = brute_force.grouped(exported, lambda event: event["export_url"])
     expected = [
         (url, position, *country)
         for url, events in by_export.items()
@@ -138,7 +139,7 @@ def test_exports_load_from_a_service_or_from_a_folder(spark, tmp_path):
     archive = zipped(event_line(globaleventid="1"))
     served = {"list": b"1 a \xff.zip\n2 b new.export.zip", "new.export.zip": archive}
     urls = frame(spark, [("list",), ("down",)], "url string")
-    downloaded = exports.load_event_exports(*exports.download_exports(urls, lambda url: served[url]))
+    downloaded = exports.load_event_exports(*exports.download_exports(urls, served.__getitem__))
     assert rows(downloaded.select("export_url", "globaleventid")) == [("new.export.zip", "1")]
 
     (tmp_path / "new.export.zip").write_bytes(archive)

@@ -7,12 +7,12 @@ import pytest
 from ledewire.operators.ingest import ingest
 from ledewire.plans import feeds as jobs
 from ledewire.sources.feeds import salvage_entries, with_entries
-from ledewire.sources.fetchers import live_fetcher
+from ledewire.sources.fetchers import live_fetcher, recorded_fetcher
 from ledewire.sources.headline_log import scan_headlines
 from ledewire.sources.remote import fetch_payloads
 from tests import brute_force
 from tests.odd_rows import atom, rss
-from tests.support import assert_same, frame, records, rows
+from tests.support import assert_same, at, frame, records, rows
 
 
 def test_entries_match_a_standard_xml_parser(spark, data_dir):
@@ -33,13 +33,11 @@ def test_report_counts_entries_and_names_failures(spark, data_dir):
     for poll, _, entries in polls:
         totals[poll["tick"]] += len(entries or [])
     report = jobs.ingest_report(spark, data_dir)
-    assert_same(
-        report.drop("error"),
-        [
-            (poll["poll_id"], source, poll["tick"], len(found or []), found is None, totals[poll["tick"]])
-            for poll, source, found in polls
-        ],
-    )
+    expected = []
+    for poll, source, entries in polls:
+        tick, count = poll["tick"], len(entries or [])
+        expected.append((poll["poll_id"], source, tick, count, entries is None, totals[tick]))
+    assert_same(report.drop("error"), expected)
     errors = dict(rows(report.select("poll_id", "error")))
     for poll, _, entries in polls:
         if poll["error"] is None and entries is None:
@@ -91,7 +89,7 @@ def test_only_whole_rss_and_atom_documents_are_feeds(spark):
         (rss("<title>Fine</title>"), []),
         ("<html><item><title>No feed</title></item>", []),
         (
-            rss("<title>A</title>", "<title>B</title><link>https://cut")[: -len("</item></channel></rss>")],
+            "<rss><channel><item><title>A</title></item><item><title>B</title><link>https://cut",
             [(1, "A", None), (2, "B", None)],
         ),
         ("<rss><channel><item><title><![CDATA[Cut", []),
@@ -117,7 +115,7 @@ def test_salvage_recovers_what_is_whole(spark, body, recovered):
 def test_salvage_of_a_cut_feed_gives_the_entries_before_the_cut(spark, data_dir):
     whole = [p for p in records(data_dir, "feed_polls") if brute_force.feed_entries(p["body"])]
     cut = {poll["poll_id"]: poll["body"][: len(poll["body"]) * 3 // 4] for poll in whole}
-    complete = {number: body.count("</item>") + body.count("</entry>") for number, body in cut.items()}
+    complete = {poll: body.count("</item>") + body.count("</entry>") for poll, body in cut.items()}
     salvaged = rows(salvage_entries(frame(spark, cut.items(), "poll_id bigint, body string")))
     expected = [
         (poll["poll_id"], position, *entry)
@@ -128,9 +126,41 @@ def test_salvage_of_a_cut_feed_gives_the_entries_before_the_cut(spark, data_dir)
     assert_same([row for row in salvaged if row[1] <= complete[row[0]]], expected)
 
 
+def test_ingestion_can_land_what_a_damaged_feed_still_holds(spark, tmp_path):
+    damaged = rss("<title>Q&A</title><link>a</link>")
+    polls = [
+        (1, 0, "f", at("10:00"), None, rss("<title>Whole</title>")),
+        (2, 1, "f", at("11:00"), None, damaged),
+        (3, 2, "f", at("12:00"), "refused", damaged),
+    ]
+    registry = frame(spark, [("alpha", "f")], "feed_registry")
+    fetch = recorded_fetcher(frame(spark, polls, "feed_polls"))
+    ingest(registry, fetch, str(tmp_path), salvage=True)
+    assert rows(scan_headlines(spark, str(tmp_path))) == [
+        ("alpha", "Q&A", "a", at("11:00")),
+        ("alpha", "Whole", "", at("10:00")),
+    ]
+
+
+def test_yield_counts_the_polls_that_bring_a_new_link(spark, data_dir):
+    polls = sorted(records(data_dir, "feed_polls"), key=lambda p: (p["fetched_at"], p["poll_id"]))
+    expected = []
+    for url, own in brute_force.grouped(polls, lambda poll: poll["url"]).items():
+        parsed = (brute_force.feed_entries(poll["body"]) for poll in own if poll["error"] is None)
+        readable = [entries for entries in parsed if entries is not None]
+        known, fruitful = set(), 0
+        for entries in readable:
+            links = {link for _, link, _, _ in entries if link}
+            fruitful += bool(links - known)
+            known |= links
+        expected.append((url, len(readable), fruitful, sum(map(len, readable)), len(known)))
+    assert_same(jobs.feed_yield(spark, data_dir), expected)
+
+
 def test_live_ingestion_survives_a_dead_feed_and_lands_a_tick_once(spark, tmp_path):
+    declaration = '<?xml version="1.0" encoding="ISO-8859-1"?>'
     documents = {
-        "latin": ('<?xml version="1.0" encoding="ISO-8859-1"?>' + rss("<title>Café</title>")).encode("latin-1"),
+        "latin": (declaration + rss("<title>Café</title>")).encode("latin-1"),
         "wide": rss("<title>Zürich</title>").encode("utf-16"),
         "plain": rss("<title>Øre</title>").encode(),
     }

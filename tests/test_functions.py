@@ -68,12 +68,28 @@ def test_hours_and_dates_are_those_of_utc(spark):
 
 def test_only_one_complete_json_object_is_parsed(spark):
     # Corrupted JSON, made up for the test.
-    broken = ['{"a": 1} x', '{"a": 1}]', '{"a": 1}, {}', '{"a": 1', "[{}]", "1", "null", '{"a": NaN}']
+    followed = ['{"a": 1} x', '{"a": 1}]', '{"a": 1}, {}']
+    broken = [*followed, '{"a": 1', "[{}]", "1", "null", '{"a": NaN}']
     texts = frame(spark, [(value,) for value in [*broken, "{}", ' {"a": 1} ']], "value string")
     parsed = texts.select(text.parse_json_object("value", "a int").alias("parsed"))
     assert rows(parsed.where(F.col("parsed").isNotNull()).select("parsed.a")) == [(1,), (None,)]
 
 
+def test_whole_words(spark):
+    cases = [
+        ("iran", "iran", True),
+        ("in iran, talks", "iran", True),
+        ("tirana", "iran", False),
+        ("tirana and iran's bid", "iran", True),
+        ("éiran iran2", "iran", False),
+        ("(c++) rises", "c++", True),
+        ("c++x", "c++", False),
+    ]
+    found = text.contains_word(F.col("title"), F.col("name"))
+    pairs = frame(spark, cases, "title string, name string")
+    assert rows(pairs.select("title", "name", found)) == sorted(cases)
+
+
 def test_keyword_rules_can_be_changed(spark):
     words = explode_keywords(frame(spark, [("UN to sign the deal",)], "title string"), min_length=2)
     assert rows(drop_stop_words(words, ["to", "sign"])) == [("deal",), ("the",), ("un",)]

@@ -35,7 +35,9 @@ def test_actor_influence(spark, data_dir):
 @pytest.mark.parametrize("iterations", [0, 1, 7])
 def test_page_rank_with_a_hub_cut_into_parts(spark, cluster_like, iterations):
     pick = random.Random(1).randrange
-    weights = Counter([(0, pick(1, 60)) for _ in range(99)] + [(pick(30), pick(60)) for _ in range(99)])
-    edges = frame(spark, [(*edge, n) for edge, n in weights.items()], "node int, target int, weight int")
+    weights = Counter((0, pick(1, 60)) for _ in range(99))
+    weights.update((pick(30), pick(60)) for _ in range(99))
+    weighted = [(*edge, weight) for edge, weight in weights.items()]
+    edges = frame(spark, weighted, "node int, target int, weight int")
     scores = page_rank(edges, iterations, links_per_task=5)
     assert_same(scores, brute_force.page_rank(weights, iterations).items())

@@ -17,6 +17,7 @@ WITH_A_PATH_FOR_LARGE_INPUTS = [
     "keyword_episodes",
     "late_arrival_report",
     "rank_sources",
+    "source_citations",
     "source_entity_tone",
     "story_families",
     "story_title_history",

@@ -49,7 +49,9 @@ def test_matching_a_small_dictionary_needs_no_shuffle(spark):
     assert not re.search("Exchange|Join", plan_of(spark, "match_headlines"))
 
 
-@pytest.mark.parametrize("name", ["trending_keywords", "keyword_digest", "source_signature_keywords"])
+@pytest.mark.parametrize(
+    "name", ["trending_keywords", "keyword_digest", "source_signature_keywords"]
+)
 def test_groups_are_cut_to_their_top_rows_before_the_shuffle(spark, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(spark, name))
 

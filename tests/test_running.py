@@ -5,8 +5,17 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledewire.operators.ranking import rank_all
-from ledewire.operators.running import BLOCK, MAX, MIN, SUM, Total, into_blocks, with_running
-from tests.support import assert_same, rows
+from ledewire.operators.running import (
+    BLOCK,
+    MAX,
+    MIN,
+    SUM,
+    WINDOW_SETTING,
+    Total,
+    into_blocks,
+    with_running,
+)
+from tests.support import assert_same, rows, settings
 
 
 @pytest.fixture
@@ -37,6 +46,15 @@ def test_a_hot_key_is_spread_over_blocks(skewed):
     assert len(sizes) == 5 and max(size for _, size in sizes) < 150
 
 
+def test_only_long_keys_are_cut(spark, skewed):
+    earlier = F.row_number().over(Window.partitionBy("key").orderBy("id")) - 1
+    with settings(spark, {WINDOW_SETTING: "100"}):
+        blocks = into_blocks(skewed, ["id"], "key").groupBy("key.name").agg(F.count_distinct(BLOCK))
+        counted = with_running(skewed, ["id"], "key", earlier=Total(SUM, F.lit(1)))
+    assert {name: count for name, count in rows(blocks) if count > 1} == {5: 5}
+    assert_same(counted.select("id", "earlier").fillna(0), skewed.select("id", earlier))
+
+
 def test_ranking_with_many_ties(skewed):
     order = [F.desc_nulls_last("value"), F.asc("id")]
     expected = skewed.select("id", F.row_number().over(Window.orderBy(*order)))

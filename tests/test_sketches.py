@@ -54,7 +54,7 @@ def test_vocabulary_growth(spark, data_dir, cluster_like):
 
 
 def test_vocabulary_is_zero_until_the_first_keyword(spark):
-    titles = [(None, at("01:00")), ("the", at("02:00")), ("oil oil", at("03:00")), ("", at("04:00"))]
+    titles = [(title, at(f"0{hour}:00")) for hour, title in enumerate([None, "the", "oil oil", ""])]
     growth = sketches.vocabulary_growth(frame(spark, titles, "title string, polled_at timestamp"))
     assert [row[1:] for row in rows(growth)] == [(0, 0), (0, 0), (2, 1), (2, 1)]
 
@@ -82,9 +82,10 @@ def test_arrival_lag(spark, data_dir):
 
 def test_tone_quantiles(spark, data_dir):
     events = records(data_dir, "world_events")
-    tones = [(event["actiongeo_countrycode"], brute_force.number(event["avgtone"])) for event in events]
+    tones = [(row["actiongeo_countrycode"], brute_force.number(row["avgtone"])) for row in events]
     by_country = brute_force.grouped((t for t in tones if None not in t), lambda pair: pair[0])
-    assert_quantiles(JOBS["approx_tone_quantiles"].run(spark, data_dir), by_country, [0.1, 0.5, 0.9])
+    result = JOBS["approx_tone_quantiles"].run(spark, data_dir)
+    assert_quantiles(result, by_country, [0.1, 0.5, 0.9])
 
 
 def assert_top_words(result, titles, tracked):
@@ -110,7 +111,8 @@ def test_a_steady_word_outlasts_bursts_that_overflow_the_summary(spark, tmp_path
         for letter in "abcdefghijklm"
     ]
     titles = bursts + [("steady " * 8, at("10:00", day)) for day in range(1, 6)]
-    replay = Replay.day_by_day(frame(spark, titles, "title string, polled_at timestamp"), "polled_at")
+    arrivals = frame(spark, titles, "title string, polled_at timestamp")
+    replay = Replay.day_by_day(arrivals, "polled_at")
     result = backfill(stream_approx_top_words(replay.stream, str(tmp_path), tracked=12), replay)
     assert_top_words(result, [title for title, _ in titles], tracked=12)
     assert rows(spark.table("approx_top_words"))[0] == (1, "steady", 40)

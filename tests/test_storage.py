@@ -1,6 +1,7 @@
 """The headline log and the stored tables: nothing is lost, doubled or seen half-written."""
 
 import json
+import os
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -14,7 +15,12 @@ from ledewire.operators.maintenance import CompactedLog
 from ledewire.plans.keywords import HOURLY_KEYWORD_MERGE_SQL
 from ledewire.plans.stories import STORY_TABLE_UPSERT_SQL
 from ledewire.schemas import HEADLINE_SCHEMA
-from ledewire.sources.headline_log import scan_headlines, scan_lines, write_headlines
+from ledewire.sources.headline_log import (
+    scan_headlines,
+    scan_lines,
+    scan_sightings,
+    write_headlines,
+)
 from ledewire.sources.stored import KeyedTable, newest_per
 from ledewire.sources.tables import read_table
 from tests.support import assert_same, at, frame, rows, run_sql
@@ -65,6 +71,16 @@ def test_a_write_that_is_cut_off_shows_nothing_and_can_be_repeated(spark, tmp_pa
     assert scan_headlines(spark, str(tmp_path)).count() == 100
 
 
+def test_a_filter_on_arrival_does_not_open_older_files(spark, tmp_path):
+    # The older file is corrupted on purpose: reading it would fail.
+    files = {"old.json.gz": ("no gzip", at("09:00")), "new.json": ('{"title": "a"}', at("11:00"))}
+    for name, (content, written_at) in files.items():
+        (tmp_path / name).write_text(content)
+        os.utime(tmp_path / name, (written_at.timestamp(),) * 2)
+    recent = scan_sightings(spark, str(tmp_path)).where(F.col("polled_at") > at("10:00"))
+    assert rows(recent) == [(None, "a", None, None, at("11:00"))]
+
+
 def test_upserts_across_snapshots(spark, tmp_path):
     schema, expected = "key string, value int", {}
     table = KeyedTable(spark, str(tmp_path), schema, newest_per("key"), snapshot_every=3)
@@ -83,7 +99,11 @@ def test_upserts_across_snapshots(spark, tmp_path):
     ("open_table", "upsert", "statement"),
     [
         (maintenance.story_table, maintenance.upsert_stories, STORY_TABLE_UPSERT_SQL),
-        (maintenance.hourly_keyword_table, maintenance.upsert_hourly_keywords, HOURLY_KEYWORD_MERGE_SQL),
+        (
+            maintenance.hourly_keyword_table,
+            maintenance.upsert_hourly_keywords,
+            HOURLY_KEYWORD_MERGE_SQL,
+        ),
     ],
     ids=["stories", "keywords"],
 )
@@ -92,7 +112,8 @@ def test_repeated_runs_count_nothing_twice(spark, odd_dir, tmp_path, open_table,
     runs = [at("12:00"), at("12:00"), at("11:00"), at("15:00"), at("00:00", day=9)]
     merged = [upsert(open_table(spark, str(tmp_path)), headlines, until) for until in runs]
     assert merged == [True, False, False, True, True]
-    assert_same(open_table(spark, str(tmp_path)).read().drop("titled_at"), run_sql(statement, odd_dir))
+    stored = open_table(spark, str(tmp_path)).read()
+    assert_same(stored.drop("titled_at"), run_sql(statement, odd_dir))
 
 
 def test_compaction_takes_each_file_once_even_after_a_crash(spark, tmp_path, monkeypatch):
@@ -111,6 +132,7 @@ def test_compaction_takes_each_file_once_even_after_a_crash(spark, tmp_path, mon
     for _ in range(2):
         compacted = CompactedLog(spark, store)
         compacted.compact(scan_lines(spark, str(log)))
-        assert rows(compacted.verdict_counts()) == [("broken", None, 2), ("ok", at("00:00").date(), 2)]
+        verdicts = rows(compacted.verdict_counts())
+        assert verdicts == [("broken", None, 2), ("ok", at("00:00").date(), 2)]
     assert rows(compacted.quarantine.read().select("line").distinct()) == [('{"title": "cut',)]
     assert list(tmp_path.glob("store/headlines/*/day=2024-01-01/*.parquet"))

@@ -111,12 +111,16 @@ def test_a_row_without_keywords_still_closes_hours(spark, tmp_path, title):
 def test_windowed_keywords_drop_only_late_rows(spark, data_dir):
     timed = [row for row in records(data_dir, "headlines") if row["ts"]]
     newest, punctual, everything = max(row["ts"] for row in timed), Counter(), Counter()
+    front, front_before = None, {}
+    for polled_at, arrivals in sorted(brute_force.grouped(timed, lambda r: r["polled_at"]).items()):
+        front_before[polled_at] = front
+        front = max(filter(None, [front, *(row["ts"] for row in arrivals)]))
     for row in timed:
-        hour = brute_force.hour_of(row["ts"])
+        hour, front = brute_force.hour_of(row["ts"]), front_before[row["polled_at"]]
         closing = hour + timedelta(hours=3)
         words = [(hour, word) for word in brute_force.keywords(row["title"]) if closing <= newest]
         everything.update(words)
-        if not any(r["polled_at"] < row["polled_at"] and r["ts"] >= closing for r in timed):
+        if front is None or front < closing:
             punctual.update(words)
     result = rows(keyword_jobs.stream_windowed_keywords(spark, data_dir))
     counted = Counter({(hour, word): count for hour, word, count in result})
@@ -136,7 +140,8 @@ def test_either_stream_of_the_join_may_run_ahead(spark, tmp_path, ahead):
         Replay.day_by_day(frame(spark, sighted, "headlines"), "polled_at"),
         Replay.day_by_day(events.timed_events(frame(spark, cited, "world_events")), "added_at"),
     ]
-    job = events.stream_event_story_join(replays[0].stream, replays[1].stream, str(tmp_path), salts=2)
+    streams = [replay.stream for replay in replays]
+    job = events.stream_event_story_join(*streams, str(tmp_path), salts=2)
     replays[ahead].release_all()
     pairs = backfill(job, replays[1 - ahead]).select("polled_at", "globaleventid")
     assert_same(pairs, [(at("23:00", day), f"{day}010000") for day in days] * 2)
@@ -146,8 +151,9 @@ def test_either_stream_of_the_join_may_run_ahead(spark, tmp_path, ahead):
 def test_live_tables_can_be_read_while_running_and_start_only_once(spark, tmp_path):
     log, state = tmp_path / "log", str(tmp_path / "state")
     stream = stream_headlines(spark, str(log))
+    line = '{"source": "a", "title": "Oil", "ts": "2024-01-01T15:00:00Z"}'
     for number in range(6):
-        (log / f"{number}.json").write_text('{"source": "a", "title": "Oil", "ts": "2024-01-01T15:00:00Z"}')
+        (log / f"{number}.json").write_text(line)
 
     with stopping(live_tables.start_live_tables(stream, state)) as queries:
         assert len(queries) == 3 and live_tables.start_live_tables(stream, state) == []

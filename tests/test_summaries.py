@@ -62,7 +62,8 @@ def test_narrative_lists_the_top_keywords_unless_a_model_answers(spark, data_dir
     unconfigured = (digest, "unconfigured", sentence + summaries.SETUP_HINT, False)
     assert rows(jobs.narrative_summary(spark, data_dir)) == [unconfigured]
     with settings(spark, {model_clients.URL_SETTING: "no address"}):
-        assert rows(jobs.narrative_summary(spark, data_dir)) == [(digest, "fallback", sentence, False)]
+        unanswered = rows(jobs.narrative_summary(spark, data_dir))
+    assert unanswered == [(digest, "fallback", sentence, False)]
 
 
 def test_a_chat_request_carries_the_token_and_reports_a_refusal(monkeypatch):

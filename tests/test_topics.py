@@ -4,15 +4,17 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 
 from ledewire.operators import many_models, stable_topics, topic_model
-from ledewire.operators.terms import english_stop_words
+from ledewire.operators.terms import distinct_titles, english_stop_words, title_vectors
 from ledewire.plans import topics as jobs
 from ledewire.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import Corpus
 from tests.odd_rows import HEADLINES
-from tests.support import assert_same, at, frame, records, rows
+from tests.support import assert_same, at, frame, records, rows, settings
 
 
 @pytest.fixture(scope="module")
@@ -57,9 +59,10 @@ def test_terms(spark, data_dir, corpus):
 
 
 def test_tf_idf(spark, data_dir, corpus):
+    frequencies, weights = corpus.frequencies, corpus.vectors
     expected = [
-        (corpus.titles[row], bucket, int(corpus.frequencies[row, bucket]), corpus.vectors[row, bucket])
-        for row, bucket in np.argwhere(corpus.frequencies).tolist()
+        (corpus.titles[row], bucket, int(frequencies[row, bucket]), weights[row, bucket])
+        for row, bucket in np.argwhere(frequencies).tolist()
     ]
     assert_same(jobs.tf_idf(spark, data_dir), expected)
 
@@ -80,7 +83,9 @@ def test_stream_is_labelled_by_the_saved_model(spark, data_dir, headlines, corpu
 def test_held_out_rows_get_the_nearest_training_topic(spark, data_dir, headlines):
     last_day = max(row["polled_at"] for row in headlines).date()
     result = rows(jobs.topic_model_reuse(spark, data_dir))
-    expected = [(row["source"], row["title"], row["polled_at"].date() == last_day) for row in headlines]
+    expected = [
+        (row["source"], row["title"], row["polled_at"].date() == last_day) for row in headlines
+    ]
     assert_same([row[:3] for row in result], expected)
 
     topic_of = one_topic_per_title((title, topic) for _, title, _, topic in result)
@@ -93,20 +98,38 @@ def test_held_out_rows_get_the_nearest_training_topic(spark, data_dir, headlines
 
 
 def test_overview_gives_sizes_and_first_rows(spark):
-    assigned = frame(
-        spark,
-        [(None, "a", 0), ("x", None, 0), ("x", "b", 0), ("x", "b", 0), ("y", "c", 2)],
-        "source string, title string, topic int",
-    )
-    assert rows(topic_model.topic_overview(assigned, n=3)) == [
+    pairs = [(None, "a"), ("x", None), ("x", "b"), ("x", "b"), ("y", "c")]
+    headlines = frame(spark, pairs, "source string, title string")
+    by_source = SQLTransformer(statement="SELECT *, if(source = 'y', 2, 0) AS topic FROM __THIS__")
+    model = PipelineModel([by_source])
+    assert rows(topic_model.topic_overview(headlines, model, n=3)) == [
         (0, 1, 4, "x", "b"),
         (0, 2, 4, "x", "b"),
         (0, 3, 4, "x", None),
         (2, 1, 1, "y", "c"),
     ]
+    assigned = topic_model.assign_topics(headlines, model)
     assert rows(topic_model.topic_members(assigned, 2)) == [("y", "c", 2)]
 
 
+def test_overview_agrees_with_the_labels_of_its_model(spark, data_dir):
+    headlines = read_table(spark, data_dir, "headlines").select("source", "title")
+    model = topic_model.fit_topic_model(headlines)
+    labelled = rows(topic_model.assign_topics(headlines, model))
+    expected = [
+        (topic, position, len(members), source, title)
+        for topic, members in brute_force.grouped(labelled, lambda row: row[2]).items()
+        for position, (source, title, _) in enumerate(members[:10], start=1)
+    ]
+    assert_same(topic_model.topic_overview(headlines, model), expected)
+
+
+def test_vectors_are_partitioned_by_their_size(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        vectors = title_vectors(distinct_titles(frame(spark, HEADLINES, "headlines")))
+    assert vectors.rdd.getNumPartitions() == 1
+
+
 @pytest.mark.parametrize("cluster", [topic_model.cluster_topics, stable_topics.reproducible_topics])
 def test_three_topics_need_nine_rows(spark, cluster):
     eight, nine = (cluster(frame(spark, HEADLINES[:1] * n, "headlines")) for n in (8, 9))
@@ -142,7 +165,8 @@ def test_topic_labels(spark, data_dir, headlines, topic_of):
 
 
 def test_topic_hourly_volume(spark, data_dir, headlines, topic_of):
-    cells = [(brute_force.hour_of(r["ts"]), topic_of[r["title"] or ""]) for r in headlines if r["ts"]]
+    timed = [row for row in headlines if row["ts"]]
+    cells = [(brute_force.hour_of(row["ts"]), topic_of[row["title"] or ""]) for row in timed]
     hours = Counter(hour for hour, _ in cells)
     expected = [(hour, topic, n, n / hours[hour]) for (hour, topic), n in Counter(cells).items()]
     assert_same(jobs.topic_hourly_volume(spark, data_dir), expected)

@@ -1,5 +1,6 @@
 """The shared folder and the size check behind every broadcast."""
 
+import re
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -33,14 +34,25 @@ def test_materialized_rows_are_files_in_the_shared_folder(spark):
     assert (stored.count(), total) == (5, 10) and set(shared.glob("*/rdd-*")) - before
 
 
+def test_a_loop_of_self_joins_keeps_a_true_size_estimate(spark, capsys):
+    table = spark.range(10)
+    for _ in range(4):
+        table = workspace.materialize_as_table(table.join(table, "id"))
+    table.explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ (B|KiB)\b", capsys.readouterr().out)
+
+
 def test_row_size_counts_text_wherever_it_is_nested(spark):
-    nested = frame(spark, [(None, None), ({"t": "é" * 50}, ["x" * 200])], "s struct<t: string>, a array<string>")
+    schema = "s struct<t: string>, a array<string>"
+    nested = frame(spark, [(None, None), ({"t": "é" * 50}, ["x" * 200])], schema)
     (small,), (large,) = rows(nested.select(workspace.row_bytes(nested)))
     assert 300 <= large - small <= 320
 
 
 def test_a_lookup_is_broadcast_when_small_and_its_hot_key_is_split_when_not(spark):
-    facts = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "hash(id) AS value")
+    facts = spark.range(0, 90_000, 1, 8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "hash(id) AS value"
+    )
     totals = facts.groupBy("key").count()
 
     def plan() -> str:
