@@ -1,10 +1,13 @@
 """Checks that every ready-made job passes."""
 
+from pathlib import Path
+
 import pytest
 
 from ledewire.plans.catalog import JOBS
 from tests.support import assert_same, run_sql
 
+JOB_LIST = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text().splitlines()
 STATED_IN_SQL = [name for name, job in JOBS.items() if job.sql]
 ALWAYS_ONE_ROW = {"feeds_to_summary", "narrative_summary"}
 WITH_A_PATH_FOR_LARGE_INPUTS = [
@@ -44,5 +47,9 @@ def test_job_matches_its_sql_without_broadcasts(spark, odd_dir, cluster_like, na
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name].run(spark, empty_dir).collect()) == (name in ALWAYS_ONE_ROW)
+def test_job_gives_its_documented_columns_on_empty_tables(spark, empty_dir, name):
+    result = JOBS[name].run(spark, empty_dir)
+    assert len(result.collect()) == (name in ALWAYS_ONE_ROW)
+    (documented,) = (line for line in JOB_LIST if line.startswith(f"| `{name}` |"))
+    assert JOBS[name].purpose in documented
+    assert documented.endswith(f"| {', '.join(result.columns)} |")
