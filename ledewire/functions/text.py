@@ -63,9 +63,13 @@ def parse_json_object(text: Column | str, fields: str) -> Column:
     """Parse text that is exactly one JSON object into a struct of ``fields``; otherwise null.
 
     ``from_json`` stops at the end of the first value and gives a struct of nulls for broken text,
-    which looks like ``{}``. Parsed as the first of two array items, the text has to be complete
-    and followed by nothing.
+    which looks like ``{}``. Parsed as an array item before a closing null, the text has to be
+    complete and followed by nothing.
     """
+
+    def ends_as_wrapped(items: Column) -> Column:
+        return (F.size(items) == 2) & F.get(items, 1).isNull()
+
     wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
     parsed = F.array(F.from_json(wrapped, f"array<struct<{fields}>>", _STRICT_JSON))
-    return F.get(F.flatten(F.filter(parsed, lambda items: F.size(items) == 2)), 0)
+    return F.get(F.flatten(F.filter(parsed, ends_as_wrapped)), 0)

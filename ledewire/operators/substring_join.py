@@ -5,7 +5,7 @@ Two exact strategies give the same answer. The dictionary's measured size picks
 * Up to a limit it is broadcast as an Aho-Corasick automaton, and the texts are matched where they
   lie, in one pass and without a shuffle.
 * Beyond the limit, the match becomes two many-to-one equi-joins in which neither side has to fit
-  on one machine.
+  on one machine. A Bloom filter of bounded size keeps nearly all of the text out of them.
 """
 
 from collections.abc import Callable
@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledewire.workspace import as_lookup, materialize_with_sum
+from ledewire.operators.sieve import Sieve
+from ledewire.workspace import as_lookup, broadcast_limit, materialize_with_sum
 
 AUTOMATON_SETTING = "spark.ledewire.automatonCharacters"
 # An automaton takes up to about 50 bytes per character, in every Python worker.
@@ -24,8 +25,6 @@ DEFAULT_AUTOMATON_CHARACTERS = 4_000_000
 # Takes rows and their text, and adds ``hits``: the distinct names in it, in code-point order.
 Matcher = Callable[[DataFrame, Column], DataFrame]
 
-_TEXT = "searched_text"
-
 
 def build_matcher(names: DataFrame) -> Matcher:
     """Prepare a table of distinct, non-empty ``name`` values for any number of matches."""
@@ -33,7 +32,9 @@ def build_matcher(names: DataFrame) -> Matcher:
     limit = names.sparkSession.conf.get(AUTOMATON_SETTING, str(DEFAULT_AUTOMATON_CHARACTERS))
     if not characters:
         return lambda rows, text: rows.withColumn("hits", F.array().cast("array<string>"))
-    return _automaton_matcher(names) if characters <= int(limit) else _join_matcher(names)
+    if characters <= int(limit):
+        return _automaton_matcher(names)
+    return _join_matcher(names, characters)
 
 
 def _automaton_matcher(names: DataFrame) -> Matcher:
@@ -58,38 +59,42 @@ def _automaton_matcher(names: DataFrame) -> Matcher:
     return lambda rows, text: rows.withColumn("hits", search_once(text))
 
 
-def _join_matcher(names: DataFrame) -> Matcher:
+def _join_matcher(names: DataFrame, characters: int) -> Matcher:
     """Match through anchors: the prefix of each name whose length is the greatest power of two.
 
-    An anchor covers more than half of its name, so few places in a text look like one. The first
-    join finds those places and the lengths of the names that could start there. The second looks
-    up the text at each such length. Names that share an anchor add no rows to either join.
+    The sieve picks the few stretches of a text that are worth looking up. The first join finds the
+    lengths of the names that have a stretch's anchor, and the second looks up the stretch at each
+    such length. Names that share an anchor add no rows to either join.
     """
-    width = F.expr("shiftleft(1, length(bin(length(name))) - 1)")
-    # At most one width per bit of a string's length.
-    widths = [row.width for row in names.select(width.alias("width")).distinct().collect()]
+    spark = names.sparkSession
+    sieve = Sieve.of(names, size=min(characters, broadcast_limit(spark)))
+    words = spark.sparkContext.broadcast(sieve.words)
     anchors = as_lookup(
-        names.groupBy(F.xxhash64(F.left("name", width)).alias("anchor")).agg(
-            F.collect_set(F.length("name")).alias("lengths")
-        )
+        names.groupBy(_anchor("name")).agg(F.collect_set(F.length("name")).alias("lengths"))
     )
     dictionary = as_lookup(names)
 
+    @F.arrow_udf("array<string>")
+    def stretches_in(texts: pa.Array) -> pa.Array:
+        found = Sieve(words.value).stretches(texts.fill_null("").to_numpy(zero_copy_only=False))
+        return pa.array(found, pa.list_(pa.string()))
+
     def match(rows: DataFrame, text: Column) -> DataFrame:
-        text_id = F.unhex(F.sha2(text, 256))
-        texts = rows.select(text_id.alias("text_id"), text.alias(_TEXT)).distinct()
-        probes = F.flatten(F.array(*(_probes(F.col(_TEXT), width) for width in widths)))
         found = (
-            texts.select("text_id", F.inline(probes))
+            rows.select(text.alias("text"))
+            .distinct()
+            .select(_text_id(F.col("text")), F.explode(stretches_in("text")).alias("stretch"))
+            .select("*", _anchor("stretch"))
             .join(anchors, "anchor")
-            .select("text_id", "ahead", F.explode("lengths").alias("length"))
-            .select("text_id", F.left("ahead", F.col("length")).alias("name"))
+            .withColumn("length", F.explode("lengths"))
+            .where(F.col("length") <= F.length("stretch"))
+            .select("text_id", F.left("stretch", F.col("length")).alias("name"))
             .join(dictionary, "name", "left_semi")
             .groupBy("text_id")
             .agg(F.sort_array(F.collect_set("name")).alias("hits"))
         )
         return (
-            rows.withColumn("text_id", text_id)
+            rows.select("*", _text_id(text))
             .join(as_lookup(found), "text_id", "left")
             .select(*rows.columns, F.coalesce("hits", F.array()).alias("hits"))
         )
@@ -97,12 +102,10 @@ def _join_matcher(names: DataFrame) -> Matcher:
     return match
 
 
-def _probes(text: Column, width: int) -> Column:
-    """For each place in the text, give the anchor there and the longest name it could start."""
-    stretches = F.regexp_extract_all(text, F.lit(rf"(?s)(?=(.{{{width},{2 * width - 1}}}))."))
-    return F.transform(
-        stretches,
-        lambda ahead: F.struct(
-            F.xxhash64(F.left(ahead, F.lit(width))).alias("anchor"), ahead.alias("ahead")
-        ),
-    )
+def _anchor(column: str) -> Column:
+    width = F.expr(f"shiftleft(1, length(bin(length({column}))) - 1)")
+    return F.xxhash64(F.left(column, width)).alias("anchor")
+
+
+def _text_id(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256)).alias("text_id")

@@ -12,14 +12,19 @@ _ATOM_LINK = "struct<_href: string, _rel: string>"
 _ATOM_ENTRY = f"struct<title: array<string>, link: array<{_ATOM_LINK}>, published: array<string>>"
 _DOCUMENT = f"channel array<struct<item: array<{_RSS_ITEM}>>>, entry array<{_ATOM_ENTRY}>"
 
-# The parser looks at neither the root's name nor what follows the root, so these patterns do.
-_ASIDES = r"(?:\s++|<\?.*?\?>|<!--.*?-->)*+"
+_CDATA = r"<!\[CDATA\[.*?\]\]>"
+_COMMENT = r"<!--.*?-->"
+_ASIDES = rf"(?:\s++|<\?.*?\?>|{_COMMENT})*+"
 _DOCTYPE = r"(?:<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*)?>)?"
-_ROOT_START = rf"(?s)^\uFEFF?{_ASIDES}{_DOCTYPE}{_ASIDES}<(rss|feed)[\s/>]"
-_ROOT_END = rf"(?s)<(?:/(?:rss|feed)\s*|(?:rss|feed)(?:\s[^>]*)?/)>{_ASIDES}\z"
-_SECOND_ROOT = rf"(?s)</(?:rss|feed)\s*>{_ASIDES}<(?:rss|feed)[\s/>]"
 
-_CDATA = r"<!\[CDATA\[.*?\]\]>"
+# The parser looks at neither the root's name nor what follows the root, so these patterns do.
+# Both capture the name; the second only if the document ends where its root does.
+_ROOT_START = rf"(?s)^﻿?{_ASIDES}{_DOCTYPE}{_ASIDES}<(rss|feed)(?=[\s/>])"
+_WHOLE_ROOT = (
+    rf"{_ROOT_START}(?:[^>]*/>|(?:[^<]++|{_CDATA}|{_COMMENT}|<(?!/\1\s*>))*+</\1\s*>){_ASIDES}\z"
+)
+
+# Patterns that cut entries and their fields out of a damaged document.
 _ENTRY_CONTENT = (
     rf"(?s)<(?:item|entry)(?:\s[^>]*)?>((?:[^<]++|{_CDATA}|<(?!/?(?:item|entry)[\s/>]))*+)"
 )
@@ -40,11 +45,10 @@ def with_entries(polls: DataFrame) -> DataFrame:
     stripped; an absent or empty one is null.
     """
     others = [column for column in polls.columns if column != "body"]
-    body = F.col("body")
     documents = polls.select(
         *others,
-        F.when(body.rlike(_ROOT_END) & ~body.rlike(_SECOND_ROOT), _root("body")).alias("root"),
-        _parse_document(body).alias("document"),
+        F.regexp_extract("body", _WHOLE_ROOT, 1).alias("root"),
+        _parse_document(F.col("body")).alias("document"),
     )
     return documents.select(*others, _entries(F.col("root"), F.col("document")).alias("entries"))
 
@@ -88,7 +92,8 @@ def salvage_entries(polls: DataFrame) -> DataFrame:
     others = [column for column in polls.columns if column != "body"]
     judged = with_entries(polls.withColumn("text", F.col("body")))
     rejected_text = F.when(F.col("entries").isNull(), F.col("text"))
-    rejected = judged.select(*others, rejected_text.alias("text"), _root("text").alias("root"))
+    root = F.regexp_extract("text", _ROOT_START, 1)
+    rejected = judged.select(*others, rejected_text.alias("text"), root.alias("root"))
     contents = F.regexp_extract_all("text", F.lit(_ENTRY_CONTENT))
     pieces = rejected.select(*others, "root", F.posexplode(contents).alias("index", "piece"))
     fields = F.array_join(F.regexp_extract_all("piece", F.lit(_WHOLE_FIELD), 0), "")
@@ -110,10 +115,6 @@ def salvage_entries(polls: DataFrame) -> DataFrame:
     )
 
 
-def _root(body: str) -> Column:
-    return F.regexp_extract(body, _ROOT_START, 1)
-
-
 def _parse_document(body: Column) -> Column:
     schema = f"{_DOCUMENT}, unreadable string"
     return F.from_xml(body, schema, {"columnNameOfCorruptRecord": "unreadable"})

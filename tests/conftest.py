@@ -1,3 +1,5 @@
+from contextlib import chdir
+
 import pytest
 
 from ledewire.session import build_session
@@ -7,16 +9,16 @@ from tests.support import sample_dir, settings, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        {
-            "spark.master": "local[4]",
-            "spark.sql.shuffle.partitions": "3",
-            # An awkward zone shows up any result that leans on the session's clock.
-            "spark.sql.session.timeZone": "Asia/Kathmandu",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        }
-    )
+    chosen = {
+        "spark.master": "local[4]",
+        "spark.sql.shuffle.partitions": "3",
+        # An awkward zone shows up any result that leans on the session's clock.
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+    }
+    # Started elsewhere, the Python workers cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session(chosen)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

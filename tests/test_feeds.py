@@ -71,7 +71,9 @@ def test_only_whole_rss_and_atom_documents_are_feeds(spark):
         "<feed></feed>": 0,
         '﻿<?xml version="1.0"?><!-- a --><!DOCTYPE rss SYSTEM "a.dtd">' + rss(item): 1,
         rss(item + item, "<title><![CDATA[</rss>]]></title>"): 2,
+        rss("<title><![CDATA[</rss><rss>]]></title><!-- </rss> -->"): 1,
         rss(item) + "junk": None,
+        rss(item) + "junk</rss>": None,
         rss(item) + rss(item): None,
         rss("<title>a & b</title>"): None,
         rss("<title>a</b>"): None,

@@ -21,6 +21,9 @@ CASES = {
         "Mon, 1 Jan 2024 02:00:07 PDT": at("09:00:07"),
         "2024-01-01T12:00:00.999+02:00": at("10:00"),
         "2024-01-01T10:00Z": at("10:00"),
+        "2024-01-01 12:00+02": at("10:00"),
+        "Monday, 1  January 2024 9:05:00 +01:00": at("08:05"),
+        "mon, 01 jan 2024 05:00:00 est": at("10:00"),
         "1969-12-31T23:59:59.5Z": datetime(1969, 12, 31, 23, 59, 59, tzinfo=UTC),
         "1 Jan 99 00:00 UT": datetime(2099, 1, 1, tzinfo=UTC),
         **dict.fromkeys(
@@ -32,6 +35,7 @@ CASES = {
                 "1 Jan 2024 24:00:00 GMT",
                 "1 Jan 2024 10:00:60 GMT",
                 "1 Jan 2024 10:00:00 XYZ",
+                "1 Junk 2024 10:00:00 GMT",
                 "2023-02-29T10:00:00Z",
                 "2024-01-01T25:00:00Z",
                 "0000-01-01T00:00:00Z",
@@ -68,7 +72,7 @@ def test_hours_and_dates_are_those_of_utc(spark):
 
 def test_only_one_complete_json_object_is_parsed(spark):
     # Corrupted JSON, made up for the test.
-    followed = ['{"a": 1} x', '{"a": 1}]', '{"a": 1}, {}']
+    followed = ['{"a": 1} x', '{"a": 1}]', '{"a": 1}, {}', '{"a": 1}, {"a": 2}]']
     broken = [*followed, '{"a": 1', "[{}]", "1", "null", '{"a": NaN}']
     texts = frame(spark, [(value,) for value in [*broken, "{}", ' {"a": 1} ']], "value string")
     parsed = texts.select(text.parse_json_object("value", "a int").alias("parsed"))
