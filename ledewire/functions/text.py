@@ -3,20 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
-
-_EDGE = "\x00"
+_EDGE = "¦"
 _DECIMAL = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def strip(text: Column | str) -> Column:
     """Remove outer Unicode white space; Spark's ``trim`` removes only spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, r"(?Us)\S(?:.*\S)?", 0)
+
+
+def is_blank(text: Column | str) -> Column:
+    """Tell whether text is empty or all Unicode white space."""
+    return ~F.rlike(text, F.lit(r"(?U)\S"))
 
 
 def empty_to_null(text: Column | str) -> Column:

@@ -34,9 +34,10 @@ ZONE_OFFSETS = {
 _YEAR = r"(?!0000)\d{4}"
 _OFFSET = r"[+-]\d\d:?\d\d"
 _ISO_8601 = rf"^{_YEAR}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|{_OFFSET}|[+-]\d\d)\z"
+_AFTER_MINUTES = len("yyyy-MM-ddTHH:mm") + 1
 _RFC_822 = (
     r"^(?:[A-Z]+, ?)?"
-    rf"(\d\d? [A-Z]+ (?:{_YEAR}|\d\d) \d\d?:\d\d(?::\d\d)?) ({_OFFSET}|[A-Z]+)\z"
+    rf"(\d\d? [A-Z]+ (?:{_YEAR}|\d\d) \d\d?:\d\d(?::\d\d)?) (?:{_OFFSET}|[A-Z]+)\z"
 )
 
 
@@ -79,15 +80,16 @@ def parse_compact_time(text: Column | str) -> Column:
 
 def parse_iso_time(text: Column | str) -> Column:
     """Read an ISO-8601 time that names its zone, keeping microseconds."""
-    with_seconds = F.regexp_replace(matching(text, _ISO_8601), r"([T ]\d\d:\d\d)(?!:)", "$1:00")
-    return with_seconds.try_cast("timestamp")
+    has_seconds = F.substring(text, _AFTER_MINUTES, 1) == ":"
+    complete = F.overlay(text, F.when(has_seconds, "").otherwise(":00"), _AFTER_MINUTES, 0)
+    return F.when(F.rlike(text, F.lit(_ISO_8601)), complete.try_cast("timestamp"))
 
 
 def parse_rfc_822_time(text: Column | str) -> Column:
     """Read a date like ``Fri, 27 Jun 2025 10:00:00 GMT``; weekday and seconds are optional."""
     tidy = F.upper(F.regexp_replace(text, r"\s+", " "))
     local_time = empty_to_null(F.regexp_extract(tidy, _RFC_822, 1))
-    zone = F.replace(F.regexp_extract(tidy, _RFC_822, 2), F.lit(":"))
+    zone = F.replace(F.substring_index(tidy, " ", -1), F.lit(":"))
     offsets = F.create_map(*(F.lit(item) for pair in ZONE_OFFSETS.items() for item in pair))
     offset = F.coalesce(F.try_element_at(offsets, zone), zone)
     return F.try_to_timestamp(

@@ -95,30 +95,17 @@ def export_load_report(manifests: DataFrame, archives: DataFrame, quarantine_dir
     fields are appended to the Parquet table at ``quarantine_dir`` unless it already holds them.
     """
     named = exports.named_archives(manifests, archives)
-    fields = F.when(exports.is_event_line("line"), F.size(exports.split_fields(F.col("line"))))
-    surplus = F.col("surplus")
-    # Good lines collapse to a few counts per archive; only a skipped line keeps a row of its own.
-    tallies = materialize(
-        exports.unzip_first_member(named)
-        .withColumn("surplus", fields - len(EVENT_COLUMNS))
-        .withColumn("skipped", F.when(surplus > 0, F.struct("line_no", "line")))
-        .groupBy("url", "failed", "surplus", "skipped")
-        .count()
-    )
-
-    quarantine = BatchTable(manifests.sparkSession, quarantine_dir, QUARANTINE_SCHEMA)
-    skipped = tallies.where(surplus > 0).select("url", "skipped.*")
-    unseen = skipped.join(quarantine.read(), ["url", "line_no"], "left_anti")
-    quarantine.append(unseen, (quarantine.latest() or 0) + 1)
+    tallies, surplus = _tally_lines(named), F.col("surplus")
+    _quarantine(tallies.where(surplus > 0).select("url", "skipped.*"), quarantine_dir)
 
-    tests = {"events": surplus <= 0, "padded_lines": surplus < 0, "skipped_lines": surplus > 0}
+    kinds = {"events": surplus <= 0, "padded_lines": surplus < 0, "skipped_lines": surplus > 0}
     # An empty member has no lines, so each archive also contributes a row of its own.
     loads = (
         tallies.unionByName(named.select("url"), allowMissingColumns=True)
         .groupBy(F.col("url").alias("export_url"))
         .agg(
             F.when(F.bool_or("failed"), "unreadable").otherwise("loaded").alias("status"),
-            *(F.sum(F.when(test, F.col("count"))).alias(name) for name, test in tests.items()),
+            *(F.sum(F.when(holds, F.col("count"))).alias(name) for name, holds in kinds.items()),
         )
     )
     not_loaded = F.when(F.col("export_url").isNull(), "no_export").otherwise("missing")
@@ -129,6 +116,24 @@ def export_load_report(manifests: DataFrame, archives: DataFrame, quarantine_dir
             "manifest_id",
             "export_url",
             F.coalesce("status", not_loaded).alias("status"),
-            *(F.coalesce(name, F.lit(0)).alias(name) for name in tests),
+            *(F.coalesce(name, F.lit(0)).alias(name) for name in kinds),
         )
     )
+
+
+def _tally_lines(archives: DataFrame) -> DataFrame:
+    """Count each archive's lines by ``surplus`` of fields; a ``skipped`` line keeps its own row."""
+    fields = F.when(exports.is_event_line("line"), F.size(exports.split_fields(F.col("line"))))
+    return materialize(
+        exports.unzip_first_member(archives)
+        .withColumn("surplus", fields - len(EVENT_COLUMNS))
+        .withColumn("skipped", F.when(F.col("surplus") > 0, F.struct("line_no", "line")))
+        .groupBy("url", "failed", "surplus", "skipped")
+        .count()
+    )
+
+
+def _quarantine(lines: DataFrame, folder: str) -> None:
+    table = BatchTable(lines.sparkSession, folder, QUARANTINE_SCHEMA)
+    unseen = lines.join(table.read(), ["url", "line_no"], "left_anti")
+    table.append(unseen, (table.latest() or 0) + 1)

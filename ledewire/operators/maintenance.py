@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledewire.functions.text import strip, to_number
+from ledewire.functions.text import is_blank, to_number
 from ledewire.functions.times import EPOCH, micros, parse_compact_time, utc_date, utc_hour
 from ledewire.operators.keywords import keyword_counts
 from ledewire.operators.ranking import top
@@ -158,17 +158,17 @@ class CompactedLog:
 
     def _rewrite(self, lines: DataFrame, run: int) -> None:
         verdict = (
-            F.when(strip("line") == "", "blank")
+            F.when(is_blank("line"), "blank")
             .when(F.col("broken"), "broken")
             .when(F.col("ts").isNull(), "no_time")
             .otherwise("ok")
         )
         is_good = F.col("verdict") == "ok"
-        judged = materialize(
+        checked = materialize(
             decode_lines(lines.join(self._claimed_files.read([run]), "file_name", "left_semi"))
             .withColumn("verdict", verdict)
             .withColumns({"day": utc_date("ts"), "line": F.when(~is_good, F.col("line"))})
         )
         # Rebalancing merges small days into few files and splits a huge day over many.
-        self.headlines.append(judged.where(is_good).hint("rebalance", "day"), run, ["day"])
-        self.quarantine.append(judged.where(~is_good).hint("rebalance"), run)
+        self.headlines.append(checked.where(is_good).hint("rebalance", "day"), run, ["day"])
+        self.quarantine.append(checked.where(~is_good).hint("rebalance"), run)

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledewire.functions.text import WHITE_SPACE, join_first, parse_json_object, strip
+from ledewire.functions.text import join_first, parse_json_object, strip
 from ledewire.functions.times import utc_date, utc_hour
 from ledewire.operators.keywords import TOP_KEYWORDS, keyword_counts, top_keywords
 from ledewire.sources.model_clients import TIMEOUT_MS, URL_SETTING, ModelClient
@@ -90,7 +90,7 @@ def check_completions(completions: DataFrame) -> DataFrame:
     completion = F.col("completion")
     measured = completions.withColumns(
         {
-            "words": F.array_size(F.regexp_extract_all(completion, F.lit(f"[^{WHITE_SPACE}]+"), 0)),
+            "words": F.array_size(F.regexp_extract_all(completion, F.lit(r"(?U)\S+"), 0)),
             "one_paragraph": ~completion.contains("\n"),
             "bulleted": completion.rlike(r"(?:^|\n)[-*•] "),
         }

@@ -29,11 +29,6 @@ def window_start(counts: DataFrame) -> DataFrame:
     return counts.select(F.col("window.start").alias("hour"), *others)
 
 
-def count_by_hour(headlines: DataFrame) -> DataFrame:
-    """Give ``(hour, count)`` for every hour of publish time that has a headline."""
-    return window_start(count_by_window(headlines))
-
-
 def count_by_source_and_hour(headlines: DataFrame) -> DataFrame:
     """Give ``(source, hour, count)``; rows without a time count under a null hour."""
     return headlines.groupBy("source", utc_hour("ts").alias("hour")).count()

@@ -89,8 +89,8 @@ def stream_event_story_join(spark: SparkSession, data_dir: str) -> DataFrame:
     ends = cut_offs(headlines, "polled_at")
     sightings = Replay.in_periods(headlines.select("source", "url", "polled_at"), "polled_at", ends)
     citations = Replay.in_periods(timed, "added_at", ends)
-    folder = new_folder(spark, "citations")
-    job = streams.stream_event_story_join(sightings.stream, citations.stream, folder)
+    hot, folder = streams.hot_urls(headlines, stored), new_folder(spark, "citations")
+    job = streams.stream_event_story_join(sightings.stream, citations.stream, hot, folder)
     return backfill(job, sightings, citations)
 
 

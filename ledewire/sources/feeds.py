@@ -19,7 +19,7 @@ _DOCTYPE = r"(?:<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*)?>)?"
 
 # The parser looks at neither the root's name nor what follows the root, so these patterns do.
 # Both capture the name; the second only if the document ends where its root does.
-_ROOT_START = rf"(?s)^﻿?{_ASIDES}{_DOCTYPE}{_ASIDES}<(rss|feed)(?=[\s/>])"
+_ROOT_START = rf"(?s)^\ufeff?{_ASIDES}{_DOCTYPE}{_ASIDES}<(rss|feed)(?=[\s/>])"
 _WHOLE_ROOT = (
     rf"{_ROOT_START}(?:[^>]*/>|(?:[^<]++|{_CDATA}|{_COMMENT}|<(?!/\1\s*>))*+</\1\s*>){_ASIDES}\z"
 )
@@ -90,10 +90,10 @@ def salvage_entries(polls: DataFrame) -> DataFrame:
     rather than half right, and an entry left with neither title nor link is not reported.
     """
     others = [column for column in polls.columns if column != "body"]
-    judged = with_entries(polls.withColumn("text", F.col("body")))
+    parsed = with_entries(polls.withColumn("text", F.col("body")))
     rejected_text = F.when(F.col("entries").isNull(), F.col("text"))
     root = F.regexp_extract("text", _ROOT_START, 1)
-    rejected = judged.select(*others, rejected_text.alias("text"), root.alias("root"))
+    rejected = parsed.select(*others, rejected_text.alias("text"), root.alias("root"))
     contents = F.regexp_extract_all("text", F.lit(_ENTRY_CONTENT))
     pieces = rejected.select(*others, "root", F.posexplode(contents).alias("index", "piece"))
     fields = F.array_join(F.regexp_extract_all("piece", F.lit(_WHOLE_FIELD), 0), "")

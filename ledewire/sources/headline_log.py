@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledewire.functions.text import parse_json_object, strip
+from ledewire.functions.text import is_blank, parse_json_object
 from ledewire.functions.times import parse_iso_time
 from ledewire.schemas import HEADLINE_COLUMNS
 from ledewire.sources import folders
@@ -48,7 +48,7 @@ def decode_lines(lines: DataFrame) -> DataFrame:
 
 def parse_headlines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Turn each ``line`` into a headline. Blank lines give none and broken ones give all nulls."""
-    return decode_lines(lines.where(strip("line") != "")).select(*HEADLINE_COLUMNS, *keep)
+    return decode_lines(lines.where(~is_blank("line"))).select(*HEADLINE_COLUMNS, *keep)
 
 
 def scan_lines(spark: SparkSession, log_dir: str) -> DataFrame:

@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from ledewire.operators.events import country_summary, timed_events
 from ledewire.operators.stories import story_sightings
+from ledewire.sources import folders
 from ledewire.sources.exports import archive_events
 from ledewire.streaming.sinks import Running, append_sink, upsert_sink
+from ledewire.workspace import as_lookup
 
 CITATION_REACH = timedelta(hours=2)
-SALTS = 8
+HOT_URL_SCHEMA = "url string, salts bigint, dealt string"
+# Salts are hashed to partitions, so several small ones even out better than one large.
+_SALTS_PER_SHARE = 4
 
 
 def stream_country_summary(
@@ -22,39 +26,78 @@ def stream_country_summary(
     return upsert_sink(summary, ["country"], path, name, **trigger)
 
 
+def hot_urls(headlines: DataFrame, events: DataFrame, shares: int | None = None) -> DataFrame:
+    """Find the urls that hold more than one of ``shares`` equal parts of stored rows.
+
+    There are fewer than ``shares`` of them, by default the number of cores. Each gets the number of
+    ``salts`` that spreads it evenly, and the side that is ``dealt`` over them: its larger one.
+    """
+    shares = shares or headlines.sparkSession.sparkContext.defaultParallelism
+    uses = (
+        story_sightings(headlines)
+        .select("url", F.lit(1).alias("balance"))
+        .union(_citations(events).select("url", F.lit(-1)))
+    )
+    held = F.count("*") * shares / max(uses.count(), 1)
+    larger_side = F.when(F.sum("balance") >= 0, "sightings").otherwise("events")
+    return (
+        uses.groupBy("url")
+        .agg(F.ceil(held * _SALTS_PER_SHARE).alias("salts"), larger_side.alias("dealt"))
+        .where(F.col("salts") > _SALTS_PER_SHARE)
+    )
+
+
 def stream_event_story_join(
     headlines: DataFrame,
     events: DataFrame,
+    hot: DataFrame,
     path: str,
     reach: timedelta = CITATION_REACH,
     disorder: str = "15 minutes",
-    salts: int = SALTS,
     **trigger,
 ) -> Running:
     """Append each pair of an event and a sighting of the article it cites, at most ``reach`` apart.
 
     Each stream may be out of order by less than ``disorder``. Rows are released once both streams
-    have passed them, so either may run ahead. The sightings of one url are dealt over ``salts``
-    state partitions and its far fewer events go to all of them; keep ``salts`` across restarts.
+    have passed them, so either may run ahead. ``hot`` is :func:`hot_urls` of recent data. It lays
+    out the state, so the first start stores it and a restart goes on with the stored one.
     """
-    sightings = (
-        story_sightings(headlines)
-        .select("url", "source", "polled_at", F.floor(F.rand(seed=0) * salts).alias("salt"))
-        .withWatermark("polled_at", disorder)
-    )
-    every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1)))
+    spark = headlines.sparkSession
+    folders.publish(spark, f"{path}/_layout", "hot_urls", hot.write.parquet)
+    hot = as_lookup(spark.read.schema(HOT_URL_SCHEMA).parquet(f"{path}/_layout/hot_urls"))
+
+    sighted = story_sightings(headlines).select("url", "source", "polled_at")
+    sightings = _salted(sighted, hot, "sightings").withWatermark("polled_at", disorder)
     citations = (
-        timed_events(events)
-        .where(F.col("sourceurl") != "")
-        .select("sourceurl", "globaleventid", "added_at", every_salt.alias("event_salt"))
+        _salted(_citations(events), hot, "events")
+        .withColumnsRenamed({"url": "cited_url", "salt": "event_salt"})
         .withWatermark("added_at", disorder)
     )
     pairs = sightings.join(
         citations,
-        (F.col("url") == F.col("sourceurl"))
+        (F.col("url") == F.col("cited_url"))
         & (F.col("salt") == F.col("event_salt"))
         & (F.col("added_at") >= F.col("polled_at") - reach)
         & (F.col("added_at") <= F.col("polled_at") + reach),
     )
     columns = ["url", "source", "polled_at", "globaleventid", "added_at"]
     return append_sink(pairs.select(columns), path, **trigger)
+
+
+def _citations(events: DataFrame) -> DataFrame:
+    cited = timed_events(events).where(F.col("sourceurl") != "")
+    return cited.select(F.col("sourceurl").alias("url"), "globaleventid", "added_at")
+
+
+def _salted(rows: DataFrame, hot: DataFrame, side: str) -> DataFrame:
+    """Add ``salt``: 0 for most urls, any one for the dealt side and every one for the other."""
+    salts = (
+        F.when(F.col("dealt") == side, F.array(F.floor(F.rand(seed=0) * F.col("salts"))))
+        .when(F.col("dealt") != side, F.sequence(F.lit(0), F.col("salts") - 1))
+        .otherwise(F.array(F.lit(0)))
+    )
+    return (
+        rows.join(hot, "url", "left")
+        .withColumn("salts", salts)
+        .select(*rows.columns, F.explode("salts").alias("salt"))
+    )

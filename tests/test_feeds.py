@@ -69,7 +69,7 @@ def test_only_whole_rss_and_atom_documents_are_feeds(spark):
     sizes = {
         "<rss/>": 0,
         "<feed></feed>": 0,
-        '﻿<?xml version="1.0"?><!-- a --><!DOCTYPE rss SYSTEM "a.dtd">' + rss(item): 1,
+        '\ufeff<?xml version="1.0"?><!-- a --><!DOCTYPE rss SYSTEM "a.dtd">' + rss(item): 1,
         rss(item + item, "<title><![CDATA[</rss>]]></title>"): 2,
         rss("<title><![CDATA[</rss><rss>]]></title><!-- </rss> -->"): 1,
         rss(item) + "junk": None,

@@ -10,7 +10,7 @@ from ledewire.operators.keywords import drop_short_words, drop_stop_words, explo
 from tests.support import at, frame, rows, settings
 
 CASES = {
-    text.strip: {"\xa0\t a  b  \n": "a  b", " ": "", "​x": "​x"},
+    text.strip: {"\xa0\t a  b \u2003\n": "a  b", " ": "", "\u200bx": "\u200bx"},
     text.to_number: {
         **{"+4": 4.0, ".5": 0.5, "7.": 7.0, "1e1": 10.0, " -2.5 ": -2.5},
         **dict.fromkeys(["", ".", "NaN", "Infinity", "1e999", "1d", "0x1A", "3,5", "1\n", "٣"]),

@@ -25,7 +25,7 @@ from ledewire.sources.stored import KeyedTable, newest_per
 from ledewire.sources.tables import read_table
 from tests.support import assert_same, at, frame, rows, run_sql
 
-TEXTS = st.none() | st.text() | st.sampled_from(['"\\\r\n ', " padded ", "null"])
+TEXTS = st.none() | st.text() | st.sampled_from(['"\\\r\n\u2028', " padded ", "null"])
 TIMES = st.none() | st.datetimes(datetime(1, 1, 2), datetime(9999, 1, 1), timezones=st.just(UTC))
 ONE_HEADLINE = [("alpha", "Title", "u1", at("10:00:00.000001"))]
 

@@ -127,8 +127,9 @@ def test_windowed_keywords_drop_only_late_rows(spark, data_dir):
     assert len(counted) == len(result) and punctual <= counted <= everything
 
 
+@pytest.mark.parametrize("dealt", ["sightings", "events"])
 @pytest.mark.parametrize("ahead", [0, 1], ids=["headlines", "events"])
-def test_either_stream_of_the_join_may_run_ahead(spark, tmp_path, ahead):
+def test_either_stream_of_the_join_may_run_ahead(spark, tmp_path, ahead, dealt):
     days = [1, 2, 3]
     sighted = [{"url": "u", "source": "s", "polled_at": at("23:00", day)} for day in days] * 2
     cited = [
@@ -141,13 +142,34 @@ def test_either_stream_of_the_join_may_run_ahead(spark, tmp_path, ahead):
         Replay.day_by_day(events.timed_events(frame(spark, cited, "world_events")), "added_at"),
     ]
     streams = [replay.stream for replay in replays]
-    job = events.stream_event_story_join(*streams, str(tmp_path), salts=2)
+    hot = frame(spark, [("u", 2, dealt)], events.HOT_URL_SCHEMA)
+    job = events.stream_event_story_join(*streams, hot, str(tmp_path))
     replays[ahead].release_all()
     pairs = backfill(job, replays[1 - ahead]).select("polled_at", "globaleventid")
     assert_same(pairs, [(at("23:00", day), f"{day}010000") for day in days] * 2)
     assert state_rows(job.query) == 2 + 2 * 2
 
 
+def test_only_hot_urls_are_salted_and_on_their_larger_side(spark):
+    sighted = ["live"] * 40 + ["cited"] + [f"rare{number}" for number in range(28)]
+    cited = ["cited"] * 30 + ["live"]
+    headlines = frame(spark, [{"url": url} for url in sighted], "headlines")
+    stored = frame(spark, [event(*[None] * 6, sourceurl=url) for url in cited], "world_events")
+    hot = events.hot_urls(headlines, stored, shares=10)
+    assert rows(hot) == [("cited", 13, "events"), ("live", 17, "sightings")]
+
+
+def test_a_restarted_join_keeps_its_first_salts(spark, tmp_path):
+    sighted = frame(spark, [{"url": "u", "polled_at": at("10:00")}] * 9, "headlines")
+    cited = events.timed_events(frame(spark, [event(*[None] * 6, sourceurl="u")], "world_events"))
+    replays = [Replay.day_by_day(sighted, "polled_at"), Replay.day_by_day(cited, "added_at")]
+    streams = [replay.stream for replay in replays]
+    for replay, salts in zip(replays, [[("u", 5, "sightings")], []]):
+        hot = frame(spark, salts, events.HOT_URL_SCHEMA)
+        pairs = backfill(events.stream_event_story_join(*streams, hot, str(tmp_path)), replay)
+    assert pairs.count() == 9
+
+
 def test_live_tables_can_be_read_while_running_and_start_only_once(spark, tmp_path):
     log, state = tmp_path / "log", str(tmp_path / "state")
     stream = stream_headlines(spark, str(log))
