@@ -9,6 +9,7 @@ from ledewire.operators.topic_model import TOPICS
 from ledewire.plans.catalog import JOBS
 from ledewire.session import build_session
 from ledewire.sources.headline_log import MAX_FILES_PER_BATCH
+from ledewire.streaming.feeds import POLL_INTERVAL
 
 # A file of the log is dated when written but visible only once its whole append is done.
 SETTLING_TIME = timedelta(minutes=15)
@@ -21,6 +22,7 @@ _OPTIONS = {
     "--registry": {"required": True, "help": "CSV file with a header, or Parquet: source, url"},
     "--polls": {"help": "take the feeds from this Parquet table of polls instead of the network"},
     "--tick": {"type": int, "help": "number of this poll, which lands once; default: Unix time"},
+    "--every": {"default": POLL_INTERVAL, "help": "time between polls; default: %(default)s"},
     "--salvage": {"action": "store_true", "help": "also land what is readable in damaged feeds"},
     "--log": {"required": True, "help": "folder of the JSON-lines headline log"},
     "--reports": {"help": "folder that keeps the outcome of every feed and tick"},
@@ -42,6 +44,7 @@ _OPTIONS = {
 
 _COMMANDS = {
     commands.ingest: ["--registry", "--log", "--reports", "--polls", "--tick", "--salvage"],
+    commands.poll: ["--registry", "--log", "--state", "--every", "--salvage"],
     commands.live: ["--log", "--state", "--max-files"],
     commands.dashboard: ["--state"],
     commands.brief: ["--registry", "--log", "--state", "--polls"],

@@ -14,7 +14,7 @@ from ledewire.schemas import TABLE_SCHEMAS
 from ledewire.sources import exports, headline_log
 from ledewire.sources.fetchers import Fetcher, live_fetcher, recorded_fetcher
 from ledewire.sources.model_clients import configured_client
-from ledewire.streaming import briefing, counts, live_tables, stories
+from ledewire.streaming import briefing, counts, feeds, live_tables, stories
 from ledewire.workspace import new_folder
 
 LOG_STREAMS = {
@@ -35,6 +35,13 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     _show(spark.read.parquet(f"{reports}/batch={batch}").orderBy("tick", "source"), args)
 
 
+def poll(spark: SparkSession, args: Namespace) -> None:
+    """Poll the registered feeds into the log again and again, until stopped."""
+    registry = _registry(spark, args)
+    job = feeds.keep_polling(registry, live_fetcher, args.log, args.state, args.every, args.salvage)
+    job.query.awaitTermination()
+
+
 def live(spark: SparkSession, args: Namespace) -> None:
     """Keep the live tables up to date from the log until stopped."""
     live_tables.run_live_tables(spark, args.log, args.state, args.max_files)

@@ -110,14 +110,13 @@ def country_coverage(headlines: DataFrame, events: DataFrame) -> DataFrame:
     )
     named_places = as_lookup(places.select("name", "country").dropna())
     matcher = build_matcher(places.select("name").dropna().distinct())
-    titles = headlines.groupBy("title").agg(F.count("*").alias("headlines"))
     in_headlines = (
-        mentions(titles, matcher)
+        _hit_sets(headlines, matcher)
         .join(named_places, "name")
-        .drop("name")
+        .select("hits", "rows", "country")
         .distinct()
         .groupBy("country")
-        .agg(F.sum("headlines").alias("headlines"))
+        .agg(F.sum("rows").alias("headlines"))
     )
     in_events = places.groupBy("country").agg(F.sum("count").alias("events"))
     return in_events.join(in_headlines, "country", "left").fillna(0)
@@ -133,13 +132,11 @@ def source_entity_tone(headlines: DataFrame, events: DataFrame) -> DataFrame:
     tones = materialize(
         event_names(toned_events).groupBy("name").agg(F.avg("avgtone").alias("tone"))
     )
-    titles = headlines.groupBy("source", "title").agg(F.count("*").alias("rows"))
     toned_rows = F.when(F.col("tone").isNotNull(), F.col("rows"))
     return (
-        build_matcher(tones)(titles, F.lower("title"))
-        .withColumn("name", F.explode_outer("hits"))
+        _hit_sets(headlines, build_matcher(tones), by=["source"])
         .join(as_lookup(tones), "name", "left")
-        .groupBy(*titles.columns)
+        .groupBy("source", "hits", "rows")
         .agg(F.avg("tone").alias("tone"))
         .groupBy("source")
         .agg(
@@ -193,6 +190,19 @@ def actor_influence(events: DataFrame, iterations: int = 20) -> DataFrame:
     return page_rank(edges, iterations).withColumnRenamed("node", "name")
 
 
+def _hit_sets(headlines: DataFrame, matcher: Matcher, by: Sequence[str] = ()) -> DataFrame:
+    """Count the ``rows`` with the same ``hits``, and repeat each count once per ``name`` in them.
+
+    Only these counts are shuffled, not the titles. Rows without a hit get a null name.
+    """
+    return (
+        matcher(headlines.select(*by, "title"), F.lower("title"))
+        .groupBy(*by, "hits")
+        .agg(F.count("*").alias("rows"))
+        .withColumn("name", F.explode_outer("hits"))
+    )
+
+
 def _newest_slices(arrivals: DataFrame, slices: DataFrame) -> DataFrame:
     """As-of join: give each distinct ``polled_at`` the latest ``slice_at`` at or before it."""
     timeline = (

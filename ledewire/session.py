@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Text compresses well and is costly per byte, so even small shuffles deserve several cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Unlike the default encoding of times, this one lets readers skip data by its statistics.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,39 +1,65 @@
 """Streams of feed polls: landing them in the log, and watching the feeds' health."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledewire.operators.feed_health import feed_health, poll_outcomes
-from ledewire.operators.ingest import poll_feeds, polled_headlines
+from ledewire.operators.ingest import ingest, poll_feeds, polled_headlines
 from ledewire.sources import folders
-from ledewire.sources.fetchers import recorded_fetcher
+from ledewire.sources.fetchers import Fetcher, recorded_fetcher
 from ledewire.sources.headline_log import scan_headlines, write_headlines
 from ledewire.sources.stored import VERSION, KeyedTable
 from ledewire.streaming.sinks import Running, batch_sink
 from ledewire.workspace import cached
 
+POLL_INTERVAL = "60 seconds"
+
 _HEALTH_SCHEMA = (
     "url string, polls bigint, failures bigint, failing_streak bigint, last_success_at timestamp"
 )
 
 
-def stream_ingest(
-    polls: DataFrame, registry: DataFrame, log_dir: str, state_dir: str, **trigger
+def keep_polling(
+    registry: DataFrame,
+    fetcher_for: Callable[[int], Fetcher],
+    log_dir: str,
+    state_dir: str,
+    interval: str = POLL_INTERVAL,
+    salvage: bool = False,
 ) -> Running:
-    """Append the headlines of arriving polls to the log, each poll exactly once.
+    """Poll the registered feeds into the log at every ``interval``, until stopped.
 
-    An append is named after the stream and the batch, so a batch that is delivered again finds
-    itself already landed, while other ingesters can share the log.
+    Each micro-batch is one tick and gets its fetcher from ``fetcher_for``. Ticks count on across
+    restarts and each lands once. Their reports go to ``<state_dir>/reports``.
     """
+    spark = registry.sparkSession
+    folders.ensure(spark, log_dir)
+
+    def poll(_: DataFrame, tick: int) -> bool:
+        batch = _batch_name(spark, tick)
+        ingest(registry, fetcher_for(tick), log_dir, f"{state_dir}/reports", batch, salvage)
+        return True
+
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    read = partial(scan_headlines, spark, log_dir)
+    return batch_sink(ticks, state_dir, poll, read, processingTime=interval)
+
+
+def stream_ingest(
+    polls: DataFrame, registry: DataFrame, log_dir: str, state_dir: str, **trigger
+) -> Running:
+    """Append the headlines of polls that another process fetches to the log, each exactly once."""
     spark = polls.sparkSession
     folders.ensure(spark, log_dir)
 
     def land(batch: DataFrame, number: int) -> bool:
-        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         headlines = polled_headlines(poll_feeds(registry, recorded_fetcher(batch)))
-        return write_headlines(headlines, log_dir, f"{stream_id}-{number}")
+        return write_headlines(headlines, log_dir, _batch_name(spark, number))
 
-    return batch_sink(polls, state_dir, land, lambda: scan_headlines(spark, log_dir), **trigger)
+    return batch_sink(polls, state_dir, land, partial(scan_headlines, spark, log_dir), **trigger)
 
 
 def stream_feed_health(
@@ -53,6 +79,15 @@ def stream_feed_health(
     return batch_sink(poll_outcomes(polls), path, store, table.read, name, **trigger)
 
 
+def _batch_name(spark: SparkSession, number: int) -> str:
+    """Name an append after the running stream and its batch.
+
+    A batch that is delivered again then finds itself landed, while other streams can share the log.
+    """
+    stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{stream_id}-{number}"
+
+
 def _merge_health(summaries: DataFrame) -> DataFrame:
     succeeded_in = F.when(F.col("last_success_at").isNotNull(), F.col(VERSION))
     superseded = F.col(VERSION) < F.max(succeeded_in).over(Window.partitionBy("url"))

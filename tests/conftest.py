@@ -10,10 +10,14 @@ from tests.support import sample_dir, settings, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     chosen = {
-        "spark.master": "local[4]",
+        # Four cores, and a second attempt for a task that fails.
+        "spark.master": "local[4,2]",
         "spark.sql.shuffle.partitions": "3",
         # An awkward zone shows up any result that leans on the session's clock.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
+        # The tests repeat the same plans, also in streams, so generated code is worth keeping.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     # Started elsewhere, the Python workers cannot import the package, just as on a cluster.

@@ -10,6 +10,7 @@ from datetime import UTC, datetime
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -38,6 +39,17 @@ def frame(spark: SparkSession, data: Iterable, schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(data, schema))
 
 
+def failing_once(source: DataFrame) -> DataFrame:
+    """Make every task die after giving out its rows, the first time it runs."""
+
+    def die_late(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    return source.mapInArrow(die_late, source.schema)
+
+
 def write_tables(folder, **tables: Iterable) -> str:
     """Write a data folder; the tables that are not given are empty."""
     for name in TABLE_SCHEMAS:

@@ -45,6 +45,13 @@ def test_export_lines_are_unzipped_and_split_once(spark):
     assert plan.count("MapInArrow") == plan.count("split(") == 1
 
 
+@pytest.mark.parametrize(
+    "name", ["top_keywords", "keyword_digest", "country_coverage", "source_entity_tone"]
+)
+def test_counts_are_shuffled_rather_than_titles(spark, name):
+    assert not re.search(r"hashpartitioning\([^)]*title", plan_of(spark, name))
+
+
 def test_matching_a_small_dictionary_needs_no_shuffle(spark):
     assert not re.search("Exchange|Join", plan_of(spark, "match_headlines"))
 

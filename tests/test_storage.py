@@ -23,7 +23,7 @@ from ledewire.sources.headline_log import (
 )
 from ledewire.sources.stored import KeyedTable, newest_per
 from ledewire.sources.tables import read_table
-from tests.support import assert_same, at, frame, rows, run_sql
+from tests.support import assert_same, at, failing_once, frame, rows, run_sql
 
 TEXTS = st.none() | st.text() | st.sampled_from(['"\\\r\n\u2028', " padded ", "null"])
 TIMES = st.none() | st.datetimes(datetime(1, 1, 2), datetime(9999, 1, 1), timezones=st.just(UTC))
@@ -71,6 +71,12 @@ def test_a_write_that_is_cut_off_shows_nothing_and_can_be_repeated(spark, tmp_pa
     assert scan_headlines(spark, str(tmp_path)).count() == 100
 
 
+def test_a_task_that_runs_again_appends_once(spark, tmp_path):
+    headlines = frame(spark, ONE_HEADLINE * 5, HEADLINE_SCHEMA)
+    write_headlines(failing_once(headlines), str(tmp_path))
+    assert rows(scan_headlines(spark, str(tmp_path))) == ONE_HEADLINE * 5
+
+
 def test_a_filter_on_arrival_does_not_open_older_files(spark, tmp_path):
     # The older file is corrupted on purpose: reading it would fail.
     files = {"old.json.gz": ("no gzip", at("09:00")), "new.json": ('{"title": "a"}', at("11:00"))}

@@ -12,13 +12,14 @@ from ledewire.plans import keywords as keyword_jobs
 from ledewire.plans.catalog import JOBS
 from ledewire.schemas import HEADLINE_SCHEMA
 from ledewire.sources import folders
+from ledewire.sources.fetchers import live_fetcher
 from ledewire.sources.headline_log import stream_headlines, write_headlines
 from ledewire.sources.tables import read_table
 from ledewire.streaming import counts, events, feeds, live_tables, stories
 from ledewire.streaming.replay import Replay, backfill, catch_up
 from ledewire.streaming.sinks import stopping
 from tests import brute_force
-from tests.odd_rows import event
+from tests.odd_rows import event, rss
 from tests.support import assert_same, at, frame, records, rows, run_sql
 
 
@@ -85,6 +86,29 @@ def test_a_crash_around_a_write_loses_and_doubles_nothing(
     assert_same(backfill(start(), replay), expected)
 
 
+def test_polling_counts_on_after_a_crash_and_lands_each_tick_once(spark, tmp_path):
+    registry = frame(spark, [("alpha", "f")], "feed_registry")
+
+    def poll_until(fatal_tick: int):
+        def fetcher_for(tick: int):
+            if tick == fatal_tick:
+                raise OSError("power cut")
+            document = rss(f"<title>{tick}</title>").encode()
+            return live_fetcher(tick, lambda url: document)
+
+        log, state = f"{tmp_path}/log", f"{tmp_path}/state"
+        job = feeds.keep_polling(registry, fetcher_for, log, state, interval="0 seconds")
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            job.query.awaitTermination()
+        return job.read()
+
+    for fatal_tick in range(3):
+        poll_until(fatal_tick)
+    assert rows(poll_until(3).select("title")) == [("0",), ("1",), ("2",)]
+    reports = spark.read.parquet(f"{tmp_path}/state/reports")
+    assert rows(reports.select("tick", "entries")) == [(0, 1), (1, 1), (2, 1)]
+
+
 def test_known_stories_are_remembered_across_a_restart(spark, odd_dir, tmp_path):
     replay = Replay.day_by_day(read_table(spark, odd_dir, "headlines"), "polled_at")
     while replay.release():

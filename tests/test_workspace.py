@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledewire import workspace
-from tests.support import executed_plan, frame, rows, settings
+from tests.support import executed_plan, failing_once, frame, rows, settings
 
 
 def cluster_session(**conf) -> Mock:
@@ -34,6 +34,13 @@ def test_materialized_rows_are_files_in_the_shared_folder(spark):
     assert (stored.count(), total) == (5, 10) and set(shared.glob("*/rdd-*")) - before
 
 
+@pytest.mark.parametrize("store", [workspace.materialize, workspace.materialize_as_table])
+def test_a_task_that_runs_again_is_stored_and_measured_once(spark, store):
+    numbers = failing_once(spark.range(0, 100, 1, 2))
+    stored, total = workspace.materialize_with_sum(numbers, F.col("id"), store)
+    assert (stored.count(), total) == (100, 4950)
+
+
 def test_a_loop_of_self_joins_keeps_a_true_size_estimate(spark, capsys):
     table = spark.range(10)
     for _ in range(4):
