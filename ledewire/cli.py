@@ -65,7 +65,10 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:28}{job.purpose}")
         return
     settings = dict(setting.split("=", 1) for setting in args.conf or [])
-    args.command(build_session(settings), args)
+    try:
+        args.command(build_session(settings), args)
+    except KeyboardInterrupt:
+        raise SystemExit("Stopped.") from None
 
 
 def _parser() -> argparse.ArgumentParser:

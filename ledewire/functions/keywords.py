@@ -10,13 +10,14 @@ MIN_KEYWORD_LENGTH = 3
 # Function words and newsroom filler that are never reported as keywords, in alphabetical order.
 STOP_WORDS = tuple(
     """
-    about above after again all also and any are around back because been before being between
-    both but can come could day did does down during each even every few find first for from get
-    going had has have her here him his how into its just know last like long made make man many
-    may might more most much new news nor not now off one only other our out over own part said
-    same say says shall she should some still such take than that the their them then these they
-    thing this those through too two under until very video was way well were what when where
-    which who whom why will with would year years your
+    a about above after again all also an and any are around as at back be because been before
+    being between both but by can come could day did do does down during each even every few find
+    first for from get going had has have he her here him his how if in into is it its just know
+    last like long made make man many may me might more most much my new news no nor not now of
+    off on one only or other our out over own part said same say says shall she should so some
+    still such take than that the their them then these they thing this those through to too two
+    under until up us very video was way we well were what when where which who whom why will with
+    would year years your
     """.split()
 )
 

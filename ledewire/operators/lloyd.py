@@ -80,6 +80,7 @@ class Centres(NamedTuple):
     def nearest(self, titles: Titles) -> tuple[np.ndarray, np.ndarray]:
         """Return each title's nearest topic, ties to the lowest, and its squared distance."""
         value, size = titles.count * self.weights[titles.bucket], len(titles.headlines)
+        # |x - c|² = |c|² - 2 x·c + |x|², and the last term is the same for every centre.
         gaps = np.stack(
             [
                 np.square(centre).sum()
@@ -116,11 +117,11 @@ def refine(vectors: DataFrame, models: Models, iterations: int, by: str | None =
     A model leaves the loop when a pass changes nothing, since no later pass could.
     """
     models, moving = dict(models), models
-    with cached(vectors.select(*VECTOR_COLUMNS, *filter(None, [by]))) as vectors:
+    with cached(_blocks(vectors.select(*VECTOR_COLUMNS, *filter(None, [by])))) as blocks:
         for _ in range(iterations):
             if not moving:
                 break
-            moved = _reassign(vectors, moving, by)
+            moved = _reassign(blocks, moving, by)
             moving = {key: new for key, new in moved.items() if not new.same_as(models[key])}
             models.update(moved)
     return models
@@ -161,14 +162,29 @@ def _by_model(
     return ((model, batch.filter(owners == model)) for model in np.unique(owners).tolist())
 
 
-def _reassign(vectors: DataFrame, models: Models, by: str | None) -> Models:
-    def tallies(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        for model, rows in _by_model(batch, by, list(models)):
-            if model in models:
-                titles, centres = Titles.of(rows), models[model]
-                yield model, titles.tally(centres.nearest(titles)[0], len(centres.points))
+def _blocks(vectors: DataFrame) -> DataFrame:
+    """Pack each Arrow batch into one binary value, which later passes get without conversion."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = pa.BufferOutputStream()
+            with pa.ipc.new_stream(block, batch.schema) as writer:
+                writer.write(batch)
+            yield pa.record_batch({"block": [block.getvalue().to_pybytes()]})
 
-    return _add_up(vectors, tallies)
+    return vectors.mapInArrow(pack, "block binary")
+
+
+def _reassign(blocks: DataFrame, models: Models, by: str | None) -> Models:
+    def tallies(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        for block in batch["block"]:
+            unpacked = pa.ipc.open_stream(block.as_buffer()).read_next_batch()
+            for model, rows in _by_model(unpacked, by, list(models)):
+                if model in models:
+                    titles, centres = Titles.of(rows), models[model]
+                    yield model, titles.tally(centres.nearest(titles)[0], len(centres.points))
+
+    return _add_up(blocks, tallies)
 
 
 def _add_up(vectors: DataFrame, tallies: Tallies) -> Models:

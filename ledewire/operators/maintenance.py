@@ -27,7 +27,7 @@ _STORY_SCHEMA = (
 
 def story_table(spark: SparkSession, path: str) -> KeyedTable:
     """Open the table with one row per story; ``title`` is the last seen, at ``titled_at``."""
-    return KeyedTable(spark, path, _STORY_SCHEMA, _merge_stories)
+    return KeyedTable(spark, path, _STORY_SCHEMA, STORY_KEY, _merge_stories)
 
 
 def upsert_stories(table: KeyedTable, headlines: DataFrame, until: datetime) -> bool:
@@ -62,11 +62,12 @@ def _merge_stories(stories: DataFrame) -> DataFrame:
 
 def hourly_keyword_table(spark: SparkSession, path: str) -> KeyedTable:
     """Open the table of ``(hour, word, count)``."""
+    keys = ["hour", "word"]
 
     def add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("hour", "word").agg(F.sum("count").alias("count"))
+        return counts.groupBy(keys).agg(F.sum("count").alias("count"))
 
-    return KeyedTable(spark, path, "hour timestamp, word string, count bigint", add_up)
+    return KeyedTable(spark, path, "hour timestamp, word string, count bigint", keys, add_up)
 
 
 def upsert_hourly_keywords(table: KeyedTable, headlines: DataFrame, until: datetime) -> bool:
@@ -99,7 +100,7 @@ def event_history(spark: SparkSession, path: str) -> KeyedTable:
     A stored ``fingerprint`` of the row settles the last ties, so readers can skip unused columns.
     """
     schema = f"{EVENT_SCHEMA}, origin string, fingerprint bigint"
-    return KeyedTable(spark, path, schema, _newest_events)
+    return KeyedTable(spark, path, schema, ["globaleventid"], _newest_events)
 
 
 def upsert_events(table: KeyedTable, events: DataFrame, origin: str = "export") -> None:

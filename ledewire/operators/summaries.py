@@ -13,9 +13,11 @@ from ledewire.functions.times import utc_date, utc_hour
 from ledewire.operators.keywords import TOP_KEYWORDS, keyword_counts, top_keywords
 from ledewire.sources.model_clients import TIMEOUT_MS, URL_SETTING, ModelClient
 
+# The model, reply length and randomness that a chat request asks for.
 DEFAULT_MODEL = "gpt-4o-mini"
 MAX_TOKENS = 150
 TEMPERATURE = 0.7
+
 MAX_DIGEST_KEYWORDS = 15
 MAX_SUMMARY_WORDS = 80
 

@@ -4,16 +4,23 @@ HEADLINE_COLUMNS = ("source", "title", "url", "ts")
 HEADLINE_SCHEMA = "source string, title string, url string, ts timestamp"
 
 # The 61 columns of a world event, in the order in which an export lists them.
-_ACTOR_PARTS = """code name countrycode knowngroupcode ethniccode religion1code religion2code
-    type1code type2code type3code""".split()
-_PLACE_PARTS = "type fullname countrycode adm1code adm2code lat long featureid".split()
-EVENT_COLUMNS = (
-    *"globaleventid sqldate monthyear eventyear fractiondate".split(),
-    *(actor + part for actor in ("actor1", "actor2") for part in _ACTOR_PARTS),
-    *"isrootevent eventcode eventbasecode eventrootcode quadclass".split(),
-    *"goldsteinscale nummentions numsources numarticles avgtone".split(),
-    *(f"{role}geo_{part}" for role in ("actor1", "actor2", "action") for part in _PLACE_PARTS),
-    *"dateadded sourceurl".split(),
+EVENT_COLUMNS = tuple(
+    """
+    globaleventid sqldate monthyear eventyear fractiondate
+    actor1code actor1name actor1countrycode actor1knowngroupcode actor1ethniccode
+    actor1religion1code actor1religion2code actor1type1code actor1type2code actor1type3code
+    actor2code actor2name actor2countrycode actor2knowngroupcode actor2ethniccode
+    actor2religion1code actor2religion2code actor2type1code actor2type2code actor2type3code
+    isrootevent eventcode eventbasecode eventrootcode quadclass
+    goldsteinscale nummentions numsources numarticles avgtone
+    actor1geo_type actor1geo_fullname actor1geo_countrycode actor1geo_adm1code actor1geo_adm2code
+    actor1geo_lat actor1geo_long actor1geo_featureid
+    actor2geo_type actor2geo_fullname actor2geo_countrycode actor2geo_adm1code actor2geo_adm2code
+    actor2geo_lat actor2geo_long actor2geo_featureid
+    actiongeo_type actiongeo_fullname actiongeo_countrycode actiongeo_adm1code actiongeo_adm2code
+    actiongeo_lat actiongeo_long actiongeo_featureid
+    dateadded sourceurl
+    """.split()
 )
 EVENT_SCHEMA = ", ".join(f"{column} string" for column in EVENT_COLUMNS)
 

@@ -44,8 +44,10 @@ _LINE_SCHEMA = "url string, line_no int, line string, failed boolean, error stri
 _LINES_PER_BATCH = 10_000
 _CHARACTERS_PER_READ = 2**20
 
+# A manifest line up to its third field, which is captured if it names an export.
 _GAP = r"[\s&&[^\n]]"
 _EXPORT_LINE = rf"(?U)(?:^|\n){_GAP}*+\S++{_GAP}++\S++{_GAP}++(\S*?(?i:export)\S*)"
+# A quoted field, capturing what is inside the quotes and what follows them up to the next tab.
 _QUOTED = r'"((?:[^"]++|"")*+)"?([^\t]*+)'
 _FIELD = rf"\t({_QUOTED}|[^\t]*+)"
 

@@ -58,8 +58,9 @@ class KeyedTable:
 
     An upsert writes only the rows that change, so its cost follows the batch and not the table.
     Reading folds the changes into the last snapshot with ``merge``, which gets the stored rows and
-    their ``version`` and returns one row per key. Every ``snapshot_every`` upserts the folded table
-    is written as a new snapshot, which bounds the number of stored rows a reader meets per key.
+    their ``version`` and returns one row per key; by default the newest row wins. Every
+    ``snapshot_every`` upserts the folded table is written as a new snapshot, which bounds the
+    number of stored rows a reader meets per key.
 
     Only the newest ``snapshots/version=<n>`` and ``changes/after=<n>`` are in use.
     """
@@ -69,12 +70,14 @@ class KeyedTable:
         spark: SparkSession,
         path: str,
         schema: StructType | str,
-        merge: Merge,
+        keys: Sequence[str],
+        merge: Merge | None = None,
         snapshot_every: int = 16,
     ):
         self.path = path
         self._snapshots = BatchTable(spark, f"{path}/snapshots", schema)
-        self._merge = merge
+        self._keys = list(keys)
+        self._merge = merge or self._newest
         self._snapshot_every = snapshot_every
 
     def version(self) -> int | None:
@@ -105,9 +108,9 @@ class KeyedTable:
         return self._merge(rows).select(changes.schema.names)
 
     def snapshot(self) -> None:
-        """Write the table out as plain Parquet with one row per key."""
+        """Write the table out as plain Parquet, sorted so that a filter on the key skips data."""
         if (version := self.version()) is not None:
-            self._snapshots.append(self.read(), version)
+            self._snapshots.append(self.read().sortWithinPartitions(self._keys), version)
 
     def _current_parts(self) -> tuple[list[int], BatchTable]:
         """Return the newest snapshot's version, if there is one, and the changes since."""
@@ -115,12 +118,7 @@ class KeyedTable:
         folder = f"{self.path}/changes/after={snapshot[0] if snapshot else 'start'}"
         return snapshot, BatchTable(self._snapshots.spark, folder, self._snapshots.schema)
 
-
-def newest_per(*keys: str) -> Merge:
-    """Return the merge in which the row of the latest upsert replaces older rows of its key."""
-
-    def merge(rows: DataFrame) -> DataFrame:
-        values = [column for column in rows.columns if column not in (*keys, VERSION)]
-        return rows.groupBy(*keys).agg(*(F.max_by(name, VERSION).alias(name) for name in values))
-
-    return merge
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        values = [column for column in rows.columns if column not in (*self._keys, VERSION)]
+        newest = (F.max_by(name, VERSION).alias(name) for name in values)
+        return rows.groupBy(self._keys).agg(*newest)

@@ -2,27 +2,40 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledewire.functions.times import EPOCH, HOUR, floor_time, micros
 from ledewire.operators.keywords import TOP_KEYWORDS, keyword_counts
 from ledewire.operators.ranking import top
 from ledewire.operators.volume import ALLOWED_DELAY, count_by_source_and_hour
-from ledewire.sources.stored import BatchTable
+from ledewire.sources.stored import BatchTable, KeyedTable
 from ledewire.streaming.sinks import Running, append_sink, batch_sink, upsert_sink
 
 TRACKED_WORDS = 10_000
 
 
+def source_volume_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Open the table of :func:`stream_source_volume`, from any process."""
+    schema = "source string, hour timestamp, count bigint"
+    return KeyedTable(spark, path, schema, keys=["source", "hour"])
+
+
 def stream_source_volume(headlines: DataFrame, path: str, **trigger) -> Running:
     """Keep a stored table of ``(source, hour, count)``. A late row raises its old hour."""
-    return upsert_sink(count_by_source_and_hour(headlines), ["source", "hour"], path, **trigger)
+    table = source_volume_table(headlines.sparkSession, path)
+    return upsert_sink(count_by_source_and_hour(headlines), table, **trigger)
+
+
+def word_count_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Open the table of :func:`stream_top_words`, from any process."""
+    return KeyedTable(spark, path, "word string, count bigint", keys=["word"])
 
 
 def stream_top_words(headlines: DataFrame, path: str, **trigger) -> Running:
     """Keep a stored table of ``(word, count)`` for every keyword ever seen."""
-    return upsert_sink(keyword_counts(headlines), ["word"], path, **trigger)
+    table = word_count_table(headlines.sparkSession, path)
+    return upsert_sink(keyword_counts(headlines), table, **trigger)
 
 
 def stream_drop_late(

@@ -2,13 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledewire.operators.events import country_summary, timed_events
 from ledewire.operators.stories import story_sightings
 from ledewire.sources import folders
 from ledewire.sources.exports import archive_events
+from ledewire.sources.stored import KeyedTable
 from ledewire.streaming.sinks import Running, append_sink, upsert_sink
 from ledewire.workspace import as_lookup
 
@@ -18,12 +19,18 @@ HOT_URL_SCHEMA = "url string, salts bigint, dealt string"
 _SALTS_PER_SHARE = 4
 
 
+def country_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Open the table of :func:`stream_country_summary`, from any process."""
+    schema = "country string, events bigint, avg_tone double"
+    return KeyedTable(spark, path, schema, keys=["country"])
+
+
 def stream_country_summary(
     archives: DataFrame, path: str, name: str = "by_country", **trigger
 ) -> Running:
     """Publish running ``(country, events, avg_tone)`` as exports arrive; bad ones add nothing."""
-    summary = country_summary(archive_events(archives))
-    return upsert_sink(summary, ["country"], path, name, **trigger)
+    table = country_table(archives.sparkSession, path)
+    return upsert_sink(country_summary(archive_events(archives)), table, name, **trigger)
 
 
 def hot_urls(headlines: DataFrame, events: DataFrame, shares: int | None = None) -> DataFrame:

@@ -62,6 +62,11 @@ def stream_ingest(
     return batch_sink(polls, state_dir, land, partial(scan_headlines, spark, log_dir), **trigger)
 
 
+def feed_health_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Open the table of :func:`stream_feed_health`, from any process."""
+    return KeyedTable(spark, path, _HEALTH_SCHEMA, ["url"], _merge_health)
+
+
 def stream_feed_health(
     polls: DataFrame, path: str, name: str = "feed_health", **trigger
 ) -> Running:
@@ -70,7 +75,7 @@ def stream_feed_health(
     Each batch is summarised on its own and the summaries are merged, so a busy url never has its
     polls gathered in one task.
     """
-    table = KeyedTable(polls.sparkSession, path, _HEALTH_SCHEMA, _merge_health)
+    table = feed_health_table(polls.sparkSession, path)
 
     def store(outcomes: DataFrame, number: int) -> bool:
         with cached(outcomes):

@@ -17,7 +17,7 @@ from ledewire.operators.keywords import keyword_counts, top_keywords
 from ledewire.operators.ranking import rank_all
 from ledewire.operators.volume import count_by_source, count_by_window, rank_sources, window_start
 from ledewire.sources.headline_log import MAX_FILES_PER_BATCH, stream_headlines
-from ledewire.sources.stored import KeyedTable, newest_per
+from ledewire.sources.stored import KeyedTable
 from ledewire.streaming.sinks import query_writing_to, stopping, upsert_sink
 
 INTERVAL = "1 second"
@@ -53,8 +53,8 @@ def start_live_tables(
     running = live_queries(headlines.sparkSession, state_dir)
 
     def start(name: str) -> StreamingQuery:
-        table, path = LIVE_TABLES[name], _path(state_dir, name)
-        return upsert_sink(table.count(headlines), [table.key], path, name, **trigger).query
+        stored = _stored(headlines.sparkSession, state_dir, name)
+        return upsert_sink(LIVE_TABLES[name].count(headlines), stored, name, **trigger).query
 
     return [start(name) for name in names if name not in running]
 
@@ -75,9 +75,8 @@ def run_live_tables(
 
 def open_live_tables(spark: SparkSession, state_dir: str) -> None:
     """Publish the tables as they are stored now, for a session that doesn't run them."""
-    for name, table in LIVE_TABLES.items():
-        stored = KeyedTable(spark, _path(state_dir, name), table.schema, newest_per(table.key))
-        stored.read().createOrReplaceTempView(name)
+    for name in LIVE_TABLES:
+        _stored(spark, state_dir, name).read().createOrReplaceTempView(name)
 
 
 def query_live_table(spark: SparkSession, sql: str, schema: str) -> DataFrame:
@@ -122,6 +121,11 @@ def _path(state_dir: str, name: str) -> str:
     return f"{state_dir.rstrip('/')}/{name}"
 
 
+def _stored(spark: SparkSession, state_dir: str, name: str) -> KeyedTable:
+    table = LIVE_TABLES[name]
+    return KeyedTable(spark, _path(state_dir, name), table.schema, [table.key])
+
+
 def _stack(label: str, **parts: DataFrame) -> DataFrame:
     stacked, *rest = (rows.withColumn(label, F.lit(name)) for name, rows in parts.items())
     for rows in rest:

@@ -1,6 +1,6 @@
 """Durable, exactly-once outputs for streams."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledewire.sources import folders
-from ledewire.sources.stored import KeyedTable, newest_per
+from ledewire.sources.stored import KeyedTable
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STATE_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -71,11 +71,10 @@ def batch_sink(
 
 
 def upsert_sink(
-    aggregate: DataFrame, keys: Sequence[str], path: str, name: str | None = None, **trigger
+    aggregate: DataFrame, table: KeyedTable, name: str | None = None, **trigger
 ) -> Running:
     """Keep a stored table equal to a running aggregate by upserting the rows that change."""
-    table = KeyedTable(aggregate.sparkSession, path, aggregate.schema, newest_per(*keys))
-    return batch_sink(aggregate, path, table.upsert, table.read, name, **trigger)
+    return batch_sink(aggregate, table.path, table.upsert, table.read, name, **trigger)
 
 
 def query_writing_to(spark: SparkSession, path: str) -> StreamingQuery | None:

@@ -21,7 +21,7 @@ from ledewire.sources.headline_log import (
     scan_sightings,
     write_headlines,
 )
-from ledewire.sources.stored import KeyedTable, newest_per
+from ledewire.sources.stored import KeyedTable
 from ledewire.sources.tables import read_table
 from tests.support import assert_same, at, failing_once, frame, rows, run_sql
 
@@ -89,7 +89,7 @@ def test_a_filter_on_arrival_does_not_open_older_files(spark, tmp_path):
 
 def test_upserts_across_snapshots(spark, tmp_path):
     schema, expected = "key string, value int", {}
-    table = KeyedTable(spark, str(tmp_path), schema, newest_per("key"), snapshot_every=3)
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], snapshot_every=3)
     assert table.version() is None and rows(table.read()) == []
     for version in range(7):
         changes = {None: version, f"k{version % 4}": None if version == 5 else version}

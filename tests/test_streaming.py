@@ -109,6 +109,16 @@ def test_polling_counts_on_after_a_crash_and_lands_each_tick_once(spark, tmp_pat
     assert rows(reports.select("tick", "entries")) == [(0, 1), (1, 1), (2, 1)]
 
 
+def test_another_session_reads_a_streamed_table_while_it_is_written(spark, odd_dir, tmp_path):
+    replay = Replay.day_by_day(read_table(spark, odd_dir, "headlines"), "polled_at")
+    elsewhere, totals = counts.source_volume_table(spark.newSession(), str(tmp_path)), []
+    with stopping([counts.stream_source_volume(replay.stream, str(tmp_path)).query]) as queries:
+        while replay.release():
+            catch_up(queries)
+            totals.append(sum(count for _, _, count in rows(elsewhere.read())))
+    assert totals == [19, 22, 25]
+
+
 def test_known_stories_are_remembered_across_a_restart(spark, odd_dir, tmp_path):
     replay = Replay.day_by_day(read_table(spark, odd_dir, "headlines"), "polled_at")
     while replay.release():
