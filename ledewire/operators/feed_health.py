@@ -52,13 +52,15 @@ def feed_health(outcomes: DataFrame) -> DataFrame:
     in_streak = F.col("last_success").isNull() | (poll > F.col("last_success"))
     return (
         outcomes.join(as_lookup(successes), "url", "left")
-        .groupBy("url")
+        # Grouping by the join key itself would keep Spark from splitting a hot url in the join.
+        .groupBy(F.struct("url").alias("feed"))
         .agg(
             F.count("*").alias("polls"),
             F.count_if("failed").alias("failures"),
             F.count_if(in_streak).alias("failing_streak"),
             F.max("last_success.fetched_at").alias("last_success_at"),
         )
+        .select("feed.url", "polls", "failures", "failing_streak", "last_success_at")
     )
 
 

@@ -30,12 +30,12 @@ def ingest(
     that names its ``batch`` can be repeated without landing twice.
     """
     batch = batch or uuid.uuid4().hex
-    polls = fetch(registry.select("url"))
-    polled = materialize(_per_source(_outcomes(polls), registry))
+    polls = fetch(registry.select("source", "url"))
+    polled = materialize(_outcomes(polls))
     headlines = polled_headlines(polled)
     if salvage:
         recovered = salvage_entries(polls.where(F.col("error").isNull()))
-        headlines = headlines.unionByName(_as_headlines(_per_source(recovered, registry)))
+        headlines = headlines.unionByName(_as_headlines(recovered))
     write_headlines(headlines, log_dir, batch)
     if report_dir is not None:
         write_report = ingest_report(polled).write.parquet
@@ -44,11 +44,8 @@ def ingest(
 
 
 def poll_feeds(registry: DataFrame, fetch: Fetcher) -> DataFrame:
-    """Give one row per poll and registered source, with either its ``entries`` or an ``error``.
-
-    An address that several sources share is fetched and parsed once.
-    """
-    return _per_source(_outcomes(fetch(registry.select("url"))), registry)
+    """Give one row per poll and registered source, with either its ``entries`` or an ``error``."""
+    return _outcomes(fetch(registry.select("source", "url")))
 
 
 def polled_headlines(polled: DataFrame) -> DataFrame:
@@ -73,7 +70,7 @@ def ingest_report(polled: DataFrame) -> DataFrame:
 
 
 def _outcomes(polls: DataFrame) -> DataFrame:
-    return with_entries(polls).withColumns(
+    return with_entries(polls.drop("url")).withColumns(
         {
             "entries": F.when(F.col("error").isNull(), F.col("entries")),
             "error": F.coalesce("error", F.when(F.col("entries").isNull(), NOT_A_FEED)),
@@ -81,9 +78,5 @@ def _outcomes(polls: DataFrame) -> DataFrame:
     )
 
 
-def _per_source(rows: DataFrame, registry: DataFrame) -> DataFrame:
-    return rows.join(registry.select("source", "url"), "url").drop("url")
-
-
 def _as_headlines(entries: DataFrame) -> DataFrame:
     return normalize_entries(entries, now="fetched_at").select("tick", *HEADLINE_COLUMNS)

@@ -105,7 +105,7 @@ def centres_of(vectors: DataFrame, k: int, by: str | None = None) -> Models:
     """Give each model the centres of the topics in ``topic``; without ``by`` it is model 0."""
 
     def tallies(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        for model, rows in _by_model(batch, by, [0]):
+        for model, rows in _by_model(batch, by):
             yield model, Titles.of(rows).tally(rows["topic"].to_numpy(), k)
 
     return _add_up(vectors.select(*VECTOR_COLUMNS, "topic", *filter(None, [by])), tallies)
@@ -135,7 +135,7 @@ def assign(vectors: DataFrame, models: Models, by: str | None = None) -> DataFra
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for model, rows in _by_model(batch, by, list(models)):
+            for model, rows in _by_model(batch, by, models):
                 topics, distances = models[model].nearest(Titles.of(rows))
                 added = [np.full(len(rows), model), topics.astype(np.int32), distances]
                 yield pa.record_batch(rows.select(kept_names).columns + added, names)
@@ -154,12 +154,14 @@ def fit_in_task(titles: Titles, k: int, seed: int, iterations: int) -> np.ndarra
 
 
 def _by_model(
-    batch: pa.RecordBatch, by: str | None, everyone: list[int]
+    batch: pa.RecordBatch, by: str | None, models: Models | None = None
 ) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Pair each model with its rows of the batch. Given ``models``, other rows are left out."""
     if by is None:
-        return ((model, batch) for model in everyone)
+        return ((model, batch) for model in ([0] if models is None else models))
     owners = batch[by].to_numpy()
-    return ((model, batch.filter(owners == model)) for model in np.unique(owners).tolist())
+    present = (model for model in np.unique(owners).tolist() if models is None or model in models)
+    return ((model, batch.filter(owners == model)) for model in present)
 
 
 def _blocks(vectors: DataFrame) -> DataFrame:
@@ -179,10 +181,9 @@ def _reassign(blocks: DataFrame, models: Models, by: str | None) -> Models:
     def tallies(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         for block in batch["block"]:
             unpacked = pa.ipc.open_stream(block.as_buffer()).read_next_batch()
-            for model, rows in _by_model(unpacked, by, list(models)):
-                if model in models:
-                    titles, centres = Titles.of(rows), models[model]
-                    yield model, titles.tally(centres.nearest(titles)[0], len(centres.points))
+            for model, rows in _by_model(unpacked, by, models):
+                titles, centres = Titles.of(rows), models[model]
+                yield model, titles.tally(centres.nearest(titles)[0], len(centres.points))
 
     return _add_up(blocks, tallies)
 

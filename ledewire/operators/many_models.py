@@ -10,15 +10,9 @@ from pyspark.sql import functions as F
 from ledewire.operators import lloyd
 from ledewire.operators.lloyd import Titles, fit_in_task
 from ledewire.operators.terms import distinct_titles, title_vectors
-from ledewire.operators.topic_model import (
-    MAX_ITERATIONS,
-    MIN_ROWS_PER_TOPIC,
-    SEED,
-    TOPICS,
-    corpus_ready,
-)
+from ledewire.operators.topic_model import MAX_ITERATIONS, SEED, TOPICS, corpus_ready
 from ledewire.sources.stored import BatchTable
-from ledewire.workspace import as_lookup, materialize, new_folder, row_bytes
+from ledewire.workspace import as_lookup, new_folder, row_bytes
 
 SOURCE_BYTES_PER_TASK = 16 * 2**20
 MODELS_PER_PASS = 256
@@ -67,30 +61,31 @@ def source_topics(
     Larger ones are spread over the cluster and share their passes. Both ways give the same topics.
     """
     vectors = title_vectors(distinct_titles(headlines.dropna(subset="source"), "source"))
-    sources = materialize(
+    large = as_lookup(
         vectors.groupBy("source")
-        .agg(F.sum("headlines").alias("rows"), F.sum(row_bytes(vectors)).alias("size"))
-        .where(F.col("rows") >= MIN_ROWS_PER_TOPIC * k)
+        .agg(F.sum(row_bytes(vectors)).alias("size"))
+        .where(F.col("size") > bytes_per_task)
     )
-    is_small = F.col("size") <= bytes_per_task
 
     spark = headlines.sparkSession
     of_large_sources = BatchTable(spark, new_folder(spark, "source-topics"), _SOURCE_TOPIC_SCHEMA)
-    large = (row.source for row in sources.where(~is_small).toLocalIterator())
-    for number, names in enumerate(batched(large, MODELS_PER_PASS)):
-        of_large_sources.append(_fit_across_tasks(vectors, list(names), k, seed), number)
+    names = (row.source for row in large.toLocalIterator())
+    for number, sources in enumerate(batched(names, MODELS_PER_PASS)):
+        of_large_sources.append(_fit_across_tasks(vectors, list(sources), k, seed), number)
 
+    of_small_sources = _fit_in_tasks(vectors.join(large, "source", "left_anti"), k, seed)
+    return of_small_sources.unionByName(of_large_sources.read())
+
+
+def _fit_in_tasks(vectors: DataFrame, k: int, seed: int) -> DataFrame:
     def fit_source(table: pa.Table) -> pa.Table:
         (batch,) = table.combine_chunks().to_batches()
-        topics = pa.array(fit_in_task(Titles.of(batch), k, seed, MAX_ITERATIONS), pa.int32())
-        return table.select(["source", "title", "headlines"]).append_column("topic", topics)
-
-    return (
-        vectors.join(as_lookup(sources.where(is_small).select("source")), "source")
-        .groupBy("source")
-        .applyInArrow(fit_source, _SOURCE_TOPIC_SCHEMA)
-        .unionByName(of_large_sources.read())
-    )
+        titles = Titles.of(batch)
+        topics = pa.array(fit_in_task(titles, k, seed, MAX_ITERATIONS), pa.int32())
+        labelled = table.select(["source", "title", "headlines"]).append_column("topic", topics)
+        return labelled if corpus_ready(titles.headlines.sum(), k) else labelled.slice(0, 0)
+
+    return vectors.groupBy("source").applyInArrow(fit_source, _SOURCE_TOPIC_SCHEMA)
 
 
 def _fit_across_tasks(vectors: DataFrame, sources: list[str], k: int, seed: int) -> DataFrame:
@@ -98,6 +93,6 @@ def _fit_across_tasks(vectors: DataFrame, sources: list[str], k: int, seed: int)
         "owner", F.array_position(F.lit(sources), F.col("source"))
     )
     means = lloyd.centres_of(numbered.withColumn("topic", F.lit(0)), 1, by="owner")
-    starts = {owner: mean.split(k, seed) for owner, mean in means.items()}
+    starts = {key: mean.split(k, seed) for key, mean in means.items() if corpus_ready(mean.rows, k)}
     models = lloyd.refine(numbered, starts, MAX_ITERATIONS, by="owner")
     return lloyd.assign(numbered, models, by="owner")

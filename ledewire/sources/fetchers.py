@@ -1,7 +1,7 @@
 """Replaceable ways to get feed documents.
 
-A fetcher takes a table of ``url`` values and returns the polls of each distinct one as
-``(poll_id, tick, url, fetched_at, error, body)``. A tick is one pass over the registry.
+A fetcher takes a table of feeds with a ``url`` and repeats each row once per poll of that url,
+adding ``(poll_id, tick, fetched_at, error, body)``. A tick is one pass over the registry.
 """
 
 import codecs
@@ -21,14 +21,14 @@ _DECLARED_ENCODING = re.compile(rb"""<\?xml[^>]*\sencoding\s*=\s*["']([\w.-]+)""
 
 def recorded_fetcher(polls: DataFrame) -> Fetcher:
     """Answer from a table of earlier polls, for backfills and for work without a network."""
-    return lambda urls: polls.join(urls, "url", "left_semi")
+    return lambda feeds: polls.join(feeds, "url")
 
 
 def live_fetcher(tick: int, download: Download = http_get) -> Fetcher:
-    """Download every feed once, from the executors, and label the polls with ``tick``."""
+    """Download every address once, from the executors, and label the polls with ``tick``."""
 
-    def fetch(urls: DataFrame) -> DataFrame:
-        return fetch_payloads(urls.distinct(), download).select(
+    def fetch(feeds: DataFrame) -> DataFrame:
+        polls = fetch_payloads(feeds.select("url").distinct(), download).select(
             F.xxhash64("url", F.lit(tick)).alias("poll_id"),
             F.lit(tick).cast("bigint").alias("tick"),
             "url",
@@ -36,6 +36,7 @@ def live_fetcher(tick: int, download: Download = http_get) -> Fetcher:
             "error",
             F.pandas_udf(_decode_documents, "string")("content").alias("body"),
         )
+        return polls.join(feeds, "url")
 
     return fetch
 

@@ -221,7 +221,8 @@ def test_each_source_gets_its_own_model(spark, data_dir, headlines):
             assert_sound_clustering(corpus, [(title, topic) for _, title, _, topic in labelled])
 
 
-def test_a_source_too_large_for_a_task_gets_the_same_topics(spark, data_dir):
+@pytest.mark.parametrize("limit", [0, 800])
+def test_a_source_too_large_for_a_task_gets_the_same_topics(spark, data_dir, limit):
     headlines = read_table(spark, data_dir, "headlines")
     in_tasks = many_models.source_topics(headlines)
-    assert_same(many_models.source_topics(headlines, bytes_per_task=800), in_tasks)
+    assert_same(many_models.source_topics(headlines, bytes_per_task=limit), in_tasks)
