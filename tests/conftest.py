@@ -33,6 +33,11 @@ def odd_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows.TABLES)
 
 
+@pytest.fixture(scope="session")
+def null_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("null"), **odd_rows.NULL_TABLES)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

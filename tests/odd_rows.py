@@ -222,3 +222,16 @@ TABLES = {
     "keyword_lists": KEYWORD_LISTS,
     "model_replies": MODEL_REPLIES,
 }
+
+# Tables in which everything that may be null is.
+NULL_TABLES = {
+    "feed_registry": [("alpha", "f1")],
+    "feed_polls": [(number, 0, "f1", at("10:00")) for number in range(2)],
+    "log_lines": [(0, "batch_0.json", "")],
+    "headlines": [{"polled_at": at("10:00")}] * 9,
+    "export_manifests": [(0, at("10:00"))],
+    "export_archives": [("null.export.zip", at("10:00"))],
+    "world_events": [{}] * 2,
+    "keyword_lists": [(0, at("10:00"))],
+    "model_replies": [(0, None, 0)],
+}

@@ -41,6 +41,11 @@ def test_job_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(spark, name, data_dir)
 
 
+@pytest.mark.parametrize("name", STATED_IN_SQL)
+def test_job_matches_its_sql_on_nulls_alone(spark, null_dir, name):
+    assert_matches_sql(spark, name, null_dir)
+
+
 @pytest.mark.parametrize("name", WITH_A_PATH_FOR_LARGE_INPUTS)
 def test_job_matches_its_sql_without_broadcasts(spark, odd_dir, cluster_like, name):
     assert_matches_sql(spark, name, odd_dir)
