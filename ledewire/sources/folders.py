@@ -27,6 +27,12 @@ def is_on_local_disk(spark: SparkSession, path: str) -> bool:
     return file_system.getUri().getScheme() == "file"
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """Return ``path`` as a full URI, which means the same to libraries other than Hadoop."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def ensure(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, location = _locate(spark, folder)
