@@ -95,6 +95,8 @@ def spanning_links(
     If ``among_hosts``, the hosts are joined with each other too. Hosts with one node count as
     connected. There are fewer pairs than sets.
     """
+    if not hosts:
+        return
     sets = [*hosts, *guests]
     host_groups = _collapse(sets, range(len(hosts)), similarity)
     guest_groups = _collapse(sets, range(len(hosts), len(sets)), similarity)
