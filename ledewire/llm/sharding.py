@@ -3,7 +3,7 @@
 Differencing is sequential, so it is applied in levels. Groups are hashed into buckets, and each
 bucket is split into one bundle per shard. The bundles are the items of the next level, until few
 enough are left to be split into the shards themselves. Bundles are about equally heavy and too coarse
-to even out the last difference, so the items of two buckets move up unbundled, as small change.
+to even out the last difference, so the items of two buckets go to the top unbundled, as small change.
 """
 
 import heapq
@@ -67,7 +67,7 @@ def assign_shards(
     a group heavier than an even share gets a shard to itself. Null is a group like any other, a null
     size is 0, and null ids come first. Repeated rows each get a slot.
 
-    A task splits about ``items_per_shard`` × ``shards`` items, at the top level four times as many.
+    A task splits about ``items_per_shard`` × ``shards`` items, at the top level a few times as many.
     All columns of ``docs`` are shuffled, so leave out those that are not needed.
     """
     if shards < 1 or items_per_shard < 4:
@@ -94,7 +94,7 @@ def _shard_of_items(rows: DataFrame, shards: int, per_bucket: int, level: int =
     """Give ``(item, shard)`` for rows ``(item, weight)``, in which an item may occur many times."""
     items = rows.groupBy("item").agg(F.sum("weight").alias("weight"))
     items, count = materialize_with_sum(items, F.lit(1))
-    at_top = count <= BUCKETS_AT_THE_TOP * per_bucket
+    at_top = count <= (BUCKETS_AT_THE_TOP + level * UNBUNDLED_BUCKETS) * per_bucket
 
     def bundle(key: tuple, bucket: pa.Table) -> pa.Table:
         number, bucket = key[0].as_py(), bucket.sort_by("item")
@@ -105,8 +105,11 @@ def _shard_of_items(rows: DataFrame, shards: int, per_bucket: int, level: int =
         return bucket.drop_columns("bucket").append_column("bundle", [(number << 32) + parts])
 
     buckets = 1 if at_top else -(-count // per_bucket)
+    # Above the first level, an item's id names the bucket that it came from.
+    is_change = F.lit(level > 0) & (F.shiftright("item", 32) < UNBUNDLED_BUCKETS)
+    hashed = F.pmod(F.xxhash64("item", F.lit(level)), F.lit(buckets))
     bundled = (
-        items.withColumn("bucket", F.pmod(F.xxhash64("item", F.lit(level)), F.lit(buckets)))
+        items.withColumn("bucket", F.when(is_change, 0).otherwise(hashed))
         .groupBy("bucket")
         .applyInArrow(bundle, "item long, weight long, bundle long")
     )
