@@ -2,18 +2,14 @@
 
 import argparse
 from collections.abc import Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
 from ledewire import commands
 from ledewire.operators.topic_model import TOPICS
 from ledewire.plans.catalog import JOBS
 from ledewire.session import build_session
-from ledewire.sources.headline_log import MAX_FILES_PER_BATCH
 from ledewire.streaming.feeds import POLL_INTERVAL
 
-# A file of the log is dated when written but visible only once its whole append is done.
-SETTLING_TIME = timedelta(minutes=15)
-
 _OPTIONS = {
     "job": {"choices": list(JOBS), "metavar": "JOB", "help": "one of the names that 'jobs' lists"},
     "stream": {"choices": list(commands.LOG_STREAMS), "help": "the streaming job"},
@@ -27,16 +23,17 @@ _OPTIONS = {
     "--log": {"required": True, "help": "folder of the JSON-lines headline log"},
     "--reports": {"help": "folder that keeps the outcome of every feed and tick"},
     "--state": {"required": True, "help": "folder of the streams' output and checkpoints"},
-    "--max-files": {"type": int, "default": MAX_FILES_PER_BATCH, "help": "files per batch"},
+    "--max-files": {"type": int, "help": "files per batch; raise the default of 5 for a backlog"},
     "--once": {"action": "store_true", "help": "stop when caught up, and print the output"},
     "--manifest-url": {"required": True, "help": "address of the list of newest event files"},
     "--history": {"help": "folder of the event history to merge the download into"},
     "--topics": {"type": int, "default": TOPICS, "help": "number of topics"},
+    "--topic": {"type": int, "help": "number of the topic, from 0; default: the largest"},
     "--save-model": {"help": "save the fitted model to this new folder"},
     "--store": {"required": True, "help": "folder of the tables that are kept from the log"},
     "--until": {
         "type": lambda text: datetime.fromisoformat(text).astimezone(UTC),
-        "help": "take the files written up to this ISO-8601 time; default: 15 minutes ago",
+        "help": "leave the files dated after this ISO-8601 time for a later run",
     },
     "--rows": {"type": int, "default": 50, "help": "rows to print per table"},
     "--conf": {"action": "append", "metavar": "KEY=VALUE", "help": "a Spark setting"},
@@ -47,10 +44,12 @@ _COMMANDS = {
     commands.poll: ["--registry", "--log", "--state", "--every", "--salvage"],
     commands.live: ["--log", "--state", "--max-files"],
     commands.dashboard: ["--state"],
-    commands.brief: ["--registry", "--log", "--state", "--polls"],
+    commands.refresh: ["--log", "--state", "--manifest-url"],
+    commands.brief: ["--registry", "--log", "--state", "--polls", "--max-files"],
     commands.stream: ["stream", "--log", "--state", "--max-files", "--once"],
     commands.events: ["--manifest-url", "--log", "--history"],
     commands.topics: ["--log", "--topics", "--save-model"],
+    commands.members: ["--log", "--topic", "--topics", "--out"],
     commands.compact: ["--log", "--store"],
     commands.maintain: ["--log", "--store", "--until"],
     commands.run: ["job", "--data", "--out"],
@@ -81,5 +80,5 @@ def _parser() -> argparse.ArgumentParser:
         child = children.add_parser(command.__name__, help=purpose, description=purpose)
         for option in [*options, "--rows", "--conf"]:
             child.add_argument(option, **_OPTIONS[option])
-        child.set_defaults(command=command, tick=int(now.timestamp()), until=now - SETTLING_TIME)
+        child.set_defaults(command=command, tick=int(now.timestamp()))
     return parser

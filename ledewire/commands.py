@@ -4,18 +4,17 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledewire.functions.times import DAY
-from ledewire.operators import entities, maintenance, topic_model
+from ledewire.operators import entities, maintenance, stable_topics, topic_model
 from ledewire.operators import events as world_events
 from ledewire.operators import ingest as ingestion
-from ledewire.operators.stable_topics import TopicHistory
 from ledewire.plans.catalog import JOBS
 from ledewire.schemas import TABLE_SCHEMAS
 from ledewire.sources import exports, headline_log
 from ledewire.sources.fetchers import Fetcher, live_fetcher, recorded_fetcher
 from ledewire.sources.model_clients import configured_client
 from ledewire.streaming import briefing, counts, feeds, live_tables, stories
-from ledewire.workspace import new_folder
+from ledewire.streaming.dashboard import PANEL_COLUMNS, refresh_dashboard
+from ledewire.workspace import materialize, new_folder
 
 LOG_STREAMS = {
     "source-volume": counts.stream_source_volume,
@@ -24,6 +23,9 @@ LOG_STREAMS = {
     "closed-hours": counts.stream_drop_late,
     "hourly-keywords": counts.stream_windowed_keywords,
     "new-stories": stories.stream_new_stories,
+    "briefings": lambda sightings, path, **trigger: briefing.stream_briefings(
+        sightings, configured_client(sightings.sparkSession), path, **trigger
+    ),
 }
 
 
@@ -54,14 +56,26 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
     for name, label in {"sources": "label", "hours": "hour", "keywords": "label"}.items():
         panel = panels.where(panels["panel"] == name)
         _show(panel.select("position", panel[label].alias(name), "count"), args)
-    _show(briefing.current_summary(spark, configured_client(spark)).select("summary"), args)
+    summary = briefing.current_summary(spark, args.state, configured_client(spark))
+    _show(summary.select("summary", "error"), args)
+
+
+def refresh(spark: SparkSession, args: Namespace) -> None:
+    """Catch up with the log, download the newest events and print all seven panels."""
+    downloaded = _download_exports(spark, args)
+    panels = refresh_dashboard(args.log, args.state, *downloaded, configured_client(spark))
+    panels = materialize(panels).orderBy("topic", "position")
+    for name, columns in PANEL_COLUMNS.items():
+        print(name.capitalize())
+        _show(panels.where(panels["panel"] == name).select(columns), args)
 
 
 def brief(spark: SparkSession, args: Namespace) -> None:
     """Poll the feeds, update the live counts and print a summary of the news."""
     registry, fetch = _registry(spark, args), _fetcher(spark, args)
-    summary = briefing.brief(registry, fetch, args.log, args.state, configured_client(spark))
-    _show(summary.select("headlines", "kind", "summary"), args)
+    client = configured_client(spark)
+    summary = briefing.brief(registry, fetch, args.log, args.state, client, args.max_files)
+    _show(summary.select("headlines", "kind", "summary", "error"), args)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -75,8 +89,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def events(spark: SparkSession, args: Namespace) -> None:
     """Download the newest world events; print top countries and the headlines that match."""
-    urls = spark.createDataFrame([(args.manifest_url,)], "url string")
-    manifests, archives = exports.download_exports(urls)
+    manifests, archives = _download_exports(spark, args)
     failure = manifests.select("error").union(archives.select("error")).dropna().first()
     if failure:
         raise SystemExit(f"Could not download the events: {failure.error}")
@@ -102,6 +115,12 @@ def topics(spark: SparkSession, args: Namespace) -> None:
     _show(topic_model.topic_overview(headlines, model).orderBy("topic", "position"), args)
 
 
+def members(spark: SparkSession, args: Namespace) -> None:
+    """List all the headlines of one topic of the log."""
+    headlines = headline_log.scan_headlines(spark, args.log)
+    _deliver(stable_topics.reproducible_members(headlines, args.topic, args.topics), args)
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the log's new files as a table by day, and quarantine bad lines."""
     compacted = maintenance.CompactedLog(spark, args.store)
@@ -110,29 +129,28 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def maintain(spark: SparkSession, args: Namespace) -> None:
-    """Merge new sightings into the story and keyword tables, and refit the last full day."""
-    sightings = headline_log.scan_sightings(spark, args.log)
-    story_table = maintenance.story_table(spark, f"{args.store}/stories")
-    keyword_table = maintenance.hourly_keyword_table(spark, f"{args.store}/hourly_keywords")
-    topic_history = TopicHistory(spark, f"{args.store}/topics")
-    outcomes = {
-        "stories": maintenance.upsert_stories(story_table, sightings, args.until),
-        "hourly_keywords": maintenance.upsert_hourly_keywords(keyword_table, sightings, args.until),
-        "topics": topic_history.refresh(sightings, args.until.date() - DAY),
-    }
+    """Merge the log's new files into the story and keyword tables, and refit the topics."""
+    outcomes = maintenance.maintain_from_log(spark, args.log, args.store, args.until)
     for table, updated in outcomes.items():
         print(f"{table}: {'updated' if updated else 'nothing to do'}")
 
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made job over a folder of tables."""
-    result = JOBS[args.job].run(spark, args.data)
+    _deliver(JOBS[args.job].run(spark, args.data), args)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.out:
         result.write.parquet(args.out)
     else:
         _show(result, args)
 
 
+def _download_exports(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
+    return exports.download_exports(spark.createDataFrame([(args.manifest_url,)], "url string"))
+
+
 def _registry(spark: SparkSession, args: Namespace) -> DataFrame:
     reader = spark.read.schema(TABLE_SCHEMAS["feed_registry"])
     if args.registry.endswith(".csv"):

@@ -1,11 +1,15 @@
 """Cleaning, joining and reading values that arrive as text."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _EDGE = "¦"
 _DECIMAL = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Drawn anew in every process, so that no input can contain it.
+_SEAL = uuid.uuid4().hex
 
 
 def strip(text: Column | str) -> Column:
@@ -62,13 +66,28 @@ def parse_json_object(text: Column | str, fields: str) -> Column:
     """Parse text that is exactly one JSON object into a struct of ``fields``; otherwise null.
 
     ``from_json`` stops at the end of the first value and gives a struct of nulls for broken text,
-    which looks like ``{}``. Parsed as an array item before a closing null, the text has to be
-    complete and followed by nothing.
+    which looks like ``{}``. So the text is parsed as an array item before a seal, which is read as
+    the second item only if the text is complete and followed by nothing.
     """
 
-    def ends_as_wrapped(items: Column) -> Column:
-        return (F.size(items) == 2) & F.get(items, 1).isNull()
+    def unsealed(items: Column) -> Column:
+        intact = (F.size(items) == 2) & (F.get(items, 1)["_seal"] == _SEAL)
+        return F.when(intact, F.get(items, 0).dropFields("_seal"))
+
+    parsed = F.from_json(_sealed(text), f"array<struct<{fields}, _seal string>>", _STRICT_JSON)
+    # As the argument of a function over an array, the text is parsed once for all its uses.
+    return F.get(F.transform(F.array(parsed), unsealed), 0)
+
+
+def json_value_at(text: Column | str, path: str) -> Column:
+    """Return as a variant what complete JSON has at ``path``; null if a key repeats."""
+
+    def unsealed(items: Column) -> Column:
+        intact = F.try_variant_get(items, "$[1]._seal", "string") == _SEAL
+        return F.when(intact, F.try_variant_get(items, f"$[0].{path}", "variant"))
+
+    return F.get(F.transform(F.array(F.try_parse_json(_sealed(text))), unsealed), 0)
+
 
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    parsed = F.array(F.from_json(wrapped, f"array<struct<{fields}>>", _STRICT_JSON))
-    return F.get(F.flatten(F.filter(parsed, ends_as_wrapped)), 0)
+def _sealed(text: Column | str) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f',{{"_seal":"{_SEAL}"}}]'))

@@ -6,21 +6,31 @@ matter, so "iran" matches "Tirana", and overlapping names all match.
 
 from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledewire.functions.text import contains_word, join_first, strip
 from ledewire.operators.events import coerce_event_numbers, located_events, timed_events
 from ledewire.operators.graphs import page_rank
 from ledewire.operators.ranking import top
-from ledewire.operators.running import MAX, Total, with_running
-from ledewire.operators.substring_join import Matcher, build_matcher
-from ledewire.workspace import as_lookup, materialize
+from ledewire.operators.running import as_of
+from ledewire.operators.substring_join import (
+    Matcher,
+    automaton_limit,
+    build_automaton,
+    build_matcher,
+    find_names,
+)
+from ledewire.workspace import as_lookup, materialize, materialize_with_sum
 
 NAME_COLUMNS = ("actor1name", "actor2name", "actiongeo_fullname")
 MIN_NAME_LENGTH = 3
 NAMES_SHOWN = 3
 PREVIEW_ROWS = 15
+TITLES_PER_TASK = 200_000
 
 
 def clean_entity_name(name: Column | str) -> Column:
@@ -150,30 +160,48 @@ def source_entity_tone(headlines: DataFrame, events: DataFrame) -> DataFrame:
 def timely_entity_matches(
     headlines: DataFrame, events: DataFrame, max_hits: int = NAMES_SHOWN
 ) -> DataFrame:
-    """Match each headline only against the slice of events that was newest when it arrived.
+    """Match each headline only against the slice of events that was newest when it arrived."""
+    names = F.explode(F.array(*map(clean_entity_name, NAME_COLUMNS))).alias("name")
+    edition = F.struct(F.col("added_at").alias("at")).alias("edition")
+    slices = materialize(timed_events(events).select(edition, names).distinct())
+    matches = matches_as_of(headlines, slices, max_hits).withColumnRenamed("edition", "slice_at")
+    return matches.withColumn("slice_at", F.col("slice_at.at"))
+
+
+def matches_as_of(
+    headlines: DataFrame,
+    editions: DataFrame,
+    max_hits: int = NAMES_SHOWN,
+    titles_per_task: int = TITLES_PER_TASK,
+) -> DataFrame:
+    """Match each headline against the edition of a dictionary that was newest at its ``polled_at``.
+
+    ``editions`` has distinct rows of ``edition``, as in ``as_of``, and ``name``; a null name only
+    says that the edition exists. The result has
+    ``(headline, source, polled_at, edition, entity_match)``.
 
-    Titles are matched once against the names of all slices, and the hits are then checked against
-    each headline's own slice.
+    Titles are shuffled once, to the names of their edition, and a busy edition is dealt over
+    several tasks. Only one with more names than a task may hold is matched by joins.
     """
-    slice_names = materialize(
-        timed_events(events)
-        .select(
-            F.col("added_at").alias("slice_at"),
-            F.explode(F.array(*map(clean_entity_name, NAME_COLUMNS))).alias("name"),
-        )
-        .distinct()
-    )
-    current = _newest_slices(headlines.select("polled_at"), slice_names.select("slice_at"))
-    sliced = headlines.select("title", "source", "polled_at").join(as_lookup(current), "polled_at")
-    matcher = build_matcher(slice_names.select("name").dropna().distinct())
-    timely = (
-        mentions(sliced.select("title", "slice_at").distinct(), matcher)
-        .join(as_lookup(slice_names), ["slice_at", "name"], "left_semi")
-        .groupBy("title", "slice_at")
-        .agg(F.sort_array(F.collect_list("name")).alias("hits"))
+    headlines = headlines.select("title", "source", "polled_at")
+    names = editions.dropna(subset="name")
+    current = as_of(headlines.groupBy("polled_at").count(), "polled_at", editions)
+    oversized = F.sum(F.length("name")) > automaton_limit(headlines.sparkSession)
+    loads = (
+        current.unionByName(names, allowMissingColumns=True)
+        .groupBy("edition")
+        .agg(F.ceil(F.sum("count") / titles_per_task).alias("shares"), oversized.alias("oversized"))
+        .dropna()
     )
-    matched = sliced.join(as_lookup(timely), ["title", "slice_at"])
-    return _with_evidence(matched, ["polled_at", "slice_at"], max_hits)
+    loads, any_oversized = materialize_with_sum(loads, F.col("oversized").cast("int"))
+    titles = headlines.join(as_lookup(current.drop("count").join(loads, "edition")), "polled_at")
+    names = names.join(as_lookup(loads), "edition")
+
+    matched = _match_in_tasks(titles.where("not oversized"), names.where("not oversized"))
+    if any_oversized:
+        joined = _match_by_joins(titles.where("oversized"), names.where("oversized"))
+        matched = matched.unionByName(joined)
+    return _with_evidence(matched, ["polled_at", "edition"], max_hits)
 
 
 def actor_influence(events: DataFrame, iterations: int = 20) -> DataFrame:
@@ -203,18 +231,37 @@ def _hit_sets(headlines: DataFrame, matcher: Matcher, by: Sequence[str] = ()) ->
     )
 
 
-def _newest_slices(arrivals: DataFrame, slices: DataFrame) -> DataFrame:
-    """As-of join: give each distinct ``polled_at`` the latest ``slice_at`` at or before it."""
-    timeline = (
-        arrivals.unionByName(slices, allowMissingColumns=True)
-        .groupBy(F.coalesce("polled_at", "slice_at").alias("moment"))
-        .agg(F.max("polled_at").alias("polled_at"), F.max("slice_at").alias("slice_at"))
-    )
+def _match_in_tasks(titles: DataFrame, names: DataFrame) -> DataFrame:
+    """Deal each edition's titles into its ``shares``, and search each share for all its names."""
+
+    def search(rows: pa.Table, dictionary: pa.Table) -> pa.Table:
+        hits = find_names(build_automaton(dictionary["name"]), rows["text"].combine_chunks())
+        found = rows.drop_columns(["share", "text"]).append_column("hits", hits)
+        return found.filter(pc.greater(hits.value_lengths(), 0)).cast(to_arrow_schema(schema))
+
+    kept, keys = ["title", "source", "polled_at", "edition"], ["edition", "share"]
+    dealt = titles.select(*kept, F.pmod(F.xxhash64(*kept), "shares").alias("share"))
+    every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share")
+    schema = titles.select(*kept, F.lit(None).cast("array<string>").alias("hits")).schema
     return (
-        with_running(timeline, ["moment"], earlier=Total(MAX, F.col("slice_at")))
-        .select("polled_at", F.coalesce("slice_at", "earlier").alias("slice_at"))
-        .dropna()
+        dealt.repartition(*keys)
+        .withColumn("text", F.lower("title"))
+        .groupBy(keys)
+        .cogroup(names.select("edition", every_share, "name").groupBy(keys))
+        .applyInArrow(search, schema)
+    )
+
+
+def _match_by_joins(titles: DataFrame, names: DataFrame) -> DataFrame:
+    """Match titles against the names of all editions, and keep the hits of their own."""
+    matcher = build_matcher(names.select("name").distinct())
+    hits = (
+        mentions(titles.select("title", "edition").distinct(), matcher)
+        .join(as_lookup(names), ["edition", "name"], "left_semi")
+        .groupBy("title", "edition")
+        .agg(F.sort_array(F.collect_list("name")).alias("hits"))
     )
+    return titles.drop("shares", "oversized").join(as_lookup(hits), ["title", "edition"])
 
 
 def _with_evidence(matched: DataFrame, keep: Sequence[str], max_hits: int) -> DataFrame:

@@ -94,19 +94,15 @@ def export_load_report(manifests: DataFrame, archives: DataFrame, quarantine_dir
     ``status`` is ``no_export``, ``missing``, ``unreadable`` or ``loaded``. Lines with too many
     fields are appended to the Parquet table at ``quarantine_dir`` unless it already holds them.
     """
-    named = exports.named_archives(manifests, archives)
-    tallies, surplus = _tally_lines(named), F.col("surplus")
-    _quarantine(tallies.where(surplus > 0).select("url", "skipped.*"), quarantine_dir)
+    tallies = materialize(exports.from_named_archives(manifests, archives, _tally_lines))
+    surplus = F.col("surplus")
+    skipped = tallies.where(surplus > 0).select(F.col("export_url").alias("url"), "skipped.*")
+    _quarantine(skipped, quarantine_dir)
 
     kinds = {"events": surplus <= 0, "padded_lines": surplus < 0, "skipped_lines": surplus > 0}
-    # An empty member has no lines, so each archive also contributes a row of its own.
-    loads = (
-        tallies.unionByName(named.select("url"), allowMissingColumns=True)
-        .groupBy(F.col("url").alias("export_url"))
-        .agg(
-            F.when(F.bool_or("failed"), "unreadable").otherwise("loaded").alias("status"),
-            *(F.sum(F.when(holds, F.col("count"))).alias(name) for name, holds in kinds.items()),
-        )
+    loads = tallies.groupBy("export_url").agg(
+        F.when(F.bool_or("failed"), "unreadable").otherwise("loaded").alias("status"),
+        *(F.sum(F.when(holds, F.col("count"))).alias(name) for name, holds in kinds.items()),
     )
     not_loaded = F.when(F.col("export_url").isNull(), "no_export").otherwise("missing")
     return (
@@ -124,12 +120,15 @@ def export_load_report(manifests: DataFrame, archives: DataFrame, quarantine_dir
 def _tally_lines(archives: DataFrame) -> DataFrame:
     """Count each archive's lines by ``surplus`` of fields; a ``skipped`` line keeps its own row."""
     fields = F.when(exports.is_event_line("line"), F.size(exports.split_fields(F.col("line"))))
-    return materialize(
+    return (
         exports.unzip_first_member(archives)
         .withColumn("surplus", fields - len(EVENT_COLUMNS))
         .withColumn("skipped", F.when(F.col("surplus") > 0, F.struct("line_no", "line")))
         .groupBy("url", "failed", "surplus", "skipped")
         .count()
+        # An empty member has no lines, so each archive also contributes a row of its own.
+        .unionByName(archives.select("url"), allowMissingColumns=True)
+        .withColumnRenamed("url", "export_url")
     )
 
 

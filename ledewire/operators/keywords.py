@@ -19,6 +19,8 @@ from ledewire.workspace import as_lookup, materialize
 
 TOP_KEYWORDS = 10
 EPISODE_GAP = timedelta(hours=2)
+# The word under which rows are counted next to their keywords.
+ROW_MARK = ""
 _FIRST_WORDS_PER_ROW = 64
 
 
@@ -51,6 +53,13 @@ def keyword_counts(headlines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return keyword_occurrences(headlines).groupBy(*by, "word").count()
 
 
+def keyword_and_row_counts(headlines: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Count keywords, and in the same pass each group's rows, under the word ``ROW_MARK``."""
+    words = F.array_append(extract_keywords(F.coalesce("title", F.lit(""))), ROW_MARK)
+    occurrences = drop_stop_words(headlines.select(*by, F.explode(words).alias("word")))
+    return occurrences.groupBy(*by, "word").count()
+
+
 def title_keyword_counts(titles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count keywords where each ``title`` stands for as many rows as ``headlines`` says."""
     return keyword_occurrences(titles).groupBy(*by, "word").agg(F.sum("headlines").alias("count"))

@@ -4,7 +4,8 @@ Each run handles only what is new, and one that is repeated or was cut off count
 """
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import UTC, datetime
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +14,12 @@ from ledewire.functions.text import is_blank, to_number
 from ledewire.functions.times import EPOCH, micros, parse_compact_time, utc_date, utc_hour
 from ledewire.operators.keywords import keyword_counts
 from ledewire.operators.ranking import top
+from ledewire.operators.stable_topics import TopicHistory
 from ledewire.operators.stories import STORY_KEY, story_sightings
 from ledewire.schemas import EVENT_COLUMNS, EVENT_SCHEMA, HEADLINE_SCHEMA
-from ledewire.sources.headline_log import decode_lines
-from ledewire.sources.stored import BatchTable, KeyedTable
-from ledewire.workspace import materialize
+from ledewire.sources.headline_log import decode_lines, list_files, sightings_in
+from ledewire.sources.stored import BatchTable, GrowingTable, KeyedTable
+from ledewire.workspace import materialize, materialize_with_sum
 
 _STORY_SCHEMA = (
     "source string, url string, title string, titled_at timestamp, published timestamp, "
@@ -31,21 +33,21 @@ def story_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def upsert_stories(table: KeyedTable, headlines: DataFrame, until: datetime) -> bool:
-    """Merge in the sightings polled since the last run, up to and including ``until``."""
-
-    def as_stories(arrivals: DataFrame) -> DataFrame:
-        single_sightings = story_sightings(arrivals).withColumns(
-            {
-                "titled_at": F.when(F.col("title").isNotNull(), F.col("polled_at")),
-                "published": F.col("ts"),
-                "first_seen": F.col("polled_at"),
-                "last_seen": F.col("polled_at"),
-                "sightings": F.lit(1),
-            }
-        )
-        return _merge_stories(single_sightings)
-
-    return _upsert_arrivals(table, headlines, until, as_stories)
+    """Merge in the sightings polled since the last run, from a table complete up to ``until``."""
+    return _upsert_arrivals(table, headlines, until, _as_stories)
+
+
+def _as_stories(arrivals: DataFrame) -> DataFrame:
+    single_sightings = story_sightings(arrivals).withColumns(
+        {
+            "titled_at": F.when(F.col("title").isNotNull(), F.col("polled_at")),
+            "published": F.col("ts"),
+            "first_seen": F.col("polled_at"),
+            "last_seen": F.col("polled_at"),
+            "sightings": F.lit(1),
+        }
+    )
+    return _merge_stories(single_sightings)
 
 
 def _merge_stories(stories: DataFrame) -> DataFrame:
@@ -62,22 +64,56 @@ def _merge_stories(stories: DataFrame) -> DataFrame:
 
 def hourly_keyword_table(spark: SparkSession, path: str) -> KeyedTable:
     """Open the table of ``(hour, word, count)``."""
-    keys = ["hour", "word"]
+    return KeyedTable.of_counts(spark, path, "hour timestamp, word string")
 
-    def add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(keys).agg(F.sum("count").alias("count"))
 
-    return KeyedTable(spark, path, "hour timestamp, word string, count bigint", keys, add_up)
+def upsert_hourly_keywords(table: KeyedTable, headlines: DataFrame, until: datetime) -> bool:
+    """Add the keywords polled since the last run, from a table complete up to ``until``.
 
+    They count for the hour in which they were published, however old.
+    """
+    return _upsert_arrivals(table, headlines, until, _as_hourly_keywords)
 
-def upsert_hourly_keywords(table: KeyedTable, headlines: DataFrame, until: datetime) -> bool:
-    """Add the keywords polled since the last run, up to ``until``, to their hours, however old."""
 
-    def as_counts(arrivals: DataFrame) -> DataFrame:
-        timed = arrivals.dropna(subset="ts").withColumn("hour", utc_hour("ts"))
-        return keyword_counts(timed, ["hour"])
+def _as_hourly_keywords(arrivals: DataFrame) -> DataFrame:
+    return keyword_counts(arrivals.dropna(subset="ts").withColumn("hour", utc_hour("ts")), ["hour"])
+
 
-    return _upsert_arrivals(table, headlines, until, as_counts)
+def maintain_from_log(
+    spark: SparkSession, log_dir: str, store: str, until: datetime | None = None
+) -> dict[str, bool]:
+    """Merge the log's new files into the stories, hourly keywords and topics; tell which changed.
+
+    A run first records the files it takes, and its number becomes the version of each table. So a
+    file counts exactly once whatever its date, and a table that missed runs catches up. Files dated
+    after ``until`` are left for a later run.
+    """
+    claimed = GrowingTable(spark, f"{store}/merged_files", "file_name string, run bigint")
+    files, run = list_files(spark, log_dir), claimed.version() or 0
+    if until is not None:
+        files = files.where(F.col("polled_at") <= until)
+    new, count = materialize_with_sum(files.join(claimed.read(), "file_name", "anti"), F.lit(1))
+    if count:
+        run += 1
+        claimed.append(new.withColumn("run", F.lit(run).cast("bigint")), run)
+
+    @cache
+    def arrivals_after(done: int) -> DataFrame:
+        return materialize(sightings_in(claimed.read().where(F.col("run") > done), log_dir))
+
+    def catch_up(done: int | None, merge: Callable[[DataFrame], bool]) -> bool:
+        return (done or 0) < run and merge(arrivals_after(done or 0))
+
+    def upsert(table: KeyedTable, summarise: Callable[[DataFrame], DataFrame]) -> bool:
+        return catch_up(table.version(), lambda rows: table.upsert(summarise(rows), run))
+
+    topics, day = TopicHistory(spark, f"{store}/topics"), (until or datetime.now(UTC)).date()
+    keywords = hourly_keyword_table(spark, f"{store}/hourly_keywords")
+    return {
+        "stories": upsert(story_table(spark, f"{store}/stories"), _as_stories),
+        "hourly_keywords": upsert(keywords, _as_hourly_keywords),
+        "topics": catch_up(topics.refits.latest(), lambda rows: topics.refit(rows, day, run)),
+    }
 
 
 def _upsert_arrivals(

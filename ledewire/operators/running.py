@@ -56,6 +56,19 @@ def with_running(
     return totals_over_blocks(into_blocks(rows, order, key), order, key, **totals).drop(BLOCK)
 
 
+def as_of(rows: DataFrame, time: str, editions: DataFrame) -> DataFrame:
+    """Add the greatest ``edition`` that was out at each row's ``time``; null before the first.
+
+    ``editions`` has a struct ``edition`` whose first field, ``at``, says when it came out. The
+    times of ``rows`` must be distinct.
+    """
+    issued = editions.groupBy(F.col("edition.at").alias(time)).agg(F.max("edition").alias("issued"))
+    timeline = rows.unionByName(issued, allowMissingColumns=True)
+    asks = F.col("issued").isNull()
+    answered = with_running(timeline, [time, asks], edition=Total(MAX, F.col("issued")))
+    return answered.where(asks).drop("issued")
+
+
 def into_blocks(rows: DataFrame, order: Order, key: str | None = None) -> DataFrame:
     """Add ``block``, which cuts the rows into even, consecutive ranges of ``(key, order)``.
 

@@ -8,9 +8,21 @@ from pyspark.sql import functions as F
 from ledewire.functions.times import DAY, EPOCH, utc_hour
 from ledewire.operators import lloyd
 from ledewire.operators.keywords import TOP_KEYWORDS, signature_keywords, title_keyword_counts
-from ledewire.operators.terms import distinct_titles, title_vectors
-from ledewire.operators.topic_model import MAX_ITERATIONS, TOPICS, corpus_ready
+from ledewire.operators.terms import (
+    distinct_titles,
+    hashed_term_frequency,
+    title_text,
+    title_vectors,
+)
+from ledewire.operators.topic_model import (
+    MAX_ITERATIONS,
+    TOPICS,
+    corpus_ready,
+    sizes_and_samples,
+    topic_members,
+)
 from ledewire.sources.stored import VERSION, BatchTable
+from ledewire.workspace import as_lookup, materialize
 
 REFRESH_ITERATIONS = 5
 
@@ -20,9 +32,27 @@ def reproducible_topics(headlines: DataFrame, k: int = TOPICS) -> DataFrame:
 
     A title starts in the topic given by its lowest bucket, so no randomness is involved.
     """
-    vectors = title_vectors(distinct_titles(headlines))
-    assigned = lloyd.assign(vectors, _fit(vectors, _first_topic(k), k, MAX_ITERATIONS))
-    return assigned.select("title", "topic", "headlines")
+    return _cluster(distinct_titles(headlines), k)
+
+
+def reproducible_members(
+    headlines: DataFrame, topic: int | None = None, k: int = TOPICS
+) -> DataFrame:
+    """Give ``(source, title, topic)`` for every headline of one topic.
+
+    The default is the topic with most rows, and of several such the lowest.
+    """
+    titles = materialize(reproducible_topics(headlines, k))
+    if topic is None:
+        sizes = titles.groupBy("topic").agg(F.sum("headlines").alias("rows"))
+        topic = sizes.agg(F.min_by("topic", F.struct(-F.col("rows"), "topic"))).first()[0]
+    return _with_topics(headlines.select("source", "title"), topic_members(titles, topic))
+
+
+def reproducible_overview(counted: DataFrame, k: int = TOPICS) -> DataFrame:
+    """Give topic sizes and samples, from distinct ``(source, title)`` and their ``copies``."""
+    titles = counted.groupBy(title_text().alias("title")).agg(F.sum("copies").alias("headlines"))
+    return sizes_and_samples(_with_topics(counted, _cluster(titles, k)))
 
 
 def topic_labels(titles: DataFrame, n: int = TOP_KEYWORDS) -> DataFrame:
@@ -45,18 +75,21 @@ def topic_hourly_volume(headlines: DataFrame, k: int = TOPICS) -> DataFrame:
 
 
 class TopicHistory:
-    """Daily refits of the topics, each stored so that the next one can start from it."""
+    """Refits of the topics, each stored so that the next one can start from it."""
 
     def __init__(self, spark: SparkSession, path: str, k: int = TOPICS):
-        schema = "title string, headlines bigint, topic int, previous_topic int"
+        schema = (
+            "day date, title string, headlines bigint, topic int, previous_topic int, "
+            "vector struct<buckets: array<int>, counts: array<int>>"
+        )
         self.refits = BatchTable(spark, path, schema)
         self._k = k
 
     def refresh(self, headlines: DataFrame, day: date) -> bool:
         """Refit on everything polled by the end of ``day``; tell whether a refit was stored.
 
-        Only the headlines polled since the last refit are read. Known titles come from that refit
-        and start in the topic they ended in. A day that was done, or has too few rows, is skipped.
+        This is for a table that is complete up to then; its refits are numbered by their day. A day
+        that was done, or has too few rows, is skipped.
         """
         day_number, last = (day - EPOCH.date()).days, self.refits.latest()
         arrivals = headlines.where(F.col("polled_at") < EPOCH + (day_number + 1) * DAY)
@@ -64,27 +97,50 @@ class TopicHistory:
             if day_number <= last:
                 return False
             arrivals = arrivals.where(F.col("polled_at") >= EPOCH + (last + 1) * DAY)
-        titles = (
-            distinct_titles(arrivals)
+        return self.refit(arrivals, day, day_number)
+
+    def refit(self, arrivals: DataFrame, day: date, version: int) -> bool:
+        """Add the headlines that the last refit lacks, and fit again unless there are too few.
+
+        Known titles come from that refit with their vectors, and start in the topic they ended in.
+        """
+        vector = F.struct("buckets", "counts").alias("vector")
+        vectors = materialize(
+            hashed_term_frequency(distinct_titles(arrivals))
+            .select("title", "headlines", vector)
             .unionByName(self.refits.read_latest(), allowMissingColumns=True)
-            .groupBy("title")
+            .groupBy("title", "vector")
             .agg(F.sum("headlines").alias("headlines"), F.max("topic").alias("previous_topic"))
+            .select("*", "vector.*")
         )
         start = F.coalesce("previous_topic", _first_topic(self._k))
-        vectors = title_vectors(titles)
         model = _fit(vectors, start, self._k, REFRESH_ITERATIONS)
-        return bool(model) and self.refits.append(lloyd.assign(vectors, model), day_number)
+        assigned = lloyd.assign(vectors, model).withColumn("day", F.lit(day))
+        return bool(model) and self.refits.append(assigned, version)
 
     def movements(self) -> DataFrame:
         """Give per refit ``day`` and topic its ``headlines``, and those that ``moved`` into it."""
         moved = F.when(F.col("topic") != F.col("previous_topic"), F.col("headlines")).otherwise(0)
         return (
             self.refits.read_with_version()
-            .groupBy(F.date_from_unix_date(F.col(VERSION).cast("int")).alias("day"), "topic")
+            .groupBy(VERSION, "day", "topic")
             .agg(F.sum("headlines").alias("headlines"), F.sum(moved).alias("moved"))
+            .drop(VERSION)
         )
 
 
+def _cluster(titles: DataFrame, k: int) -> DataFrame:
+    vectors = title_vectors(titles)
+    assigned = lloyd.assign(vectors, _fit(vectors, _first_topic(k), k, MAX_ITERATIONS))
+    return assigned.select("title", "topic", "headlines")
+
+
+def _with_topics(rows: DataFrame, titles: DataFrame) -> DataFrame:
+    """Keep the rows whose title is among the clustered ``titles``, and add its ``topic``."""
+    topics = as_lookup(titles.select(F.col("title").alias("clustered"), "topic"))
+    return rows.join(topics, title_text() == F.col("clustered")).drop("clustered")
+
+
 def _first_topic(k: int) -> Column:
     return F.coalesce(F.array_min("buckets") % k, F.lit(0))
 

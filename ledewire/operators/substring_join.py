@@ -5,14 +5,16 @@ Two exact strategies give the same answer. The dictionary's measured size picks
 * Up to a limit it is broadcast as an Aho-Corasick automaton, and the texts are matched where they
   lie, in one pass and without a shuffle.
 * Beyond the limit, the match becomes two many-to-one equi-joins in which neither side has to fit
-  on one machine. A Bloom filter of bounded size keeps nearly all of the text out of them.
+  on one machine. Bloom filters of bounded size, one per shard of the dictionary, keep nearly all of
+  the text out of them.
 """
 
 from collections.abc import Callable
+from functools import reduce
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledewire.operators.sieve import Sieve
@@ -21,38 +23,54 @@ from ledewire.workspace import as_lookup, broadcast_limit, materialize_with_sum
 AUTOMATON_SETTING = "spark.ledewire.automatonCharacters"
 # An automaton takes up to about 50 bytes per character, in every Python worker.
 DEFAULT_AUTOMATON_CHARACTERS = 4_000_000
+# Filled beyond this, a filter lets ever more text through.
+CHARACTERS_PER_SIEVE_BYTE = 4
+SMALLEST_SHARD_CHARACTERS = 1_000_000
 
 # Takes rows and their text, and adds ``hits``: the distinct names in it, in code-point order.
 Matcher = Callable[[DataFrame, Column], DataFrame]
 
 
+def automaton_limit(spark: SparkSession) -> int:
+    """Return how many characters the names of one automaton may have together."""
+    return int(spark.conf.get(AUTOMATON_SETTING, str(DEFAULT_AUTOMATON_CHARACTERS)))
+
+
+def build_automaton(names: pa.ChunkedArray) -> ahocorasick.Automaton:
+    """Prepare one or more names for :func:`find_names`."""
+    automaton = ahocorasick.Automaton()
+    for name in names.to_pylist():
+        automaton.add_word(name, name)
+    automaton.make_automaton()
+    return automaton
+
+
+def find_names(automaton: ahocorasick.Automaton, texts: pa.Array) -> pa.Array:
+    """Return the distinct names in each text, in code-point order."""
+    distinct = texts.fill_null("").dictionary_encode()
+    found = [
+        sorted({name for _, name in automaton.iter(text)})
+        for text in distinct.dictionary.to_numpy(zero_copy_only=False)
+    ]
+    return pa.array(found, pa.list_(pa.string())).take(distinct.indices)
+
+
 def build_matcher(names: DataFrame) -> Matcher:
     """Prepare a table of distinct, non-empty ``name`` values for any number of matches."""
     names, characters = materialize_with_sum(names.select("name"), F.length("name"))
-    limit = names.sparkSession.conf.get(AUTOMATON_SETTING, str(DEFAULT_AUTOMATON_CHARACTERS))
     if not characters:
         return lambda rows, text: rows.withColumn("hits", F.array().cast("array<string>"))
-    if characters <= int(limit):
+    if characters <= automaton_limit(names.sparkSession):
         return _automaton_matcher(names)
     return _join_matcher(names, characters)
 
 
 def _automaton_matcher(names: DataFrame) -> Matcher:
-    automaton = ahocorasick.Automaton()
-    for name in names.toArrow()["name"].to_pylist():
-        automaton.add_word(name, name)
-    automaton.make_automaton()
-    shared = names.sparkSession.sparkContext.broadcast(automaton)
+    shared = names.sparkSession.sparkContext.broadcast(build_automaton(names.toArrow()["name"]))
 
     @F.arrow_udf("array<string>")
     def names_in(texts: pa.Array) -> pa.Array:
-        occurrences = shared.value.iter
-        distinct = texts.fill_null("").dictionary_encode()
-        found = [
-            sorted({name for _, name in occurrences(text)})
-            for text in distinct.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        return pa.array(found, pa.list_(pa.string())).take(distinct.indices)
+        return find_names(shared.value, texts)
 
     # Otherwise Spark would search once for a filter on the hits and again for their values.
     search_once = names_in.asNondeterministic()
@@ -62,28 +80,25 @@ def _automaton_matcher(names: DataFrame) -> Matcher:
 def _join_matcher(names: DataFrame, characters: int) -> Matcher:
     """Match through anchors: the prefix of each name whose length is the greatest power of two.
 
-    The sieve picks the few stretches of a text that are worth looking up. The first join finds the
+    The sieves pick the few stretches of a text that are worth looking up. The first join finds the
     lengths of the names that have a stretch's anchor, and the second looks up the stretch at each
     such length. Names that share an anchor add no rows to either join.
     """
-    spark = names.sparkSession
-    sieve = Sieve.of(names, size=min(characters, broadcast_limit(spark)))
-    words = spark.sparkContext.broadcast(sieve.words)
+    limit = broadcast_limit(names.sparkSession)
+    shards = -(-characters // max(CHARACTERS_PER_SIEVE_BYTE * limit, SMALLEST_SHARD_CHARACTERS))
+    shard = F.pmod(F.xxhash64("name"), F.lit(shards))
+    sieves = [_sifted(names.where(shard == n), min(characters, limit)) for n in range(shards)]
     anchors = as_lookup(
         names.groupBy(_anchor("name")).agg(F.collect_set(F.length("name")).alias("lengths"))
     )
     dictionary = as_lookup(names)
 
-    @F.arrow_udf("array<string>")
-    def stretches_in(texts: pa.Array) -> pa.Array:
-        found = Sieve(words.value).stretches(texts.fill_null("").to_numpy(zero_copy_only=False))
-        return pa.array(found, pa.list_(pa.string()))
-
     def match(rows: DataFrame, text: Column) -> DataFrame:
+        texts = rows.select(text.alias("text")).distinct()
+        # One pass per sieve, so that no task holds more than one.
+        passes = (texts.select(_text_id(F.col("text")), stretches) for stretches in sieves)
         found = (
-            rows.select(text.alias("text"))
-            .distinct()
-            .select(_text_id(F.col("text")), F.explode(stretches_in("text")).alias("stretch"))
+            reduce(DataFrame.union, passes)
             .select("*", _anchor("stretch"))
             .join(anchors, "anchor")
             .withColumn("length", F.explode("lengths"))
@@ -102,6 +117,18 @@ def _join_matcher(names: DataFrame, characters: int) -> Matcher:
     return match
 
 
+def _sifted(names: DataFrame, size: int) -> Column:
+    """Build a sieve of ``size`` bytes, and give each ``stretch`` of ``text`` it passes."""
+    words = names.sparkSession.sparkContext.broadcast(Sieve.of(names, size).words)
+
+    @F.arrow_udf("array<string>")
+    def stretches_in(texts: pa.Array) -> pa.Array:
+        found = Sieve(words.value).stretches(texts.fill_null("").to_numpy(zero_copy_only=False))
+        return pa.array(found, pa.list_(pa.string()))
+
+    return F.explode(stretches_in("text")).alias("stretch")
+
+
 def _anchor(column: str) -> Column:
     width = F.expr(f"shiftleft(1, length(bin(length({column}))) - 1)")
     return F.xxhash64(F.left(column, width)).alias("anchor")

@@ -8,11 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledewire.functions.text import join_first, parse_json_object, strip
+from ledewire.functions.text import join_first, json_value_at, parse_json_object, strip
 from ledewire.functions.times import utc_date, utc_hour
-from ledewire.operators.keywords import TOP_KEYWORDS, keyword_counts, top_keywords
-from ledewire.sources.model_clients import TIMEOUT_MS, URL_SETTING, ModelClient
+from ledewire.operators.keywords import ROW_MARK, TOP_KEYWORDS, keyword_and_row_counts, top_keywords
+from ledewire.operators.ranking import top
+from ledewire.operators.running import as_of
+from ledewire.sources.model_clients import TIMEOUT_MS, URL_SETTING, ModelClient, recorded_client
+from ledewire.workspace import materialize
 
+MODEL_SETTING = "spark.ledewire.model.name"
 # The model, reply length and randomness that a chat request asks for.
 DEFAULT_MODEL = "gpt-4o-mini"
 MAX_TOKENS = 150
@@ -31,7 +35,9 @@ WAITING_MESSAGE = "Waiting for headlines: there is nothing to summarise so far."
 KEYWORD_SENTENCE = "Current coverage centres on %s."
 SETUP_HINT = f" To get a written summary, set up a language model with {URL_SETTING}."
 
-_CONTENT_PATH = "$[0].message.content"
+# Only the content is a variant, to tell text from other values; a variant refuses repeated keys.
+_REPLY_FIELDS = "choices array<struct<message: struct<content: variant>>>"
+_CONTENT_PATH = "choices[0].message.content"
 _FIRST_ERROR_STATUS = 400
 
 
@@ -47,13 +53,17 @@ def digest(keywords: Column | str) -> Column:
 
 
 def hourly_keyword_lists(headlines: DataFrame, k: int = TOP_KEYWORDS) -> DataFrame:
-    """Give each source and hour its ``headlines`` and top ``keywords``, null if it has none."""
+    """Give each source and hour its ``headlines`` and top ``keywords``, which may be none."""
     by = ["source", "hour"]
     timed = headlines.dropna(subset="ts").withColumn("hour", utc_hour("ts"))
-    group = F.struct(*by).alias("group")
-    lists = keyword_lists(keyword_counts(timed, by), by, k).select(group, "keywords")
-    sizes = timed.groupBy(*by).count().select(group, F.col("count").alias("headlines"))
-    return sizes.join(lists, "group", "left").select("group.*", "headlines", "keywords")
+    is_mark = F.col("word") == ROW_MARK
+    order = [is_mark.desc(), F.desc("count"), F.asc("word")]
+    ranked = F.sort_array(F.collect_list(F.when(~is_mark, F.struct("position", "word"))))
+    return (
+        top(keyword_and_row_counts(timed, by), order, k + 1, by)
+        .groupBy(*by)
+        .agg(F.min_by("count", "position").alias("headlines"), ranked["word"].alias("keywords"))
+    )
 
 
 def keyword_digest(headlines: DataFrame, k: int = TOP_KEYWORDS) -> DataFrame:
@@ -61,27 +71,50 @@ def keyword_digest(headlines: DataFrame, k: int = TOP_KEYWORDS) -> DataFrame:
     return _digested(hourly_keyword_lists(headlines, k))
 
 
-def summary_requests(lists: DataFrame, model: str = DEFAULT_MODEL) -> DataFrame:
-    """Replace ``keywords`` by ``digest`` and a JSON chat ``request``; empty lists give no row."""
-    message = F.struct(
-        F.lit("user").alias("role"), F.concat(F.lit(PROMPT), "digest").alias("content")
-    )
+def with_request(lists: DataFrame, model: str | None = None) -> DataFrame:
+    """Add a JSON chat ``request``, null for an empty list.
+
+    The default ``model`` is the one named in ``spark.ledewire.model.name``.
+    """
+    content = F.concat(F.lit(PROMPT), digest("keywords"))
     request = F.struct(
-        F.lit(model).alias("model"),
+        F.lit(model or lists.sparkSession.conf.get(MODEL_SETTING, DEFAULT_MODEL)).alias("model"),
         F.lit(MAX_TOKENS).alias("max_tokens"),
         F.lit(TEMPERATURE).alias("temperature"),
-        F.array(message).alias("messages"),
+        F.array(F.struct(F.lit("user").alias("role"), content.alias("content"))).alias("messages"),
     )
-    return _digested(lists.where(_has_keywords())).withColumn("request", F.to_json(request))
+    return lists.withColumn("request", F.when(_has_keywords(), F.to_json(request)))
+
+
+def summary_requests(lists: DataFrame, model: str | None = None) -> DataFrame:
+    """Replace ``keywords`` by ``digest`` and a JSON chat ``request``; empty lists give no row."""
+    digested = lists.where(_has_keywords()).withColumn("digest", digest("keywords"))
+    return with_request(digested, model).drop("keywords")
+
+
+def latest_reply_client(lists: DataFrame, replies: DataFrame) -> ModelClient:
+    """Answer each ``hour`` with the recorded reply to the last list asked before its end."""
+    hour = utc_hour("asked_at").alias("at")
+    last = F.max(F.struct(hour, "asked_at", "list_id")).alias("edition")
+    editions = materialize(lists.groupBy(hour).agg(last))
+
+    def answer(requests: DataFrame) -> DataFrame:
+        asked = as_of(requests, "hour", editions).select(*requests.columns, "edition.list_id")
+        return recorded_client(replies)(asked).drop("list_id")
+
+    return answer
 
 
 def with_completion(replies: DataFrame) -> DataFrame:
     """Add ``completion``, the stripped text of the first choice in ``body``; null without one."""
-    choices = parse_json_object("body", "choices variant")["choices"]
+    choices = parse_json_object("body", _REPLY_FIELDS)["choices"]
+    typed = F.get(choices, 0)["message"]["content"]
+    # One stray item spoils a typed array, so a reply that gave nothing is read again without types.
+    found = F.coalesce(typed, json_value_at("body", _CONTENT_PATH))
     content = F.col("reply_content")
     text = F.when(F.schema_of_variant(content) == "STRING", content.cast("string"))
     return (
-        replies.withColumn("reply_content", F.try_variant_get(choices, _CONTENT_PATH, "variant"))
+        replies.withColumn("reply_content", found)
         .withColumn("completion", strip(text))
         .drop("reply_content")
     )
@@ -102,7 +135,7 @@ def check_completions(completions: DataFrame) -> DataFrame:
     return measured.withColumn("follows_rules", F.coalesce(obeys, F.lit(False)))
 
 
-def ask_model(lists: DataFrame, client: ModelClient, model: str = DEFAULT_MODEL) -> DataFrame:
+def ask_model(lists: DataFrame, client: ModelClient, model: str | None = None) -> DataFrame:
     """Make one call per non-empty list, and add the reply, its ``outcome`` and the ``completion``.
 
     ``outcome`` is ``no_reply``, ``refused``, ``too_slow``, ``unreadable`` or ``answered``. Only the
@@ -135,28 +168,33 @@ def model_call_report(calls: DataFrame) -> DataFrame:
 
 def fallback_summary(lists: DataFrame) -> DataFrame:
     """Summarise without a model: ``digest``, ``kind`` and a ``summary`` with a hint on setup."""
-    return summarize_digests(lists, client=None).drop("completion")
+    return summarize_digests(lists, client=None).drop("completion", "error")
 
 
 def summarize_digests(
-    lists: DataFrame, client: ModelClient | None, model: str = DEFAULT_MODEL
+    lists: DataFrame, client: ModelClient | None, model: str | None = None
 ) -> DataFrame:
-    """Replace ``keywords`` by ``digest``, ``kind``, ``completion`` and a ``summary``, never null.
+    """Replace ``keywords`` by ``digest``, ``kind``, ``completion``, ``summary`` and ``error``.
 
-    ``kind`` says where the summary comes from:
+    There always is a summary, and ``kind`` says where it comes from:
 
     * ``waiting``: the list is empty, and no call is made;
     * ``unconfigured``: there is no client, so a sentence lists the keywords and hints at setup;
     * ``model``: the one call for this list succeeded in time;
-    * ``fallback``: the call failed, so a sentence lists the keywords.
+    * ``fallback``: the call failed for the cause in ``error``, so a sentence lists the keywords.
     """
     kind = F.when(_has_keywords(), "unconfigured").otherwise("waiting")
-    outcomes = _digested(lists.withColumn("kind", kind)).withColumn(
-        "completion", F.lit(None).cast("string")
-    )
+    nothing = dict.fromkeys(["completion", "error"], F.lit(None).cast("string"))
+    outcomes = _digested(lists.withColumn("kind", kind)).withColumns(nothing)
     if client is not None:
-        after_call = F.when(F.col("outcome") == "answered", "model").otherwise("fallback")
-        asked = ask_model(lists, client, model).withColumn("kind", after_call)
+        answered = F.col("outcome") == "answered"
+        detail = F.concat(F.lit("HTTP "), "status", F.lit(" after "), "elapsed_ms", F.lit(" ms"))
+        asked = ask_model(lists, client, model).withColumns(
+            {
+                "kind": F.when(answered, "model").otherwise("fallback"),
+                "error": F.when(~answered, F.concat_ws(": ", "outcome", detail, "error")),
+            }
+        )
         waiting = outcomes.where(F.col("kind") == "waiting")
         outcomes = waiting.unionByName(asked.select(waiting.columns))
 
@@ -167,7 +205,8 @@ def summarize_digests(
         .otherwise(F.coalesce("completion", sentence))
     )
     others = [column for column in lists.columns if column != "keywords"]
-    return outcomes.select(*others, "digest", "kind", "completion", summary.alias("summary"))
+    added = ["digest", "kind", "completion", summary.alias("summary"), "error"]
+    return outcomes.select(*others, *added)
 
 
 def _has_keywords() -> Column:

@@ -99,7 +99,12 @@ def topic_overview(
     Repeated headlines are labelled once, and sizes and samples share those labels.
     """
     distinct = headlines.groupBy("source", "title").agg(F.count("*").alias("copies"))
-    counted = materialize(assign_topics(distinct, model))
+    return sizes_and_samples(assign_topics(distinct, model), n)
+
+
+def sizes_and_samples(counted: DataFrame, n: int = SAMPLES_PER_TOPIC) -> DataFrame:
+    """Give the overview of ``(source, title, topic)`` rows that stand for ``copies`` each."""
+    counted = materialize(counted)
     return (
         topic_samples(counted, n)
         .join(topic_sizes(counted), "topic")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledewire.operators import entities
+from ledewire.operators import entities, pickup
 from ledewire.plans import sql
 from ledewire.schemas import HEADLINE_COLUMNS
 from ledewire.sources.tables import read_table, read_tables, spread
@@ -141,6 +141,25 @@ SOURCE_ENTITY_TONE_SQL = f"""
 """
 
 
+def event_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each event how many headlines and sources named its actors within two hours."""
+    return pickup.event_pickup(*_headlines_and_events(spark, data_dir))
+
+
+EVENT_PICKUP_SQL = f"""
+    SELECT globaleventid, added_at, count(h.id) AS headlines, count(DISTINCT source) AS sources,
+           min(polled_at) AS first_seen
+    FROM (SELECT *, {sql.name("actor1name")} AS one, {sql.name("actor2name")} AS other
+          FROM {sql.EVENTS}) e
+    LEFT JOIN {sql.HEADLINES} h
+      ON polled_at BETWEEN added_at - INTERVAL 2 HOUR AND added_at + INTERVAL 2 HOUR
+     AND contains(lower(title), coalesce(one, other))
+     AND contains(lower(title), coalesce(other, one))
+    WHERE added_at IS NOT NULL AND coalesce(one, other) IS NOT NULL
+    GROUP BY e.id, globaleventid, added_at
+"""
+
+
 def actor_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the actors of world events by their weight in the network of who acts on whom."""
     return entities.actor_influence(read_table(spark, data_dir, "world_events"))

@@ -1,5 +1,7 @@
 """Jobs on the manifests and zipped exports of world events."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from ledewire.sources import exports
 from ledewire.sources.headline_log import parse_headlines
 from ledewire.sources.tables import read_table, read_tables, spread
 from ledewire.streaming import events as streams
-from ledewire.streaming.replay import Replay, backfill
+from ledewire.streaming.replay import Replay, backfill, run_to_end
 from ledewire.workspace import new_folder
 
 
@@ -84,3 +86,15 @@ def stream_country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay.in_periods(read_table(spark, data_dir, "export_archives"), "published_at")
     job = streams.stream_country_summary(replay.stream, new_folder(spark, "countries"))
     return backfill(job, replay)
+
+
+def stream_export_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match arriving headlines against the newest export, following its actors and places."""
+    manifests, archives = _manifests_and_archives(spark, data_dir)
+    headlines = read_table(spark, data_dir, "headlines").select("source", "title", "polled_at")
+    polled = Replay.in_periods(headlines, "polled_at")
+    fetched = Replay.in_periods(manifests, "fetched_at")
+    load = partial(exports.load_event_exports, archives=archives)
+    folder = new_folder(spark, "matches")
+    job = streams.stream_export_matches(polled.stream, fetched.stream, load, folder)
+    return run_to_end(job, polled, fetched)

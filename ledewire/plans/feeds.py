@@ -73,7 +73,8 @@ def feeds_to_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the chain from feed documents through the log and live counts to a keyword summary."""
     registry, folder = read_table(spark, data_dir, "feed_registry"), new_folder(spark, "briefing")
     fetch = recorded_fetcher(_polls(spark, data_dir))
-    return briefing.brief(registry, fetch, f"{folder}/log", f"{folder}/live").drop("completion")
+    summary = briefing.brief(registry, fetch, f"{folder}/log", f"{folder}/live")
+    return summary.drop("completion", "error")
 
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:

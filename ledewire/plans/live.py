@@ -1,15 +1,14 @@
 """Jobs on the three live tables: headlines per source, per hour and per keyword."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ledewire.plans import sql
 from ledewire.plans.headline_log import SCAN_HEADLINE_LOG_SQL
 from ledewire.sources import headline_log
-from ledewire.sources.tables import read_table, spread
+from ledewire.sources.tables import read_table, read_tables, spread
 from ledewire.streaming import live_tables as tables
-from ledewire.streaming.replay import PERIODS, Replay, feed
+from ledewire.streaming.dashboard import refresh_dashboard
+from ledewire.streaming.replay import Replay, feed
 from ledewire.workspace import new_folder
 
 
@@ -18,16 +17,15 @@ def _replay_headlines(spark: SparkSession, data_dir: str) -> Replay:
     return Replay.in_periods(spread(headlines), "polled_at")
 
 
+def _as_log(spark: SparkSession, data_dir: str) -> str:
+    log_dir = new_folder(spark, "log")
+    headline_log.write_lines(spread(read_table(spark, data_dir, "log_lines"), "line_id"), log_dir)
+    return log_dir
+
+
 def live_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the raw lines as a log folder, and return the three live tables once caught up."""
-    folder = new_folder(spark, "live")
-    log_dir = f"{folder}/log"
-    headline_log.write_lines(spread(read_table(spark, data_dir, "log_lines"), "line_id"), log_dir)
-    # A large backlog is worked off in a few big batches rather than five files at a time.
-    backlog = len(headline_log.scan_lines(spark, log_dir).inputFiles())
-    max_files = max(headline_log.MAX_FILES_PER_BATCH, math.ceil(backlog / PERIODS))
-    headlines = headline_log.stream_headlines(spark, log_dir, max_files)
-    feed(tables.start_live_tables(headlines, f"{folder}/tables"))
+    tables.catch_up_live_tables(spark, _as_log(spark, data_dir), new_folder(spark, "live"))
     return tables.all_live_counts(spark)
 
 
@@ -63,3 +61,9 @@ DASHBOARD_PANELS_SQL = f"""
     FROM ({LIVE_TABLES_RESTART_SQL})
     QUALIFY table_name <> 'top_words' OR position <= 10
 """
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill all seven panels of the dashboard from the raw log and the newest event export."""
+    exports = read_tables(spark, data_dir, "export_manifests", "export_archives")
+    return refresh_dashboard(_as_log(spark, data_dir), new_folder(spark, "live"), *exports)

@@ -6,8 +6,11 @@ from ledewire.operators import summaries
 from ledewire.operators.keywords import keyword_counts
 from ledewire.operators.summaries import KEYWORD_SENTENCE, SETUP_HINT, WAITING_MESSAGE
 from ledewire.plans import sql
-from ledewire.sources.model_clients import configured_client, recorded_client
+from ledewire.sources.model_clients import ModelClient, configured_client, recorded_client
 from ledewire.sources.tables import read_table, read_tables, spread
+from ledewire.streaming import briefing
+from ledewire.streaming.replay import Replay, run_to_end
+from ledewire.workspace import new_folder
 
 _DIGESTS = """(
     SELECT list_id, asked_at, coalesce(array_to_string(kept[:15], ', '), '') AS digest,
@@ -78,7 +81,7 @@ def summarize_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise every keyword list from the recorded replies, falling back on a failed call."""
     lists = read_table(spark, data_dir, "keyword_lists").drop("asked_at")
     client = recorded_client(read_table(spark, data_dir, "model_replies"))
-    return summaries.summarize_digests(lists, client)
+    return summaries.summarize_digests(lists, client).drop("error")
 
 
 SUMMARIZE_DIGESTS_SQL = f"""
@@ -114,10 +117,13 @@ MODEL_CALL_REPORT_SQL = f"""
 """
 
 
-def hourly_briefings(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_briefings(
+    spark: SparkSession, data_dir: str, client: ModelClient | None = None
+) -> DataFrame:
     """Summarise every source and hour, by the configured language model or else by a sentence."""
     lists = summaries.hourly_keyword_lists(spread(read_table(spark, data_dir, "headlines")))
-    return summaries.summarize_digests(lists, configured_client(spark)).drop("completion")
+    briefings = summaries.summarize_digests(lists, client or configured_client(spark))
+    return briefings.drop("completion", "error")
 
 
 HOURLY_BRIEFINGS_SQL = f"""
@@ -128,12 +134,24 @@ HOURLY_BRIEFINGS_SQL = f"""
 """
 
 
-def narrative_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def narrative_summary(
+    spark: SparkSession, data_dir: str, client: ModelClient | None = None
+) -> DataFrame:
     """Have the configured language model turn the top keywords into one checked paragraph.
 
     Without ``spark.ledewire.model.url``, or if the call fails, a sentence lists the keywords.
     """
     headlines = spread(read_table(spark, data_dir, "headlines"))
     keywords = summaries.keyword_lists(keyword_counts(headlines))
-    summary = summaries.summarize_digests(keywords, configured_client(spark))
+    summary = summaries.summarize_digests(keywords, client or configured_client(spark))
     return summaries.check_completions(summary).select("digest", "kind", "summary", "follows_rules")
+
+
+def stream_briefings(spark: SparkSession, data_dir: str, model: str = "brief-small") -> DataFrame:
+    """Brief every hour of arriving headlines on the running top keywords, from recorded replies."""
+    headlines, lists, replies = read_tables(
+        spark, data_dir, "headlines", "keyword_lists", "model_replies"
+    )
+    replay = Replay.in_periods(spread(headlines.select("title", "polled_at")), "polled_at")
+    client, folder = summaries.latest_reply_client(lists, replies), new_folder(spark, "briefings")
+    return run_to_end(briefing.stream_briefings(replay.stream, client, folder, model), replay)

@@ -76,6 +76,11 @@ def reproducible_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return stable_topics.reproducible_topics(read_table(spark, data_dir, "headlines"))
 
 
+def topic_members(spark: SparkSession, data_dir: str, topic: int | None = None) -> DataFrame:
+    """List all the headlines of one reproducible topic, by default the largest."""
+    return stable_topics.reproducible_members(read_table(spark, data_dir, "headlines"), topic)
+
+
 def topic_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each reproducible topic by the ten keywords most typical of it."""
     return stable_topics.topic_labels(reproducible_topics(spark, data_dir))

@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import batched
 
@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from ledewire.functions.text import empty_to_null
 from ledewire.schemas import EVENT_COLUMNS
 from ledewire.sources.remote import Download, describe, fetch_payloads, http_get
+from ledewire.workspace import broadcast_limit, materialize_with_sum, row_bytes
 
 MANIFEST_TIMEOUT_SECONDS = 15
 
@@ -62,9 +63,20 @@ def select_export_url(manifests: DataFrame) -> DataFrame:
     return manifests.select("manifest_id", export_url("body").alias("url")).dropna(subset="url")
 
 
-def named_archives(manifests: DataFrame, archives: DataFrame) -> DataFrame:
-    """Keep the archives that some manifest names, each once."""
-    return archives.join(select_export_url(manifests).select("url").distinct(), "url", "left_semi")
+def from_named_archives(
+    manifests: DataFrame, archives: DataFrame, read: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``read``, which gives rows with an ``export_url``, to the archives that manifests name.
+
+    Archives are never shuffled. If the urls are too many to broadcast, all archives are read where
+    they lie, and the rows of the others are dropped afterwards.
+    """
+    urls = select_export_url(manifests).select("url").distinct()
+    urls, size = materialize_with_sum(urls, row_bytes(urls))
+    if size <= broadcast_limit(archives.sparkSession):
+        return read(archives.join(F.broadcast(urls), "url", "left_semi"))
+    # Spark would push a semi-join down to the raw lines; this one gets only the columns in use.
+    return read(archives).join(urls.toDF("export_url").hint("merge"), "export_url")
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,7 +175,7 @@ def archive_events(archives: DataFrame) -> DataFrame:
 
 def load_event_exports(manifests: DataFrame, archives: DataFrame) -> DataFrame:
     """Load the events of every export that a manifest names; a bad one never stops the rest."""
-    return archive_events(named_archives(manifests, archives))
+    return from_named_archives(manifests, archives, archive_events)
 
 
 def _open_first_member(content: bytes | None) -> io.TextIOWrapper:

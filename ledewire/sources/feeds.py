@@ -1,5 +1,7 @@
 """Entries of RSS and Atom documents, read with Spark's XML parser."""
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,17 +21,19 @@ _DOCTYPE = r"(?:<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*)?>)?"
 
 # The parser looks at neither the root's name nor what follows the root, so these patterns do.
 # Both capture the name; the second only if the document ends where its root does.
-_ROOT_START = rf"(?s)^\ufeff?{_ASIDES}{_DOCTYPE}{_ASIDES}<(rss|feed)(?=[\s/>])"
+_PROLOG = rf"(?s)^\ufeff?{_ASIDES}{_DOCTYPE}{_ASIDES}"
+_ROOT_START = rf"{_PROLOG}<(rss|feed)(?=[\s/>])"
 _WHOLE_ROOT = (
     rf"{_ROOT_START}(?:[^>]*/>|(?:[^<]++|{_CDATA}|{_COMMENT}|<(?!/\1\s*>))*+</\1\s*>){_ASIDES}\z"
 )
 
-# Patterns that cut entries and their fields out of a damaged document.
+# Patterns that cut entries and their fields out of a damaged document, or one in RSS 1.0.
+_SALVAGED_ROOT = rf"{_PROLOG}<(rss|feed|rdf:RDF)(?=[\s/>])"
 _ENTRY_CONTENT = (
     rf"(?s)<(?:item|entry)(?:\s[^>]*)?>((?:[^<]++|{_CDATA}|<(?!/?(?:item|entry)[\s/>]))*+)"
 )
 _WHOLE_FIELD = (
-    r"(?s)<(title|link|pubDate|published|source|image)(?:\s[^>]*?)?"
+    r"(?s)<(title|link|pubDate|published|dc:date|source|image)(?:\s[^>]*?)?"
     rf"(?:/>|>(?:[^<]++|{_CDATA}|<(?!/\1\s*>))*+</\1\s*>)"
 )
 _UP_TO_BARE_AMPERSAND = (
@@ -86,13 +90,14 @@ def salvage_entries(polls: DataFrame) -> DataFrame:
     """Recover entries from the feeds that :func:`parse_feed_entries` rejects, in its columns.
 
     Each entry is cut out of the text and parsed alone, so damage costs at most the entry it is in.
-    Bare ampersands are escaped and control characters dropped. A field that was cut off is null
-    rather than half right, and an entry left with neither title nor link is not reported.
+    Bare ampersands are escaped, control characters dropped, and HTML's named characters in a title
+    decoded. RSS 1.0 is read too. A field that was cut off is null rather than half right, and an
+    entry left with neither title nor link is not reported.
     """
     others = [column for column in polls.columns if column != "body"]
     parsed = with_entries(polls.withColumn("text", F.col("body")))
     rejected_text = F.when(F.col("entries").isNull(), F.col("text"))
-    root = F.regexp_extract("text", _ROOT_START, 1)
+    root = F.regexp_extract("text", _SALVAGED_ROOT, 1)
     rejected = parsed.select(*others, rejected_text.alias("text"), root.alias("root"))
     contents = F.regexp_extract_all("text", F.lit(_ENTRY_CONTENT))
     pieces = rejected.select(*others, "root", F.posexplode(contents).alias("index", "piece"))
@@ -102,19 +107,30 @@ def salvage_entries(polls: DataFrame) -> DataFrame:
     )
     as_rss = F.format_string("<rss><channel><item>%s</item></channel></rss>", repaired)
     as_atom = F.format_string("<feed><entry>%s</entry></feed>", repaired)
-    one_entry_feeds = pieces.select(
-        *others,
-        (F.col("index") + 1).alias("place"),
-        F.when(F.col("root") == "rss", as_rss).when(F.col("root") == "feed", as_atom).alias("body"),
+    body = (
+        F.when(F.col("root") == "rss", as_rss)
+        .when(F.col("root") == "feed", as_atom)
+        .when(F.col("root") == "rdf:RDF", F.regexp_replace(as_rss, "(</?)dc:date", "$1pubDate"))
     )
+    place = (F.col("index") + 1).alias("place")
+    one_entry_feeds = pieces.select(*others, place, body.alias("body"))
     return (
         parse_feed_entries(one_entry_feeds)
         .where(F.col("title").isNotNull() | F.col("link").isNotNull())
-        .withColumn("position", F.col("place"))
+        .withColumns({"position": F.col("place"), "title": _decode_html_names("title")})
         .drop("place")
     )
 
 
+def _decode_html_names(text: str) -> Column:
+    """Replace references such as ``&rsquo;``, which XML does not define, by their characters."""
+    pairs = (f"&{name};={chr(code)}" for name, code in name2codepoint.items() if code > 127)
+    characters = F.str_to_map(F.lit(",".join(pairs)), F.lit(","), F.lit("="))
+    pieces = F.split(text, "(?=&)|(?<=;)")
+    decoded = F.transform(pieces, lambda piece: F.coalesce(characters[piece], piece))
+    return empty_to_null(strip(F.array_join(decoded, "")))
+
+
 def _parse_document(body: Column) -> Column:
     schema = f"{_DOCUMENT}, unreadable string"
     return F.from_xml(body, schema, {"columnNameOfCorruptRecord": "unreadable"})

@@ -5,13 +5,15 @@ overwritten or deleted.
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -49,6 +51,38 @@ def partition_numbers(spark: SparkSession, folder: str, column: str) -> list[int
     return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
 
 
+def count_numbered(spark: SparkSession, folder: str, column: str) -> int:
+    """Count the subfolders ``<column>=0``, ``<column>=1`` and so on, without listing them."""
+
+    def missing(number: int) -> bool:
+        return not exists(spark, f"{folder}/{column}={number}")
+
+    bound = 1
+    while not missing(bound - 1):
+        bound *= 2
+    return bisect_left(range(bound - 1), True, lo=bound // 2, key=missing)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """Return the bytes of all files below ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file and its parent folders."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as target:
+        target.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as source:
+        return source.readAllBytes().decode()
+
+
 def reveal(spark: SparkSession, staged: str, target: str) -> None:
     """Make a folder that was just written at ``staged`` appear at ``target`` in one step."""
     file_system, location = _locate(spark, staged)

@@ -12,11 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledewire.functions.text import is_blank, parse_json_object
-from ledewire.functions.times import parse_iso_time
+from ledewire.functions.times import parse_iso_time, utc_hour
 from ledewire.schemas import HEADLINE_COLUMNS
 from ledewire.sources import folders
+from ledewire.workspace import as_lookup
 
-MAX_FILES_PER_BATCH = 5
+MAX_FILES_SETTING = "spark.ledewire.maxFilesPerBatch"
+DEFAULT_MAX_FILES = 5
+# By default a stream silently skips files dated a week before the newest it has seen.
+NO_AGE_LIMIT = {"maxFileAge": "3650000d"}
 
 # The declared schema of a line. The time is read as text so that junk nulls that field alone.
 RECORD_SCHEMA = "source string, title string, url string, ts string"
@@ -69,29 +73,50 @@ def scan_headlines(spark: SparkSession, log_dir: str) -> DataFrame:
     return scan_sightings(spark, log_dir).drop("polled_at")
 
 
-def stream_headlines(
-    spark: SparkSession, log_dir: str, max_files: int | None = MAX_FILES_PER_BATCH
-) -> DataFrame:
-    """Watch the log, creating it if missing, and take at most ``max_files`` files per batch."""
+def stream_headlines(spark: SparkSession, log_dir: str, max_files: int | None = None) -> DataFrame:
+    """Watch the log, creating it if missing, and take at most ``max_files`` files per batch.
+
+    The default is ``spark.ledewire.maxFilesPerBatch``, or else five. No file is too old to be read.
+    """
     return stream_sightings(spark, log_dir, max_files).drop("polled_at")
 
 
 def scan_sightings(spark: SparkSession, log_dir: str) -> DataFrame:
     """Read the headlines along with ``polled_at``, the time at which their file was written.
 
-    A filter on ``polled_at`` skips whole files, so a scheduled job reads only what is new.
+    A filter on ``polled_at`` skips whole files.
     """
     return _sightings(spark.read.options(**_READ_OPTIONS).text(log_dir))
 
 
-def stream_sightings(
-    spark: SparkSession, log_dir: str, max_files: int | None = MAX_FILES_PER_BATCH
-) -> DataFrame:
+def list_files(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Give ``(file_name, polled_at)`` for the files of the log, without opening any."""
+    files = spark.read.format("binaryFile").options(**_READ_OPTIONS).load(log_dir)
+    return files.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("modificationTime").alias("polled_at"),
+    )
+
+
+def sightings_in(files: DataFrame, log_dir: str) -> DataFrame:
+    """Read the sightings of the files in ``file_name``; files of other hours are not opened."""
+    spark = files.sparkSession
+    files = as_lookup(list_files(spark, log_dir).join(files, "file_name", "left_semi"))
+    hours = files.agg(F.collect_set(F.unix_seconds(utc_hour("polled_at")))).first()[0]
+    return _sightings(
+        spark.read.options(**_READ_OPTIONS)
+        .text(log_dir)
+        .select("value", "_metadata")
+        .where(F.unix_seconds(utc_hour("_metadata.file_modification_time")).isin(hours))
+        .join(files, F.col("_metadata.file_path") == F.col("file_name"), "left_semi")
+    )
+
+
+def stream_sightings(spark: SparkSession, log_dir: str, max_files: int | None = None) -> DataFrame:
     """Watch the log as :func:`stream_headlines` does, and add ``polled_at``."""
     folders.ensure(spark, log_dir)
-    reader = spark.readStream.options(**_READ_OPTIONS)
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    limit = max_files or spark.conf.get(MAX_FILES_SETTING, str(DEFAULT_MAX_FILES))
+    reader = spark.readStream.options(**_READ_OPTIONS, **NO_AGE_LIMIT, maxFilesPerTrigger=limit)
     return _sightings(reader.text(log_dir))
 
 

@@ -1,7 +1,8 @@
 """Replaceable ways to get a language model's reply.
 
 A client takes a table with a JSON ``request`` column and returns the same rows with ``status``,
-``elapsed_ms`` and ``body`` added. ``status`` is null where no reply came.
+``elapsed_ms``, ``body`` and ``error`` added. Where no reply came, ``status`` is null and ``error``
+says why, if that is known.
 """
 
 import os
@@ -12,8 +13,9 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledewire.sources.remote import call_per_row
+from ledewire.sources.remote import call_per_row, describe
 
 URL_SETTING = "spark.ledewire.model.url"
 KEY_VARIABLE = "LEDEWIRE_MODEL_TOKEN"
@@ -25,7 +27,8 @@ Post = Callable[[str], tuple[int, str]]
 
 def recorded_client(replies: DataFrame, key: str = "list_id") -> ModelClient:
     """Answer from a table with at most one earlier reply per ``key``."""
-    answers = replies.select(key, "status", "elapsed_ms", "body")
+    unknown_cause = F.lit(None).cast("string").alias("error")
+    answers = replies.select(key, "status", "elapsed_ms", "body", unknown_cause)
     return lambda requests: requests.join(answers, key, "left")
 
 
@@ -35,14 +38,13 @@ def calling_client(post: Post) -> ModelClient:
     def ask(request: str) -> dict:
         started = time.monotonic()
         try:
-            status, body = post(request)
-        except Exception:
-            status, body = None, None
-        elapsed_ms = int((time.monotonic() - started) * 1000)
-        return {"status": status, "elapsed_ms": elapsed_ms, "body": body}
+            outcome = dict(zip(("status", "body"), post(request)))
+        except Exception as failure:
+            outcome = {"error": describe(failure)}
+        return {"elapsed_ms": int((time.monotonic() - started) * 1000), **outcome}
 
     return lambda requests: call_per_row(
-        requests, "request", ask, "status int, elapsed_ms int, body string"
+        requests, "request", ask, "status int, elapsed_ms int, body string, error string"
     )
 
 
@@ -54,10 +56,13 @@ def configured_client(spark: SparkSession) -> ModelClient | None:
 
 def post_chat_request(url: str, request: str) -> tuple[int, str]:
     """Post one request. The token is read on the executor, so it appears in no query plan."""
-    headers = {"Content-Type": "application/json"}
-    if token := os.environ.get(KEY_VARIABLE):
-        headers["Authorization"] = f"Bearer {token}"
-    call = urllib.request.Request(url, request.encode(), headers)
+    call = urllib.request.Request(url, request.encode(), {"Content-Type": "application/json"})
+    if token := os.environ.get(KEY_VARIABLE, "").strip():
+        if not token.isprintable():
+            # The HTTP library would refuse it too, but quote it in a message that gets stored.
+            raise ValueError(f"{KEY_VARIABLE} holds a control character")
+        # An ordinary header would follow a redirect, even to another host.
+        call.add_unredirected_header("Authorization", f"Bearer {token}")
     try:
         response = urllib.request.urlopen(call, timeout=TIMEOUT_MS / 1000)
     except urllib.error.HTTPError as refusal:

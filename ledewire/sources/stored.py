@@ -1,18 +1,29 @@
 """Parquet tables that take each numbered batch exactly once."""
 
+import json
 from collections.abc import Callable, Sequence
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ledewire.sources import folders
+from ledewire.workspace import broadcast_limit
 
 VERSION = "version"
+GENERATION = "generation"
+BATCHES_PER_GENERATION = 16
+# A distinct key takes at least a byte on disk, and its hash eight in a broadcast.
+_HASH_BYTES_PER_STORED_BYTE = 8
 
 Merge = Callable[[DataFrame], DataFrame]
 
 
+def _with_version(schema: StructType) -> StructType:
+    return StructType([*schema, StructField(VERSION, LongType())])
+
+
 class BatchTable:
     """An append-only Parquet table with one ``version=<n>`` partition per batch."""
 
@@ -44,25 +55,30 @@ class BatchTable:
 
     def read_with_version(self, versions: Sequence[int] | None = None) -> DataFrame:
         """Read batches along with a ``version`` column that tells them apart."""
-        schema = StructType([*self.schema, StructField(VERSION, LongType())])
         chosen = self.versions() if versions is None else versions
         paths = [f"{self.path}/{VERSION}={version}" for version in chosen]
-        reader = self.spark.read.schema(schema)
+        reader = self.spark.read.schema(_with_version(self.schema))
         if paths:
             reader = reader.option("basePath", self.path)
         return reader.parquet(*paths)
 
 
-class KeyedTable:
-    """A table with one row per key, kept up to date by upserts from one writer at a time.
+class _Part(NamedTuple):
+    """A folder of rows: one batch, or several that were merged, up to and including ``version``."""
+
+    generation: int
+    version: int
+
+
+class GrowingTable:
+    """An append-only table that merges its small batches, for one writer at a time.
 
-    An upsert writes only the rows that change, so its cost follows the batch and not the table.
-    Reading folds the changes into the last snapshot with ``merge``, which gets the stored rows and
-    their ``version`` and returns one row per key; by default the newest row wins. Every
-    ``snapshot_every`` upserts the folded table is written as a new snapshot, which bounds the
-    number of stored rows a reader meets per key.
+    Batches land in the newest ``generation=<g>`` folder. When it is full, they are merged into one
+    part, which begins the next generation. An older part joins that merge only if it is no larger
+    than all that came after it. So a row is rewritten at most once each time the table doubles, and
+    a reader lists one folder and meets logarithmically many parts, however long the history.
 
-    Only the newest ``snapshots/version=<n>`` and ``changes/after=<n>`` are in use.
+    In use are the newest generation and the older parts that its file ``_inherited`` names.
     """
 
     def __init__(
@@ -70,53 +86,146 @@ class KeyedTable:
         spark: SparkSession,
         path: str,
         schema: StructType | str,
-        keys: Sequence[str],
-        merge: Merge | None = None,
-        snapshot_every: int = 16,
+        merge_every: int = BATCHES_PER_GENERATION,
     ):
+        self.spark = spark
         self.path = path
-        self._snapshots = BatchTable(spark, f"{path}/snapshots", schema)
-        self._keys = list(keys)
-        self._merge = merge or self._newest
-        self._snapshot_every = snapshot_every
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._merge_every = merge_every
 
     def version(self) -> int | None:
-        """Return the version of the last upsert, if there was one."""
-        snapshot, changes = self._current_parts()
-        return max(snapshot + changes.versions(), default=None)
+        """Return the version of the last batch, if there was one."""
+        return max((part.version for part in self._parts()), default=None)
 
-    def upsert(self, rows: DataFrame, version: int) -> bool:
-        """Merge ``rows`` in. Return false, unwritten, if the table has reached ``version``."""
-        snapshot, changes = self._current_parts()
-        pending = changes.versions()
-        if any(version <= stored for stored in snapshot + pending):
+    def has(self, version: int) -> bool:
+        """Tell whether the table has reached ``version``."""
+        return any(part.version >= version for part in self._parts())
+
+    def append(self, rows: DataFrame, version: int) -> bool:
+        """Store a batch, all or nothing. Return false, unwritten, if ``version`` was reached."""
+        parts = self._parts()
+        if parts and parts[-1].version >= version:
             return False
-        changes.append(rows, version)
-        if len(pending) + 1 >= self._snapshot_every:
-            self.snapshot()
+        generation = parts[-1].generation if parts else 0
+        BatchTable(self.spark, self._folder(generation), self.schema).append(rows, version)
+        parts.append(_Part(generation, version))
+        if sum(part.generation == generation for part in parts) > self._merge_every:
+            self._begin_generation(parts)
         return True
 
     def read(self) -> DataFrame:
-        """Read the table as it is now; later upserts don't change the returned frame."""
-        snapshot, changes = self._current_parts()
-        pending = changes.versions()
-        if not pending:
-            return self._snapshots.read(snapshot)
-        rows = changes.read_with_version(pending)
-        if snapshot:
-            rows = rows.unionByName(self._snapshots.read_with_version(snapshot))
-        return self._merge(rows).select(changes.schema.names)
-
-    def snapshot(self) -> None:
-        """Write the table out as plain Parquet, sorted so that a filter on the key skips data."""
-        if (version := self.version()) is not None:
-            self._snapshots.append(self.read().sortWithinPartitions(self._keys), version)
-
-    def _current_parts(self) -> tuple[list[int], BatchTable]:
-        """Return the newest snapshot's version, if there is one, and the changes since."""
-        snapshot = self._snapshots.versions()[-1:]
-        folder = f"{self.path}/changes/after={snapshot[0] if snapshot else 'start'}"
-        return snapshot, BatchTable(self._snapshots.spark, folder, self._snapshots.schema)
+        """Read the table as it is now; later batches don't change the returned frame."""
+        return self._combine(self._parts())
+
+    def _combine(self, parts: Sequence[_Part]) -> DataFrame:
+        return self._scan(parts).drop(VERSION)
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance")
+
+    def _begin_generation(self, parts: Sequence[_Part]) -> None:
+        sizes = list(map(self._size, parts))
+        kept = len(parts) - self._merge_every
+        while kept and sizes[kept - 1] <= sum(sizes[kept:]):
+            kept -= 1
+        generation, version = parts[-1]
+
+        def write(folder: str) -> None:
+            merged = self._arrange(self._combine(parts[kept:]))
+            merged.write.parquet(f"{folder}/{VERSION}={version}")
+            folders.write_text(self.spark, f"{folder}/_inherited", json.dumps(parts[:kept]))
+
+        folders.publish(self.spark, self.path, f"{GENERATION}={generation + 1}", write)
+
+    def _parts(self) -> list[_Part]:
+        """Return the parts in use, oldest first."""
+        generation = max(folders.count_numbered(self.spark, self.path, GENERATION) - 1, 0)
+        folder = self._folder(generation)
+        older = folders.read_text(self.spark, f"{folder}/_inherited") if generation else "[]"
+        own = ((generation, n) for n in folders.partition_numbers(self.spark, folder, VERSION))
+        return [_Part(*part) for part in (*json.loads(older), *own)]
+
+    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+        reader = self.spark.read.schema(_with_version(self.schema))
+        if parts:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*map(self._location, parts)).select(*self.schema.names, VERSION)
+
+    def _size(self, part: _Part) -> int:
+        return folders.size(self.spark, self._location(part))
+
+    def _location(self, part: _Part) -> str:
+        return f"{self._folder(part.generation)}/{VERSION}={part.version}"
+
+    def _folder(self, generation: int) -> str:
+        return f"{self.path}/{GENERATION}={generation}"
+
+
+class KeyedTable(GrowingTable):
+    """A growing table with one row per key. An upsert writes only the rows that change.
+
+    Rows of one key are folded by ``merge``, which gets them with their ``version`` and returns one
+    row per key; by default the newest wins. Only changed keys are folded: the other rows of the
+    oldest and largest part pass through without a shuffle.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        merge: Merge | None = None,
+        merge_every: int = BATCHES_PER_GENERATION,
+    ):
+        super().__init__(spark, path, schema, merge_every)
+        self._keys = list(keys)
+        self._merge = merge or self._newest
+
+    @classmethod
+    def of_counts(cls, spark: SparkSession, path: str, key_fields: str) -> Self:
+        """Open a table in which each upsert adds to the ``count`` of its keys."""
+        keys = StructType.fromDDL(key_fields).names
+
+        def add_up(counts: DataFrame) -> DataFrame:
+            return counts.groupBy(keys).agg(F.sum("count").alias("count"))
+
+        return cls(spark, path, f"{key_fields}, count bigint", keys, add_up)
+
+    def upsert(self, rows: DataFrame, version: int) -> bool:
+        """Merge in at most one row per key. Return false, unwritten, if ``version`` was reached."""
+        return self.append(rows, version)
+
+    def _combine(self, parts: Sequence[_Part]) -> DataFrame:
+        if len(parts) < 2:
+            return super()._combine(parts)
+        base_bytes, *changed_bytes = map(self._size, parts)
+        if base_bytes <= sum(changed_bytes):
+            return self._merge(self._scan(parts)).select(self.schema.names)
+        base, changes = self._scan(parts[:1]), self._scan(parts[1:])
+        touched, untouched = self._split(base, changes, sum(changed_bytes))
+        folded = self._merge(touched.unionByName(changes)).select(self.schema.names)
+        return untouched.drop(VERSION).unionByName(folded)
+
+    def _split(self, base: DataFrame, changes: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+        """Part the rows that changes may touch from the rest.
+
+        Few changes are recognised by a hash of their keys, many by the range of their first key.
+        """
+        if size * _HASH_BYTES_PER_STORED_BYTE <= broadcast_limit(self.spark):
+            hashed = F.xxhash64(*self._keys)
+            changed = F.broadcast(changes.select(hashed.alias("changed_key")))
+            same = hashed == F.col("changed_key")
+            return base.join(changed, same, "left_semi"), base.join(changed, same, "left_anti")
+        # Wrapped in a struct, a null key has a place in the order too.
+        key = F.struct(self._keys[0])
+        inside = key.between(changes.agg(F.min(key)).scalar(), changes.agg(F.max(key)).scalar())
+        inside = inside.eqNullSafe(True)
+        return base.where(inside), base.where(~inside)
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """Sort each file, so that a filter on the key skips data."""
+        return super()._arrange(rows).sortWithinPartitions(self._keys)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = [column for column in rows.columns if column not in (*self._keys, VERSION)]

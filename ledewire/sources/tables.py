@@ -1,6 +1,7 @@
 """The Parquet tables that the ready-made jobs read."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledewire.schemas import TABLE_SCHEMAS
 
@@ -22,3 +23,11 @@ def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *unique_key)
+
+
+def stack(label: str, **parts: DataFrame) -> DataFrame:
+    """Put tables or streams below each other, with each one's name in the column ``label``."""
+    stacked, *rest = (rows.withColumn(label, F.lit(name)) for name, rows in parts.items())
+    for rows in rest:
+        stacked = stacked.unionByName(rows, allowMissingColumns=True)
+    return stacked

@@ -1,23 +1,37 @@
-"""The whole chain: feeds, the headline log, live keyword counts, a summary."""
+"""Summaries of the news: of the live tables as they stand, and hour by hour on a stream."""
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledewire.operators.ingest import ingest
-from ledewire.operators.summaries import keyword_lists, summarize_digests
+from ledewire.functions.times import utc_hour
+from ledewire.operators.ingest import poll_feeds, polled_headlines
+from ledewire.operators.keywords import ROW_MARK, TOP_KEYWORDS, keyword_and_row_counts, top_keywords
+from ledewire.operators.summaries import keyword_lists, summarize_digests, with_request
 from ledewire.sources.fetchers import Fetcher
-from ledewire.sources.headline_log import stream_headlines
+from ledewire.sources.headline_log import write_headlines
 from ledewire.sources.model_clients import ModelClient
-from ledewire.streaming.live_tables import live_queries, read_live_table, start_live_tables
-from ledewire.streaming.replay import catch_up
-from ledewire.streaming.sinks import stopping
+from ledewire.sources.stored import GrowingTable, KeyedTable
+from ledewire.sources.tables import stack
+from ledewire.streaming.inbox import NEVER, Inbox, inbox_sink
+from ledewire.streaming.live_tables import catch_up_live_tables, stored_live_table
+from ledewire.streaming.sinks import Running
 
+_BRIEFING_SCHEMA = (
+    "hour timestamp, digest string, request string, kind string, completion string, "
+    "summary string, error string"
+)
 
-def current_summary(spark: SparkSession, client: ModelClient | None = None) -> DataFrame:
-    """Give one row from the live tables: the number of ``headlines`` and their summary."""
-    total = read_live_table(spark, "by_source").agg(F.coalesce(F.sum("count"), F.lit(0))).scalar()
-    keywords = keyword_lists(read_live_table(spark, "top_words"))
-    return summarize_digests(keywords, client).select(total.alias("headlines"), "*")
+
+def current_summary(
+    spark: SparkSession, state_dir: str, client: ModelClient | None = None
+) -> DataFrame:
+    """Give one row from the live tables in ``state_dir``: their ``headlines`` and a summary."""
+    by_source, top_words = (
+        stored_live_table(spark, state_dir, name).read() for name in ("by_source", "top_words")
+    )
+    total = by_source.agg(F.coalesce(F.sum("count"), F.lit(0))).scalar()
+    return summarize_digests(keyword_lists(top_words), client).select(total.alias("headlines"), "*")
 
 
 def brief(
@@ -26,6 +40,7 @@ def brief(
     log_dir: str,
     state_dir: str,
     client: ModelClient | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Poll the feeds into the log, bring the live counts up to date and summarise the news.
 
@@ -33,8 +48,77 @@ def brief(
     seen. Live tables that this session already runs are used and left running.
     """
     spark = registry.sparkSession
-    ingest(registry, fetch, log_dir)
-    headlines = stream_headlines(spark, log_dir, max_files=None)
-    with stopping(start_live_tables(headlines, state_dir, ["by_source", "top_words"])):
-        catch_up(live_queries(spark, state_dir).values())
-    return current_summary(spark, client)
+    write_headlines(polled_headlines(poll_feeds(registry, fetch)), log_dir)
+    catch_up_live_tables(spark, log_dir, state_dir, ["by_source", "top_words"], max_files)
+    return current_summary(spark, state_dir, client)
+
+
+def briefing_table(spark: SparkSession, path: str) -> GrowingTable:
+    """Open the output of :func:`stream_briefings`, from any process."""
+    return GrowingTable(spark, path, _BRIEFING_SCHEMA)
+
+
+def stream_briefings(
+    headlines: DataFrame, client: ModelClient | None, path: str, model: str | None = None, **trigger
+) -> Running:
+    """Append for each ``hour`` of polling a summary of the top keywords until then.
+
+    An hour is briefed, by one call of ``client``, once a later hour has begun or the job is
+    finished. Headlines that come after their hour was briefed count from the next briefing on. A
+    failed call gives the keyword sentence, with its cause in ``error``.
+    """
+    spark = headlines.sparkSession
+    inbox = Inbox(spark, path, ("counts",), "word string, count bigint")
+    briefings = briefing_table(spark, path)
+    totals = KeyedTable.of_counts(spark, f"{path}/totals", "word string")
+
+    def receive(batch: DataFrame, number: int) -> None:
+        open_hour = F.lit(inbox.progress(number - 1)["counts"].front)
+        timed = batch.withColumn("at", F.greatest(F.unix_micros(utc_hour("polled_at")), open_hour))
+        inbox.receive(stack("side", counts=keyword_and_row_counts(timed, ["at"])), number)
+
+    def settle(number: int) -> None:
+        before, now = (inbox.progress(n)["counts"].front for n in (number - 1, number))
+        if before == now:
+            return
+        closed = inbox.read("counts", before, number).where(F.col("at") < now).drop("new")
+        if not briefings.has(number):
+            lists = with_request(_running_top_keywords(totals.read(), closed), model)
+            briefings.append(summarize_digests(lists, client, model), number)
+        words = closed.where(F.col("word") != ROW_MARK).groupBy("word")
+        totals.upsert(words.agg(F.sum("count").alias("count")), number)
+
+    arriving = headlines.select("title", "polled_at")
+    return inbox_sink(arriving, inbox, receive, settle, briefings.read, **trigger)
+
+
+def _running_top_keywords(earlier: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Give ``(hour, keywords)`` from the ``earlier`` totals and the counts of the hours since.
+
+    Counts only grow, so an hour's top words are among those of the hour before and the best of the
+    words it used. Only those few rows per hour reach the task that goes through the hours in order.
+    """
+
+    def follow(contenders: pa.Table) -> pa.Table:
+        leaders, lists = {}, {}
+        for row in contenders.sort_by("at").to_pylist():
+            if row["word"] != ROW_MARK:
+                known = leaders | {row["word"]: row["count"]}
+                ranked = sorted(known.items(), key=lambda one: (-one[1], one[0]))
+                leaders = dict(ranked[:TOP_KEYWORDS])
+            lists[row["at"]] = list(leaders)
+        keywords = pa.array(lists.values(), pa.list_(pa.string()))
+        return pa.table({"at": pa.array(lists, pa.int64()), "keywords": keywords})
+
+    is_mark = F.col("word") == ROW_MARK
+    counts = hourly.where(~is_mark).unionByName(earlier.withColumn("at", F.lit(NEVER)))
+    so_far = F.sum("count").over(Window.partitionBy("word").orderBy("at"))
+    return (
+        top_keywords(counts.withColumn("count", so_far), by=["at"])
+        .drop("position")
+        .unionByName(hourly.where(is_mark))
+        .groupBy()
+        .applyInArrow(follow, "at bigint, keywords array<string>")
+        .where(F.col("at") > NEVER)
+        .select(F.timestamp_micros("at").alias("hour"), "keywords")
+    )

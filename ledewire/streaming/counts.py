@@ -9,7 +9,8 @@ from ledewire.functions.times import EPOCH, HOUR, floor_time, micros
 from ledewire.operators.keywords import TOP_KEYWORDS, keyword_counts
 from ledewire.operators.ranking import top
 from ledewire.operators.volume import ALLOWED_DELAY, count_by_source_and_hour
-from ledewire.sources.stored import BatchTable, KeyedTable
+from ledewire.sources import folders
+from ledewire.sources.stored import VERSION, BatchTable, KeyedTable
 from ledewire.streaming.sinks import Running, append_sink, batch_sink, upsert_sink
 
 TRACKED_WORDS = 10_000
@@ -96,12 +97,16 @@ def stream_approx_top_words(
     schema = "word string, credit bigint, estimate bigint"
     summaries = BatchTable(headlines.sparkSession, f"{path}/summaries", schema)
 
+    def after(batches: int) -> DataFrame:
+        return summaries.read(range(batches)[-1:])
+
     def store(batch: DataFrame, number: int) -> bool:
-        summary = fold_into_summary(summaries.read_latest(), keyword_counts(batch), tracked)
+        summary = fold_into_summary(after(number), keyword_counts(batch), tracked)
         return summaries.append(summary, number)
 
     def read() -> DataFrame:
-        estimates = summaries.read_latest().select("word", "estimate")
+        batches = folders.count_numbered(summaries.spark, summaries.path, VERSION)
+        estimates = after(batches).select("word", "estimate")
         return top(estimates, [F.desc("estimate"), F.asc("word")], k)
 
     return batch_sink(headlines.select("title"), path, store, read, name, **trigger)

@@ -1,22 +1,29 @@
 """Streams of world events."""
 
+from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledewire.functions.times import micros
+from ledewire.operators.entities import event_names, matches_as_of
 from ledewire.operators.events import country_summary, timed_events
 from ledewire.operators.stories import story_sightings
-from ledewire.sources import folders
-from ledewire.sources.exports import archive_events
-from ledewire.sources.stored import KeyedTable
-from ledewire.streaming.sinks import Running, append_sink, upsert_sink
-from ledewire.workspace import as_lookup
+from ledewire.sources.exports import archive_events, export_url
+from ledewire.sources.stored import GrowingTable, KeyedTable
+from ledewire.sources.tables import stack
+from ledewire.streaming.inbox import Inbox, inbox_sink
+from ledewire.streaming.sinks import Running, upsert_sink
+from ledewire.workspace import as_lookup, broadcast_if_small, materialize_with_sum, row_bytes
 
 CITATION_REACH = timedelta(hours=2)
-HOT_URL_SCHEMA = "url string, salts bigint, dealt string"
-# Salts are hashed to partitions, so several small ones even out better than one large.
-_SALTS_PER_SHARE = 4
+ALLOWED_DISORDER = timedelta(minutes=15)
+ROWS_PER_SHARE = 2000
+
+_SIDES = ("sightings", "events")
+_MEETING = ["url", "bucket"]
 
 
 def country_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -33,78 +40,158 @@ def stream_country_summary(
     return upsert_sink(country_summary(archive_events(archives)), table, name, **trigger)
 
 
-def hot_urls(headlines: DataFrame, events: DataFrame, shares: int | None = None) -> DataFrame:
-    """Find the urls that hold more than one of ``shares`` equal parts of stored rows.
+def export_match_table(spark: SparkSession, path: str) -> GrowingTable:
+    """Open the output of :func:`stream_export_matches`, from any process."""
+    schema = "headline string, source string, polled_at timestamp, manifest_id bigint"
+    return GrowingTable(spark, path, f"{schema}, entity_match string")
+
+
+def stream_export_matches(
+    headlines: DataFrame,
+    manifests: DataFrame,
+    load_events: Callable[[DataFrame], DataFrame],
+    path: str,
+    **trigger,
+) -> Running:
+    """Append the headlines that mention a name of the export that was newest when they were polled.
 
-    There are fewer than ``shares`` of them, by default the number of cores. Each gets the number of
-    ``salts`` that spreads it evenly, and the side that is ``dealt`` over them: its larger one.
+    ``load_events`` gives the events of arriving manifests, as ``load_event_exports`` does.
+    Manifests must arrive in order of fetching. A headline waits until a later one has come, or the
+    job is finished, so either stream may run ahead. Under a manifest that gives no events nothing
+    matches.
     """
-    shares = shares or headlines.sparkSession.sparkContext.defaultParallelism
-    uses = (
-        story_sightings(headlines)
-        .select("url", F.lit(1).alias("balance"))
-        .union(_citations(events).select("url", F.lit(-1)))
-    )
-    held = F.count("*") * shares / max(uses.count(), 1)
-    larger_side = F.when(F.sum("balance") >= 0, "sightings").otherwise("events")
-    return (
-        uses.groupBy("url")
-        .agg(F.ceil(held * _SALTS_PER_SHARE).alias("salts"), larger_side.alias("dealt"))
-        .where(F.col("salts") > _SALTS_PER_SHARE)
+    spark = headlines.sparkSession
+    fields = "title string, source string, manifest_id bigint, name string"
+    inbox = Inbox(spark, path, ("headlines", "exports"), fields)
+    table = export_match_table(spark, path)
+
+    def receive(batch: DataFrame, number: int) -> None:
+        fetched = batch.where(F.col("side") == "exports").select("at", "manifest_id", "body")
+        fetched, count = materialize_with_sum(fetched, F.lit(1))
+        names = fetched.withColumn("name", F.lit(None).cast("string"))
+        if count:
+            loaded = event_names(load_events(fetched)).select("export_url", "name").distinct()
+            listed = export_url("body") == F.col("export_url")
+            names = fetched.join(as_lookup(loaded), listed, "left")
+        polled = batch.where(F.col("side") == "headlines").select("at", "title", "source")
+        exports = names.select("at", "manifest_id", "name")
+        inbox.receive(stack("side", headlines=polled, exports=exports), number)
+
+    def settle(number: int) -> None:
+        before, now = inbox.progress(number - 1)["exports"].front, inbox.progress(number)
+        oldest = min(before, now["headlines"].oldest)
+        if oldest >= now["exports"].front or table.has(number):
+            return
+        at = F.timestamp_micros("at")
+        due = inbox.read("headlines", before, number).where(F.col("at") < now["exports"].front)
+        names = inbox.read("exports", inbox.front_before("exports", oldest, number), number)
+        editions = names.select(F.struct(at.alias("at"), "manifest_id").alias("edition"), "name")
+        matches = matches_as_of(due.withColumn("polled_at", at), editions)
+        table.append(matches.select("*", "edition.manifest_id"), number)
+
+    arriving = stack(
+        "side",
+        headlines=headlines.select(F.unix_micros("polled_at").alias("at"), "title", "source"),
+        exports=manifests.select(F.unix_micros("fetched_at").alias("at"), "manifest_id", "body"),
     )
+    return inbox_sink(arriving, inbox, receive, settle, table.read, **trigger)
+
+
+def citation_table(spark: SparkSession, path: str) -> GrowingTable:
+    """Open the output of :func:`stream_event_story_join`, from any process."""
+    schema = "url string, source string, polled_at timestamp, globaleventid string"
+    return GrowingTable(spark, path, f"{schema}, added_at timestamp")
+
+
+def late_citation_rows(spark: SparkSession, path: str) -> dict[str, int]:
+    """Count the sightings and events that came too late for :func:`stream_event_story_join`."""
+    progress = _citation_inbox(spark, path).progress()
+    return {side: known.late_rows for side, known in progress.items()}
 
 
 def stream_event_story_join(
     headlines: DataFrame,
     events: DataFrame,
-    hot: DataFrame,
     path: str,
     reach: timedelta = CITATION_REACH,
-    disorder: str = "15 minutes",
+    disorder: timedelta = ALLOWED_DISORDER,
+    rows_per_share: int = ROWS_PER_SHARE,
     **trigger,
 ) -> Running:
     """Append each pair of an event and a sighting of the article it cites, at most ``reach`` apart.
 
-    Each stream may be out of order by less than ``disorder``. Rows are released once both streams
-    have passed them, so either may run ahead. ``hot`` is :func:`hot_urls` of recent data. It lays
-    out the state, so the first start stores it and a restart goes on with the stored one.
+    A row is released once the other stream has passed it, so either may run ahead. A row more than
+    ``disorder`` behind its own stream is late; it is stored and counted, but not joined. Whenever a
+    url has more than ``rows_per_share`` rows around one time, its pairs are dealt over several
+    tasks.
     """
-    spark = headlines.sparkSession
-    folders.publish(spark, f"{path}/_layout", "hot_urls", hot.write.parquet)
-    hot = as_lookup(spark.read.schema(HOT_URL_SCHEMA).parquet(f"{path}/_layout/hot_urls"))
-
-    sighted = story_sightings(headlines).select("url", "source", "polled_at")
-    sightings = _salted(sighted, hot, "sightings").withWatermark("polled_at", disorder)
-    citations = (
-        _salted(_citations(events), hot, "events")
-        .withColumnsRenamed({"url": "cited_url", "salt": "event_salt"})
-        .withWatermark("added_at", disorder)
+    spark, span, slack = headlines.sparkSession, micros(reach), micros(disorder)
+    inbox, table = _citation_inbox(spark, path), citation_table(spark, path)
+
+    def settle(number: int) -> None:
+        before = inbox.progress(number - 1)
+        sightings, citations = (
+            inbox.read(side, before[other].front - slack - span, number)
+            for side, other in zip(_SIDES, reversed(_SIDES))
+        )
+        table.append(_new_pairs(sightings, citations, span, rows_per_share), number)
+
+    cited = timed_events(events).withColumn("url", F.col("sourceurl")).where(F.col("url") != "")
+    arriving = stack(
+        "side",
+        sightings=story_sightings(headlines).select(
+            F.unix_micros("polled_at").alias("at"), "url", "source"
+        ),
+        events=cited.select(F.unix_micros("added_at").alias("at"), "url", "globaleventid"),
     )
-    pairs = sightings.join(
-        citations,
-        (F.col("url") == F.col("cited_url"))
-        & (F.col("salt") == F.col("event_salt"))
-        & (F.col("added_at") >= F.col("polled_at") - reach)
-        & (F.col("added_at") <= F.col("polled_at") + reach),
-    )
-    columns = ["url", "source", "polled_at", "globaleventid", "added_at"]
-    return append_sink(pairs.select(columns), path, **trigger)
+
+    def receive(batch: DataFrame, number: int) -> None:
+        inbox.receive(batch.withColumn("row", F.monotonically_increasing_id()), number, slack)
+
+    return inbox_sink(arriving, inbox, receive, settle, table.read, **trigger)
 
 
-def _citations(events: DataFrame) -> DataFrame:
-    cited = timed_events(events).where(F.col("sourceurl") != "")
-    return cited.select(F.col("sourceurl").alias("url"), "globaleventid", "added_at")
+def _citation_inbox(spark: SparkSession, path: str) -> Inbox:
+    return Inbox(spark, path, _SIDES, "row bigint, url string, source string, globaleventid string")
 
 
-def _salted(rows: DataFrame, hot: DataFrame, side: str) -> DataFrame:
-    """Add ``salt``: 0 for most urls, any one for the dealt side and every one for the other."""
-    salts = (
-        F.when(F.col("dealt") == side, F.array(F.floor(F.rand(seed=0) * F.col("salts"))))
-        .when(F.col("dealt") != side, F.sequence(F.lit(0), F.col("salts") - 1))
-        .otherwise(F.array(F.lit(0)))
+def _new_pairs(
+    sightings: DataFrame, events: DataFrame, span: int, rows_per_share: int
+) -> DataFrame:
+    """Join on url and time bucket, leaving out the pairs in which neither row is ``new``."""
+    at, width = F.col("at"), 2 * span + 1
+    reached = F.sequence(F.floor((at - span) / width), F.floor((at + span) / width))
+    sightings = sightings.drop("globaleventid").withColumn("bucket", F.floor(at / width))
+    events = events.drop("source").withColumn("bucket", F.explode(reached))
+
+    shares = (F.ceil(F.count_if(F.col("side") == s) / rows_per_share).alias(s) for s in _SIDES)
+    hot = stack("side", sightings=sightings, events=events).groupBy(_MEETING).agg(*shares)
+    hot = hot.where(F.col("sightings") * F.col("events") > 1)
+    hot, hot_bytes = materialize_with_sum(hot, row_bytes(hot))
+    deal = partial(_dealt, hot=broadcast_if_small(hot, hot_bytes) if hot_bytes else None)
+    sightings = deal(sightings, *_SIDES).withColumnRenamed("at", "polled_at")
+    events = deal(events, *reversed(_SIDES)).withColumnRenamed("at", "added_at")
+
+    keys = [*_MEETING, *_SIDES]
+    return (
+        sightings.where("new")
+        .join(events, keys)
+        .union(sightings.where("not new").join(events.where("new"), keys))
+        .where(F.abs(F.col("polled_at") - F.col("added_at")) <= span)
+        .withColumns({name: F.timestamp_micros(name) for name in ("polled_at", "added_at")})
     )
+
+
+def _dealt(rows: DataFrame, own: str, other: str, hot: DataFrame | None) -> DataFrame:
+    """Put each row in one share of its ``own`` side, and in every share of the ``other``."""
+    if hot is None:
+        return rows.withColumns({own: F.lit(0), other: F.lit(0)})
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        rows.join(hot, "url", "left")
-        .withColumn("salts", salts)
-        .select(*rows.columns, F.explode("salts").alias("salt"))
+        rows.join(hot, _MEETING, "left")
+        .fillna(1, [own, other])
+        .withColumn(own, F.pmod(F.xxhash64("row", "at"), own))
+        .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        # Few rows make many pairs, so the shares must not be merged again for being small.
+        .repartition(tasks, *_MEETING, *_SIDES)
     )

@@ -16,11 +16,14 @@ from pyspark.sql.streaming import StreamingQuery
 from ledewire.operators.keywords import keyword_counts, top_keywords
 from ledewire.operators.ranking import rank_all
 from ledewire.operators.volume import count_by_source, count_by_window, rank_sources, window_start
-from ledewire.sources.headline_log import MAX_FILES_PER_BATCH, stream_headlines
+from ledewire.sources.headline_log import stream_headlines
 from ledewire.sources.stored import KeyedTable
+from ledewire.sources.tables import stack
+from ledewire.streaming.replay import catch_up
 from ledewire.streaming.sinks import query_writing_to, stopping, upsert_sink
 
-INTERVAL = "1 second"
+# Every trigger lists the log, so it fires no more often than a dashboard is refreshed.
+INTERVAL = "10 seconds"
 
 
 class LiveTable(NamedTuple):
@@ -40,6 +43,12 @@ LIVE_TABLES = {
 }
 
 
+def stored_live_table(spark: SparkSession, state_dir: str, name: str) -> KeyedTable:
+    """Open one of the live tables in ``state_dir``, from any process."""
+    table = LIVE_TABLES[name]
+    return KeyedTable(spark, _path(state_dir, name), table.schema, [table.key])
+
+
 def live_queries(spark: SparkSession, state_dir: str) -> dict[str, StreamingQuery]:
     """Return, by table name, the session's running queries for the tables in ``state_dir``."""
     found = {name: query_writing_to(spark, _path(state_dir, name)) for name in LIVE_TABLES}
@@ -53,17 +62,30 @@ def start_live_tables(
     running = live_queries(headlines.sparkSession, state_dir)
 
     def start(name: str) -> StreamingQuery:
-        stored = _stored(headlines.sparkSession, state_dir, name)
+        stored = stored_live_table(headlines.sparkSession, state_dir, name)
         return upsert_sink(LIVE_TABLES[name].count(headlines), stored, name, **trigger).query
 
     return [start(name) for name in names if name not in running]
 
 
+def catch_up_live_tables(
+    spark: SparkSession,
+    log_dir: str,
+    state_dir: str,
+    names: Iterable[str] = LIVE_TABLES,
+    max_files: int | None = None,
+) -> None:
+    """Count what is new in the log. Tables that this session already runs are left running."""
+    headlines = stream_headlines(spark, log_dir, max_files)
+    with stopping(start_live_tables(headlines, state_dir, names)):
+        catch_up(live_queries(spark, state_dir).values())
+
+
 def run_live_tables(
     spark: SparkSession,
     log_dir: str,
     state_dir: str,
-    max_files: int | None = MAX_FILES_PER_BATCH,
+    max_files: int | None = None,
     interval: str = INTERVAL,
 ) -> None:
     """Keep the tables up to date from the headline log until one of them is stopped or fails."""
@@ -76,7 +98,7 @@ def run_live_tables(
 def open_live_tables(spark: SparkSession, state_dir: str) -> None:
     """Publish the tables as they are stored now, for a session that doesn't run them."""
     for name in LIVE_TABLES:
-        _stored(spark, state_dir, name).read().createOrReplaceTempView(name)
+        stored_live_table(spark, state_dir, name).read().createOrReplaceTempView(name)
 
 
 def query_live_table(spark: SparkSession, sql: str, schema: str) -> DataFrame:
@@ -96,7 +118,7 @@ def read_live_table(spark: SparkSession, name: str) -> DataFrame:
 
 def all_live_counts(spark: SparkSession) -> DataFrame:
     """Give the rows of all three tables as ``(table_name, item, hour, count)``."""
-    stacked = _stack(
+    stacked = stack(
         "table_name",
         by_source=read_live_table(spark, "by_source").withColumnRenamed("source", "item"),
         by_window=window_start(read_live_table(spark, "by_window")),
@@ -105,29 +127,25 @@ def all_live_counts(spark: SparkSession) -> DataFrame:
     return stacked.select("table_name", "item", "hour", "count")
 
 
+def ranked_counts(
+    by_source: DataFrame, by_window: DataFrame, top_words: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Turn the three tables into the source ranking, the hourly series and the top keywords."""
+    hours = rank_all(window_start(by_window), [F.asc("hour")])
+    return rank_sources(by_source), hours, top_keywords(top_words)
+
+
 def dashboard_panels(spark: SparkSession) -> DataFrame:
     """Give the source ranking, the hourly series and the top keywords, named in ``panel``."""
-    by_source, by_window, top_words = (read_live_table(spark, name) for name in LIVE_TABLES)
-    stacked = _stack(
+    sources, hours, keywords = ranked_counts(*(read_live_table(spark, n) for n in LIVE_TABLES))
+    stacked = stack(
         "panel",
-        sources=rank_sources(by_source).withColumnRenamed("source", "label"),
-        hours=rank_all(window_start(by_window), [F.asc("hour")]),
-        keywords=top_keywords(top_words).withColumnRenamed("word", "label"),
+        sources=sources.withColumnRenamed("source", "label"),
+        hours=hours,
+        keywords=keywords.withColumnRenamed("word", "label"),
     )
     return stacked.select("panel", "position", "label", "hour", "count")
 
 
 def _path(state_dir: str, name: str) -> str:
     return f"{state_dir.rstrip('/')}/{name}"
-
-
-def _stored(spark: SparkSession, state_dir: str, name: str) -> KeyedTable:
-    table = LIVE_TABLES[name]
-    return KeyedTable(spark, _path(state_dir, name), table.schema, [table.key])
-
-
-def _stack(label: str, **parts: DataFrame) -> DataFrame:
-    stacked, *rest = (rows.withColumn(label, F.lit(name)) for name, rows in parts.items())
-    for rows in rest:
-        stacked = stacked.unionByName(rows, allowMissingColumns=True)
-    return stacked

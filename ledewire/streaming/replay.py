@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledewire.functions.times import EPOCH, utc_date
 from ledewire.sources import folders
+from ledewire.sources.headline_log import NO_AGE_LIMIT
 from ledewire.streaming.sinks import Running, stopping
 from ledewire.workspace import new_folder
 
@@ -40,7 +41,7 @@ class Replay:
         self._periods = folders.partition_numbers(self._spark, self._waiting, _PERIOD)
         folders.ensure(self._spark, self._watched)
         reader = self._spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
-        self.stream = reader.parquet(self._watched)
+        self.stream = reader.options(**NO_AGE_LIMIT).parquet(self._watched)
 
     @classmethod
     def in_periods(
@@ -88,3 +89,10 @@ def backfill(job: Running, *replays: Replay) -> DataFrame:
     """Feed a job to the end and return its output."""
     feed([job.query], *replays)
     return job.read()
+
+
+def run_to_end(job: Running, *replays: Replay) -> DataFrame:
+    """Feed a job all the input there will ever be, finish it and return its output."""
+    feed([job.query], *replays)
+    job.finish()
+    return job.read()

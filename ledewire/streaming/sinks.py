@@ -28,10 +28,14 @@ _LOCAL_DISK_DEFAULTS = {
 
 
 class Running(NamedTuple):
-    """A started job: its query, and a function that reads its output as it stands."""
+    """A started job: its query, and a function that reads its output as it stands.
+
+    Once the query is stopped for good, ``finish`` writes out what was waiting for later rows.
+    """
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
+    finish: Callable[[], None] = lambda: None
 
 
 def append_sink(rows: DataFrame, path: str, **trigger) -> Running:

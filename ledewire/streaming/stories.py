@@ -1,18 +1,20 @@
 """What to say about each arriving headline: whether it is new, whom it names, and its topic."""
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledewire.operators.entities import entity_matcher, flag_headlines
 from ledewire.operators.stories import STORY_KEY, story_sightings
 from ledewire.operators.topic_model import assign_topics
-from ledewire.sources.stored import BatchTable
+from ledewire.sources.stored import GrowingTable
 from ledewire.streaming.sinks import Running, append_sink, batch_sink
 
-_MATCH_SCHEMA = (
-    "headline string, source string, ts timestamp, polled_at timestamp, entity_match string"
-)
+
+def new_story_table(spark: SparkSession, path: str) -> GrowingTable:
+    """Open the output of :func:`stream_new_stories`, from any process."""
+    schema = "source string, url string, title string, ts timestamp, first_seen timestamp"
+    return GrowingTable(spark, path, schema)
 
 
 def stream_new_stories(headlines: DataFrame, path: str, **trigger) -> Running:
@@ -31,16 +33,22 @@ def stream_new_stories(headlines: DataFrame, path: str, **trigger) -> Running:
         .where("new")
         .select(*STORY_KEY, "first.title", "first.ts", F.col("first.polled_at").alias("first_seen"))
     )
-    table = BatchTable(headlines.sparkSession, path, stories.schema)
+    table = new_story_table(headlines.sparkSession, path)
     return batch_sink(stories, path, table.append, table.read, **trigger)
 
 
+def match_table(spark: SparkSession, path: str) -> GrowingTable:
+    """Open the output of :func:`stream_match_headlines`, from any process."""
+    schema = "headline string, source string, ts timestamp, polled_at timestamp"
+    return GrowingTable(spark, path, f"{schema}, entity_match string")
+
+
 def stream_match_headlines(
     headlines: DataFrame, events: DataFrame, path: str, **trigger
 ) -> Running:
     """Append the arriving headlines that mention a name that ``events`` had at the start."""
     matcher = entity_matcher(events)
-    table = BatchTable(headlines.sparkSession, path, _MATCH_SCHEMA)
+    table = match_table(headlines.sparkSession, path)
 
     def store(batch: DataFrame, number: int) -> bool:
         return table.append(flag_headlines(batch, matcher, keep=["ts", "polled_at"]), number)

@@ -3,6 +3,7 @@
 They are written below the shared folder named in ``spark.checkpoint.dir``.
 """
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -20,17 +21,24 @@ DEFAULT_BROADCAST_BYTES = 32 * 2**20
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, and point Spark's checkpoints at it.
 
-    Only a single-machine session may go without the setting; it gets a temporary folder.
+    Only a single-machine session may go without the setting; it gets a temporary folder, which
+    is removed when the process ends.
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+        if not configured and context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ledewire-"))
+        context.setCheckpointDir(configured or _temporary_folder())
     return configured or context.getCheckpointDir()
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="ledewire-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """Return an unused path inside the shared folder."""
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"

@@ -19,6 +19,8 @@ from ledewire.schemas import TABLE_SCHEMAS
 
 
 def sample_dir(scale: str = "sf0.001") -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"Set TEST_DATA_DIR to the folder that holds the sample tables {scale}.")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -95,6 +97,18 @@ def executed_plan(result: DataFrame) -> str:
     return printed.getvalue().split("== Initial Plan ==")[0]
 
 
+def results_of(monkeypatch, module, name: str) -> list:
+    """Return a list that gains what a function returns each time it is called."""
+    results, function = [], getattr(module, name)
+
+    def recorded(*args, **options):
+        results.append(function(*args, **options))
+        return results[-1]
+
+    monkeypatch.setattr(module, name, recorded)
+    return results
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for one block."""

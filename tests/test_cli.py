@@ -6,9 +6,11 @@ import os
 import pytest
 
 from ledewire import cli
-from ledewire.operators.maintenance import event_history, story_table
+from ledewire.operators.maintenance import event_history, hourly_keyword_table, story_table
+from ledewire.operators.stable_topics import TopicHistory
 from ledewire.plans.catalog import JOBS
 from ledewire.sources import exports
+from ledewire.streaming.stories import new_story_table
 from tests.odd_rows import event_line, zipped
 from tests.support import assert_same, at, rows, run_sql
 
@@ -34,6 +36,7 @@ def test_from_the_registry_to_every_panel(run, odd_dir, tmp_path):
     dashboard = run("dashboard", "--state", state)
     assert "alpha" in dashboard and "Current coverage centres on storm." in dashboard
     assert "<b>B</b> storm" in run("topics", "--log", log)
+    assert "alpha" in run("members", "--log", log)
     assert "|ok " in run("compact", "--log", log, "--store", tmp_path / "store")
 
 
@@ -51,7 +54,7 @@ def test_a_stream_carries_on_where_it_stopped(spark, run, tmp_path):
     for day, titles in enumerate([["oil"], ["oil", "gas"]], start=1):
         land(log, day, *titles)
         run("stream", "new-stories", "--log", log, "--state", state, "--once")
-    announced = spark.read.parquet(str(state)).select("title", "first_seen")
+    announced = new_story_table(spark, str(state)).read().select("title", "first_seen")
     assert rows(announced) == [("gas", at("12:00", day=2)), ("oil", at("12:00"))]
 
 
@@ -68,6 +71,21 @@ def test_maintenance_takes_each_file_once(spark, run, tmp_path):
     assert rows(stories.select("title", "sightings")) == [("gas", 1), ("oil", 10)]
 
 
+def test_maintenance_takes_a_file_that_is_dated_a_month_back(spark, run, tmp_path):
+    log, store = tmp_path / "a log", tmp_path / "store"
+    land(log, 31, *["oil"] * 9)
+    run("maintain", "--log", log, "--store", store)
+    land(log, 1, "gas")
+    outputs = [run("maintain", "--log", log, "--store", store) for _ in range(2)]
+    assert [output.count("updated") for output in outputs] == [3, 0]
+    for counted in (
+        story_table(spark, f"{store}/stories").read().select("title", "sightings"),
+        hourly_keyword_table(spark, f"{store}/hourly_keywords").read().select("word", "count"),
+        TopicHistory(spark, f"{store}/topics").refits.read_latest().select("title", "headlines"),
+    ):
+        assert rows(counted) == [("gas", 1), ("oil", 9)]
+
+
 def test_newest_events_are_ranked_and_matched(spark, run, tmp_path, monkeypatch):
     archive = zipped(event_line(globaleventid="1", actor1name="IRAN", actiongeo_countrycode="IR"))
     served = {"list": b"1 a export.zip", "export.zip": archive}
@@ -78,6 +96,8 @@ def test_newest_events_are_ranked_and_matched(spark, run, tmp_path, monkeypatch)
     printed = run("events", "--manifest-url", "list", "--log", log, "--history", history)
     assert "|IR " in printed and "Tirana talks" in printed
     assert rows(event_history(spark, history).read().select("actor1name")) == [("IRAN",)]
+    panels = run("refresh", "--manifest-url", "list", "--log", log, "--state", tmp_path / "state")
+    assert "|IR " in panels and "Tirana talks" in panels and "talks, tirana" in panels
     with pytest.raises(SystemExit, match="Could not download"):
         run("events", "--manifest-url", "down", "--log", log)
 

@@ -114,6 +114,15 @@ def test_salvage_recovers_what_is_whole(spark, body, recovered):
     assert rows(salvaged.select("position", "title", "link")) == recovered
 
 
+def test_salvage_reads_rss_1_and_the_named_characters_of_html(spark):
+    title = "<title>&nbsp;It&rsquo;s R&D &madeup; caf&eacute;</title>"
+    item = f'<item rdf:about="a">{title}<dc:date>2024-01-01T10:00:00Z</dc:date></item>'
+    body = f"<rdf:RDF><channel><title>Own</title><items/></channel>{item}</rdf:RDF>"
+    salvaged = salvage_entries(frame(spark, [(body,)], "body string"))
+    expected = [("It’s R&D &madeup; café", at("10:00"))]
+    assert rows(salvaged.select("title", "published_at")) == expected
+
+
 def test_salvage_of_a_cut_feed_gives_the_entries_before_the_cut(spark, data_dir):
     whole = [p for p in records(data_dir, "feed_polls") if brute_force.feed_entries(p["body"])]
     cut = {poll["poll_id"]: poll["body"][: len(poll["body"]) * 3 // 4] for poll in whole}

@@ -9,11 +9,12 @@ from tests.support import assert_same, run_sql
 
 JOB_LIST = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text().splitlines()
 STATED_IN_SQL = [name for name, job in JOBS.items() if job.sql]
-ALWAYS_ONE_ROW = {"feeds_to_summary", "narrative_summary"}
+ALWAYS_ONE_ROW = {"dashboard_refresh", "feeds_to_summary", "narrative_summary"}
 WITH_A_PATH_FOR_LARGE_INPUTS = [
     "country_coverage",
     "entity_coverage",
     "entity_mentions",
+    "event_pickup",
     "export_slice_gaps",
     "feed_outages",
     "keyword_cooccurrence",

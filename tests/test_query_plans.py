@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from ledewire.operators import events
 from ledewire.plans.catalog import JOBS
-from tests.support import executed_plan, sample_dir
+from ledewire.sources import exports
+from ledewire.sources.tables import read_tables
+from tests.support import assert_same, executed_plan, sample_dir, settings
 
 
 def plan_of(spark, name: str) -> str:
@@ -52,6 +55,25 @@ def test_counts_are_shuffled_rather_than_titles(spark, name):
     assert not re.search(r"hashpartitioning\([^)]*title", plan_of(spark, name))
 
 
+@pytest.mark.parametrize("read", [exports.archive_events, events._tally_lines])
+def test_archives_are_not_shuffled_when_their_urls_cannot_be_broadcast(spark, read):
+    tables = read_tables(spark, sample_dir(), "export_manifests", "export_archives")
+    broadcast = exports.from_named_archives(*tables, read).drop("skipped")
+    off = {"spark.ledewire.broadcastBytes": "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, off):
+        joined = exports.from_named_archives(*tables, read).drop("skipped")
+        before_the_scan = executed_plan(joined).split("content:binary")[0]
+    assert "SortMergeJoin" in before_the_scan
+    assert "Exchange" not in before_the_scan.split("MapInArrow")[1]
+    assert_same(joined, broadcast)
+
+
+def test_timely_matching_shuffles_titles_once(spark):
+    # The other shuffle is that of the names.
+    plan = plan_of(spark, "timely_entity_matches")
+    assert plan.count("Exchange hashpartitioning") == 2 and plan.count("title:string") == 1
+
+
 def test_matching_a_small_dictionary_needs_no_shuffle(spark):
     assert not re.search("Exchange|Join", plan_of(spark, "match_headlines"))
 

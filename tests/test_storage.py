@@ -5,6 +5,7 @@ import os
 from datetime import UTC, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,15 +16,18 @@ from ledewire.operators.maintenance import CompactedLog
 from ledewire.plans.keywords import HOURLY_KEYWORD_MERGE_SQL
 from ledewire.plans.stories import STORY_TABLE_UPSERT_SQL
 from ledewire.schemas import HEADLINE_SCHEMA
+from ledewire.sources import folders
 from ledewire.sources.headline_log import (
     scan_headlines,
     scan_lines,
     scan_sightings,
     write_headlines,
 )
-from ledewire.sources.stored import KeyedTable
+from ledewire.sources.stored import GrowingTable, KeyedTable
 from ledewire.sources.tables import read_table
-from tests.support import assert_same, at, failing_once, frame, rows, run_sql
+from ledewire.workspace import BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES
+from tests.support import assert_same, at, failing_once, frame, results_of, rows, run_sql
+from tests.support import settings as session_settings
 
 TEXTS = st.none() | st.text() | st.sampled_from(['"\\\r\n\u2028', " padded ", "null"])
 TIMES = st.none() | st.datetimes(datetime(1, 1, 2), datetime(9999, 1, 1), timezones=st.just(UTC))
@@ -87,9 +91,9 @@ def test_a_filter_on_arrival_does_not_open_older_files(spark, tmp_path):
     assert rows(recent) == [(None, "a", None, None, at("11:00"))]
 
 
-def test_upserts_across_snapshots(spark, tmp_path):
+def test_upserts_across_merges(spark, tmp_path):
     schema, expected = "key string, value int", {}
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], snapshot_every=3)
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], merge_every=2)
     assert table.version() is None and rows(table.read()) == []
     for version in range(7):
         changes = {None: version, f"k{version % 4}": None if version == 5 else version}
@@ -97,8 +101,36 @@ def test_upserts_across_snapshots(spark, tmp_path):
         assert table.upsert(frame(spark, changes.items(), schema), version)
         assert not table.upsert(frame(spark, [("stale", 0)], schema), version)
         assert table.version() == version and dict(rows(table.read())) == expected
-    read_from = {Path(file).parent.name for file in table.read().inputFiles()}
-    assert read_from == {"version=5", "version=6"}
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2
+
+
+def test_small_upserts_neither_rewrite_nor_shuffle_a_large_table(spark, tmp_path):
+    table = KeyedTable.of_counts(spark, str(tmp_path), "key bigint")
+    table.upsert(spark.range(100_000).selectExpr("id AS key", "id AS count"), 0)
+    base = set(table.read().inputFiles())
+    for version in range(1, 41):
+        changes = frame(spark, [(version % 4, 1), (None, 1)], "key bigint, count bigint")
+        table.upsert(changes, version)
+    assert base < set(table.read().inputFiles())
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) < 100_200
+
+    folded, merge = [], table._merge
+    table._merge = lambda stored: merge(folded.append(stored.count()) or stored)
+    for limit in (DEFAULT_BROADCAST_BYTES, 0):
+        with session_settings(spark, {BROADCAST_SETTING: str(limit)}):
+            changed = table.read().where("key IS DISTINCT FROM count")
+            assert rows(changed) == [(0, 10), (1, 11), (2, 12), (3, 13), (None, 40)]
+    assert max(folded) < 100
+
+
+def test_reading_a_growing_table_does_not_grow_with_its_history(spark, tmp_path, monkeypatch):
+    table = GrowingTable(spark, str(tmp_path), "id bigint", merge_every=2)
+    for version in range(21):
+        table.append(spark.range(version * 1000, (version + 1) * 1000, 1, 1), version)
+    listings = results_of(monkeypatch, folders, "partition_numbers")
+    stored = table.read()
+    assert rows(stored) == list(zip(range(21_000)))
+    assert sum(map(len, listings)) <= 3 and len(stored.inputFiles()) <= 5
 
 
 @pytest.mark.parametrize(

@@ -1,5 +1,6 @@
 """Restarts, repeated batches, late rows and released state."""
 
+import os
 import threading
 import time
 from collections import Counter
@@ -9,18 +10,19 @@ import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
 from ledewire.plans import keywords as keyword_jobs
+from ledewire.plans import live as live_jobs
 from ledewire.plans.catalog import JOBS
 from ledewire.schemas import HEADLINE_SCHEMA
 from ledewire.sources import folders
 from ledewire.sources.fetchers import live_fetcher
 from ledewire.sources.headline_log import stream_headlines, write_headlines
 from ledewire.sources.tables import read_table
-from ledewire.streaming import counts, events, feeds, live_tables, stories
+from ledewire.streaming import briefing, counts, feeds, live_tables, stories
 from ledewire.streaming.replay import Replay, backfill, catch_up
 from ledewire.streaming.sinks import stopping
 from tests import brute_force
-from tests.odd_rows import event, rss
-from tests.support import assert_same, at, frame, records, rows, run_sql
+from tests.odd_rows import rss
+from tests.support import assert_same, at, frame, records, results_of, rows, run_sql, sample_dir
 
 
 def one_row_per_batch(spark, *headlines) -> Replay:
@@ -161,47 +163,28 @@ def test_windowed_keywords_drop_only_late_rows(spark, data_dir):
     assert len(counted) == len(result) and punctual <= counted <= everything
 
 
-@pytest.mark.parametrize("dealt", ["sightings", "events"])
-@pytest.mark.parametrize("ahead", [0, 1], ids=["headlines", "events"])
-def test_either_stream_of_the_join_may_run_ahead(spark, tmp_path, ahead, dealt):
-    days = [1, 2, 3]
-    sighted = [{"url": "u", "source": "s", "polled_at": at("23:00", day)} for day in days] * 2
-    cited = [
-        event(f"{day}{clock}", *[None] * 5, f"2024010{day + 1}{clock}", sourceurl="u")
-        for day in days
-        for clock in ("010000", "010001")
-    ]
-    replays = [
-        Replay.day_by_day(frame(spark, sighted, "headlines"), "polled_at"),
-        Replay.day_by_day(events.timed_events(frame(spark, cited, "world_events")), "added_at"),
-    ]
-    streams = [replay.stream for replay in replays]
-    hot = frame(spark, [("u", 2, dealt)], events.HOT_URL_SCHEMA)
-    job = events.stream_event_story_join(*streams, hot, str(tmp_path))
-    replays[ahead].release_all()
-    pairs = backfill(job, replays[1 - ahead]).select("polled_at", "globaleventid")
-    assert_same(pairs, [(at("23:00", day), f"{day}010000") for day in days] * 2)
-    assert state_rows(job.query) == 2 + 2 * 2
-
-
-def test_only_hot_urls_are_salted_and_on_their_larger_side(spark):
-    sighted = ["live"] * 40 + ["cited"] + [f"rare{number}" for number in range(28)]
-    cited = ["cited"] * 30 + ["live"]
-    headlines = frame(spark, [{"url": url} for url in sighted], "headlines")
-    stored = frame(spark, [event(*[None] * 6, sourceurl=url) for url in cited], "world_events")
-    hot = events.hot_urls(headlines, stored, shares=10)
-    assert rows(hot) == [("cited", 13, "events"), ("live", 17, "sightings")]
-
-
-def test_a_restarted_join_keeps_its_first_salts(spark, tmp_path):
-    sighted = frame(spark, [{"url": "u", "polled_at": at("10:00")}] * 9, "headlines")
-    cited = events.timed_events(frame(spark, [event(*[None] * 6, sourceurl="u")], "world_events"))
-    replays = [Replay.day_by_day(sighted, "polled_at"), Replay.day_by_day(cited, "added_at")]
-    streams = [replay.stream for replay in replays]
-    for replay, salts in zip(replays, [[("u", 5, "sightings")], []]):
-        hot = frame(spark, salts, events.HOT_URL_SCHEMA)
-        pairs = backfill(events.stream_event_story_join(*streams, hot, str(tmp_path)), replay)
-    assert pairs.count() == 9
+def test_a_backlog_is_read_five_files_at_a_time(spark, monkeypatch):
+    started = results_of(monkeypatch, live_tables, "start_live_tables")
+    monkeypatch.setattr(live_jobs, "spread", lambda lines, key: lines.repartition(16, key))
+    result = live_jobs.live_tables(spark, sample_dir())
+    assert_same(result, run_sql(live_jobs.LIVE_TABLES_SQL, sample_dir()))
+    assert sum(batch["numInputRows"] > 0 for batch in started[0][0].recentProgress) == 4
+
+
+def test_an_old_file_counts_and_each_folder_has_its_own_summary(spark, tmp_path):
+    def land(folder: str, title: str, age_days: int) -> None:
+        file = tmp_path / folder / f"{title}.json"
+        file.parent.mkdir(exist_ok=True)
+        file.write_text(f'{{"title": "{title}"}}')
+        os.utime(file, (time.time() - age_days * 86_400,) * 2)
+        counted = ["by_source", "top_words"]
+        live_tables.catch_up_live_tables(spark, str(file.parent), f"{file.parent}-state", counted)
+
+    land("a", "oil", 0)
+    land("a", "gas", 30)
+    land("b", "tea", 0)
+    summary = briefing.current_summary(spark, f"{tmp_path}/a-state")
+    assert rows(summary.select("headlines", "digest")) == [(2, "gas, oil")]
 
 
 def test_live_tables_can_be_read_while_running_and_start_only_once(spark, tmp_path):

@@ -4,13 +4,17 @@ import io
 import json
 import urllib.error
 import urllib.request
+import urllib.response
 import uuid
 from collections import Counter
 
+import pytest
+
 from ledewire.operators import summaries
 from ledewire.plans import summaries as jobs
 from ledewire.sources import model_clients
 from tests import brute_force
+from tests.odd_rows import reply
 from tests.support import frame, records, rows, settings
 
 
@@ -31,6 +35,24 @@ def test_requests_are_valid_json_that_ends_with_the_digest(spark, data_dir):
         }
 
 
+def test_the_prompt_states_its_rules():
+    for rule in ("one paragraph", "at most 80 words", "three named storylines", "no bullet"):
+        assert rule in summaries.PROMPT
+
+
+@pytest.mark.parametrize(("content", "obedient"), [("Calm day.", True), ("- one\n- two", False)])
+def test_summary_jobs_give_the_words_of_the_chosen_model(spark, odd_dir, content, obedient):
+    body = reply(content)
+    client = model_clients.calling_client(
+        lambda request: (200 if json.loads(request)["model"] == "own" else 404, body)
+    )
+    with settings(spark, {summaries.MODEL_SETTING: "own"}):
+        narrative = jobs.narrative_summary(spark, odd_dir, client)
+        briefings = jobs.hourly_briefings(spark, odd_dir, client).where("digest != ''")
+    assert rows(narrative.drop("digest")) == [("model", content, obedient)]
+    assert rows(briefings.select("kind", "summary").distinct()) == [("model", content)]
+
+
 def test_each_list_gets_one_call_and_failures_fall_back(spark, tmp_path):
     def post(request):
         word = json.loads(request)["messages"][0]["content"].split()[-1]
@@ -75,3 +97,15 @@ def test_a_chat_request_carries_the_token_and_reports_a_refusal(monkeypatch):
     monkeypatch.setenv(model_clients.KEY_VARIABLE, "made-up")
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
     assert model_clients.post_chat_request("https://model.example/chat", "{}") == (429, "later")
+
+
+def test_a_reply_is_returned_and_the_token_follows_no_redirect(monkeypatch):
+    def answer(call, timeout):
+        redirect = urllib.request.HTTPRedirectHandler().redirect_request
+        followed = redirect(call, None, 302, "Found", {}, "http://elsewhere.example/")
+        assert call.has_header("Authorization") and not followed.has_header("Authorization")
+        return urllib.response.addinfourl(io.BytesIO("é".encode()), {}, call.full_url, 200)
+
+    monkeypatch.setenv(model_clients.KEY_VARIABLE, "made-up")
+    monkeypatch.setattr(urllib.request, "urlopen", answer)
+    assert model_clients.post_chat_request("https://model.example/chat", "{}") == (200, "é")

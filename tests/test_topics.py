@@ -124,6 +124,15 @@ def test_overview_agrees_with_the_labels_of_its_model(spark, data_dir):
     assert_same(topic_model.topic_overview(headlines, model), expected)
 
 
+def test_the_member_lists_hold_every_headline_once(spark, odd_dir):
+    topic_of = dict(rows(jobs.reproducible_topics(spark, odd_dir).select("title", "topic")))
+    headlines = rows(read_table(spark, odd_dir, "headlines").select("source", "title"))
+    labelled = [(*row, topic_of[row[1] or ""]) for row in headlines]
+    lists = [[row for row in labelled if row[2] == topic] for topic in range(4)]
+    for topic, members in [*enumerate(lists), (None, max(lists, key=len))]:
+        assert_same(jobs.topic_members(spark, odd_dir, topic), members)
+
+
 def test_vectors_are_partitioned_by_their_size(spark):
     with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
         vectors = title_vectors(distinct_titles(frame(spark, HEADLINES, "headlines")))
