@@ -81,7 +81,7 @@ class AddressableCodes(NamedTuple):
         return [self.symbols, *(array for level in self.levels for array in level)]
 
     def take(self, places: np.ndarray) -> np.ndarray:
-        """Return the ids at any ``places``, touching only their own chunks and directory entries."""
+        """Return the ids at any ``places``, reading only their own chunks and marks."""
         ranks = self.levels[0].chunks[places].astype(np.uint32)
         unfinished = np.arange(len(places))
         for depth, (level, below) in enumerate(zip(self.levels, self.levels[1:]), 1):

@@ -16,7 +16,7 @@ LEAST_CURVATURE = 0.25
 
 
 class Forest(NamedTuple):
-    """Node arrays of shape trees × nodes. A row goes right if its feature exceeds the threshold."""
+    """Arrays of trees × nodes. A row goes right if its feature exceeds the threshold."""
 
     feature: np.ndarray
     threshold: np.ndarray

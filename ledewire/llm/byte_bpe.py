@@ -1,10 +1,10 @@
 """Byte-level BPE by overlapping chunks, with the ids that ``tiktoken`` gives for the whole text.
 
-Splitting a text into pre-tokens is the costly, sequential part of encoding. A long text is therefore
-cut into overlapping chunks that different tasks split. A chunk may begin inside a pre-token and go
-wrong at first, but two scans that share one boundary agree from there on. The chunks are stitched at
-such boundaries, and where an overlap has none, the text is scanned on until one is met. Pre-tokens
-are then merged into ids, each distinct one once.
+Splitting a text into pre-tokens is the costly, sequential part of encoding. A long text is
+therefore cut into overlapping chunks that different tasks split. A chunk may begin inside a
+pre-token and go wrong at first, but two scans that share one boundary agree from there on. The
+chunks are stitched at such boundaries, and where an overlap has none, the text is scanned on until
+one is met. Pre-tokens are then merged into ids, each distinct one once.
 """
 
 import base64
@@ -54,8 +54,9 @@ def encode_texts(
 ) -> DataFrame:
     """Give ``(doc_id, n_tokens, ids)`` for every row. A null or empty text has no ids.
 
-    The names of special tokens are ordinary text. A text of at most ``chunk_chars`` bytes is its own
-    only chunk and is encoded where it lies. Neither that size nor ``overlap`` affects the result.
+    The names of special tokens are ordinary text. A text of at most ``chunk_chars`` bytes is its
+    own only chunk and is encoded where it lies. Neither that size nor ``overlap`` affects the
+    result.
     """
     splitter = regex.compile(vocabulary.pattern)
     ranks = docs.sparkSession.sparkContext.broadcast(vocabulary.ranks)
@@ -65,7 +66,8 @@ def encode_texts(
         for batch in batches:
             merge = merge or _merger(ranks.value)
             if "chunks" in batch.column_names:
-                split = (_stitch(one.as_py(), chunk_chars, splitter.pattern) for one in batch["chunks"])
+                chunked = (chunks.as_py() for chunks in batch["chunks"])
+                split = (_stitch(chunks, chunk_chars, splitter.pattern) for chunks in chunked)
             else:
                 split = (splitter.findall(text.as_py()) for text in batch["text"])
             ids = pa.array((b"".join(map(merge, one)) for one in split), pa.binary())

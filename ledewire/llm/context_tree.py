@@ -7,8 +7,8 @@ contexts that are one byte longer. The estimate depends on counts alone, not on
 tree can be built from counts gathered in parallel.
 
 A *gram* is a byte with its context, as one integer: the newest context byte is highest and the byte
-itself lowest. Grams that share their two newest context bytes form an independent *branch*. Only the
-two levels above the branches, the *crown*, involve all grams, and they have a fixed size.
+itself lowest. Grams that share their two newest context bytes form an independent *branch*. Only
+the two levels above the branches, the *crown*, involve all grams, and they have a fixed size.
 """
 
 import math
@@ -28,7 +28,7 @@ CROWN_NODES = 2**16
 
 
 class Nodes(NamedTuple):
-    """One level: keys (context, then bit prefix), counts of 0 and 1, and the children's log weight."""
+    """One level: keys (context, bit prefix), counts of 0 and 1, the children's log weight."""
 
     keys: np.ndarray
     counts: np.ndarray
@@ -98,7 +98,9 @@ def _bits(grams: np.ndarray) -> np.ndarray:
     return np.unpackbits(grams.astype(np.uint8))
 
 
-def _levels(grams: np.ndarray, counts: np.ndarray, depth: int) -> Iterator[tuple[Nodes, np.ndarray]]:
+def _levels(
+    grams: np.ndarray, counts: np.ndarray, depth: int
+) -> Iterator[tuple[Nodes, np.ndarray]]:
     """Yield the levels from the leaves up to depth 1, each with the node of every bit of a gram."""
     prefixes = (grams[:, None] & 255 | 256) >> np.arange(8, 0, -1)
     keys, node_of = np.unique((grams[:, None] & ~255 | prefixes).ravel(), return_inverse=True)
@@ -133,7 +135,8 @@ def _next_bit(counts: np.ndarray) -> np.ndarray:
 
 def _log_estimate(counts: np.ndarray) -> np.ndarray:
     """Return the log of the Krichevsky-Trofimov probability of any bits with these counts."""
-    return _log_gamma(counts + 0.5).sum(axis=0) - _log_gamma(counts.sum(axis=0) + 1) - math.log(math.pi)
+    per_bit = _log_gamma(counts + 0.5).sum(axis=0)
+    return per_bit - _log_gamma(counts.sum(axis=0) + 1) - math.log(math.pi)
 
 
 def _log_gamma(values: np.ndarray) -> np.ndarray:

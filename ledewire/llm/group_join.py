@@ -34,7 +34,7 @@ class Similarity(NamedTuple):
         return -(-size * self.numerator // self.denominator)
 
     def slack(self, size, overlap):
-        """Return ``numerator`` × the greatest size of a partner for which ``overlap`` is enough."""
+        """Return ``numerator`` × the greatest partner size for which ``overlap`` is enough."""
         return overlap * (self.numerator + self.denominator) - self.numerator * size
 
     def holds(self, size, other_size, overlap):
@@ -124,7 +124,8 @@ def _collapse(sets: Sequence[TokenSet], places: range, similarity: Similarity) -
     groups = []
     for (size, packed), alike in members.items():
         prefix = np.frombuffer(packed, np.int64)
-        groups.append(_Group(size, prefix, len(sets[alike[0]].tokens) - np.arange(len(prefix)), alike))
+        left = len(sets[alike[0]].tokens) - np.arange(len(prefix))
+        groups.append(_Group(size, prefix, left, alike))
     return groups
 
 

@@ -11,9 +11,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     """Give ``(example, text, label)``: at most ``max_rows`` rows and ``max_bytes`` of whole texts.
 
     ``labels`` has ``doc_id`` and ``label``. Rows with a null id, or a label other than 0 and 1, are
-    ignored. Copies of a text count once for each label they carry, so a large group of copies cannot
-    crowd out the rest. Texts are drawn in the order of ``example``, their hash, which makes the
-    sample independent of how the rows are partitioned.
+    ignored. Copies of a text count once for each label they carry, so a large group of copies
+    cannot crowd out the rest. Texts are drawn in the order of ``example``, their hash, which makes
+    the sample independent of how the rows are partitioned.
     """
     texts = docs.select("doc_id", whole_text()).withColumn("example", F.xxhash64("text"))
     usable = labels.select("doc_id", F.col("label").cast("int")).where(F.col("label").isin(0, 1))

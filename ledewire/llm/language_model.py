@@ -1,8 +1,8 @@
 """Scoring texts by context-tree weighting, next to a unigram model as a baseline.
 
 Both models see a text as its words, with A to Z lower-cased, followed by an end. The context tree
-predicts the bytes of those words joined by single spaces. Both are fitted on every training text and
-kept whole, as a table that grows with the corpus.
+predicts the bytes of those words joined by single spaces. Both are fitted on every training text
+and kept whole, as a table that grows with the corpus.
 
 To be scored, documents are hashed into blocks. Every task holds the most frequent entries of the
 table. For the others, a block asks once per distinct word or gram, a join answers, and the answers
@@ -64,9 +64,10 @@ def score_language(
     - ``base_score``, the sum of log10((count + 1) / (N + V + 1)), for V distinct training tokens;
     - ``score``, the log10 probability by contexts of up to ``depth`` bytes, and ``bits_per_byte``.
 
-    A null text is an empty one, which is only an end. Repeated rows are learned and scored each time.
-    Without training rows every byte costs 8 bits. A task holds whole branches of the tree, which at
-    the default depth have at most 2**24 grams. The last two arguments do not affect the result.
+    A null text is an empty one, which is only an end. Repeated rows are learned and scored each
+    time. Without training rows every byte costs 8 bits. A task holds whole branches of the tree,
+    which at the default depth have at most 2**24 grams. The last two arguments do not affect the
+    result.
     """
     if not context_tree.BRANCH_DEPTH <= depth <= context_tree.MAX_DEPTH:
         raise ValueError("The depth must be from 2 to 6 bytes.")

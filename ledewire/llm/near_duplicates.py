@@ -3,8 +3,8 @@
 The join is the grouped prefix join of ``group_join``. This module decides which sets meet in which
 task, in such a way that a crowd of near copies is never expanded into all its pairs:
 
-1. Every set is compared with one likely partner, its *hub*. Those that are similar to their hub form
-   its *core*. They are connected through it and need not be compared with each other.
+1. Every set is compared with one likely partner, its *hub*. Those that are similar to their hub
+   form its *core*. They are connected through it and need not be compared with each other.
 2. The sets of a hub are *hosts* in cells of bounded size, core and rest apart.
 3. Sets with one size and prefix are collapsed into groups. A join on prefix tokens finds the other
    cells in which a group may have a partner, and its members go there as *guests*.
@@ -85,7 +85,7 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int =
 def _group(
     docs: DataFrame, similarity: Similarity, width: int, tokens_per_cell: int, block_bytes: int
 ) -> DataFrame:
-    """Give each row its ``digest`` and ``size``; in a component of several ``rows``, the ``first``."""
+    """Give rows their ``digest`` and ``size``; in a group of ``rows``, the ``first``."""
     sets = materialize_as_table(ordered_sets(docs, width, similarity.least_shared, block_bytes))
     hosts = _attach_to_hubs(sets.where(F.size("tokens") > 0), similarity)
     # A core is one node, named after its hub, which may itself lie in the core of another hub.
@@ -159,7 +159,7 @@ def _into_cells(hosts: DataFrame, tokens_per_cell: int) -> DataFrame:
 
 
 def _visits(hosts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Give ``(set_id, hub, core, cell)`` for each other cell that may hold a set's smaller partner."""
+    """Give ``(set_id, hub, core, cell)`` for other cells that may hold a smaller partner."""
     prefixed = hosts.withColumns(
         {"prefix": F.slice("tokens", 1, _prefix_length(similarity)), "shared": F.size("tokens")}
     ).withColumn("group", F.xxhash64("size", "prefix", "hub", "core"))
@@ -208,9 +208,8 @@ def _join_cells(hosts: DataFrame, similarity: Similarity, tokens_per_cell: int)
     guests = hosts.select("set_id", *content).join(as_lookup(_visits(hosts, similarity)), "set_id")
     turns = F.ceil(F.sum("size") / tokens_per_cell).alias("turns")
     visited = as_lookup(guests.groupBy(*_CELL).agg(turns))
-    guests = guests.join(visited, _CELL).select(
-        *_CELL, F.pmod(F.xxhash64("set_id"), "turns").alias("turn"), F.lit(True).alias("guest"), *content
-    )
+    turn = F.pmod(F.xxhash64("set_id", *_CELL), "turns").alias("turn")
+    guests = guests.join(visited, _CELL).select(*_CELL, turn, F.lit(True).alias("guest"), *content)
     every_turn = F.explode(F.sequence(F.lit(0), F.coalesce("turns", F.lit(1)) - 1))
     at_home = (
         hosts.join(visited, _CELL, "left")

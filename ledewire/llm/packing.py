@@ -1,12 +1,12 @@
 """Packing documents into training sequences: large-item matching, then best fit.
 
-No sequence can hold three pieces longer than a third of its capacity, so those are paired by a greedy
-matching. The shorter ones follow, longest first, each into the tightest gap that takes it.
+No sequence can hold three pieces longer than a third of its capacity, so those are paired by a
+greedy matching. The shorter ones follow, longest first, each into the tightest gap that takes it.
 
 Pieces of one length are interchangeable. The plan is therefore made from the count of each length,
-in runs of sequences that are filled alike, and its size depends on the capacity alone. Spark numbers
-the pieces, and each finds its place from its number. The result is that of packing the whole corpus
-piece by piece on one machine.
+in runs of sequences that are filled alike, and its size depends on the capacity alone. Spark
+numbers the pieces, and each finds its place from its number. The result is that of packing the
+whole corpus piece by piece on one machine.
 """
 
 from bisect import bisect_left, insort
@@ -57,8 +57,8 @@ def cut_into_pieces(docs: DataFrame, encode: Encoder, capacity: int) -> DataFram
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset``, both gapless from 0, to ``(doc_id, piece, length, ...)``.
 
-    Pieces of equal length are placed in the order of ``doc_id``, nulls first, and ``piece``. Repeated
-    rows each get a place. A length that is null or not from 1 to ``capacity`` is an error.
+    Pieces of equal length are placed in the order of ``doc_id``, nulls first, and ``piece``.
+    Repeated rows each get a place. A length that is null or not from 1 to ``capacity`` is an error.
     """
     pieces = pieces.drop("sequence_id", "offset")
     # Row numbers are stable once they are stored, and let the pieces be ordered without their ids.
@@ -133,7 +133,9 @@ def _match(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[int, int,
                 lengths.pop(bisect_left(lengths, length))
 
 
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, capacity: int) -> pa.RecordBatch:
+def _pieces(
+    doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, capacity: int
+) -> pa.RecordBatch:
     piece_offsets = offsets_of(-(-np.diff(offsets) // capacity))
     owner = owners(piece_offsets)
     piece = np.arange(len(owner)) - piece_offsets[owner]
@@ -158,7 +160,7 @@ def _place(runs: list[Run], number: Column) -> Column:
     def find(numbers: pa.Array) -> pa.Array:
         run = np.searchsorted(starts, numbers.to_numpy(), side="right") - 1
         sequence, within = np.divmod(numbers.to_numpy() - starts[run], each[run])
-        places = {"sequence_id": first[run] + sequence, "offset": offset[run] + within * length[run]}
-        return pa.record_batch(places).to_struct_array()
+        places = [first[run] + sequence, offset[run] + within * length[run]]
+        return pa.StructArray.from_arrays(places, ["sequence_id", "offset"])
 
     return F.arrow_udf(find, "sequence_id long, offset long")(number)

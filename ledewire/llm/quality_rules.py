@@ -53,10 +53,10 @@ def apply_quality_rules(
 ) -> DataFrame:
     """Add the counts of ``STATISTICS``, the trees' ``score``, ``base_failed`` and ``kept``.
 
-    A text fails the base rules if it has fewer than ``min_words`` words, as null and empty texts do,
-    or if more than ``max_repeat_percent`` of its words lie in repeated three-word windows. It is kept
-    if it passes them and scores ``min_score`` or more. Rows are judged where they lie, each by its
-    whole text alone, so copies get the same verdict.
+    A text fails the base rules if it has fewer than ``min_words`` words, as null and empty texts
+    do, or if more than ``max_repeat_percent`` of its words lie in repeated three-word windows. It
+    is kept if it passes them and scores ``min_score`` or more. Rows are judged where they lie, each
+    by its whole text alone, so copies get the same verdict.
     """
 
     def judge(texts: pa.Array) -> pa.Array:

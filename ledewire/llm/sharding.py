@@ -2,8 +2,9 @@
 
 Differencing is sequential, so it is applied in levels. Groups are hashed into buckets, and each
 bucket is split into one bundle per shard. The bundles are the items of the next level, until few
-enough are left to be split into the shards themselves. Bundles are about equally heavy and too coarse
-to even out the last difference, so the items of two buckets go to the top unbundled, as small change.
+enough are left to be split into the shards themselves. Bundles are about equally heavy and too
+coarse to even out the last difference, so the items of two buckets go to the top unbundled, as
+small change.
 """
 
 import heapq
@@ -26,8 +27,8 @@ def difference_partition(weights: Sequence[int], parts: int) -> np.ndarray:
     """Give each weight a part, so that the sums of the ``parts`` are nearly equal.
 
     Every weight starts as a partial partition of its own. The two with the largest spread are
-    combined, the heaviest subset of one with the lightest of the other, until one is left. Part 0 is
-    the heaviest; equal spreads are taken in the order of the input.
+    combined, the heaviest subset of one with the lightest of the other, until one is left. Part 0
+    is the heaviest; equal spreads are taken in the order of the input.
     """
     nothing = (0, -1)
     heap = [(-weight, item, [(weight, item)]) for item, weight in enumerate(weights)]
@@ -64,11 +65,11 @@ def assign_shards(
     """Add ``shard``, from 0, and ``slot``, which numbers a shard's rows from 0 by ``doc_id``.
 
     Rows with an equal ``group`` share a shard, and the sums of ``size`` are as even as that allows:
-    a group heavier than an even share gets a shard to itself. Null is a group like any other, a null
-    size is 0, and null ids come first. Repeated rows each get a slot.
+    a group heavier than an even share gets a shard to itself. Null is a group like any other, a
+    null size is 0, and null ids come first. Repeated rows each get a slot.
 
-    A task splits about ``items_per_shard`` × ``shards`` items, at the top level a few times as many.
-    All columns of ``docs`` are shuffled, so leave out those that are not needed.
+    A task splits about ``items_per_shard`` × ``shards`` items, at the top level a few times as
+    many. All columns of ``docs`` are shuffled, so leave out those that are not needed.
     """
     if shards < 1 or items_per_shard < 4:
         raise ValueError("There must be at least one shard, and four items per shard in a bucket.")

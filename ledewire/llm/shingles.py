@@ -2,11 +2,10 @@
 
 A shingle is held as a 64-bit hash, called a token. Frequencies are counted over all distinct texts.
 Texts are hashed into blocks; each block sends its tokens, packed and already counted, to the tasks
-that own them, and hears back only about those that occur in more than one text. All others can match
-nothing, so a set keeps just their number.
+that own them, and hears back only about those that occur in more than one text. All others can
+match nothing, so a set keeps just their number.
 """
 
-import hashlib
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledewire.llm.arrays import mix, offsets_of, remaining, unpack
 from ledewire.llm.blocks import count_blocks
-from ledewire.llm.texts import DIGEST_BYTES, hash_words, slices, split_words, whole_text
+from ledewire.llm.texts import digests, hash_words, slices, split_words, whole_text
 
 _TALLY = "block long, owner long, counters binary, counts binary"
 _SETS = "digest binary, set_id long, size long, rarest long, tokens array<long>"
@@ -69,7 +68,7 @@ def ordered_sets(
         shared = (_shared_tokens(*pair, least_shared) for pair in zip(sets, counts))
         return pa.table(
             {
-                "digest": [hashlib.sha256(text.as_buffer()).digest()[:DIGEST_BYTES] for text in texts],
+                "digest": digests(texts),
                 "set_id": (key[0].as_py() << 32) + np.arange(len(texts)),
                 "size": sizes,
                 "rarest": [int(found.min()) if len(found) else 0 for found in counts],
@@ -93,8 +92,9 @@ def ordered_sets(
 def _counters(tokens: np.ndarray, n_owners: int) -> np.ndarray:
     """Name each token's counter by its owner and 32 more bits.
 
-    Owners grow in number with the corpus, so at any size about one token in 2,000 shares its counter.
-    That makes it look more common than it is, which can cost a comparison but never a match.
+    Owners grow in number with the corpus, so at any size about one token in 2,000 shares its
+    counter. That makes it look more common than it is, which can cost a comparison but never a
+    match.
     """
     return (tokens >> 32) % n_owners << 32 | tokens & 0xFFFFFFFF
 

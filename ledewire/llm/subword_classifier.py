@@ -26,7 +26,7 @@ PADDING, DOUBLED_WORD, RESERVED_BUCKETS = 0, 1, 2
 
 
 class SubwordModel(NamedTuple):
-    """``embeddings`` is buckets × dimensions, ``output`` dimensions × 2; ``bias`` has two entries."""
+    """``embeddings`` is buckets × dimensions, ``output`` dimensions × 2, ``bias`` a pair."""
 
     embeddings: np.ndarray
     output: np.ndarray

@@ -1,4 +1,4 @@
-"""Counts that describe how a text is written. Words are split at ASCII white space and keep case."""
+"""Counts that describe how a text is written. Words are compared as they stand."""
 
 import numpy as np
 import pyarrow as pa

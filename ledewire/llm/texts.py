@@ -1,5 +1,6 @@
 """Texts inside a task: cut into slices of bounded size and split into dictionary-coded words."""
 
+import hashlib
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -38,8 +39,13 @@ def text_digest() -> Column:
     return F.substring(F.unhex(F.sha2(whole_text(), 256)), 1, DIGEST_BYTES)
 
 
+def digests(texts: pa.Array) -> list[bytes]:
+    """Return what :func:`text_digest` gives for each of these texts."""
+    return [hashlib.sha256(text.as_buffer()).digest()[:DIGEST_BYTES] for text in texts]
+
+
 def slices(texts: pa.Array, budget: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Cut texts into consecutive runs that hold, past their first text, at most ``budget`` bytes."""
+    """Cut texts into runs that hold, past their first text, at most ``budget`` bytes."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // budget)) + 1
     for start, end in pairwise([0, *cuts.tolist(), len(texts)]):

@@ -4,11 +4,11 @@ A store is a folder of ``.dac`` files and a Parquet table ``index`` that lists t
 ``start`` in the sequence, ``n_tokens`` and ``n_docs``. A file is, in little-endian order:
 
 - the 8 bytes ``LDWDAC01``, the number of sections, and the size of each in bytes (64 bits each);
-- the sections, each padded to a multiple of 8 bytes: the document ids, a byte per document that is 1
-  if its id is null, the token offsets of the documents, and the arrays of ``AddressableCodes``.
+- the sections, each padded to a multiple of 8 bytes: the document ids, a byte per document that is
+  1 if its id is null, the token offsets of the documents, and the arrays of ``AddressableCodes``.
 
-Every attempt of a task writes under fresh names and only the index makes a file part of the store, so
-a lost executor leaves nothing behind that a reader could see.
+Every attempt of a task writes under fresh names and only the index makes a file part of the store,
+so a lost executor leaves nothing behind that a reader could see.
 """
 
 import uuid
@@ -37,7 +37,7 @@ FILES_PER_TASK = 8
 
 
 class TokenFile(NamedTuple):
-    """The documents of one file; document ``i`` has the tokens ``offsets[i]`` to ``offsets[i + 1]``."""
+    """One file, in which document ``i`` has the tokens ``offsets[i]`` to ``offsets[i + 1]``."""
 
     doc_ids: pa.Array
     offsets: np.ndarray
@@ -49,10 +49,10 @@ def write_token_store(
 ) -> None:
     """Encode all texts and store their ids in ascending order of ``doc_id``.
 
-    A null text is encoded as the empty one. Null ids come first; rows with one id are all stored, in
-    the order of a hash of their text. A document is never cut, so a file may exceed
-    ``tokens_per_file``. Executors reach ``folder`` through PyArrow's file systems. It is an error if
-    it already holds a store.
+    A null text is encoded as the empty one. Null ids come first; rows with one id are all stored,
+    in the order of a hash of their text. A document is never cut, so a file may exceed
+    ``tokens_per_file``. Executors reach ``folder`` through PyArrow's file systems. It is an error
+    if it already holds a store.
     """
     if folders.exists(docs.sparkSession, f"{folder}/index"):
         raise FileExistsError(f"{folder} already holds a token store")
@@ -65,7 +65,8 @@ def write_token_store(
             ids, offsets = unpack(encoded["ids"], ID_TYPE)
             name = f"tokens-{task:07}-{number:07}-{uuid.uuid4().hex}.dac"
             _save(f"{location}/{name}", encoded["doc_id"], offsets, AddressableCodes.encode(ids))
-            yield pa.record_batch({"file": [name], "n_tokens": [len(ids)], "n_docs": [len(encoded)]})
+            entry = {"file": name, "n_tokens": len(ids), "n_docs": len(encoded)}
+            yield pa.RecordBatch.from_pylist([entry])
 
     order = ["doc_id", F.xxhash64("text")]
     ordered = docs.select(F.col("doc_id").cast("long"), whole_text()).repartitionByRange(*order)
@@ -113,7 +114,8 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
     stretches = F.sequence(F.floor(start / TOKENS_PER_FILE), F.floor(end / TOKENS_PER_FILE))
     files = as_lookup(_index(spark, folder).withColumn("stretch", F.explode(stretches)))
     return (
-        positions.select(position.cast("long"), F.floor(position / TOKENS_PER_FILE).alias("stretch"))
+        positions.select(position.cast("long"))
+        .withColumn("stretch", F.floor(position / TOKENS_PER_FILE))
         .join(files, "stretch")
         .where((start <= position) & (position < end))
         .select("file", "start", "position")

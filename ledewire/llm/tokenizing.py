@@ -1,4 +1,4 @@
-"""Token ids from a ``tokenizers`` file. Ids travel as bytes: little-endian, unsigned, 32 bits each."""
+"""Token ids from a ``tokenizers`` file. Ids travel as bytes: unsigned 32 bits, little-endian."""
 
 import os
 from collections.abc import Callable, Iterator, Sequence
@@ -38,8 +38,9 @@ def load_encoder(spark: SparkSession, path: str, end_id: int) -> Encoder:
     """Return a function for tasks that turns texts into their ids, each followed by ``end_id``.
 
     No other special token is added. Only the process that calls this needs the file. If the
-    tokenizer drops white space, a text's ids are those of its words in a row, and each distinct word
-    is encoded once; that is several times faster. Any other tokenizer gets the texts as they are.
+    tokenizer drops white space, a text's ids are those of its words in a row, and each distinct
+    word is encoded once; that is several times faster. Any other tokenizer gets the texts as they
+    are.
     """
     definition = Path(path).read_text(encoding="utf-8")
     by_word = _drops_white_space(Tokenizer.from_str(definition))
@@ -91,6 +92,7 @@ def _encode_words(tokenizer: Tokenizer, words: Sequence[str]) -> Iterator[bytes]
         cuts = [-1, *np.flatnonzero(ids == divider).tolist(), len(ids)]
         if len(cuts) == len(some) + 1:
             packed = ids.tobytes()
-            yield from (packed[ID_BYTES * (cut + 1) : ID_BYTES * end] for cut, end in pairwise(cuts))
+            for cut, end in pairwise(cuts):
+                yield packed[ID_BYTES * (cut + 1) : ID_BYTES * end]
         else:
             yield from (pack_ids(_ids(tokenizer, word)) for word in some)

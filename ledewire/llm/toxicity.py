@@ -2,8 +2,8 @@
 
 A term is a word, a phrase, or a stem that ends in ``*`` and matches every word beginning with it.
 The weights of a text's matches are added up and divided by the square root of its length, so that a
-few insults mark a short text, while a book needs more but cannot dilute them at will. Matches inside
-an exception phrase do not count.
+few insults mark a short text, while a book needs more but cannot dilute them at will. Matches
+inside an exception phrase do not count.
 """
 
 import math
@@ -53,7 +53,7 @@ DEFAULT_CURVE = (-5.0, 20.0)
 
 
 class Lexicon(NamedTuple):
-    """Terms with their weights, and the logistic ``curve`` (intercept, slope) that gives a score."""
+    """Weighted terms, and the logistic ``curve`` (intercept, slope) that gives a score."""
 
     terms: Mapping[str, float]
     exceptions: Sequence[str] = EXCEPTION_PHRASES
@@ -67,11 +67,11 @@ def fit_lexicon(
     max_rows: int = 20_000,
     max_bytes: int = 128 * 2**20,
 ) -> Lexicon:
-    """Extend ``known`` by the words and stems that mark label 1 in ``labels`` (``doc_id``, ``label``).
+    """Extend ``known`` by the terms that mark label 1 in ``labels`` (``doc_id``, ``label``).
 
     It learns from a sample of at most ``max_rows`` whole texts and ``max_bytes`` bytes, which stays
-    on the executors, and adds at most three terms per toxic text. Unless the sample has both labels,
-    ``known`` comes back as it is.
+    on the executors, and adds at most three terms per toxic text. Unless the sample has both
+    labels, ``known`` comes back as it is.
     """
     sample = labelled_sample(docs, labels, max_rows, max_bytes)
     words = F.array_remove(F.array_distinct(F.split(per_text(fold, "string"), " ")), "")
@@ -103,8 +103,8 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 def _learn_terms(sample: DataFrame, toxic_share: float) -> dict[str, float]:
     """Weigh each term by the probability that it marks toxicity rather than falls at random."""
-    word = F.col("word")
-    stems = (F.when(F.length(word) >= n, F.concat(word.substr(1, n), F.lit("*"))) for n in STEM_LENGTHS)
+    word, star = F.col("word"), F.lit("*")
+    stems = (F.when(F.length(word) >= n, F.concat(word.substr(1, n), star)) for n in STEM_LENGTHS)
     uses = sample.select("example", "label", F.explode("words").alias("word")).withColumn(
         "term", F.explode(F.array_compact(F.array(word, *stems)))
     )
@@ -149,7 +149,7 @@ def _intensity(lexicon: Lexicon) -> Callable[[pa.Array], np.ndarray]:
 
 
 def _automaton(lexicon: Lexicon) -> ahocorasick.Automaton:
-    """Map each folded entry, with the spaces around it, to its length and weight (None: exception)."""
+    """Map each folded entry, with its spaces, to its length and weight; exceptions have None."""
     entries = {**lexicon.terms, **dict.fromkeys(lexicon.exceptions)}
     spellings = fold(pa.array(list(entries), pa.string())).to_pylist()
     automaton = ahocorasick.Automaton()

@@ -1,10 +1,10 @@
 """Exact top-k search by inner product, as a Voronoi kNN join (Lu, Shen, Chen and Ooi, 2012).
 
-Queries and data are assigned to their nearest pivot. Each data cell is summarised by its radius, its
-greatest norm and the few rows nearest to its pivot. Those rows give every query a score that its k-th
-best must reach. Since ``q·x <= q·pivot + |q| × |x - pivot|``, a row can reach it only from some
-distance to its pivot on. Neighbouring query cells form a group, which gets just the rows beyond the
-least such distance of its queries, and each group is solved locally.
+Queries and data are assigned to their nearest pivot. Each data cell is summarised by its radius,
+its greatest norm and the few rows nearest to its pivot. Those rows give every query a score that
+its k-th best must reach. Since ``q·x <= q·pivot + |q| × |x - pivot|``, a row can reach it only from
+some distance to its pivot on. Neighbouring query cells form a group, which gets just the rows
+beyond the least such distance of its queries, and each group is solved locally.
 
 How much is pruned depends on the data: most of it if that is clustered, none if it fills many
 dimensions evenly. Either way a task holds a bounded tile of queries and rows.
@@ -30,7 +30,7 @@ _NEIGHBOURS = "query_id long, vec_id long, score long"
 
 
 class _Summary(NamedTuple):
-    """Per data cell its pivot, rows, radius and greatest norm; then the rows nearest to the pivots."""
+    """Per data cell its pivot, rows, radius and greatest norm; then the rows nearest to pivots."""
 
     pivots: np.ndarray
     sizes: np.ndarray
@@ -59,8 +59,9 @@ def top_inner_products(
 
     Both inputs have ``vec_id`` and ``vector``, an array of integers; a row in which either is null
     takes no part. A query never finds its own id, and ties go to the smaller ``vec_id``. Scores are
-    exact, but stop at ±(2**63 - 1). Missing and null components count as zeros. Repeated data rows are
-    found once each; a repeated query counts once, and different queries with one id share a ranking.
+    exact, but stop at ±(2**63 - 1). Missing and null components count as zeros. Repeated data rows
+    are found once each; a repeated query counts once, and different queries with one id share a
+    ranking.
 
     Pivots come from a sample of 32 rows each. The last three arguments do not affect the result.
     """
@@ -69,24 +70,25 @@ def top_inner_products(
         for rows in (queries, data)
     )
     centres = _choose_pivots(data, pivots)
-    data = materialize_as_table(_locate(data, centres))
-    queries = _into_groups(materialize_as_table(_locate(queries.distinct(), centres)), queries_per_group)
+    data = _locate(data, centres)
+    queries = _into_groups(_locate(queries.distinct(), centres), queries_per_group)
     bounds = as_lookup(_bounds(queries, _summarise(data, centres, k), k, rows_per_task))
 
     needed = data.join(bounds, "cell").where(F.col("distance") >= F.col("least_distance"))
     tiled_data = needed.select(
         "group", F.pmod(F.xxhash64("vec_id", "vector"), "tiles").alias("tile"), "vec_id", "vector"
     )
-    tiled_queries = queries.join(as_lookup(bounds.select("group", "tiles").distinct()), "group").select(
-        "group", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"), "vec_id", "vector"
-    )
+    sizes = as_lookup(bounds.select("group", "tiles").distinct())
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
+    tiled_queries = queries.join(sizes, "group").select("group", every_tile, "vec_id", "vector")
 
     def solve(asked: pa.Table, rows: pa.Table) -> pa.Table:
         found = [np.empty((3, 0), np.int64), *_solve_tile(asked, rows.sort_by("vec_id"), k)]
         return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "vec_id", "score"])
 
     tiles = tiled_queries.groupBy("group", "tile").cogroup(tiled_data.groupBy("group", "tile"))
-    best = top(tiles.applyInArrow(solve, _NEIGHBOURS), [F.desc("score"), F.col("vec_id")], k, ["query_id"])
+    found = tiles.applyInArrow(solve, _NEIGHBOURS)
+    best = top(found, [F.desc("score"), F.col("vec_id")], k, ["query_id"])
     return best.withColumnRenamed("position", "rank")
 
 
@@ -115,7 +117,8 @@ def _locate(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
         return pa.StructArray.from_arrays(columns, ["cell", "distance", "norm"])
 
     place = F.arrow_udf(locate, "cell long, distance double, norm double")("vector")
-    return rows.withColumn("place", place).select("vec_id", "vector", "place.*")
+    located = rows.withColumn("place", place).select("vec_id", "vector", "place.*")
+    return materialize_as_table(located)
 
 
 def _into_groups(queries: DataFrame, per_group: int) -> DataFrame:
@@ -124,7 +127,8 @@ def _into_groups(queries: DataFrame, per_group: int) -> DataFrame:
     counts = [sizes.get(cell, 0) for cell in range(max(sizes, default=0) + 1)]
     cell = F.col("cell").cast("int")
     before, size = F.lit(np.cumsum([0, *counts]))[cell], F.lit(np.array(counts))[cell]
-    return queries.withColumn("group", F.floor((before + F.pmod(F.xxhash64("vec_id"), size)) / per_group))
+    place = before + F.pmod(F.xxhash64("vec_id"), size)
+    return queries.withColumn("group", F.floor(place / per_group))
 
 
 def _summarise(data: DataFrame, pivots: np.ndarray, k: int) -> _Summary:
@@ -145,8 +149,8 @@ def _bounds(queries: DataFrame, summary: _Summary, k: int, rows_per_task: int) -
         least = _least_distances(group["vec_id"].to_numpy(), points, summary, k)
         cells = np.flatnonzero(least <= summary.radii)
         tiles = max(1, -(-int(summary.sizes[cells].sum()) // rows_per_task))
-        columns = [np.full(len(cells), key[0].as_py()), cells, least[cells], np.full(len(cells), tiles)]
-        return pa.table(columns, ["group", "cell", "least_distance", "tiles"])
+        columns = np.broadcast_arrays(key[0].as_py(), cells, least[cells], tiles)
+        return pa.table(list(columns), ["group", "cell", "least_distance", "tiles"])
 
     schema = "group long, cell long, least_distance double, tiles long"
     return queries.groupBy("group").applyInArrow(bound, schema)
