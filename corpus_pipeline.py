@@ -1,13 +1,14 @@
 """From raw documents to packed training sequences: quality, toxicity, near duplicates, packing.
 
-A stage is a function of ``(spark, docs, sf_dir)``. It works on ``docs``, all that the stage before it
-kept. ``sf_dir`` is the folder of tables, whose labelled documents the two classifiers learn from.
+A stage is a function of ``(spark, docs, sf_dir)``. It works on ``docs``, all that the stage before
+it kept. ``sf_dir`` is the folder of tables, whose labelled documents the two classifiers learn
+from.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledewire.llm import jobs, near_duplicates, packing
+from ledewire.llm import cli, jobs, near_duplicates, packing
 from ledewire.sources.tables import spread
 from ledewire.workspace import materialize_as_table
 
@@ -58,3 +59,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Put each row aside whole, so that a column of its own named ``score`` survives scoring."""
     return spread(docs, "doc_id").select(F.struct("*").alias("row"), "text")
+
+
+if __name__ == "__main__":
+    cli.main(job=run)
