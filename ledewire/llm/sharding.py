@@ -91,6 +91,19 @@ def assign_shards(
     )
 
 
+def _partition(weights: np.ndarray, parts: int) -> np.ndarray:
+    """Set apart any weight above an even share, and split the others by differencing.
+
+    Such a weight would have the largest spread at every step, and take in the rest one by one.
+    """
+    order, alone = np.argsort(-weights, kind="stable"), 0
+    falling = weights[order].tolist()
+    while alone < len(falling) and falling[alone] * (parts - alone) > sum(falling[alone:]):
+        alone += 1
+    others = alone + difference_partition(falling[alone:], parts - alone)
+    return np.append(np.arange(alone), others)[np.argsort(order)]
+
+
 def _shard_of_items(rows: DataFrame, shards: int, per_bucket: int, level: int = 0) -> DataFrame:
     """Give ``(item, shard)`` for rows ``(item, weight)``, in which an item may occur many times."""
     items = rows.groupBy("item").agg(F.sum("weight").alias("weight"))
@@ -100,7 +113,7 @@ def _shard_of_items(rows: DataFrame, shards: int, per_bucket: int, level: int =
     def bundle(key: tuple, bucket: pa.Table) -> pa.Table:
         number, bucket = key[0].as_py(), bucket.sort_by("item")
         if at_top or number >= UNBUNDLED_BUCKETS:
-            parts = difference_partition(bucket["weight"].to_pylist(), shards)
+            parts = _partition(bucket["weight"].to_numpy(), shards)
         else:
             parts = np.arange(len(bucket))
         return bucket.drop_columns("bucket").append_column("bundle", [(number << 32) + parts])
