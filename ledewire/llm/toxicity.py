@@ -45,8 +45,8 @@ EXCEPTION_PHRASES = (
 STEM_LENGTHS = range(4, 9)
 # Added to every length, so that one match in a text of three words is not off the scale.
 PADDING_WORDS = 30
-# Before any label is seen: how many terms mark toxicity, and how many texts with one are toxic.
-MARKER_SHARE, MARKER_PRECISION = 1e-3, 0.9
+# The share of the texts with a toxic term that are labelled toxic.
+MARKER_PRECISION = 0.9
 # A toxic text vouches for only this many of its words; its others are there by chance.
 WORDS_BLAMED = 3
 DEFAULT_CURVE = (-5.0, 20.0)
@@ -76,10 +76,13 @@ def fit_lexicon(
     sample = labelled_sample(docs, labels, max_rows, max_bytes)
     words = F.array_remove(F.array_distinct(F.split(per_text(fold, "string"), " ")), "")
     sample = materialize(sample.withColumn("words", words))
-    sizes = dict(sample.groupBy("label").agg(F.sum(F.size("words"))).collect())
-    if not (sizes.get(0) and sizes.get(1)):
+    toxic, size = F.col("label"), F.size("words")
+    n_words, toxic_words, blamed_words = sample.agg(
+        F.sum(size), F.sum(toxic * size), F.sum(toxic * F.least(size, F.lit(WORDS_BLAMED)))
+    ).first()
+    if not toxic_words or toxic_words == n_words:
         return known
-    learned = _learn_terms(sample, toxic_share=sizes[1] / (sizes[0] + sizes[1]))
+    learned = _learn_terms(sample, toxic_words / n_words, blamed_words / toxic_words)
     lexicon = known._replace(terms={**learned, **known.terms})
     intensity = _intensity(lexicon)
     measured = per_text(lambda texts: pa.array(intensity(texts)), "double").alias("intensity")
@@ -101,8 +104,11 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     return docs.withColumn("score", per_text(score, "double"))
 
 
-def _learn_terms(sample: DataFrame, toxic_share: float) -> dict[str, float]:
-    """Weigh each term by the probability that it marks toxicity rather than falls at random."""
+def _learn_terms(sample: DataFrame, toxic_share: float, prior_odds: float) -> dict[str, float]:
+    """Weigh each term by the probability that it marks toxicity.
+
+    A term that does not would fall into toxic texts at random, with the chance ``toxic_share``.
+    """
     word, star = F.col("word"), F.lit("*")
     stems = (F.when(F.length(word) >= n, F.concat(word.substr(1, n), star)) for n in STEM_LENGTHS)
     uses = sample.select("example", "label", F.explode("words").alias("word")).withColumn(
@@ -111,7 +117,7 @@ def _learn_terms(sample: DataFrame, toxic_share: float) -> dict[str, float]:
     per_text_evidence = F.when(
         F.col("label") == 1, math.log(MARKER_PRECISION / toxic_share)
     ).otherwise(math.log((1 - MARKER_PRECISION) / (1 - toxic_share)))
-    evidence = F.round(F.sum(per_text_evidence) + math.log(MARKER_SHARE), 6)
+    evidence = F.round(F.sum(per_text_evidence) + math.log(prior_odds), 6)
     suspects = (
         uses.select("example", "label", "term")
         .distinct()
