@@ -16,6 +16,7 @@ from ledewire.sources.tables import stack
 from ledewire.streaming.inbox import NEVER, Inbox, inbox_sink
 from ledewire.streaming.live_tables import catch_up_live_tables, stored_live_table
 from ledewire.streaming.sinks import Running
+from ledewire.workspace import as_lookup, materialize
 
 _BRIEFING_SCHEMA = (
     "hour timestamp, digest string, request string, kind string, completion string, "
@@ -81,7 +82,8 @@ def stream_briefings(
         before, now = (inbox.progress(n)["counts"].front for n in (number - 1, number))
         if before == now:
             return
-        closed = inbox.read("counts", before, number).where(F.col("at") < now).drop("new")
+        waiting = inbox.read("counts", before, number).where(F.col("at") < now)
+        closed = materialize(waiting.groupBy("at", "word").agg(F.sum("count").alias("count")))
         if not briefings.has(number):
             lists = with_request(_running_top_keywords(totals.read(), closed), model)
             briefings.append(summarize_digests(lists, client, model), number)
@@ -111,10 +113,12 @@ def _running_top_keywords(earlier: DataFrame, hourly: DataFrame) -> DataFrame:
         return pa.table({"at": pa.array(lists, pa.int64()), "keywords": keywords})
 
     is_mark = F.col("word") == ROW_MARK
-    counts = hourly.where(~is_mark).unionByName(earlier.withColumn("at", F.lit(NEVER)))
+    used, earlier = hourly.where(~is_mark), earlier.withColumn("at", F.lit(NEVER))
+    counts = used.unionByName(earlier.join(as_lookup(used.select("word")), "word", "left_semi"))
     so_far = F.sum("count").over(Window.partitionBy("word").orderBy("at"))
     return (
         top_keywords(counts.withColumn("count", so_far), by=["at"])
+        .unionByName(top_keywords(earlier))
         .drop("position")
         .unionByName(hourly.where(is_mark))
         .groupBy()

@@ -5,7 +5,7 @@ All headlines, events, exports and model replies here are made up for the tests.
 
 import json
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
@@ -14,6 +14,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from ledewire.operators.entities import NAME_COLUMNS
 from ledewire.plans.catalog import JOBS
 from ledewire.sources import folders
 from ledewire.sources.exports import load_event_exports
@@ -119,6 +120,22 @@ def test_matching_follows_the_newest_export(spark, tmp_path, ahead):
         start()
 
 
+def test_export_matches_equal_brute_force(spark, data_dir):
+    names = defaultdict(set)
+    loaded = JOBS["load_event_exports"].run(spark, data_dir).select("export_url", *NAME_COLUMNS)
+    for url, *given in loaded.collect():
+        names[url].update(name.strip().lower() for name in given if len((name or "").strip()) > 2)
+    urls = dict(rows(run_sql(JOBS["select_export_url"].sql, data_dir)))
+    fetched = [(m["fetched_at"], m["manifest_id"]) for m in records(data_dir, "export_manifests")]
+    expected = []
+    for row in records(data_dir, "headlines"):
+        title, polled_at = row["title"], row["polled_at"]
+        _, newest = max((one for one in fetched if one[0] <= polled_at), default=(0, None))
+        if hits := sorted(n for n in names[urls.get(newest)] if n in (title or "").lower()):
+            expected.append((title, row["source"], polled_at, newest, ", ".join(hits[:3])))
+    assert_same(JOBS["stream_export_matches"].run(spark, data_dir), expected)
+
+
 def test_each_hour_gets_one_call_across_crashes(spark, tmp_path, monkeypatch):
     def post(request):
         (tmp_path / f"call-{uuid.uuid4().hex}").write_text(json.loads(request)["model"])
@@ -142,6 +159,15 @@ def test_each_hour_gets_one_call_across_crashes(spark, tmp_path, monkeypatch):
     assert [call.read_text() for call in tmp_path.glob("call-*")] == ["tiny"] * 3
 
 
+def test_an_hour_that_spans_batches_keeps_all_its_top_keywords(spark, tmp_path):
+    words = [letter * 3 for letter in "abcdefghijk"]
+    arrivals = [(batch, " ".join(words), at(f"10:0{batch}")) for batch in range(2)]
+    headlines = frame(spark, arrivals, "batch int, title string, polled_at timestamp")
+    replay = Replay(headlines, F.col("batch"))
+    briefed = run_to_end(briefing.stream_briefings(replay.stream, None, str(tmp_path)), replay)
+    assert rows(briefed.select("digest", "kind")) == [(", ".join(words[:10]), "unconfigured")]
+
+
 def test_briefings_use_the_running_keywords_and_the_latest_reply(spark, data_dir):
     completions = {row[0]: row[1] for row in rows(run_sql(JOBS["check_completions"].sql, data_dir))}
     usable = {
