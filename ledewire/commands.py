@@ -1,8 +1,10 @@
 """What each command of the command line does."""
 
 from argparse import Namespace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from ledewire.operators import entities, maintenance, stable_topics, topic_model
 from ledewire.operators import events as world_events
@@ -14,6 +16,7 @@ from ledewire.sources.fetchers import Fetcher, live_fetcher, recorded_fetcher
 from ledewire.sources.model_clients import configured_client
 from ledewire.streaming import briefing, counts, feeds, live_tables, stories
 from ledewire.streaming.dashboard import PANEL_COLUMNS, refresh_dashboard
+from ledewire.streaming.following import INTERVAL, follow_log
 from ledewire.workspace import materialize, new_folder
 
 LOG_STREAMS = {
@@ -80,11 +83,18 @@ def brief(spark: SparkSession, args: Namespace) -> None:
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run one streaming job on the log, carrying on where it last stopped."""
-    sightings = headline_log.stream_sightings(spark, args.log, args.max_files)
-    trigger = {"availableNow": True} if args.once else {"processingTime": live_tables.INTERVAL}
-    job = LOG_STREAMS[args.stream](sightings, args.state, **trigger)
-    job.query.awaitTermination()
-    _show(job.read(), args)
+    start = partial(LOG_STREAMS[args.stream], path=args.state)
+
+    def keep_running(sightings: DataFrame) -> list[StreamingQuery]:
+        return [start(sightings, processingTime=INTERVAL).query]
+
+    if args.once:
+        sightings = headline_log.stream_sightings(spark, args.log, args.max_files)
+        job = start(sightings, availableNow=True)
+        job.query.awaitTermination()
+        _show(job.read(), args)
+    else:
+        follow_log(spark, args.log, keep_running, args.max_files)
 
 
 def events(spark: SparkSession, args: Namespace) -> None:

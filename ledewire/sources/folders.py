@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Tell whether any file or folder matches a glob."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def is_on_local_disk(spark: SparkSession, path: str) -> bool:
     """Tell whether ``path`` is reached through the operating system's own file calls."""
     file_system, _ = _locate(spark, path)

@@ -1,18 +1,19 @@
-"""The headline log: a folder of JSON-lines files, with one subfolder per append.
+"""The headline log: JSON-lines files, in one folder ``@<day>/batch=<name>`` per append.
 
-Files that other producers drop straight into the folder are read as well. Lines are read as text
+Files that other producers drop straight into the log are read as well. Lines are read as text
 and then parsed with the declared schema, because Spark's JSON source accepts a line with trailing
 junk and turns an array into several rows.
 """
 
 import uuid
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledewire.functions.text import is_blank, parse_json_object
-from ledewire.functions.times import parse_iso_time, utc_hour
+from ledewire.functions.times import DAY, parse_iso_time, utc_hour
 from ledewire.schemas import HEADLINE_COLUMNS
 from ledewire.sources import folders
 from ledewire.workspace import as_lookup
@@ -112,18 +113,28 @@ def sightings_in(files: DataFrame, log_dir: str) -> DataFrame:
     )
 
 
-def stream_sightings(spark: SparkSession, log_dir: str, max_files: int | None = None) -> DataFrame:
-    """Watch the log as :func:`stream_headlines` does, and add ``polled_at``."""
+def stream_sightings(
+    spark: SparkSession, log_dir: str, max_files: int | None = None, recent: bool = False
+) -> DataFrame:
+    """Watch the log as :func:`stream_headlines` does, and add ``polled_at``.
+
+    A ``recent`` stream lists the appends of yesterday, today and tomorrow only, besides the files
+    of other producers. It has to be restarted daily, as ``follow_log`` does.
+    """
     folders.ensure(spark, log_dir)
+    near = ",".join(["[^@_.]*", *map(_day_folder, (-1, 0, 1))])
     limit = max_files or spark.conf.get(MAX_FILES_SETTING, str(DEFAULT_MAX_FILES))
     reader = spark.readStream.options(**_READ_OPTIONS, **NO_AGE_LIMIT, maxFilesPerTrigger=limit)
-    return _sightings(reader.text(log_dir))
+    return _sightings(reader.text(f"{log_dir}/{{{near}}}" if recent else log_dir))
 
 
 def write_lines(lines: DataFrame, log_dir: str, batch: str | None = None) -> bool:
     """Append each ``line`` to the log unchanged; see :func:`write_headlines`."""
-    name = f"batch={batch or uuid.uuid4().hex}"
-    return folders.publish(lines.sparkSession, log_dir, name, lines.select("line").write.text)
+    spark, name = lines.sparkSession, f"batch={batch or uuid.uuid4().hex}"
+    if batch and folders.any_match(spark, f"{log_dir}/@*/{name}"):
+        return False
+    today = f"{log_dir}/{_day_folder()}"
+    return folders.publish(spark, today, name, lines.select("line").write.text)
 
 
 def write_headlines(headlines: DataFrame, log_dir: str, batch: str | None = None) -> bool:
@@ -134,6 +145,10 @@ def write_headlines(headlines: DataFrame, log_dir: str, batch: str | None = None
     return write_lines(headlines.select(headline_json().alias("line")), log_dir, batch)
 
 
+def _day_folder(days_ahead: int = 0) -> str:
+    return f"@{datetime.now(UTC).date() + days_ahead * DAY}"
+
+
 def _sightings(files: DataFrame) -> DataFrame:
     written_at = F.col("_metadata.file_modification_time")
     lines = files.select(F.col("value").alias("line"), written_at.alias("polled_at"))

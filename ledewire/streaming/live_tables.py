@@ -6,6 +6,7 @@ can read them. No row is too late to count.
 """
 
 from collections.abc import Callable, Iterable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -19,12 +20,10 @@ from ledewire.operators.volume import count_by_source, count_by_window, rank_sou
 from ledewire.sources.headline_log import stream_headlines
 from ledewire.sources.stored import KeyedTable
 from ledewire.sources.tables import stack
+from ledewire.streaming.following import INTERVAL, follow_log
 from ledewire.streaming.replay import catch_up
 from ledewire.streaming.sinks import query_writing_to, stopping, upsert_sink
 
-# Every trigger lists the log, so it fires no more often than a dashboard is refreshed.
-INTERVAL = "10 seconds"
-
 
 class LiveTable(NamedTuple):
     """What a live table counts, and by which key."""
@@ -89,10 +88,8 @@ def run_live_tables(
     interval: str = INTERVAL,
 ) -> None:
     """Keep the tables up to date from the headline log until one of them is stopped or fails."""
-    headlines = stream_headlines(spark, log_dir, max_files)
-    spark.streams.resetTerminated()
-    with stopping(start_live_tables(headlines, state_dir, processingTime=interval)):
-        spark.streams.awaitAnyTermination()
+    start = partial(start_live_tables, state_dir=state_dir, processingTime=interval)
+    follow_log(spark, log_dir, start, max_files)
 
 
 def open_live_tables(spark: SparkSession, state_dir: str) -> None:

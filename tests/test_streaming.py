@@ -15,10 +15,10 @@ from ledewire.plans.catalog import JOBS
 from ledewire.schemas import HEADLINE_SCHEMA
 from ledewire.sources import folders
 from ledewire.sources.fetchers import live_fetcher
-from ledewire.sources.headline_log import stream_headlines, write_headlines
+from ledewire.sources.headline_log import stream_headlines, stream_sightings, write_headlines
 from ledewire.sources.tables import read_table
 from ledewire.streaming import briefing, counts, feeds, live_tables, stories
-from ledewire.streaming.replay import Replay, backfill, catch_up
+from ledewire.streaming.replay import Replay, backfill, catch_up, feed
 from ledewire.streaming.sinks import stopping
 from tests import brute_force
 from tests.odd_rows import rss
@@ -214,12 +214,35 @@ def test_live_tables_can_be_read_while_running_and_start_only_once(spark, tmp_pa
         assert rows(hours) == [(at("01:00"), 1), (at("15:00"), 6)]
 
 
-def test_the_live_service_runs_until_a_query_is_stopped(spark, tmp_path):
+def test_a_trigger_lists_no_old_days_and_a_sweep_misses_none(spark, tmp_path):
+    log, state = tmp_path / "log", str(tmp_path / "state")
+    headline = frame(spark, [("today", None, None, None)], HEADLINE_SCHEMA)
+    write_headlines(headline, str(log))
+    places = {"old": "@2020-01-01/batch=old", "foreign": "more", "unfinished": "_staging-1"}
+    for source, folder in places.items():
+        (log / folder).mkdir(parents=True)
+        (log / folder / "1.json").write_text(f'{{"source": "{source}"}}')
+    assert not write_headlines(headline, str(log), "old")
+
+    def counted(recent: bool) -> dict:
+        sightings = stream_sightings(spark, str(log), recent=recent)
+        feed(live_tables.start_live_tables(sightings, state, ["by_source"]))
+        return dict(rows(spark.table("by_source")))
+
+    assert counted(recent=True) == {"foreign": 1, "today": 1}
+    assert counted(recent=False) == counted(recent=True) == {"foreign": 1, "old": 1, "today": 1}
+
+
+def test_the_live_service_runs_until_a_query_is_stopped(spark, tmp_path, monkeypatch):
+    starts = results_of(monkeypatch, live_tables, "start_live_tables")
     arguments = (spark, str(tmp_path / "log"), str(tmp_path / "state"))
     service = threading.Thread(target=live_tables.run_live_tables, args=arguments, daemon=True)
     service.start()
-    while service.is_alive() and len(spark.streams.active) < 3:
+    while service.is_alive() and len(starts) < 2:
         time.sleep(0.1)
+    write_headlines(frame(spark, [("a", "Oil", "", at("01:00"))], HEADLINE_SCHEMA), arguments[1])
+    catch_up(starts[1])
+    assert rows(spark.table("top_words")) == [("oil", 1)]
     spark.streams.active[0].stop()
     service.join(60)
     assert not service.is_alive() and not spark.streams.active
