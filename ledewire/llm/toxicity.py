@@ -108,20 +108,19 @@ def _learn_terms(sample: DataFrame, toxic_share: float, prior_odds: float) -> di
     """Weigh each term by the probability that it marks toxicity.
 
     A term that does not would fall into toxic texts at random, with the chance ``toxic_share``.
+    Each distinct word of a text is one use of itself and of its stems.
     """
     word, star = F.col("word"), F.lit("*")
     stems = (F.when(F.length(word) >= n, F.concat(word.substr(1, n), star)) for n in STEM_LENGTHS)
     uses = sample.select("example", "label", F.explode("words").alias("word")).withColumn(
         "term", F.explode(F.array_compact(F.array(word, *stems)))
     )
-    per_text_evidence = F.when(
-        F.col("label") == 1, math.log(MARKER_PRECISION / toxic_share)
-    ).otherwise(math.log((1 - MARKER_PRECISION) / (1 - toxic_share)))
-    evidence = F.round(F.sum(per_text_evidence) + math.log(prior_odds), 6)
+    speaks_for = math.log(MARKER_PRECISION / toxic_share)
+    speaks_against = math.log((1 - MARKER_PRECISION) / (1 - toxic_share))
+    toxic_uses, clean_uses = F.sum("label"), F.sum(1 - F.col("label"))
+    evidence = math.log(prior_odds) + speaks_for * toxic_uses + speaks_against * clean_uses
     suspects = (
-        uses.select("example", "label", "term")
-        .distinct()
-        .groupBy("term")
+        uses.groupBy("term")
         .agg(evidence.alias("evidence"))
         .withColumn("weight", 1 / (1 + F.exp(-F.col("evidence"))))
         .where(F.col("weight") > 0.05)
