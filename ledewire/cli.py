@@ -48,6 +48,7 @@ _COMMANDS = {
     commands.brief: ["--registry", "--log", "--state", "--polls", "--max-files"],
     commands.stream: ["stream", "--log", "--state", "--max-files", "--once"],
     commands.events: ["--manifest-url", "--log", "--history"],
+    commands.matches: ["--manifest-url", "--log", "--state", "--every", "--max-files"],
     commands.topics: ["--log", "--topics", "--save-model"],
     commands.members: ["--log", "--topic", "--topics", "--out"],
     commands.compact: ["--log", "--store"],

@@ -16,6 +16,7 @@ from ledewire.sources.fetchers import Fetcher, live_fetcher, recorded_fetcher
 from ledewire.sources.model_clients import configured_client
 from ledewire.streaming import briefing, counts, feeds, live_tables, stories
 from ledewire.streaming.dashboard import PANEL_COLUMNS, refresh_dashboard
+from ledewire.streaming.events import match_live_exports
 from ledewire.streaming.following import INTERVAL, follow_log
 from ledewire.workspace import materialize, new_folder
 
@@ -114,6 +115,13 @@ def events(spark: SparkSession, args: Namespace) -> None:
     _show(entities.match_preview(matches), args)
 
 
+def matches(spark: SparkSession, args: Namespace) -> None:
+    """Match the arriving headlines against the newest world events, until stopped."""
+    sightings = headline_log.stream_sightings(spark, args.log, args.max_files)
+    job = match_live_exports(sightings, args.manifest_url, args.state, processingTime=args.every)
+    job.query.awaitTermination()
+
+
 def topics(spark: SparkSession, args: Namespace) -> None:
     """Cluster the log and print each topic's size and ten of its headlines."""
     headlines = headline_log.scan_headlines(spark, args.log)

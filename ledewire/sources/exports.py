@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator
+from datetime import UTC, datetime
 from functools import partial
 from itertools import batched
 
@@ -13,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledewire.functions.text import empty_to_null
-from ledewire.schemas import EVENT_COLUMNS
+from ledewire.schemas import EVENT_COLUMNS, TABLE_SCHEMAS
 from ledewire.sources.remote import Download, describe, fetch_payloads, http_get
 from ledewire.workspace import broadcast_limit, materialize_with_sum, row_bytes
 
@@ -99,8 +100,32 @@ def download_exports(
         F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
         "error",
     )
+    return manifests, download_archives(manifests, download)
+
+
+def download_archives(manifests: DataFrame, download: Download | None = None) -> DataFrame:
+    """Download each export that the manifests name, once."""
     wanted = select_export_url(manifests).select("url").distinct()
-    return manifests, fetch_payloads(wanted, download or http_get)
+    return fetch_payloads(wanted, download or http_get)
+
+
+def stream_manifests(spark: SparkSession, url: str, download: Download | None = None) -> DataFrame:
+    """Fetch the manifest at ``url`` once per micro-batch. A failure gives an ``error``, no body."""
+    get = download or partial(http_get, timeout=MANIFEST_TIMEOUT_SECONDS)
+    schema = StructType.fromDDL(f"{TABLE_SCHEMAS['export_manifests']}, error string")
+    arrow_schema = to_arrow_schema(schema)
+
+    def fetch(ticks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tick in (tick for batch in ticks for tick in batch["value"].to_pylist()):
+            try:
+                outcome = {"body": get(url).decode("utf-8", "replace")}
+            except Exception as failure:
+                outcome = {"error": describe(failure)}
+            manifest = {"manifest_id": tick, "fetched_at": datetime.now(UTC), **outcome}
+            yield pa.RecordBatch.from_pylist([manifest], arrow_schema)
+
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+    return ticks.load().mapInArrow(fetch, schema)
 
 
 def unzip_first_member(archives: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from ledewire.functions.times import micros
 from ledewire.operators.entities import event_names, matches_as_of
 from ledewire.operators.events import country_summary, timed_events
 from ledewire.operators.stories import story_sightings
-from ledewire.sources.exports import archive_events, export_url
+from ledewire.sources.exports import archive_events, download_archives, export_url, stream_manifests
+from ledewire.sources.remote import Download
 from ledewire.sources.stored import GrowingTable, KeyedTable
 from ledewire.sources.tables import stack
 from ledewire.streaming.inbox import Inbox, inbox_sink
@@ -97,6 +98,18 @@ def stream_export_matches(
     return inbox_sink(arriving, inbox, receive, settle, table.read, **trigger)
 
 
+def match_live_exports(
+    headlines: DataFrame, manifest_url: str, path: str, download: Download | None = None, **trigger
+) -> Running:
+    """Run :func:`stream_export_matches`, downloading the newest export at every trigger."""
+
+    def load_events(manifests: DataFrame) -> DataFrame:
+        return archive_events(download_archives(manifests, download))
+
+    manifests = stream_manifests(headlines.sparkSession, manifest_url, download)
+    return stream_export_matches(headlines, manifests, load_events, path, **trigger)
+
+
 def citation_table(spark: SparkSession, path: str) -> GrowingTable:
     """Open the output of :func:`stream_event_story_join`, from any process."""
     schema = "url string, source string, polled_at timestamp, globaleventid string"

@@ -18,6 +18,7 @@ from ledewire.operators.entities import NAME_COLUMNS
 from ledewire.plans.catalog import JOBS
 from ledewire.sources import folders
 from ledewire.sources.exports import load_event_exports
+from ledewire.sources.headline_log import stream_sightings, write_headlines
 from ledewire.sources.model_clients import calling_client
 from ledewire.streaming import briefing, events
 from ledewire.streaming.replay import Replay, backfill, run_to_end
@@ -120,6 +121,17 @@ def test_matching_follows_the_newest_export(spark, tmp_path, ahead):
         start()
 
 
+def test_live_matching_downloads_the_manifest_and_its_export(spark, tmp_path):
+    served = {"list": b"1 a export.zip", "export.zip": zipped(event_line(actor1name="IRAN"))}
+    log, state = f"{tmp_path}/log", f"{tmp_path}/state"
+    for title in ("Iran before the first manifest", "Iran after it"):
+        write_headlines(frame(spark, [{"title": title}], "headlines"), log)
+        arriving = stream_sightings(spark, log)
+        job = events.match_live_exports(arriving, "list", state, served.get, once=True)
+        job.query.awaitTermination()
+    assert rows(job.read().select("headline", "manifest_id")) == [("Iran after it", 0)]
+
+
 def test_export_matches_equal_brute_force(spark, data_dir):
     names = defaultdict(set)
     loaded = JOBS["load_event_exports"].run(spark, data_dir).select("export_url", *NAME_COLUMNS)
