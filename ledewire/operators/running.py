@@ -12,7 +12,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledewire.workspace import broadcast_if_small, materialize, materialize_with_sum, row_bytes
+from ledewire.workspace import (
+    broadcast_if_small,
+    materialize,
+    materialize_as_table,
+    materialize_with_sum,
+    row_bytes,
+)
 
 BLOCK = "block"
 WINDOW_SETTING = "spark.ledewire.windowRows"
@@ -76,7 +82,7 @@ def into_blocks(rows: DataFrame, order: Order, key: str | None = None) -> DataFr
     All others cost no more than a plain window.
     """
     if key is None:
-        return _cut(rows, order)
+        return materialize(_cut(rows, order))
     rows = materialize(rows)
     limit = int(rows.sparkSession.conf.get(WINDOW_SETTING, str(DEFAULT_WINDOW_ROWS)))
     long_keys = rows.groupBy(key).count().where(F.col("count") > limit).select(key)
@@ -85,7 +91,8 @@ def into_blocks(rows: DataFrame, order: Order, key: str | None = None) -> DataFr
     if not size:
         return uncut
     long_keys = broadcast_if_small(long_keys, size)
-    cut = _cut(rows.join(long_keys, key, "left_semi"), [key, *order])
+    # A checkpoint keeps the constraints of its plan, and a union that is read twice trips on them.
+    cut = materialize_as_table(_cut(rows.join(long_keys, key, "left_semi"), [key, *order]))
     return uncut.join(long_keys, key, "left_anti").unionByName(cut)
 
 
@@ -117,8 +124,8 @@ def totals_over_blocks(
 
 
 def _cut(rows: DataFrame, order: Order) -> DataFrame:
-    # Range bounds are sampled, so the result is materialized for all its readers to agree on them.
-    return materialize(rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
+    """Add ``block``. Its bounds are sampled, so store the result for all readers to agree."""
+    return rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id())
 
 
 def _scan(total: Total, partition: Sequence[str], order: Order) -> Column:
