@@ -28,7 +28,6 @@ from ledewire.llm.texts import Words, slices, split_words, whole_text
 from ledewire.workspace import materialize_as_table
 
 GRAMS_PER_TASK = 30_000
-GRAM_SLICE_BYTES = 2 * 2**20
 LONGEST_FREQUENT_WORD = 32
 # Words and grams share one table: a word has no gram, and a gram has no word.
 NO_GRAM, NO_WORD = -1, ""
@@ -117,11 +116,12 @@ def _count_entries(texts: DataFrame, depth: int) -> DataFrame:
         for batch in batches:
             for weight, rows in ((1, batch["learned"]), (0, pc.invert(batch["learned"]))):
                 for part in slices(batch["text"].filter(rows), BLOCK_BYTES):
-                    words, spaced = _normalize(part)
-                    grams, times = _count_grams(spaced, depth)
-                    times = weight * np.concatenate([np.bincount(words.codes), times])
-                    entries = _keys(words.vocabulary, grams).append_column("count", [times])
-                    yield from entries[0 if weight else len(words.vocabulary) :].to_batches()
+                    split = _split(part)
+                    words, word_counts = _count_words(split)
+                    grams, gram_counts = _count_grams(split, depth)
+                    counts = weight * np.concatenate([word_counts, gram_counts])
+                    entries = _keys(words, grams).append_column("count", [counts])
+                    yield from entries[0 if weight else len(words) :].to_batches()
 
     partial = texts.mapInArrow(count, "word string, gram long, count long")
     return partial.groupBy(*_KEY).agg(F.sum("count").alias("count"))
@@ -182,17 +182,30 @@ def _most_frequent(entries: DataFrame, limit: int) -> pa.Table:
     return seen.where(magnitude >= lowest).select(*_KEY, "value").toArrow()
 
 
-def _normalize(texts: pa.Array) -> tuple[Words, pa.Array]:
-    """Return the lower-cased words of the texts, and each text as those words joined by spaces."""
-    words = split_words(pc.ascii_lower(texts))
-    return words, join_rows(words.vocabulary.take(words.codes), words.offsets, " ")
+def _split(texts: pa.Array) -> list[Words]:
+    """Return the lower-cased words of the texts, slice by slice."""
+    return [split_words(pc.ascii_lower(part)) for part in slices(texts)]
 
 
-def _count_grams(spaced: pa.Array, depth: int) -> tuple[pa.Array, np.ndarray]:
-    parts = (context_tree.text_grams(part, depth)[0] for part in slices(spaced, GRAM_SLICE_BYTES))
-    grams, times = pa.concat_arrays([pc.value_counts(part) for part in parts]).flatten()
-    coded = grams.dictionary_encode()
-    return coded.dictionary, np.bincount(coded.indices, times).astype(np.int64)
+def _grams(words: Words, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    spaced = join_rows(words.vocabulary.take(words.codes), words.offsets, " ")
+    return context_tree.text_grams(spaced, depth)
+
+
+def _count_words(split: list[Words]) -> tuple[pa.Array, np.ndarray]:
+    return _merge_counts((words.vocabulary, np.bincount(words.codes)) for words in split)
+
+
+def _count_grams(split: list[Words], depth: int) -> tuple[pa.Array, np.ndarray]:
+    return _merge_counts(np.unique(_grams(words, depth)[0], return_counts=True) for words in split)
+
+
+def _merge_counts(parts: Iterator[tuple]) -> tuple[pa.Array, np.ndarray]:
+    keys, counts = zip(*parts)
+    coded = pa.chunked_array(keys).combine_chunks().dictionary_encode()
+    # Arrow would keep the memory of its hash table, which NumPy cannot reuse.
+    pa.default_memory_pool().release_unused()
+    return coded.dictionary, np.bincount(coded.indices, np.concatenate(counts)).astype(np.int64)
 
 
 def _keys(words: pa.Array, grams: pa.Array) -> pa.Table:
@@ -205,35 +218,38 @@ def _keys(words: pa.Array, grams: pa.Array) -> pa.Table:
 
 
 def _unknown_entries(texts: pa.Array, depth: int, known: pa.Table) -> pa.Table:
-    words, spaced = _normalize(texts)
-    grams, _ = _count_grams(spaced, depth)
+    split = _split(texts)
+    (words, _), (grams, _) = _count_words(split), _count_grams(split, depth)
     return _keys(
-        words.vocabulary.filter(pc.invert(pc.is_in(words.vocabulary, known["word"]))),
+        words.filter(pc.invert(pc.is_in(words, known["word"]))),
         grams.filter(pc.invert(pc.is_in(grams, known["gram"]))),
     )
 
 
 def _score_block(block: pa.Table, known: pa.Table, depth: int, totals: _Totals) -> pa.Table:
     """Score documents, given the count of each of their words and the bits of each gram."""
-    words, spaced = _normalize(block["text"].combine_chunks())
-    found = known["value"].take(pc.index_in(words.vocabulary, known["word"]))
-    counts = found.fill_null(0).to_numpy()
+    split = _split(block["text"].combine_chunks())
+    vocabularies = pa.chunked_array([words.vocabulary for words in split])
+    found = known["value"].take(pc.index_in(vocabularies, known["word"])).fill_null(0).to_numpy()
+    word_counts = np.split(found, np.cumsum([len(words.vocabulary) for words in split]))
+    priced = known.filter(pc.not_equal(known["gram"], NO_GRAM))
+    index, prices = pd.Index(priced["gram"].to_numpy()), priced["value"].to_numpy()
     end_is_known = totals.texts > 0
     mass = totals.words + totals.texts + totals.distinct_words + end_is_known + 1
-    base_score = row_sums(np.log10((counts + 1) / mass)[words.codes], words.offsets)
 
-    priced = known.filter(pc.not_equal(known["gram"], NO_GRAM))
-    index, prices = pd.Index(priced["gram"].to_numpy()), priced["value"].to_numpy()
-    in_slices = (context_tree.text_grams(part, depth) for part in slices(spaced, GRAM_SLICE_BYTES))
-    bits = [row_sums(prices[index.get_indexer(grams)], offsets) for grams, offsets in in_slices]
-    return pa.table(
-        {
-            "doc_id": block["doc_id"],
-            "learned": block["learned"],
-            "n_tokens": np.diff(words.offsets) + 1,
-            "n_known": row_sums((counts > 0)[words.codes], words.offsets) + end_is_known,
-            "n_bytes": pc.binary_length(spaced).to_numpy().astype(np.int64) + 1,
-            "base_score": base_score + math.log10((totals.texts + 1) / mass),
-            "bits": np.concatenate(bits),
-        }
-    )
+    def score(words: Words, counts: np.ndarray) -> pa.Table:
+        grams, offsets = _grams(words, depth)
+        base_score = row_sums(np.log10((counts + 1) / mass)[words.codes], words.offsets)
+        return pa.table(
+            {
+                "n_tokens": np.diff(words.offsets) + 1,
+                "n_known": row_sums((counts > 0)[words.codes], words.offsets) + end_is_known,
+                "n_bytes": np.diff(offsets),
+                "base_score": base_score + math.log10((totals.texts + 1) / mass),
+                "bits": row_sums(prices[index.get_indexer(grams)], offsets),
+            }
+        )
+
+    scores = pa.concat_tables(map(score, split, word_counts))
+    scores = scores.add_column(0, "doc_id", block["doc_id"])
+    return scores.add_column(1, "learned", block["learned"])
