@@ -13,7 +13,7 @@ from typing import NamedTuple
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledewire.llm.arrays import sigmoid
@@ -49,6 +49,8 @@ PADDING_WORDS = 30
 MARKER_PRECISION = 0.9
 # A toxic text vouches for only this many of its words; its others are there by chance.
 WORDS_BLAMED = 3
+# A term this heavy explains a label by itself, and clears the doubtful words of that text.
+CERTAIN_WEIGHT = 0.99
 DEFAULT_CURVE = (-5.0, 20.0)
 
 
@@ -133,7 +135,12 @@ def _learn_terms(sample: DataFrame, toxic_share: float, prior_odds: float) -> di
         .groupBy("example", "word")
         .agg(F.max(merit).alias("best"))
     )
-    blamed = top(explanations, [F.desc("best")], WORDS_BLAMED, by=["example"])
+    is_certain = F.col("best.weight") >= CERTAIN_WEIGHT
+    blamed = (
+        top(explanations, [F.desc("best")], WORDS_BLAMED, by=["example"])
+        .withColumn("explained", F.bool_or(is_certain).over(Window.partitionBy("example")))
+        .where(is_certain | ~F.col("explained"))
+    )
     return dict(sorted(blamed.select("best.term", "best.weight").distinct().collect()))
 
 
