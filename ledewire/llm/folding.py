@@ -37,7 +37,6 @@ LOOK_ALIKES = {
 # Signs that are read as letters only where a letter could stand.
 SIGNS = {"@": "a", "$": "s", "!": "i", "|": "i"}
 
-_LETTERS = str.maketrans({fake: real for real, fakes in LOOK_ALIKES.items() for fake in fakes})
 _SIGNS = str.maketrans(SIGNS)
 _INVISIBLE = regex.compile(r"\p{Cf}+")
 _SIGN_AS_LETTER = regex.compile(r"(?<![@$!|])[@$!|]{1,2}(?=\p{L})|(?<=\p{L})\${1,2}(?!\$)")
@@ -53,7 +52,11 @@ def fold(texts: pa.Array) -> pa.Array:
     """
     words = split_words(texts)
     lines = "".join(f"{word}\n" for word in words.vocabulary.to_numpy(zero_copy_only=False))
-    lines = _INVISIBLE.sub("", unicodedata.normalize("NFKC", lines)).lower().translate(_LETTERS)
+    lines = _INVISIBLE.sub("", unicodedata.normalize("NFKC", lines)).lower()
+    # Beyond ASCII, this is many times faster than one ``translate``.
+    for letter, look_alikes in LOOK_ALIKES.items():
+        for look_alike in look_alikes:
+            lines = lines.replace(look_alike, letter)
     lines = _SIGN_AS_LETTER.sub(lambda signs: signs[0].translate(_SIGNS), lines)
     lines = _BETWEEN_WORDS.sub(" ", lines.replace("\n", " \n"))
     folded = pc.ascii_ltrim(pa.array(lines.split("\n"), pa.string()), " ")
