@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledewire.llm.arrays import offsets_of, owners, unpack
 from ledewire.llm.texts import slices, whole_text
-from ledewire.llm.tokenizing import ID_BYTES, ID_TYPE, Encoder
+from ledewire.llm.tokenizing import ENCODED_SLICE_BYTES, ID_BYTES, ID_TYPE, Encoder
 from ledewire.operators.running import SUM, Total, with_running
 from ledewire.workspace import as_lookup, materialize_as_table
 
@@ -47,7 +47,7 @@ def cut_into_pieces(docs: DataFrame, encode: Encoder, capacity: int) -> DataFram
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc_ids = batch["doc_id"]
-            for texts in slices(batch["text"]):
+            for texts in slices(batch["text"], ENCODED_SLICE_BYTES):
                 yield _pieces(doc_ids, *unpack(encode(texts), ID_TYPE), capacity)
                 doc_ids = doc_ids[len(texts) :]
 

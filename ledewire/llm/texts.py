@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ledewire.llm.arrays import offsets_of
 
-SLICE_BYTES = 4 * 2**20
+# Every byte of text becomes several numbers of eight bytes, which should stay in the caches.
+SLICE_BYTES = 2**20
 DIGEST_BYTES = 16
 
 

@@ -17,6 +17,8 @@ from ledewire.llm.texts import slices, split_words
 ID_TYPE, ID_BYTES = "<u4", 4
 REMEMBERED_WORDS, LONGEST_REMEMBERED_WORD = 800_000, 40
 WORDS_PER_CALL = 256
+# Each distinct word of a slice is looked up once, so encoding gains from large slices.
+ENCODED_SLICE_BYTES = 4 * 2**20
 # Stands between the words of one call, to tell where the ids of each word end.
 DIVIDER = "^"
 _PROBE = "It's 12 o'clock,\n\tand  naïve Words-end... ^ here "
@@ -54,7 +56,8 @@ def load_encoder(spark: SparkSession, path: str, end_id: int) -> Encoder:
             state["tokenizer"] = Tokenizer.from_str(state["definition"])
         tokenizer = state["tokenizer"]
         if by_word:
-            parts = [_encode_by_word(tokenizer, state["known"], part) for part in slices(texts)]
+            sliced = slices(texts, ENCODED_SLICE_BYTES)
+            parts = [_encode_by_word(tokenizer, state["known"], part) for part in sliced]
         else:
             whole = [pack_ids(_ids(tokenizer, text)) for text in texts.to_pylist()]
             parts = [pa.array(whole, pa.binary())]
