@@ -21,13 +21,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledewire.llm.blocks import BLOCK_BYTES, oversized, with_shares
+from ledewire.llm.blocks import oversized, with_shares
 from ledewire.llm.group_join import Similarity, TokenSet, spanning_links
 from ledewire.llm.shingles import ordered_sets
 from ledewire.llm.texts import text_digest
 from ledewire.operators.graphs import connected_components
 from ledewire.workspace import as_lookup, materialize, materialize_as_table
 
+BLOCK_BYTES = 8 * 2**20
 TOKENS_PER_CELL = 100_000
 HUB_TOKENS = 3
 _CELL = ["hub", "core", "cell"]

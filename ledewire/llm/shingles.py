@@ -92,7 +92,7 @@ def ordered_sets(
 def _counters(tokens: np.ndarray, n_owners: int) -> np.ndarray:
     """Name each token's counter by its owner and 32 more bits.
 
-    Owners grow in number with the corpus, so at any size about one token in 2,000 shares its
+    Owners grow in number with the corpus, so at any size about one token in 4,000 shares its
     counter. That makes it look more common than it is, which can cost a comparison but never a
     match.
     """

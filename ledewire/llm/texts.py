@@ -51,6 +51,8 @@ def slices(texts: pa.Array, budget: int = SLICE_BYTES) -> Iterator[pa.Array]:
     cuts = np.flatnonzero(np.diff(ends // budget)) + 1
     for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
         yield texts[start:end]
+    # Workers outlive their tasks, and NumPy cannot reuse what Arrow keeps in reserve.
+    pa.default_memory_pool().release_unused()
 
 
 def per_text(function: Callable[[pa.Array], pa.Array], returns: str) -> Column:

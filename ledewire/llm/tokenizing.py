@@ -15,10 +15,10 @@ from ledewire.llm.arrays import join_rows
 from ledewire.llm.texts import slices, split_words
 
 ID_TYPE, ID_BYTES = "<u4", 4
-REMEMBERED_WORDS, LONGEST_REMEMBERED_WORD = 800_000, 40
+REMEMBERED_WORDS, LONGEST_REMEMBERED_WORD = 340_000, 40
 WORDS_PER_CALL = 256
 # Each distinct word of a slice is looked up once, so encoding gains from large slices.
-ENCODED_SLICE_BYTES = 4 * 2**20
+ENCODED_SLICE_BYTES = 2 * 2**20
 # Stands between the words of one call, to tell where the ids of each word end.
 DIVIDER = "^"
 _PROBE = "It's 12 o'clock,\n\tand  naïve Words-end... ^ here "
