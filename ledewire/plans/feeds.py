@@ -95,7 +95,8 @@ FEED_OUTAGES_SQL = f"""
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each feed's polls, failures, current run of failures and last success up to date."""
-    polls = Replay.in_periods(read_table(spark, data_dir, "feed_polls"), "fetched_at")
+    outcomes = feed_health.poll_outcomes(read_table(spark, data_dir, "feed_polls"))
+    polls = Replay.in_periods(outcomes, "fetched_at")
     return backfill(streams.stream_feed_health(polls.stream, new_folder(spark, "health")), polls)
 
 

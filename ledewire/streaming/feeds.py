@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledewire.operators.feed_health import feed_health, poll_outcomes
+from ledewire.operators.feed_health import feed_health
 from ledewire.operators.ingest import ingest, poll_feeds, polled_headlines
 from ledewire.sources import folders
 from ledewire.sources.fetchers import Fetcher, recorded_fetcher
@@ -68,20 +68,21 @@ def feed_health_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def stream_feed_health(
-    polls: DataFrame, path: str, name: str = "feed_health", **trigger
+    outcomes: DataFrame, path: str, name: str = "feed_health", **trigger
 ) -> Running:
     """Publish each url's health after every batch. Batches must arrive in order of fetching.
 
-    Each batch is summarised on its own and the summaries are merged, so a busy url never has its
-    polls gathered in one task.
+    ``outcomes`` is a stream of ``poll_outcomes``, so the documents need not travel with it. Each
+    batch is summarised on its own and the summaries are merged, so a busy url never has its polls
+    gathered in one task.
     """
-    table = feed_health_table(polls.sparkSession, path)
+    table = feed_health_table(outcomes.sparkSession, path)
 
-    def store(outcomes: DataFrame, number: int) -> bool:
-        with cached(outcomes):
-            return table.upsert(feed_health(outcomes), number)
+    def store(batch: DataFrame, number: int) -> bool:
+        with cached(batch):
+            return table.upsert(feed_health(batch), number)
 
-    return batch_sink(poll_outcomes(polls), path, store, table.read, name, **trigger)
+    return batch_sink(outcomes, path, store, table.read, name, **trigger)
 
 
 def _batch_name(spark: SparkSession, number: int) -> str:

@@ -9,6 +9,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
+from ledewire.operators.feed_health import poll_outcomes
 from ledewire.plans import keywords as keyword_jobs
 from ledewire.plans import live as live_jobs
 from ledewire.plans.catalog import JOBS
@@ -65,7 +66,7 @@ def test_a_crash_around_a_write_loses_and_doubles_nothing(
         "stream_match_headlines": lambda: stories.stream_match_headlines(
             stream, table("world_events"), path
         ),
-        "stream_feed_health": lambda: feeds.stream_feed_health(stream, path),
+        "stream_feed_health": lambda: feeds.stream_feed_health(poll_outcomes(stream), path),
         "stream_ingest": lambda: feeds.stream_ingest(
             stream, table("feed_registry"), f"{tmp_path}/log", path
         ),
