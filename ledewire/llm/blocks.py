@@ -9,12 +9,12 @@ from ledewire.workspace import as_lookup
 
 BLOCK_BYTES = 16 * 2**20
 ROW_OVERHEAD_BYTES = 64
+COPIES_PER_BUNDLE = 2**16
 
 
 def count_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> int:
     """Return how many blocks of ``block_bytes`` the texts fill, and at least one for each core."""
-    size = F.coalesce(F.octet_length("text").cast("long"), F.lit(0)) + ROW_OVERHEAD_BYTES
-    total = docs.agg(F.sum(size)).first()[0] or 0
+    total = docs.agg(F.sum(_row_size())).first()[0] or 0
     return max(-(-total // block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
 
 
@@ -28,3 +28,38 @@ def with_shares(rows: DataFrame, large_groups: DataFrame) -> DataFrame:
     """Add ``shares`` from the result of :func:`oversized`; it is 1 for every other group."""
     keys = large_groups.drop("shares").columns
     return rows.join(large_groups, keys, "left").fillna({"shares": 1})
+
+
+def bundle_repeats(
+    docs: DataFrame, block_bytes: int = BLOCK_BYTES, per_bundle: int = COPIES_PER_BUNDLE
+) -> DataFrame:
+    """Replace a row whose repeats would overfill a block by a few bundles that stand for them.
+
+    Adds ``copies`` and ``bundle`` as :func:`into_bundles` does; any other row is a bundle of one.
+    Repeats are counted where they lie, so they never meet in one task.
+    """
+    hashed = docs.withColumn("row_hash", F.xxhash64(*docs.columns))
+    heavy = oversized(hashed, ["row_hash"], _row_size(), block_bytes)
+    alone = {"copies": F.lit(1).cast("long"), "bundle": F.lit(0).cast("long")}
+    if heavy.isEmpty():
+        return docs.withColumns(alone)
+    light = hashed.join(heavy, "row_hash", "left_anti").select(docs.columns).withColumns(alone)
+    repeats = hashed.join(heavy, "row_hash", "left_semi").groupBy(docs.columns)
+    return light.unionByName(into_bundles(repeats.agg(F.count("*").alias("copies")), per_bundle))
+
+
+def into_bundles(counted: DataFrame, per_bundle: Column | int) -> DataFrame:
+    """Deal each row's ``copies`` out to rows of at most ``per_bundle``, numbered by ``bundle``."""
+    copies, most = F.col("copies"), F.lit(per_bundle).cast("long")
+    numbers = F.sequence(F.lit(0), F.ceil(copies / most) - 1)
+    numbered = counted.withColumn("bundle", F.explode(numbers))
+    return numbered.withColumn("copies", F.least(most, copies - F.col("bundle") * most))
+
+
+def unbundle(bundles: DataFrame) -> DataFrame:
+    """Repeat each row ``copies`` times, and drop that column."""
+    return bundles.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
+
+
+def _row_size() -> Column:
+    return F.coalesce(F.octet_length("text").cast("long"), F.lit(0)) + ROW_OVERHEAD_BYTES

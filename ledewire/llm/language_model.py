@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ledewire.llm import context_tree
 from ledewire.llm.arrays import join_rows, row_sums
-from ledewire.llm.blocks import BLOCK_BYTES, count_blocks
+from ledewire.llm.blocks import BLOCK_BYTES, bundle_repeats, count_blocks, unbundle
 from ledewire.llm.context_tree import Crown, Nodes
 from ledewire.llm.texts import Words, slices, split_words, whole_text
 from ledewire.workspace import materialize_as_table
@@ -34,7 +34,7 @@ NO_GRAM, NO_WORD = -1, ""
 _KEY = ["word", "gram"]
 _SCORES = (
     "doc_id long, learned boolean, n_tokens long, n_known long, n_bytes long, "
-    "base_score double, bits double"
+    "base_score double, bits double, copies long"
 )
 
 
@@ -64,9 +64,9 @@ def score_language(
     - ``score``, the log10 probability by contexts of up to ``depth`` bytes, and ``bits_per_byte``.
 
     A null text is an empty one, which is only an end. Repeated rows are learned and scored each
-    time. Without training rows every byte costs 8 bits. A task holds whole branches of the tree,
-    which at the default depth have at most 2**24 grams. The last two arguments do not affect the
-    result.
+    time, and do not swell a block however many they are. Without training rows every byte costs 8
+    bits. A task holds whole branches of the tree, which at the default depth have at most 2**24
+    grams. The last two arguments do not affect the result.
     """
     if not context_tree.BRANCH_DEPTH <= depth <= context_tree.MAX_DEPTH:
         raise ValueError("The depth must be from 2 to 6 bytes.")
@@ -89,13 +89,14 @@ def score_language(
         known = [frequent.value, answers.select([*_KEY, "value"]).cast(frequent.value.schema)]
         return _score_block(block, pa.concat_tables(known), depth, totals)
 
-    number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count_blocks(docs, block_bytes)))
-    blocks = texts.withColumn("block", number).groupBy("block")
+    number = F.pmod(F.xxhash64("doc_id", "text", "bundle"), F.lit(count_blocks(docs, block_bytes)))
+    blocks = bundle_repeats(texts, block_bytes).withColumn("block", number).groupBy("block")
     questions = blocks.applyInArrow(ask, "word string, gram long, block long")
     answers = questions.join(entries.drop("count").hint("merge"), _KEY)
     return (
         blocks.cogroup(answers.groupBy("block"))
         .applyInArrow(score, _SCORES)
+        .transform(unbundle)
         .select(
             "doc_id",
             "learned",
@@ -251,5 +252,6 @@ def _score_block(block: pa.Table, known: pa.Table, depth: int, totals: _Totals)
         )
 
     scores = pa.concat_tables(map(score, split, word_counts))
+    scores = scores.append_column("copies", block["copies"])
     scores = scores.add_column(0, "doc_id", block["doc_id"])
     return scores.add_column(1, "learned", block["learned"])
