@@ -68,8 +68,11 @@ def write_token_store(
             entry = {"file": name, "n_tokens": len(ids), "n_docs": len(encoded)}
             yield pa.RecordBatch.from_pylist([entry])
 
-    order = ["doc_id", F.xxhash64("text")]
-    ordered = docs.select(F.col("doc_id").cast("long"), whole_text()).repartitionByRange(*order)
+    # Repeats of a row are interchangeable, so ranges may part them by the task that read them.
+    origin = F.spark_partition_id().alias("origin")
+    order = ["doc_id", F.xxhash64("text"), "origin"]
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text(), origin)
+    ordered = texts.repartitionByRange(*order)
     files = ordered.sortWithinPartitions(*order).mapInArrow(
         write, "file string, n_tokens long, n_docs long"
     )
