@@ -79,10 +79,12 @@ def assign_shards(
             # Groups whose hashes collide merely stay together.
             F.xxhash64(group).alias("item"),
             F.coalesce(size.cast("long"), F.lit(0)).alias("weight"),
+            # Lets the repeats of one row be numbered in several blocks.
+            F.monotonically_increasing_id().alias("key"),
         )
     )
     placed = rows.join(_shard_of_items(rows, shards, shards * items_per_shard), "item")
-    order = [F.col("row.doc_id"), F.col("item")]
+    order = [F.col("row.doc_id"), F.col("item"), F.col("key")]
     blocks = into_blocks(placed, ["shard", *order])
     counted = totals_over_blocks(blocks, order, "shard", slot=Total(SUM, F.lit(1)))
     kept = [name for name in docs.columns if name.lower() not in ("shard", "slot")]
