@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledewire.llm.arrays import join_rows, unpack
+from ledewire.llm.blocks import BLOCK_BYTES, into_bundles, unbundle
 from ledewire.llm.texts import slices, text_digest, whole_text
 from ledewire.llm.tokenizing import ID_BYTES, ID_TYPE, pack_ids
 
@@ -32,7 +33,13 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 UNSETTLED_PRE_TOKENS = 2
 REMEMBERED_PRE_TOKENS = 500_000
 _CHUNK_SCHEMA = pa.schema(
-    {"doc_id": pa.int64(), "digest": pa.binary(), "start": pa.int64(), "chunk": pa.string()}
+    {
+        "doc_id": pa.int64(),
+        "digest": pa.binary(),
+        "per_bundle": pa.int64(),
+        "start": pa.int64(),
+        "chunk": pa.string(),
+    }
 )
 
 
@@ -82,9 +89,9 @@ def encode_texts(
             _split_in_chunks(texts.where(~short), splitter, chunk_chars, overlap),
         )
     )
-    repeated = stitched.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
+    encoded = whole.drop("copies").unionByName(unbundle(stitched))
     n_tokens = (F.octet_length("ids") / ID_BYTES).cast("long")
-    return whole.unionByName(repeated).select("doc_id", n_tokens.alias("n_tokens"), "ids")
+    return encoded.select("doc_id", n_tokens.alias("n_tokens"), "ids")
 
 
 def decode_ids(ids: Column, vocabulary: ByteVocabulary) -> Column:
@@ -120,7 +127,10 @@ def _merger(ranks: dict[bytes, int]) -> Callable[[str], bytes]:
 def _split_in_chunks(
     texts: DataFrame, splitter: regex.Pattern, chunk_chars: int, overlap: int
 ) -> DataFrame:
-    """Give each distinct row its ``copies`` and its ``chunks`` with their pre-token lengths."""
+    """Give rows their ``chunks`` with their pre-token lengths.
+
+    A repeated row is split once, and comes out in bundles whose ``copies`` about fill a block.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,14 +147,16 @@ def _split_in_chunks(
         return pa.array(lengths, pa.binary())
 
     in_order = F.sort_array(F.collect_list(F.struct("start", "chunk", "lengths")))
+    per_bundle = F.ceil(BLOCK_BYTES / F.octet_length("text"))
     return (
-        texts.withColumn("digest", text_digest())
-        .mapInArrow(cut, "doc_id long, digest binary, start long, chunk string")
+        texts.withColumns({"digest": text_digest(), "per_bundle": per_bundle})
+        .mapInArrow(cut, "doc_id long, digest binary, per_bundle long, start long, chunk string")
         # Counting repeated rows also deals the chunks of one text out to different tasks.
         .groupBy(*_CHUNK_SCHEMA.names)
-        .count()
+        .agg(F.count("*").alias("copies"))
         .withColumn("lengths", F.arrow_udf(measure, "binary")("chunk"))
-        .groupBy("doc_id", "digest", F.col("count").alias("copies"))
+        .transform(into_bundles, F.col("per_bundle"))
+        .groupBy("doc_id", "digest", "bundle", "copies")
         .agg(in_order.alias("chunks"))
     )
 
