@@ -23,6 +23,8 @@ from ledewire.workspace import as_lookup, materialize_as_table
 
 SAMPLE_PER_PIVOT = 32
 QUERIES_PER_PRODUCT = 128
+# How many times its least size a group of queries may grow.
+GROUP_GROWTH = 16
 # Bounds are computed in floating point and widened by this share of the norms involved.
 ROUNDING_MARGIN = 1e-6
 LARGEST_SCORE = 2**63 - 1
@@ -75,9 +77,8 @@ def top_inner_products(
     bounds = as_lookup(_bounds(queries, _summarise(data, centres, k), k, rows_per_task))
 
     needed = data.join(bounds, "cell").where(F.col("distance") >= F.col("least_distance"))
-    tiled_data = needed.select(
-        "group", F.pmod(F.xxhash64("vec_id", "vector"), "tiles").alias("tile"), "vec_id", "vector"
-    )
+    own_tile = F.pmod(F.xxhash64("key"), "tiles").alias("tile")
+    tiled_data = needed.select("group", own_tile, "vec_id", "vector")
     sizes = as_lookup(bounds.select("group", "tiles").distinct())
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
     tiled_queries = queries.join(sizes, "group").select("group", every_tile, "vec_id", "vector")
@@ -117,13 +118,21 @@ def _locate(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
         return pa.StructArray.from_arrays(columns, ["cell", "distance", "norm"])
 
     place = F.arrow_udf(locate, "cell long, distance double, norm double")("vector")
-    located = rows.withColumn("place", place).select("vec_id", "vector", "place.*")
+    # Row numbers are stable once they are stored, and deal even repeated rows out evenly.
+    key = F.monotonically_increasing_id().alias("key")
+    located = rows.withColumn("place", place).select(key, "vec_id", "vector", "place.*")
     return materialize_as_table(located)
 
 
 def _into_groups(queries: DataFrame, per_group: int) -> DataFrame:
-    """Line the cells up and cut the line evenly, which joins small cells and splits large ones."""
+    """Line the cells up and cut the line evenly, which joins small cells and splits large ones.
+
+    Every group gets its own copy of the rows it needs, and the groups of one cell need nearly the
+    same. So groups grow from ``per_group`` towards the size of an average cell.
+    """
     sizes = dict(queries.groupBy("cell").count().collect())
+    average = sum(sizes.values()) // max(len(sizes), 1)
+    per_group = min(max(per_group, average), GROUP_GROWTH * per_group)
     counts = [sizes.get(cell, 0) for cell in range(max(sizes, default=0) + 1)]
     cell = F.col("cell").cast("int")
     before, size = F.lit(np.cumsum([0, *counts]))[cell], F.lit(np.array(counts))[cell]
@@ -145,8 +154,10 @@ def _bounds(queries: DataFrame, summary: _Summary, k: int, rows_per_task: int) -
     """Give each group the cells it needs, from what distance on, and into how many ``tiles``."""
 
     def bound(key: tuple, group: pa.Table) -> pa.Table:
-        points = _matrix(group["vector"].combine_chunks()).astype(float)
-        least = _least_distances(group["vec_id"].to_numpy(), points, summary, k)
+        least = np.full(len(summary.pivots), np.inf)
+        for batch in group.to_batches(QUERIES_PER_PRODUCT):
+            ids, points = batch["vec_id"].to_numpy(), _matrix(batch["vector"]).astype(float)
+            least = np.minimum(least, _least_distances(ids, points, summary, k))
         cells = np.flatnonzero(least <= summary.radii)
         tiles = max(1, -(-int(summary.sizes[cells].sum()) // rows_per_task))
         columns = np.broadcast_arrays(key[0].as_py(), cells, least[cells], tiles)

@@ -48,6 +48,14 @@ def test_clustered_data_is_not_sent_to_every_group(spark, monkeypatch):
     assert bounds[0].count() < 0.6 * groups * cells
 
 
+def test_crowded_cells_form_larger_groups(spark, monkeypatch):
+    groups = results_of(monkeypatch, vector_search, "_into_groups")
+    data = clustered(400, 10)
+    found = search(spark, data, data, k=2, pivots=2, queries_per_group=20)
+    assert found == brute_force(data, data, 2)
+    assert groups[0].select("group").distinct().count() == 2
+
+
 def test_odd_vectors(spark):
     data = [(0, [1, 2]), (1, []), (2, [0, 0]), (3, [5]), (3, [5]), (4, [-1, -9, 7])]
     data += [(5, [2**31 + 1, 1]), (6, [2**31 + 1, 2]), (7, [2**40, 0])]
