@@ -10,7 +10,6 @@ one is met. Pre-tokens are then merged into ids, each distinct one once.
 import base64
 from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache
 from itertools import accumulate, pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ledewire.llm.arrays import join_rows, unpack
 from ledewire.llm.blocks import BLOCK_BYTES, into_bundles, unbundle
-from ledewire.llm.texts import slices, text_digest, whole_text
+from ledewire.llm.texts import SLICE_BYTES, slices, text_digest, whole_text
 from ledewire.llm.tokenizing import ID_BYTES, ID_TYPE, pack_ids
 
 # The pre-tokens of GPT-2: contractions, then runs of letters, digits, other signs or white space.
@@ -77,8 +76,10 @@ def encode_texts(
                 split = (_stitch(chunks, chunk_chars, splitter.pattern) for chunks in chunked)
             else:
                 split = (splitter.findall(text.as_py()) for text in batch["text"])
-            ids = pa.array((b"".join(map(merge, one)) for one in split), pa.binary())
-            yield batch.select(["doc_id", "copies"]).append_column("ids", ids)
+            rows = batch.select(["doc_id", "copies"])
+            for ids in _in_slices(b"".join(map(merge, one)) for one in split):
+                yield rows[: len(ids)].append_column("ids", ids)
+                rows = rows[len(ids) :]
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
     short = F.octet_length("text") <= chunk_chars
@@ -117,11 +118,26 @@ def _merger(ranks: dict[bytes, int]) -> Callable[[str], bytes]:
     """Return a function that merges the bytes of one pre-token into ids, and remembers them."""
     whole = tiktoken.Encoding("whole", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
 
-    @lru_cache(REMEMBERED_PRE_TOKENS)
-    def merge(pre_token: str) -> bytes:
-        return pack_ids(whole.encode_ordinary(pre_token))
-
-    return merge
+    class Merged(dict):
+        def __missing__(self, pre_token: str) -> bytes:
+            if len(self) >= REMEMBERED_PRE_TOKENS:
+                self.clear()
+            return self.setdefault(pre_token, pack_ids(whole.encode_ordinary(pre_token)))
+
+    return Merged().__getitem__
+
+
+def _in_slices(values: Iterator[bytes]) -> Iterator[pa.Array]:
+    """Pass values on as soon as they fill a slice, so that a batch's ids are never all held."""
+    waiting, size = [], 0
+    for value in values:
+        waiting.append(value)
+        size += len(value)
+        if size >= SLICE_BYTES:
+            yield pa.array(waiting, pa.binary())
+            waiting, size = [], 0
+    if waiting:
+        yield pa.array(waiting, pa.binary())
 
 
 def _split_in_chunks(

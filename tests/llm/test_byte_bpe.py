@@ -4,6 +4,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+from ledewire.llm import byte_bpe
 from ledewire.llm.byte_bpe import SPLIT_PATTERN, decode_ids, encode_texts, load_vocabulary
 from ledewire.llm.jobs import BYTE_RANKS
 from ledewire.llm.tokenizing import tokenizer_file
@@ -38,6 +39,12 @@ def test_seams_do_not_change_the_ids(spark, chunk_chars, overlap):
     assert_equals_the_library(spark, TRICKY_ROWS, chunk_chars=chunk_chars, overlap=overlap)
 
 
+def test_small_slices_and_a_short_memory_do_not_change_the_ids(spark, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "SLICE_BYTES", 2000)
+    monkeypatch.setattr(byte_bpe, "REMEMBERED_PRE_TOKENS", 5)
+    assert_equals_the_library(spark, TRICKY_ROWS + ODD_ROWS[:8])
+
+
 def test_chunks_that_never_resynchronise_are_bridged(spark):
     in_threes = SPLIT_PATTERN.replace(r" ?\p{N}+", r"\p{N}{1,3}")
     rows = [(1, "x" + "1234567" * 60)]
