@@ -22,6 +22,9 @@ ENCODED_SLICE_BYTES = 2 * 2**20
 # Stands between the words of one call, to tell where the ids of each word end.
 DIVIDER = "^"
 _PROBE = "It's 12 o'clock,\n\tand  naïve Words-end... ^ here "
+# A plain word is made of the letters of Latin-1, and may end in these marks.
+LETTERS, MARKS = "".join(filter(str.isalpha, map(chr, range(256)))), ".,!?:;"
+_PLAIN_PROBE = ["Words,", "NAÏVE.", "café!?", "So...", "x:", "Y;", LETTERS + MARKS]
 
 Encoder = Callable[[pa.Array], pa.Array]
 
@@ -41,11 +44,13 @@ def load_encoder(spark: SparkSession, path: str, end_id: int) -> Encoder:
 
     No other special token is added. Only the process that calls this needs the file. If the
     tokenizer drops white space, a text's ids are those of its words in a row, and each distinct
-    word is encoded once; that is several times faster. Any other tokenizer gets the texts as they
-    are.
+    word is encoded once; that is several times faster. If it also ignores case and sets punctuation
+    apart, "Word," and "word" share that work. Any other tokenizer gets the texts as they are.
     """
     definition = Path(path).read_text(encoding="utf-8")
-    by_word = _drops_white_space(Tokenizer.from_str(definition))
+    probed = Tokenizer.from_str(definition)
+    by_word = _drops_white_space(probed)
+    look_up = _look_up_by_stem if _sees_only_stems(probed) else _look_up
     # A Python worker keeps a broadcast value from task to task, and with it the words it has seen.
     shared = spark.sparkContext.broadcast({"definition": definition, "known": {}})
     end = pack_ids([end_id])
@@ -56,8 +61,11 @@ def load_encoder(spark: SparkSession, path: str, end_id: int) -> Encoder:
             state["tokenizer"] = Tokenizer.from_str(state["definition"])
         tokenizer = state["tokenizer"]
         if by_word:
-            sliced = slices(texts, ENCODED_SLICE_BYTES)
-            parts = [_encode_by_word(tokenizer, state["known"], part) for part in sliced]
+            split = map(split_words, slices(texts, ENCODED_SLICE_BYTES))
+            parts = [
+                join_rows(look_up(tokenizer, state["known"], vocabulary).take(codes), offsets)
+                for vocabulary, codes, offsets in split
+            ]
         else:
             whole = [pack_ids(_ids(tokenizer, text)) for text in texts.to_pylist()]
             parts = [pa.array(whole, pa.binary())]
@@ -75,16 +83,33 @@ def _drops_white_space(tokenizer: Tokenizer) -> bool:
     return _ids(tokenizer, _PROBE) == one_by_one and len(_ids(tokenizer, DIVIDER)) == 1
 
 
-def _encode_by_word(tokenizer: Tokenizer, known: dict[str, bytes], texts: pa.Array) -> pa.Array:
-    words = split_words(texts)
-    spellings = words.vocabulary.to_numpy(zero_copy_only=False)
+def _sees_only_stems(tokenizer: Tokenizer) -> bool:
+    if not _drops_white_space(tokenizer):
+        return False
+    whole = [pack_ids(_ids(tokenizer, word)) for word in _PLAIN_PROBE]
+    return _look_up_by_stem(tokenizer, {}, pa.array(_PLAIN_PROBE)).to_pylist() == whole
+
+
+def _look_up_by_stem(tokenizer: Tokenizer, known: dict[str, bytes], words: pa.Array) -> pa.Array:
+    """Give each word its ids; a plain one has those of its lower-cased letters, then its marks."""
+    plain = pc.match_substring_regex(words, f"^[{LETTERS}]+[{MARKS}]*$")
+    stems = pc.if_else(plain, pc.ascii_lower(pc.ascii_rtrim(words, MARKS)), words)
+    marks = pc.if_else(plain, pc.utf8_ltrim(words, LETTERS), "")
+    coded = pa.concat_arrays([stems, marks]).dictionary_encode()
+    ids = _look_up(tokenizer, known, coded.dictionary).take(coded.indices)
+    return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
+
+
+def _look_up(tokenizer: Tokenizer, known: dict[str, bytes], words: pa.Array) -> pa.Array:
+    """Give each word its ids, from ``known`` if it is there, and remember new ones."""
+    spellings = words.to_numpy(zero_copy_only=False)
     ids = list(map(known.get, spellings))
     new = [place for place, found in enumerate(ids) if found is None]
     for place, found in zip(new, _encode_words(tokenizer, spellings[new])):
         ids[place] = found
         if len(known) < REMEMBERED_WORDS and len(spellings[place]) <= LONGEST_REMEMBERED_WORD:
             known[spellings[place]] = found
-    return join_rows(pa.array(ids, pa.binary()).take(words.codes), words.offsets)
+    return pa.array(ids, pa.binary())
 
 
 def _encode_words(tokenizer: Tokenizer, words: Sequence[str]) -> Iterator[bytes]:

@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -8,7 +10,7 @@ from pyspark import TaskContext
 from ledewire.llm.addressable_codes import AddressableCodes
 from ledewire.llm.jobs import WORD_TOKENIZER
 from ledewire.llm.token_store import open_token_file, read_token_store, tokens_at, write_token_store
-from ledewire.llm.tokenizing import load_encoder, tokenizer_file
+from ledewire.llm.tokenizing import LETTERS, load_encoder, tokenizer_file
 from tests.llm.corpus import ODD_ROWS, bag, documents, library_ids, packed, prose
 from tests.support import frame
 
@@ -46,6 +48,14 @@ def test_encoder_equals_the_tokenizer(spark, name):
     assert encode(pa.array(texts[::-1])).to_pylist() == expected[::-1]
 
 
+def test_case_and_closing_marks_are_encoded_as_by_the_tokenizer(encode):
+    fragments = [*".,!?:;'^1 \u0301\xa0İΣ", "'S", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"] * 4
+    fragments += [*LETTERS, *" " * 60]
+    texts = ["".join(random.Random(n).choices(fragments, k=n % 40)) for n in range(5000)]
+    assert encode(pa.array(texts)).to_pylist() == list(map(packed, library_ids(texts, 2)))
+    assert encode(pa.array(["", " "])).to_pylist() == [packed([2])] * 2
+
+
 def test_store_returns_every_document_in_order_and_any_token(spark, cluster_like, encode, tmp_path):
     rows = ODD_ROWS + [(100 - seed, prose(seed, 40)) for seed in range(40)]
     folder = str(tmp_path / "a store")
