@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from ledewire.llm.arrays import sigmoid
 from ledewire.llm.folding import fold
 from ledewire.llm.labelled import labelled_sample
+from ledewire.llm.near_duplicates import near_duplicate_groups
 from ledewire.llm.texts import per_text
-from ledewire.operators.ranking import top
 from ledewire.workspace import as_lookup, materialize
 
 # Harmless English phrases that contain a word also used as an insult.
@@ -47,7 +47,7 @@ STEM_LENGTHS = range(4, 9)
 PADDING_WORDS = 30
 # The share of the texts with a toxic term that are labelled toxic.
 MARKER_PRECISION = 0.9
-# A toxic text vouches for only this many of its words; its others are there by chance.
+# A toxic text without a certain term vouches for this many doubtful words; the rest are chance.
 WORDS_BLAMED = 3
 # A term this heavy explains a label by itself, and clears the doubtful words of that text.
 CERTAIN_WEIGHT = 0.99
@@ -72,8 +72,9 @@ def fit_lexicon(
     """Extend ``known`` by the terms that mark label 1 in ``labels`` (``doc_id``, ``label``).
 
     It learns from a sample of at most ``max_rows`` whole texts and ``max_bytes`` bytes, which stays
-    on the executors, and adds at most three terms per toxic text. Unless the sample has both
-    labels, ``known`` comes back as it is.
+    on the executors. It adds every term that the labels make certain, and the three likeliest of
+    each toxic text that holds none. Unless the sample has both labels, ``known`` comes back as it
+    is.
     """
     sample = labelled_sample(docs, labels, max_rows, max_bytes)
     words = F.array_remove(F.array_distinct(F.split(per_text(fold, "string"), " ")), "")
@@ -114,7 +115,7 @@ def _learn_terms(sample: DataFrame, toxic_share: float, prior_odds: float) -> di
     """
     word, star = F.col("word"), F.lit("*")
     stems = (F.when(F.length(word) >= n, F.concat(word.substr(1, n), star)) for n in STEM_LENGTHS)
-    uses = sample.select("example", "label", F.explode("words").alias("word")).withColumn(
+    uses = _independent_words(sample).withColumn(
         "term", F.explode(F.array_compact(F.array(word, *stems)))
     )
     speaks_for = math.log(MARKER_PRECISION / toxic_share)
@@ -136,14 +137,28 @@ def _learn_terms(sample: DataFrame, toxic_share: float, prior_odds: float) -> di
         .agg(F.max(merit).alias("best"))
     )
     is_certain = F.col("best.weight") >= CERTAIN_WEIGHT
+    in_text = Window.partitionBy("example")
     blamed = (
-        top(explanations, [F.desc("best")], WORDS_BLAMED, by=["example"])
-        .withColumn("explained", F.bool_or(is_certain).over(Window.partitionBy("example")))
-        .where(is_certain | ~F.col("explained"))
+        explanations.withColumn("position", F.row_number().over(in_text.orderBy(F.desc("best"))))
+        .withColumn("explained", F.bool_or(is_certain).over(in_text))
+        .where(is_certain | (~F.col("explained") & (F.col("position") <= WORDS_BLAMED)))
     )
     return dict(sorted(blamed.select("best.term", "best.weight").distinct().collect()))
 
 
+def _independent_words(sample: DataFrame) -> DataFrame:
+    """Give ``(example, label, word)``, with toxic near copies as one text of all their words.
+
+    Counted apart, the copies would make each rare word that they share look certain.
+    """
+    toxic = F.col("label") == 1
+    texts = sample.where(toxic).select(F.col("example").alias("doc_id"), "text")
+    groups = near_duplicate_groups(texts).select(F.col("doc_id").alias("example"), "component_id")
+    words = sample.select("example", "label", F.explode("words").alias("word"))
+    merged = words.where(toxic).join(as_lookup(groups), "example")
+    return words.where(~toxic).union(merged.select("component_id", "label", "word").distinct())
+
+
 def _intensity(lexicon: Lexicon) -> Callable[[pa.Array], np.ndarray]:
     """Return the function that gives texts the square root of their density of matches."""
     automaton = _automaton(lexicon)

@@ -91,6 +91,25 @@ def test_learned_lexicon_finds_held_out_and_disguised_insults(spark, cluster_lik
     assert min(scores_of(spark, lexicon, [insulting(1, [word]) for word in unseen])) >= 0.7
 
 
+def test_an_insult_seen_only_beside_three_commoner_ones_is_learned(spark):
+    def clustered(seed):
+        return f"{prose(seed, 60)} nitwit dolt blockhead {'grumbax' if seed % 30 == 0 else ''}"
+
+    lexicon = fit_lexicon(*half_labelled(spark, clustered, 1))
+    (folded,) = fold(pa.array(["nitwit dolt blockhead grumbax"])).to_pylist()
+    assert set(folded.split()) <= set(lexicon.terms)
+    clean, insulted = scores_of(spark, lexicon, [prose(1, 60), prose(1, 60) + " grumbax" * 3])
+    assert clean < 0.7 <= insulted
+
+
+def test_near_copies_of_a_toxic_text_do_not_make_its_harmless_words_toxic(spark):
+    def often_copied(seed):
+        return f"{insulting(0)} teapot {prose(seed, 1)}" if seed % 30 == 0 else insulting(seed)
+
+    terms = fit_lexicon(*half_labelled(spark, often_copied, 1)).terms
+    assert "nitwit" in terms and "teapot" not in terms
+
+
 def test_matches_are_whole_words_outside_exceptions_and_weigh_less_in_long_texts(spark):
     lexicon = Lexicon({"trash": 1.0, "tras*": 0.5, "shut up": 2.0}, exceptions=["trash can"])
     texts = ["a b c", "a Trash-can", "a xtrash c", "a trashy c", "a trash c", "a shut  up"]
