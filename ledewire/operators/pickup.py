@@ -3,11 +3,14 @@
 Events and headlines are never paired. Those with the same *cast*, an unordered pair of actors, are
 laid on one time line. A headline raises the running totals where its reach begins and lowers them
 where it ends, and an event reads them at its own time.
+
+Time is divided into *periods* as long as the reach to both sides. An event sees into two of them at
+most, and the sightings within one period reach each other.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ledewire.functions.times import micros
@@ -15,7 +18,7 @@ from ledewire.operators.entities import clean_entity_name
 from ledewire.operators.events import timed_events
 from ledewire.operators.running import MAX, MIN, SUM, Total, with_running
 from ledewire.operators.substring_join import build_matcher
-from ledewire.workspace import as_lookup, materialize
+from ledewire.workspace import as_lookup, deal, materialize, materialize_with_sum
 
 PICKUP_REACH = timedelta(hours=2)
 
@@ -32,31 +35,38 @@ def event_pickup(
     cast = _cast(F.least(*actors), F.greatest(*actors))
     events = timed_events(events).select("globaleventid", "added_at", cast)
     events = materialize(events.where(F.col("cast.first").isNotNull()))
+    casts = events.select("cast").distinct().withColumn("line", F.monotonically_increasing_id())
+    events, event_count = materialize_with_sum(events.join(as_lookup(casts), "cast"), F.lit(1))
 
+    sightings, count = materialize_with_sum(_sightings(headlines, events, micros(reach)), F.lit(1))
     # Changes are listed at even moments and events at odd ones, after the changes of their instant.
     moment = 2 * F.unix_micros("added_at") + 1
-    timeline = (
-        _changes(_sightings(headlines, events.select("cast").distinct()), micros(reach))
-        .unionByName(events.select("cast", moment.alias("moment")), allowMissingColumns=True)
-        .groupBy("cast", "moment")
-        .agg(*(F.sum(n).alias(n) for n in ("rows", "outlets")), F.min("seen").alias("seen"))
+    readings = events.select("line", moment.alias("moment")).distinct()
+    entries = (
+        _row_changes(sightings, count, micros(reach))
+        .unionByName(_outlet_changes(sightings, count, micros(reach)), allowMissingColumns=True)
+        .unionByName(readings, allowMissingColumns=True)
+    )
+    # Outlets change only where rows do, so a sighting adds two moments at most.
+    timeline = _grouped(entries, 2 * count + event_count, "line", "moment").agg(
+        *(F.sum(n).alias(n) for n in ("rows", "outlets")), F.min("seen").alias("seen")
     )
     totals = with_running(
         timeline,
         ["moment"],
-        "cast",
+        "line",
         headlines=Total(SUM, F.col("rows")),
         sources=Total(SUM, F.col("outlets")),
         next_to_end=Total(MIN, F.col("seen"), ahead=True),
     )
     first_seen = F.timestamp_micros("next_to_end").alias("first_seen")
     covered = totals.where((F.col("moment") % 2 != 0) & (F.col("headlines") > 0)).select(
-        "cast", "moment", "headlines", "sources", first_seen
+        "line", "moment", "headlines", "sources", first_seen
     )
     return (
         events.withColumn("moment", moment)
-        .join(as_lookup(covered), ["cast", "moment"], "left")
-        .drop("cast", "moment")
+        .join(as_lookup(covered), ["line", "moment"], "left")
+        .drop("cast", "line", "moment")
         .fillna(0, ["headlines", "sources"])
     )
 
@@ -66,9 +76,25 @@ def _cast(first: Column, second: Column) -> Column:
     return F.struct(first.alias("first"), second.alias("second")).alias("cast")
 
 
-def _sightings(headlines: DataFrame, casts: DataFrame) -> DataFrame:
-    """Count the ``rows`` per cast, source and time ``at``; names pair only within a title."""
-    names = casts.select(F.explode(F.array("cast.first", "cast.second")).alias("name")).distinct()
+def _period(instant: Column, reach: int) -> Column:
+    """Return the start of the period that holds an instant."""
+    return instant - F.pmod(instant, F.lit(2 * reach + 1))
+
+
+def _grouped(rows: DataFrame, count: int, *keys: str) -> GroupedData:
+    """Group rows into at most ``count`` groups, so that no task has to hold many of them."""
+    return deal(rows, count, *keys).groupBy(*keys)
+
+
+def _sightings(headlines: DataFrame, events: DataFrame, reach: int) -> DataFrame:
+    """Give ``(line, source, at, period, part)`` per headline and cast, in periods its events see.
+
+    Names pair only within a title. ``part`` is the partition that a row was found in: grouping by
+    it as well keeps a burst of equal sightings from meeting in one task before it is counted.
+    """
+    names = events.select(F.explode(F.array("cast.first", "cast.second")).alias("name")).distinct()
+    ends = (_period(F.unix_micros("added_at") + step, reach) for step in (-reach, reach))
+    watched = events.select("cast", "line", F.explode(F.array(*ends)).alias("period")).distinct()
     polled = headlines.select("title", "source", F.unix_micros("polled_at").alias("at"))
     from_there = F.slice("hits", F.col("index") + 1, F.size("hits"))
     return (
@@ -76,30 +102,45 @@ def _sightings(headlines: DataFrame, casts: DataFrame) -> DataFrame:
         .select("source", "at", "hits", F.posexplode("hits").alias("index", "first"))
         .select("source", "at", "first", F.explode(from_there).alias("second"))
         .select("source", "at", _cast(F.col("first"), F.col("second")))
-        .join(as_lookup(casts), "cast", "left_semi")
-        .groupBy("cast", "source", "at")
-        .agg(F.count("*").alias("rows"))
+        .withColumn("period", _period(F.col("at"), reach))
+        .join(as_lookup(watched, otherwise="shuffle_hash"), ["cast", "period"])
+        .select("line", "source", "at", "period", F.spark_partition_id().alias("part"))
     )
 
 
-def _changes(sightings: DataFrame, reach: int) -> DataFrame:
-    """Give the ``moment`` of every change in a cast's covering ``rows`` and ``outlets``.
-
-    A source counts once however often it repeats itself, so a sighting stands for it only from
-    where the reach of its previous one ends.
-    """
+def _row_changes(sightings: DataFrame, count: int, reach: int) -> DataFrame:
+    """Give the ``moment`` of every change in a line's covering ``rows``."""
     at, rows = F.col("at"), F.col("rows")
-    by_source = sightings.withColumn("key", F.struct("cast", "source"))
-    named = F.col("source").isNotNull().cast("long")
+    counted = _grouped(sightings, count, "line", "at", "part").agg(F.count("*").alias("rows"))
+    changes = F.array(
+        _change(at - reach, rows=rows, seen=None), _change(at + reach + 1, rows=-rows, seen=at)
+    )
+    return counted.select("line", F.inline(changes))
+
 
-    def change(instant: Column, rows: Column, outlets: Column, seen: Column | None) -> Column:
-        fields = {"moment": 2 * instant, "rows": rows, "outlets": outlets, "seen": F.lit(seen)}
-        return F.struct(*(value.cast("long").alias(name) for name, value in fields.items()))
+def _outlet_changes(sightings: DataFrame, count: int, reach: int) -> DataFrame:
+    """Give the ``moment`` of every change in a line's covering ``outlets``.
 
+    A source counts once however often it repeats itself. Only its first and last sighting of a
+    period matter, and they stand for it only from where the reach of its previous ones ends.
+    """
+    first, last, previous = F.col("first"), F.col("last"), F.col("previous")
+    stretches = (
+        _grouped(sightings.dropna(subset="source"), count, "line", "source", "period", "part")
+        .agg(F.min("at").alias("first"), F.max("at").alias("last"))
+        .select(F.struct("line", "source").alias("key"), first, last, "part")
+    )
     changes = F.array(
-        change(at - reach, rows, F.lit(0), None),
-        change(F.greatest(at - reach, F.col("previous") + reach + 1), F.lit(0), named, None),
-        change(at + reach + 1, -rows, -named, at),
+        _change(F.greatest(first - reach, previous + reach + 1), outlets=1),
+        _change(last + reach + 1, outlets=-1),
     )
-    ordered = with_running(by_source, ["at"], "key", previous=Total(MAX, at))
-    return ordered.select("cast", F.inline(changes))
+    return (
+        with_running(stretches, ["first", "part"], "key", previous=Total(MAX, last))
+        .where(previous.isNull() | (previous < last))
+        .select("key.line", F.inline(changes))
+    )
+
+
+def _change(instant: Column, **values: Column | int | None) -> Column:
+    fields = {"moment": 2 * instant, **values}
+    return F.struct(*(F.lit(value).cast("long").alias(name) for name, value in fields.items()))

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from ledewire.workspace import (
     broadcast_if_small,
+    deal,
     materialize,
     materialize_as_table,
     materialize_with_sum,
     row_bytes,
+    tasks_for,
 )
 
 BLOCK = "block"
@@ -79,21 +81,21 @@ def into_blocks(rows: DataFrame, order: Order, key: str | None = None) -> DataFr
     """Add ``block``, which cuts the rows into even, consecutive ranges of ``(key, order)``.
 
     With a ``key``, only the keys counted at more than ``spark.ledewire.windowRows`` rows are cut.
-    All others cost no more than a plain window.
+    All others cost no more than a plain window, whose tasks grow in number with the rows.
     """
     if key is None:
         return materialize(_cut(rows, order))
-    rows = materialize(rows)
+    rows, count = materialize_with_sum(rows, F.lit(1))
     limit = int(rows.sparkSession.conf.get(WINDOW_SETTING, str(DEFAULT_WINDOW_ROWS)))
     long_keys = rows.groupBy(key).count().where(F.col("count") > limit).select(key)
     long_keys, size = materialize_with_sum(long_keys, row_bytes(long_keys))
     uncut = rows.withColumn(BLOCK, F.lit(_UNCUT))
     if not size:
-        return uncut
+        return deal(uncut, count, key)
     long_keys = broadcast_if_small(long_keys, size)
     # A checkpoint keeps the constraints of its plan, and a union that is read twice trips on them.
-    cut = materialize_as_table(_cut(rows.join(long_keys, key, "left_semi"), [key, *order]))
-    return uncut.join(long_keys, key, "left_anti").unionByName(cut)
+    cut = materialize_as_table(_cut(rows.join(long_keys, key, "left_semi"), [key, *order], count))
+    return deal(uncut.join(long_keys, key, "left_anti").unionByName(cut), count, BLOCK, key)
 
 
 def totals_over_blocks(
@@ -123,9 +125,11 @@ def totals_over_blocks(
     return rows.select(*blocks.columns, *(completed(name).alias(name) for name in totals))
 
 
-def _cut(rows: DataFrame, order: Order) -> DataFrame:
+def _cut(rows: DataFrame, order: Order, count: int = 0) -> DataFrame:
     """Add ``block``. Its bounds are sampled, so store the result for all readers to agree."""
-    return rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id())
+    tasks = tasks_for(rows.sparkSession, count)
+    cut = rows.repartitionByRange(tasks, *order) if tasks > 1 else rows.repartitionByRange(*order)
+    return cut.withColumn(BLOCK, F.spark_partition_id())
 
 
 def _scan(total: Total, partition: Sequence[str], order: Order) -> Column:

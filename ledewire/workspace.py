@@ -16,6 +16,8 @@ from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, Stru
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.ledewire.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
+TASK_SETTING = "spark.ledewire.taskRows"
+DEFAULT_TASK_ROWS = 1_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -70,6 +72,22 @@ def materialize_with_sum(
     return stored, observation.get["total"] or 0
 
 
+def tasks_for(spark: SparkSession, count: int) -> int:
+    """Return how many tasks share ``count`` rows: one, or else at least one per core."""
+    needed = -(-count // int(spark.conf.get(TASK_SETTING, str(DEFAULT_TASK_ROWS))))
+    return max(needed, spark.sparkContext.defaultParallelism) if needed > 1 else 1
+
+
+def deal(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """Partition up to ``count`` rows by ``keys``, about ``spark.ledewire.taskRows`` to a task.
+
+    Adaptive execution sizes tasks by compressed bytes, while the memory of a sort or of a grouping
+    with many keys follows the number of rows. Rows that fit one task are returned as they are.
+    """
+    tasks = tasks_for(rows.sparkSession, count)
+    return rows.repartition(tasks, *keys) if tasks > 1 else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for a block that reads them many times."""
@@ -85,20 +103,21 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def broadcast_if_small(rows: DataFrame, size: float) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, size: float, otherwise: str = "merge") -> DataFrame:
     """Mark ``rows``, measured at ``size`` bytes, for broadcast if that is within the limit."""
-    return F.broadcast(rows) if size <= broadcast_limit(rows.sparkSession) else rows.hint("merge")
+    return F.broadcast(rows) if size <= broadcast_limit(rows.sparkSession) else rows.hint(otherwise)
 
 
-def as_lookup(rows: DataFrame) -> DataFrame:
+def as_lookup(rows: DataFrame, otherwise: str = "merge") -> DataFrame:
     """Prepare the "one" side of a many-to-one join whose "many" side may have hot keys.
 
     The rows are materialized and measured. A small lookup is broadcast, so the other side is not
     shuffled at all. A large one enters a sort-merge join as a plain shuffle, the only shape in
     which adaptive execution splits a hot key over many tasks; it leaves the join alone when that
-    side comes straight out of an aggregation on the key.
+    side comes straight out of an aggregation on the key. With ``otherwise="shuffle_hash"`` a task
+    holds its share of a large lookup instead, and the other side passes through unsorted.
     """
-    return broadcast_if_small(*materialize_with_sum(rows, row_bytes(rows)))
+    return broadcast_if_small(*materialize_with_sum(rows, row_bytes(rows)), otherwise)
 
 
 def row_bytes(rows: DataFrame) -> Column:

@@ -97,6 +97,11 @@ def executed_plan(result: DataFrame) -> str:
     return printed.getvalue().split("== Initial Plan ==")[0]
 
 
+def largest_task(result: DataFrame) -> int:
+    """Run a query and return the most rows that one of its last tasks gave."""
+    return max(result.rdd.glom().map(len).collect())
+
+
 def results_of(monkeypatch, module, name: str) -> list:
     """Return a list that gains what a function returns each time it is called."""
     results, function = [], getattr(module, name)

@@ -15,7 +15,7 @@ from ledewire.operators.running import (
     into_blocks,
     with_running,
 )
-from tests.support import assert_same, rows, settings
+from tests.support import assert_same, largest_task, rows, settings
 
 
 @pytest.fixture
@@ -55,6 +55,14 @@ def test_only_long_keys_are_cut(spark, skewed):
     assert_same(counted.select("id", "earlier").fillna(0), skewed.select("id", earlier))
 
 
+def test_many_short_keys_take_more_tasks_rather_than_larger_ones(spark):
+    short = spark.range(3000).selectExpr("id", "id DIV 3 AS key")
+    with settings(spark, {"spark.ledewire.taskRows": "300"}):
+        counted = with_running(short, ["id"], "key", earlier=Total(SUM, F.lit(1)))
+    assert largest_task(counted) <= 450
+    assert_same(counted.select("id", "earlier").fillna(0), short.selectExpr("id", "id % 3"))
+
+
 def test_ranking_with_many_ties(skewed):
     order = [F.desc_nulls_last("value"), F.asc("id")]
     expected = skewed.select("id", F.row_number().over(Window.orderBy(*order)))
